@@ -1,0 +1,49 @@
+"""Ranks and running sums along a global order, without sorting everything in one task."""
+
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from logmill.operators.sizes import broadcast_if_few
+from logmill.sources.scratch import materialize
+
+ROWS_PER_RANGE = 500_000
+
+
+def with_running_totals(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    amounts: Mapping[str, Column],
+    count: int,
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Add, under each name of ``amounts``, its sum over this row and all rows before it.
+
+    ``order`` must leave no ties, and ``count`` is the number of rows. Summing the constant 1
+    numbers the rows. The order is cut into ranges; each range is summed by its own task and
+    then raised by the total of the ranges before it.
+    """
+    ranges = max(1, math.ceil(count / rows_per_range))
+    ranged = rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_range = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    if ranges == 1:
+        return ranged.withColumns(within_range).drop("_range")
+
+    # Range bounds come from a sample, so both readers below must see the same stored cut.
+    ranged = materialize(ranged)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts]
+    offsets = (
+        ranged.groupBy("_range")
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select("_range", F.struct(*carried).alias("_before"))
+    )
+    return (
+        ranged.withColumns(within_range)
+        .join(broadcast_if_few(offsets, ranges), "_range")
+        .withColumns({name: F.col(name) + F.col("_before")[name] for name in amounts})
+        .drop("_range", "_before")
+    )

@@ -1,0 +1,41 @@
+"""Checks that stand before every broadcast and every collect."""
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from logmill.sources.scratch import materialize
+
+# Up to this many narrow rows (keys and numbers, no log text) are sent to every executor.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark ``rows`` for broadcast if their known ``count`` is small; else leave them to shuffle."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, in which one key may be very common, to a computed table with a row per key.
+
+    The table is stored first. If its files are small, Spark broadcasts it and ``rows`` are not
+    shuffled at all. If not, both sides reach the join straight from a shuffle, which is what
+    adaptive execution needs to split a hot key over many tasks.
+    """
+    return rows.join(materialize(table), key, how)
+
+
+def without_keys(rows: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of an aggregation whose ``key`` is not in ``known``.
+
+    Spark would move an anti join below the aggregation, where one key can be a third of the rows.
+    """
+    marked = rows.join(known.select(*key, F.lit(True).alias("_known")), key, "left")
+    return marked.where(F.isnull("_known")).drop("_known")
+
+
+def collect_setting(rows: DataFrame, most: int, what: str) -> list[Row]:
+    """All rows of a table that configures a job; an error if it is too large to be one."""
+    fetched = rows.take(most + 1)
+    if len(fetched) > most:
+        raise ValueError(f"more than {most:,} {what}")
+    return fetched

@@ -1,0 +1,25 @@
+"""A Spark session with the settings that the jobs are tuned for."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    # One template or cluster can hold a large share of all lines. Split it in a join even
+    # where that costs the next step another shuffle.
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    name: str = "logmill", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session. ``settings`` are applied on top of ``SETTINGS``."""
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

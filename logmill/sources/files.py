@@ -1,0 +1,96 @@
+"""The few file operations that DataFrame readers and writers do not offer.
+
+They go through Hadoop's ``FileSystem``, so they reach every store that the session can.
+"""
+
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """The path of ``names`` below ``folder``."""
+    return "/".join((str(folder).rstrip("/"), *names))
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def require(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless ``path`` exists."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"input is missing: {path}")
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a full, percent-encoded URI."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` from the top of its file system, without scheme and host."""
+    return unquote(urlsplit(uri(spark, path)).path)
+
+
+def any_data_file(spark: SparkSession, path: str) -> str | None:
+    """One non-empty file at or below ``path`` that Spark's readers would read, if there is one."""
+    system, location = _resolve(spark, path)
+    listings = [system.listStatusIterator(location)]
+    while listings:
+        if not listings[-1].hasNext():
+            listings.pop()
+            continue
+        entry = listings[-1].next()
+        if entry.getPath().getName().startswith(("_", ".")):
+            continue
+        if entry.isDirectory():
+            listings.append(system.listStatusIterator(entry.getPath()))
+        elif entry.getLen():
+            return entry.getPath().toString()
+    return None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file. Fails if the file exists."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def rename_to_new(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a name that is not taken yet; raise ``FileExistsError`` if it is."""
+    system, destination = _resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(_resolve(spark, source)[1], destination):
+        raise FileExistsError(target)
+
+
+def create_until_exit(spark: SparkSession, folder: str) -> None:
+    """Make a new folder that is removed, with its content, when the application ends."""
+    system, location = _resolve(spark, folder)
+    if system.exists(location):
+        raise FileExistsError(folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)

@@ -1,0 +1,71 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table cuts the lineage, outlives any executor, is read column by column, and tells the
+optimizer its true size, which then decides whether it is small enough to broadcast.
+"""
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from logmill.sources import files
+
+_roots: dict[tuple[str, str | None], str] = {}
+_roots_lock = threading.Lock()
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    """This application's own folder below ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    with _roots_lock:
+        key = (context.applicationId, shared)
+        if key not in _roots:
+            root = files.join(shared or tempfile.gettempdir(), f"logmill-{uuid.uuid4().hex}")
+            files.create_until_exit(spark, root)
+            _roots[key] = root
+        return _roots[key]
+
+
+def scratch_path(spark: SparkSession, purpose: str = "table") -> str:
+    """An unused path for data that is needed only while the application runs."""
+    return files.join(_scratch_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, once, and return them as a scan of a scratch table."""
+    spark = rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_summed(rows: DataFrame, /, **weights: Column) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize``, and in the same pass sum each of ``weights``. True weighs 1."""
+    observation = Observation()
+    totals = (F.sum(weight.cast("long")).alias(name) for name, weight in weights.items())
+    stored = materialize(rows.observe(observation, *totals))
+    observed = observation.get
+    return stored, {name: observed.get(name) or 0 for name in weights}
+
+
+def materialize_counted(rows: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, and in the same pass count the rows or sum their ``weight``."""
+    stored, sums = materialize_summed(rows, total=F.lit(1) if weight is None else weight)
+    return stored, sums["total"]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions at once, so that none leaves the cluster idle."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
