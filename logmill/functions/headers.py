@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from logmill.functions.text import (
     NOT_AFTER_WORD,
+    SPACE,
     WORD_BOUNDARY,
-    collapse_spaces,
+    leading_match,
     strip,
     whole_word,
 )
@@ -29,27 +30,27 @@ _DATED_TIME = rf"^(?!0000)\d{{4}}-\d\d?-\d\d? {_CLOCK}(?:,\d{{1,6}})?\z"
 _YEARLESS_TIME = rf"^(?i:{'|'.join(MONTHS)}) \d\d? {_CLOCK}\z"
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
-_STAMP = r"^\[([^\]\n]*)\]"
+_STAMP = r"\[([^\]\n]*)\]"
 
-# A component name has at least three characters. The first pattern is tried once per run of
-# name characters rather than once per letter, which keeps it linear on very long words.
-_NAME_START = r"[A-Za-z_]"
+# A component name has at least three characters. The first pattern steps over whole runs of name
+# characters rather than trying every letter, which keeps it linear on very long words.
 _NAME_PART = r"[\p{L}\p{N}_.-]"
+_NAME = rf"[A-Za-z_]{_NAME_PART}{{2,}}"
+_COLON = r"(?:\[\p{Nd}++\])?:"
 _NAME_BEFORE_COLON = (
-    rf"(?<!{_NAME_PART})[{_NAME_PART}&&[^A-Za-z_]]*+"
-    rf"({_NAME_START}{_NAME_PART}{{2,}}+)(?:\[\p{{Nd}}++\])?:"
+    rf"^(?:[^A-Za-z_]++|{_NAME_PART}++(?!{_COLON})|{_NAME_PART}{{1,2}}+(?={_COLON}))*+({_NAME})"
 )
-_ANY_NAME = rf"{NOT_AFTER_WORD}({_NAME_START}{_NAME_PART}{{2,}}){WORD_BOUNDARY}"
+_ANY_NAME = rf"(?s)^.*?(?=[A-Za-z_]){NOT_AFTER_WORD}({_NAME}){WORD_BOUNDARY}"
 
 
 def bracket_stamp(raw: Column | str) -> Column:
     """The text inside a leading ``[...]``, unvalidated, or the empty string."""
-    return F.regexp_extract(raw, _STAMP, 1)
+    return F.regexp_extract(raw, "^" + _STAMP, 1)
 
 
 def without_stamp(raw: Column | str) -> Column:
     """The stripped text that follows a leading ``[...]``, or all of it if there is none."""
-    return strip(F.regexp_replace(strip(raw), _STAMP, ""))
+    return strip(F.regexp_replace(raw, f"^{SPACE}*+{_STAMP}", ""))
 
 
 def stamp_time(stamp: Column) -> Column:
@@ -57,15 +58,18 @@ def stamp_time(stamp: Column) -> Column:
     return F.when(stamp.rlike(_ISO_TIME), stamp).try_cast("timestamp_ntz")
 
 
-def header_time(line: Column, year: int) -> Column:
-    """The time that a line starts with, or null. Times that name no year take ``year``.
-
-    Two-digit years from 69 on lie in the last century.
-    """
+def header_prefix(line: Column) -> Column:
+    """The part of a line that may be its time, with single blanks; null without a separator."""
     head = F.substring(line, 1, HEADER_WIDTH)
     separator = F.coalesce(*(F.when(head.contains(each), each) for each in HEADER_SEPARATORS))
-    prefix = F.trim(collapse_spaces(F.split_part(head, separator, F.lit(1))))
+    return F.trim(F.regexp_replace(F.split_part(head, separator, F.lit(1)), SPACE + "+", " "))
+
 
+def prefix_time(prefix: Column, year: int) -> Column:
+    """The time that a ``header_prefix`` states, or null. Times that name no year take ``year``.
+
+    Two-digit years from 69 on lie in the last century.
+    """
     century = F.when(prefix >= "69", "19").otherwise("20")
     compact = F.concat(century, F.regexp_replace(prefix, _COMPACT_TIME, "$1-$2-$3 $4:$5:$6"))
     month = F.find_in_set(F.lower(F.substring(prefix, 1, 3)), F.lit(",".join(MONTHS)))
@@ -91,8 +95,7 @@ def level(line: Column, normalize: bool = False) -> Column:
 
 def component(line: Column) -> Column:
     """The first ``name:`` or ``name[pid]:`` of a line, else its first name, else null."""
-    matches = (F.regexp_extract(line, pattern, 1) for pattern in (_NAME_BEFORE_COLON, _ANY_NAME))
-    return F.coalesce(*(F.nullif(match, F.lit("")) for match in matches))
+    return F.coalesce(*(leading_match(line, pattern) for pattern in (_NAME_BEFORE_COLON, _ANY_NAME)))
 
 
 def hour_of(time: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logmill.functions.text import strip
+from logmill.functions.text import WHITESPACE, strip
 
 UNKNOWN = "unknown"
 UNLABELED = "unlabeled"
@@ -15,14 +15,15 @@ METADATA_DEFAULTS = {"severity": "info", "owner_team": UNKNOWN, "tags": ""}
 HIGH_SEVERITY = "high"
 
 
-def is_resolved(label: Column | str) -> Column:
-    """True unless ``label`` is null, blank or one of the two placeholders."""
-    return ~F.coalesce(strip(label), F.lit("")).isin("", UNKNOWN, UNLABELED)
+def resolved(label: str) -> Column:
+    """The column ``label`` stripped, or null if it is blank or one of the two placeholders."""
+    stripped = f"btrim({label}, '{WHITESPACE}')"
+    return F.expr(f"if({stripped} IN ('', '{UNKNOWN}', '{UNLABELED}'), NULL, {stripped})")
 
 
-def resolved(label: Column | str) -> Column:
-    """The stripped label if it is resolved, else null."""
-    return F.when(is_resolved(label), strip(label))
+def is_resolved(label: str) -> Column:
+    """True if the column ``label`` holds a real label."""
+    return F.isnotnull(resolved(label))
 
 
 def tag_set(tags: Column | str) -> Column:

@@ -108,8 +108,3 @@ def is_valid(template: Column) -> Column:
 def correct_tags(template: Column) -> Column:
     """A valid template unchanged; an invalid one with every tag turned into ``<NUM>``."""
     return F.when(is_valid(template), template).otherwise(F.regexp_replace(template, TAG, "<NUM>"))
-
-
-def weak_template(message: Column) -> Column:
-    """The training target of a stripped message."""
-    return correct_tags(tidy(light_template(message)))

@@ -26,8 +26,16 @@ WILDCARD = "<*>"
 
 
 def whole_word(pattern: str) -> str:
-    """A pattern that matches ``pattern`` only where no word character touches it."""
-    return rf"{NOT_AFTER_WORD}(?:{pattern})(?!{WORD})"
+    """A pattern that matches ``pattern`` only where no word character touches it.
+
+    Looking behind is slow, so it is done only where the pattern is about to match.
+    """
+    return rf"(?={pattern}){NOT_AFTER_WORD}(?:{pattern})(?!{WORD})"
+
+
+def leading_match(text: Column | str, pattern: str) -> Column:
+    """Group 1 of a ``pattern`` that starts with ``^``, or null if it does not match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
 def strip(text: Column | str) -> Column:
@@ -40,9 +48,10 @@ def has_text(text: Column | str) -> Column:
     return F.rlike(text, F.lit(NON_SPACE))
 
 
-def collapse_spaces(text: Column | str) -> Column:
-    """``text`` with every run of white space made one blank. Single blanks are not touched."""
-    return F.regexp_replace(text, rf"{SPACE}(?:{SPACE}++|(?<! ))", " ")
+def collapse_spaces(text: Column) -> Column:
+    """``text`` with every run of white space made one blank."""
+    already = ~text.contains("  ") & text.rlike(r"^[ -~]*+\z")
+    return F.when(already, text).otherwise(F.regexp_replace(text, SPACE + "+", " "))
 
 
 def tokens(text: Column | str) -> Column:
@@ -50,14 +59,16 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(NON_SPACE + "+"), 0)
 
 
-def first_token(text: Column | str) -> Column:
-    """The first token of ``text``, or the empty string."""
-    return F.regexp_extract(text, NON_SPACE + "+", 0)
+def token_count(text: Column) -> Column:
+    """The number of ``tokens``, found from the gaps without making the tokens."""
+    spaced = F.trim(collapse_spaces(text))
+    gaps = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+    return F.coalesce(gaps + (spaced != "").cast("int"), F.lit(0))
 
 
-def has_digit(text: Column | str) -> Column:
-    """True if ``text`` holds a decimal digit of any script."""
-    return F.rlike(text, F.lit(r"\p{Nd}"))
+def first_token_without_digit(text: Column | str) -> Column:
+    """The first token of ``text`` unless it holds a decimal digit of any script; else null."""
+    return leading_match(text, rf"^{SPACE}*+([{NON_SPACE}&&\P{{Nd}}]++)(?!{NON_SPACE})")
 
 
 def wildcard_count(template: Column | str) -> Column:

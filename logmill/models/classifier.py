@@ -59,8 +59,9 @@ class LabelClassifier:
         """Add ``predicted_label`` and its ``confidence`` for each ``model_template``."""
         if self.bayes is None:
             return rows.selectExpr("*", "string(NULL) AS predicted_label", "0D AS confidence")
-        # Scoring is the costly step, so it is done once per template.
-        templates = rows.select("model_template").distinct()
+        # Scoring is the costly step, so it is done once per template and on all cores.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        templates = rows.select("model_template").distinct().repartition(cores)
         scored = self.bayes.transform(_with_features(templates))
         guess = F.struct(
             F.get(F.lit(self.labels), F.col("prediction").cast("int")).alias("predicted_label"),

@@ -74,7 +74,7 @@ def unlabelled_backlog(labelled: DataFrame, order: Sequence[str]) -> DataFrame:
         F.count("first").alias("uploads"),
     )
     amounts = {"rank": F.lit(1), "covered": F.col("lines")}
-    backlog, totals = materialize_summed(clusters.where("lines > 0"), **amounts)
+    backlog, totals = materialize_summed(clusters.where("lines > 0"), amounts)
     ranked = with_running_totals(backlog, [F.desc("lines"), "cluster_id"], amounts, totals["rank"])
     share = F.try_divide("covered", F.lit(totals["covered"])).alias("cumulative_share")
     return ranked.select("cluster_id", "rank", "template", "example", "lines", "uploads", share)

@@ -13,28 +13,29 @@ Mode ``rules`` leaves out templates and clusters, and mode ``ml`` leaves out the
 Many batches are labelled in one go, each with what the earlier ones taught. Clustering does not
 depend on labels, so it runs once over all of them. Lines that agree in batch, template, cluster
 and matching rule cannot be told apart after that, so learning works on one row per such group.
-Each lesson carries the batch that taught it and is hidden from earlier ones, and learning is
-repeated until the lessons stop changing. That takes as many passes as the longest chain of one
-lesson leading to another, rather than one per batch.
+Each lesson carries the batch that taught it and is hidden from earlier ones. What the clusters
+learn depends only on what the templates learned, and the other way about, so the two are worked
+out in turns until neither changes. That takes as many turns as the longest chain of one lesson
+leading to another, rather than one pass per batch.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import count
+from functools import cached_property, partial
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.headers import bracket_stamp
-from logmill.functions.labels import NO_CLUSTER, UNKNOWN, UNLABELED, is_resolved, resolved
+from logmill.functions.labels import NO_CLUSTER, UNKNOWN, UNLABELED, is_resolved
 from logmill.operators import memory as memories
-from logmill.operators.memory import Memory
+from logmill.operators.memory import CLUSTER, KINDS, METADATA, TEMPLATE, Memory
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings, mine_clusters
 from logmill.operators.rules import EXTRA_FIELDS, MODEL_FIELDS, RuleSet, apply_rules, rule_columns
 from logmill.operators.templates import PredictorFactory, generate_templates
-from logmill.sources.scratch import materialize, materialize_summed
+from logmill.sources.scratch import materialize, materialize_counted, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -49,6 +50,11 @@ LABELLED_SCHEMA = (
 LABELLED_COLUMNS = [column.split()[0] for column in LABELLED_SCHEMA.split(",")]
 
 _GROUP_KEY = ["batch", "job_mode", "model_template", "cluster_id", "rule_rank"]
+_LEARNERS = {
+    TEMPLATE: memories.learn_template_labels,
+    CLUSTER: memories.learn_cluster_labels,
+    METADATA: memories.learn_label_metadata,
+}
 
 
 @dataclass(frozen=True)
@@ -66,27 +72,33 @@ class Knowledge:
     use_cluster_memory: bool = True
 
 
+@dataclass(frozen=True)
+class Lessons:
+    """The new entries of one memory, with the ``batch`` and ``first`` line that taught each."""
+
+    entries: DataFrame
+    count: int
+
+
 @dataclass(frozen=True)
 class Labelling:
     """The outcome of labelling.
 
-    ``lessons`` are the new memory entries, each with the ``batch`` and the ``first`` line that
-    taught it, and ``lesson_counts`` their number by kind. ``mined`` are the lines that were
+    ``lessons`` holds what was learned, by kind of memory. ``mined`` are the lines that were
     clustered, or None in mode ``rules``.
     """
 
     knowledge: Knowledge
     order: Sequence[str]
     mined: DataFrame | None
-    lessons: DataFrame
-    lesson_counts: dict[str, int]
+    lessons: dict[str, Lessons]
     _lines: DataFrame
     _groups: DataFrame
 
     @cached_property
     def memory(self) -> Memory:
         """The memory with the lessons added."""
-        return self.knowledge.memory.plus(self.lessons)
+        return _taught(self.knowledge, self.lessons).memory
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -122,14 +134,14 @@ def label_logs(
     """Label the ``raw`` texts of one batch, taken in the order of the unique key ``order``."""
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; choose one of {', '.join(MODES)}")
-    batch = lines.withColumns({"batch": F.lit(0).cast("long"), "job_mode": F.lit(mode)})
+    batch = _as_one_batch(lines, mode)
     if mode == RULES:
         mined, described = None, _describe_plainly(batch, knowledge.rules)
     else:
         mined, described = _describe_fully(batch, order, knowledge)
     groups = _group_alike(described, order)
-    lessons, counts = _learn(groups, knowledge, knowledge.memory)
-    return Labelling(knowledge, order, mined, lessons, counts, described, groups)
+    lessons = _learn_at_once([METADATA] if mode == RULES else KINDS, groups, knowledge)
+    return Labelling(knowledge, order, mined, lessons, described, groups)
 
 
 def label_batches(lines: DataFrame, order: Sequence[str], knowledge: Knowledge) -> Labelling:
@@ -143,16 +155,15 @@ def label_batches(lines: DataFrame, order: Sequence[str], knowledge: Knowledge)
     described = described.unionByName(_describe_plainly(batches.where(plain), knowledge.rules))
     groups = _group_alike(described, order)
 
-    lessons, counts = _learn(groups, knowledge, knowledge.memory)
-    for passes in count(1):
-        if not any(counts.values()):
-            break
-        earlier = lessons
-        lessons, counts = _learn(groups, knowledge, knowledge.memory.plus(earlier))
-        if _same_rows(lessons, earlier):
+    lessons: dict[str, Lessons] = {}
+    for turn, kind in enumerate(cycle((CLUSTER, TEMPLATE)), 1):
+        before = lessons.pop(kind, None)
+        lessons[kind] = _learn(kind, groups, _taught(knowledge, lessons))
+        if kind == CLUSTER and before and _same(before, lessons[kind]):
+            logger.info("learning settled after %d turns", turn)
             break
-    logger.info("learning settled after %d passes", passes)
-    return Labelling(knowledge, order, mined, lessons, counts, described, groups)
+    lessons[METADATA] = _learn(METADATA, groups, _taught(knowledge, lessons))
+    return Labelling(knowledge, order, mined, lessons, described, groups)
 
 
 def compare_modes(lines: DataFrame, order: Sequence[str], knowledge: Knowledge) -> DataFrame:
@@ -161,19 +172,27 @@ def compare_modes(lines: DataFrame, order: Sequence[str], knowledge: Knowledge)
     Returns groups of ``lines`` with their ``rules_label``, ``ml_label`` and ``both_label``. The
     lines are templated and clustered only once.
     """
-    ruled = apply_rules(lines, knowledge.rules).selectExpr(
-        *lines.columns, "final_label AS rules_label", "0L AS batch", f"'{BOTH}' AS job_mode"
-    )
-    groups = _group_alike(_describe_fully(ruled, order, knowledge)[1], order, "rules_label")
+    ruled = apply_rules(lines, knowledge.rules)
+    batch = _as_one_batch(ruled.selectExpr(*lines.columns, "final_label AS rules_label"), BOTH)
+    groups = _group_alike(_describe_fully(batch, order, knowledge)[1], order, "rules_label")
+
+    def taught(mode: str) -> Knowledge:
+        lessons = _learn_at_once([TEMPLATE, CLUSTER], _as_one_batch(groups, mode), knowledge)
+        return _taught(knowledge, lessons)
+
+    modes = (ML, BOTH)
+    learned = run_together(lines.sparkSession, *(partial(taught, mode) for mode in modes))
     compared = groups
-    for mode in (ML, BOTH):
-        lessons, _ = _learn(groups.withColumn("job_mode", F.lit(mode)), knowledge, knowledge.memory)
-        taught = replace(knowledge, memory=knowledge.memory.plus(lessons))
-        labelled = _recall_again(_recall_and_rule(compared.withColumn("job_mode", F.lit(mode)), taught))
-        compared = labelled.select(*compared.columns, F.col("final_label").alias(f"{mode}_label"))
+    for mode, grown in zip(modes, learned, strict=True):
+        labelled = _recall_again(_recall_and_rule(_as_one_batch(compared, mode), grown))
+        compared = labelled.selectExpr(*compared.columns, f"final_label AS {mode}_label")
     return compared
 
 
+def _as_one_batch(rows: DataFrame, mode: str) -> DataFrame:
+    return rows.withColumns({"batch": F.lit(0).cast("long"), "job_mode": F.lit(mode)})
+
+
 def _template_and_cluster(lines: DataFrame, order: Sequence[str], knowledge: Knowledge) -> DataFrame:
     templated = generate_templates(lines, knowledge.predictor)
     return mine_clusters(templated, "raw", order, knowledge.catalog, settings=knowledge.settings)
@@ -207,15 +226,30 @@ def _group_alike(described: DataFrame, order: Sequence[str], *also_by: str) -> D
     return materialize(alike.agg(first, F.count("*").alias("lines")))
 
 
-def _learn(groups: DataFrame, knowledge: Knowledge, assumed: Memory) -> tuple[DataFrame, dict]:
-    """What the groups add to the saved memory, if they recall their labels from ``assumed``."""
-    ruled = _recall_and_rule(groups, replace(knowledge, memory=assumed))
-    lessons = memories.learn(ruled, knowledge.memory, ["batch", "first"])
-    return materialize_summed(lessons, **{kind: F.col("kind") == kind for kind in memories.KINDS})
+def _learn(kind: str, groups: DataFrame, knowledge: Knowledge) -> Lessons:
+    """Step 3 for one kind of memory."""
+    ruled = _recall_and_rule(groups, knowledge)
+    entries = _LEARNERS[kind](ruled, knowledge.memory.by_kind()[kind], ["batch", "first"])
+    return Lessons(*materialize_counted(entries))
+
+
+def _learn_at_once(
+    kinds: Sequence[str], groups: DataFrame, knowledge: Knowledge
+) -> dict[str, Lessons]:
+    """Step 3 for a single batch, in which no lesson can lead to another."""
+    steps = (partial(_learn, kind, groups, knowledge) for kind in kinds)
+    return dict(zip(kinds, run_together(groups.sparkSession, *steps), strict=True))
+
+
+def _taught(knowledge: Knowledge, lessons: dict[str, Lessons]) -> Knowledge:
+    added = {kind: taught.entries for kind, taught in lessons.items()}
+    return replace(knowledge, memory=knowledge.memory.plus(added))
 
 
-def _same_rows(one: DataFrame, other: DataFrame) -> bool:
-    return one.union(other).groupBy(*one.columns).count().where("count = 1").isEmpty()
+def _same(one: Lessons, other: Lessons) -> bool:
+    if one.count != other.count:
+        return False
+    return one.entries.join(other.entries, one.entries.columns, "left_anti").isEmpty()
 
 
 def _cluster_memory(knowledge: Knowledge) -> DataFrame:
@@ -223,10 +257,18 @@ def _cluster_memory(knowledge: Knowledge) -> DataFrame:
     return clusters if knowledge.use_cluster_memory else clusters.limit(0)
 
 
-def _known_label(entry: str, from_own_batch: bool) -> Column:
-    """The label of a memory entry, unless the row's batch comes too early to know it."""
+def _known_labels(from_own_batch: bool) -> dict[str, Column]:
+    """The labels of a row's two entries; null where its batch comes too early to know them."""
     too_late = ">" if from_own_batch else ">="
-    return F.expr(f"if({entry}.batch {too_late} batch, NULL, {entry}.label)")
+    return {
+        f"{kind}_label": F.expr(f"if(by_{kind}.batch {too_late} batch, NULL, by_{kind}.label)")
+        for kind in (TEMPLATE, CLUSTER)
+    }
+
+
+def _recall(rows: DataFrame, from_own_batch: bool) -> DataFrame:
+    label = memories.recall("auto_label", "template_label", "cluster_label")
+    return rows.withColumns(_known_labels(from_own_batch)).withColumn("auto_label", label)
 
 
 def _recall_and_rule(rows: DataFrame, knowledge: Knowledge) -> DataFrame:
@@ -234,34 +276,29 @@ def _recall_and_rule(rows: DataFrame, knowledge: Knowledge) -> DataFrame:
     rules = knowledge.rules
     rows = memories.with_template_entry(rows, knowledge.memory.templates)
     rows = memories.with_cluster_entry(rows, _cluster_memory(knowledge))
-    remembered = (_known_label(entry, False) for entry in ("by_template", "by_cluster"))
-    rows = rows.withColumn("auto_label", memories.recall(F.lit(UNKNOWN), *remembered))
+    rows = _recall(rows.withColumn("auto_label", F.lit(UNKNOWN)), from_own_batch=False)
     rows = rules.match_first(rows, {"auto_label": F.col("auto_label")}, into="winner")
 
-    with_rules = F.col("job_mode") != ML
-    start = F.when(with_rules, F.col("auto_label")).otherwise(UNLABELED)
-    ruled = rows.withColumn("outcome", rules.outcome(F.when(with_rules, F.col("winner"))))
-    return ruled.withColumns(rule_columns(F.col("outcome"), start))
+    winner = F.expr(f"if(job_mode = '{ML}', NULL, winner)")
+    start = F.expr(f"if(job_mode = '{ML}', '{UNLABELED}', auto_label)")
+    ruled = rows.withColumn("outcome", rules.outcome(winner))
+    return ruled.withColumns(rule_columns("outcome", start))
 
 
 def _recall_again(ruled: DataFrame) -> DataFrame:
     """Step 4, noting where each label came from."""
-    by_template, by_cluster = (_known_label(entry, True) for entry in ("by_template", "by_cluster"))
-    source = (
+    early_source = (
         F.when(is_resolved("outcome.final_label"), "rule")
-        .when(is_resolved(_known_label("by_template", False)), "saved_template")
-        .when(is_resolved("auto_label"), "saved_cluster")
-        .when(is_resolved(by_template), "learned_template")
-        .when(is_resolved(by_cluster), "learned_cluster")
+        .when(is_resolved("template_label"), "saved_template")
+        .when(is_resolved("cluster_label"), "saved_cluster")
+    )
+    late_source = (
+        F.when(is_resolved("template_label"), "learned_template")
+        .when(is_resolved("cluster_label"), "learned_cluster")
         .otherwise("none")
     )
-    label = F.col("final_label")
-    recalled = ruled.withColumns(
-        {
-            "label_source": source,
-            "label_after_rules": label,
-            "auto_label": memories.recall(F.col("auto_label"), by_template, by_cluster),
-        }
+    noted = ruled.withColumns({"label_source": early_source, "label_after_rules": F.col("final_label")})
+    recalled = _recall(noted, from_own_batch=True)
+    return memories.promote_labels(
+        recalled.withColumn("label_source", F.coalesce("label_source", late_source))
     )
-    promoted = F.coalesce(F.when(is_resolved(label), label), resolved("auto_label"), label)
-    return recalled.withColumn("final_label", promoted)

@@ -3,7 +3,7 @@
 An entry is written once, by the first labelled line that has its key, and never changes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logmill.functions.labels import METADATA_DEFAULTS, NO_CLUSTER, UNKNOWN, is_resolved, resolved
 from logmill.functions.text import strip
+from logmill.operators.sizes import without_keys
 
 TEMPLATE, CLUSTER, METADATA = "template", "cluster", "metadata"
 KINDS = (TEMPLATE, CLUSTER, METADATA)
@@ -62,10 +63,11 @@ class Memory:
         )
         return merged.select(*dict.fromkeys([*ENTRY_COLUMNS, *merged.columns]))
 
-    def plus(self, entries: DataFrame) -> "Memory":
-        """This memory together with ``entries`` whose keys it does not have."""
-        added = Memory.from_entries(entries).by_kind()
-        return Memory(*(_union(table, added[kind]) for kind, table in self.by_kind().items()))
+    def plus(self, added: Mapping[str, DataFrame]) -> "Memory":
+        """This memory with more entries of some kinds, under keys that it does not have."""
+        tables = self.by_kind()
+        grown = {kind: _union(tables[kind], entries) for kind, entries in added.items()}
+        return Memory(*(tables | grown).values())
 
 
 def with_template_entry(rows: DataFrame, templates: DataFrame) -> DataFrame:
@@ -80,17 +82,16 @@ def with_cluster_entry(rows: DataFrame, clusters: DataFrame) -> DataFrame:
     return _with_entry(rows, usable, "cluster_id", "by_cluster")
 
 
-def recall(start: Column, template_label: Column, cluster_label: Column) -> Column:
-    """A label from memory: ``start`` if it is resolved, else the template's, else the cluster's.
+def recall(start: str, template_label: str, cluster_label: str) -> Column:
+    """A label from three columns: ``start`` if resolved, else the template's, else the cluster's.
 
     Missing entries are null. An unresolved template label shows unless the cluster has a
     non-empty one.
     """
-    fallback = F.coalesce(F.nullif(cluster_label, F.lit("")), template_label, start)
     return (
-        F.when(is_resolved(start), start)
-        .when(is_resolved(template_label), template_label)
-        .otherwise(fallback)
+        F.when(is_resolved(start), F.col(start))
+        .when(is_resolved(template_label), F.col(template_label))
+        .otherwise(F.coalesce(F.nullif(cluster_label, F.lit("")), template_label, start))
     )
 
 
@@ -105,7 +106,7 @@ def recall_by_template(rows: DataFrame, templates: DataFrame) -> DataFrame:
 
 def recall_by_cluster(rows: DataFrame, clusters: DataFrame) -> DataFrame:
     """Replace each unresolved ``auto_label`` by the non-empty label of its ``cluster_id``."""
-    label = recall(F.col("auto_label"), F.lit(None).cast("string"), F.col("by_cluster.label"))
+    label = recall("auto_label", "auto_label", "by_cluster.label")
     return with_cluster_entry(rows, clusters).withColumn("auto_label", label).select(*rows.columns)
 
 
@@ -115,6 +116,12 @@ def effective_label(rows: DataFrame) -> Column:
     return F.coalesce(*map(resolved, labels))
 
 
+def promote_labels(rows: DataFrame) -> DataFrame:
+    """Replace each unresolved ``final_label`` by the row's ``auto_label``, if that is resolved."""
+    promoted = F.when(~is_resolved("final_label"), resolved("auto_label"))
+    return rows.withColumn("final_label", F.coalesce(promoted, "final_label"))
+
+
 def enrich_labels(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     """Fill severity, owner and tags from the effective label's metadata.
 
@@ -123,43 +130,44 @@ def enrich_labels(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     described = metadata.select(
         F.col("label").alias("_label"), F.struct(*METADATA_DEFAULTS).alias("_described")
     )
-    filled = {}
-    for name, default in METADATA_DEFAULTS.items():
-        own, offered = F.col(name), F.col("_described")[name]
-        filled[name] = F.when(own.isin(default, "") & (offered != ""), offered).otherwise(own)
+    filled = {
+        name: F.expr(
+            f"if({name} IN ('{default}', '') AND _described.{name} != '', _described.{name}, {name})"
+        )
+        for name, default in METADATA_DEFAULTS.items()
+    }
     labelled = rows.withColumn("_label", effective_label(rows))
     return labelled.join(described, "_label", "left").withColumns(filled).select(*rows.columns)
 
 
-def learn(rows: DataFrame, memory: Memory, order: Sequence[str]) -> DataFrame:
-    """The entries that labelled ``rows`` add to ``memory``, with the ``order`` of their teacher.
+def learn_template_labels(rows: DataFrame, templates: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The new template entries: each takes the effective label of its first row that has one.
 
-    Each unseen template, cluster and label is taught by its first row that has an effective
-    label. All three kinds share one aggregation.
+    Entries come with the ``order`` columns of that row.
     """
-    label = F.col("_label")
-    keys = {
-        TEMPLATE: F.nullif("model_template", F.lit("")),
-        CLUSTER: F.nullif("cluster_id", F.lit(NO_CLUSTER)).cast("string"),
-        METADATA: label,
-    }
-    lessons = F.array(
-        *(F.struct(F.lit(kind).alias("kind"), key.alias("entry_key")) for kind, key in keys.items())
-    )
-    described = (
-        F.coalesce(F.nullif(strip(name), F.lit("")), F.lit(default)).alias(name)
+    return _first_labelled(rows.where("model_template != ''"), "model_template", templates, order)
+
+
+def learn_cluster_labels(rows: DataFrame, clusters: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The new cluster entries, taught in the same way as templates."""
+    return _first_labelled(rows.where(f"cluster_id != {NO_CLUSTER}"), "cluster_id", clusters, order)
+
+
+def learn_label_metadata(rows: DataFrame, metadata: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The new metadata entries: each takes the severity, owner and tags of its label's first row."""
+    described = {
+        name: F.coalesce(F.nullif(strip(name), F.lit("")), F.lit(default))
         for name, default in METADATA_DEFAULTS.items()
-    )
-    first_teacher = F.min(F.struct(*order, label.alias("label"), *described))
-    return (
-        rows.withColumn("_label", effective_label(rows))
-        .select("*", F.inline(F.when(label.isNotNull(), lessons)))
-        .where(F.isnotnull("entry_key"))
-        .groupBy("kind", "entry_key")
-        .agg(first_teacher.alias("teacher"))
-        .join(memory.entries().select("kind", "entry_key"), ["kind", "entry_key"], "left_anti")
-        .select("kind", "entry_key", "teacher.*")
-    )
+    }
+    return _first_labelled(rows, "label", metadata, [*order, *described]).withColumns(described)
+
+
+def _first_labelled(rows: DataFrame, key: str, known: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """For each ``key`` that is not ``known``, its labelled row that is lowest in ``kept``."""
+    columns = [name for name in (*kept, "label") if name != key]
+    teacher = F.min(F.when(F.isnotnull("label"), F.struct(*columns))).alias("teacher")
+    firsts = rows.withColumn("label", effective_label(rows)).groupBy(key).agg(teacher)
+    return without_keys(firsts.where("teacher IS NOT NULL"), known, [key]).select(key, "teacher.*")
 
 
 def unsaved_entries(offered: DataFrame, memory: Memory) -> DataFrame:
@@ -167,23 +175,22 @@ def unsaved_entries(offered: DataFrame, memory: Memory) -> DataFrame:
     key = ["kind", "entry_key"]
     first = F.min(F.struct("origin", "label", *METADATA_DEFAULTS)).alias("first")
     winners = offered.groupBy(*key).agg(first).select(*key, "first.*")
-    return winners.join(memory.entries().select(*key), key, "left_anti")
-
-
-def learning_summary(memory: Memory, lessons: DataFrame) -> DataFrame:
-    """For each kind of memory: its entries before, from and after ``lessons``."""
-    each_kind = lessons.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(KINDS))).alias("kind")
-    )
-    entries = _union(
-        memory.entries().select("kind", F.lit(False).alias("is_new")),
-        lessons.select("kind", F.lit(True).alias("is_new")),
-        each_kind,
-    )
-    return entries.groupBy("kind").agg(
-        F.count_if(~F.col("is_new")).alias("saved_entries"),
-        F.count_if("is_new").alias("new_entries"),
-        F.count("is_new").alias("total_entries"),
+    return without_keys(winners, memory.entries(), key)
+
+
+def learning_summary(memory: Memory, new_entries: Mapping[str, int]) -> DataFrame:
+    """For each kind of memory: the entries that it had, those that were learned, and their sum."""
+    saved = F.count("*")
+    return _union(
+        *(
+            table.agg(
+                F.lit(kind).alias("kind"),
+                saved.alias("saved_entries"),
+                F.lit(new_entries.get(kind, 0)).cast("long").alias("new_entries"),
+                (saved + new_entries.get(kind, 0)).alias("total_entries"),
+            )
+            for kind, table in memory.by_kind().items()
+        )
     )
 
 

@@ -131,9 +131,9 @@ def cluster_records(
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster the non-empty templates of a corpus in file and line order.
 
-    Returns the records as ``CLUSTERED_SCHEMA`` and their catalog.
+    Returns the records as ``CLUSTERED_SCHEMA`` and their catalog. ``templated`` is read twice.
     """
-    records = materialize(templated).where(F.col("template") != "")
+    records = templated.where(F.col("template") != "")
     mined = mine_clusters(records, "template", CORPUS_LINES.key, settings=settings)
     clustered = mined.select(
         *templated.columns,

@@ -25,7 +25,7 @@ from logmill.functions.text import has_text
 from logmill.operators.mining.leaf import FOUNDED
 from logmill.operators.mining.placing import place_texts
 from logmill.operators.mining.routing import Routing, route
-from logmill.operators.mining.slicing import slice_leaves
+from logmill.operators.mining.slicing import sample_step, slice_crowded_leaves
 from logmill.operators.ordering import with_running_totals
 from logmill.operators.sizes import broadcast_if_few
 from logmill.sources.scratch import materialize_counted, run_together
@@ -37,7 +37,8 @@ class MiningSettings:
 
     ``threshold`` is the similarity at which a text joins a cluster; as a column it must be the
     same throughout each independent run. ``max_children`` is the number of leaves per token
-    count. ``slice_rows`` is the most lines that one task is given; it never changes the result.
+    count. ``slice_rows`` is about the most lines that one task is given of one leaf; it never
+    changes the result.
     """
 
     threshold: float | Column = 0.4
@@ -51,6 +52,8 @@ class MiningSettings:
 
 DEFAULT_SETTINGS = MiningSettings()
 
+_FEWEST_ROWS_PER_FILE = 20_000
+
 
 def mine_clusters(
     lines: DataFrame,
@@ -78,36 +81,27 @@ def mine_clusters(
     scope = [per] if per else []
     texts = _texts(lines, column, order, saved).withColumn("_threshold", F.lit(settings.threshold))
     routing, highest_id = run_together(
-        spark, lambda: route(texts, scope, settings.max_children), lambda: _highest_id(saved)
-    )
-    slices = math.ceil(routing.count / settings.slice_rows)
-    placed, founded = materialize_counted(
-        place_texts(
-            _tasks(routing, settings.slice_rows),
-            lines.columns,
-            partitions=max(spark.sparkContext.defaultParallelism, 2 * slices),
-        ),
-        weight=F.col("change") == FOUNDED,
+        spark,
+        lambda: route(texts, scope, settings.max_children, sample_step(settings.slice_rows)),
+        lambda: _highest_id(saved),
     )
+    kept = ["_text" if name == column else name for name in lines.columns]
+    placed, founded = _place(routing, kept, settings.slice_rows)
     numbers = _number_founders(placed, scope, founded, settings.slice_rows)
-    return placed.join(broadcast_if_few(numbers, founded), [*scope, "_founder"], "left").select(
-        *lines.columns,
-        F.coalesce("_saved_id", F.col("_number") + highest_id).alias("cluster_id"),
-        "cluster_template",
-        "similarity",
-        "change",
+    cluster_id = F.coalesce("_saved_id", F.col("_number") + highest_id).alias("cluster_id")
+    return (
+        placed.join(broadcast_if_few(numbers, founded), [*scope, "_founder"], "left")
+        .select(*kept, cluster_id, "cluster_template", "similarity", "change")
+        .withColumnRenamed("_text", column)
     )
 
 
-def _texts(lines: DataFrame, column: str, order: Sequence[str], saved: DataFrame | None):
+def _texts(
+    lines: DataFrame, column: str, order: Sequence[str], saved: DataFrame | None
+) -> DataFrame:
     """Lines and saved templates in one table, with the working columns of ``placing``."""
-    texts = lines.withColumns(
-        {
-            "_text": F.coalesce(column, F.lit("")),
-            "_position": F.struct(*order),
-            "_saved_id": F.lit(None).cast("long"),
-            "_own": F.lit(True),
-        }
+    texts = lines.withColumnRenamed(column, "_text").withColumns(
+        {"_position": F.struct(*order), "_saved_id": F.lit(None).cast("long"), "_own": F.lit(True)}
     )
     if saved is None:
         return texts
@@ -124,13 +118,17 @@ def _highest_id(saved: DataFrame | None) -> int:
     return 0 if saved is None else saved.agg(F.max("cluster_id")).first()[0] or 0
 
 
-def _tasks(routing: Routing, slice_rows: int) -> DataFrame:
-    if routing.count > slice_rows:
-        # Each of these fills at least one task, so there are no more of them than tasks.
-        crowded = dict(routing.leaf_sizes.where(F.col("rows") > slice_rows).collect())
-        if crowded:
-            return slice_leaves(routing.texts, crowded, slice_rows)
-    return routing.texts.withColumn("_task", F.col("_leaf"))
+def _place(routing: Routing, kept: list[str], slice_rows: int) -> tuple[DataFrame, int]:
+    """Cluster the routed texts. Returns them stored, and the number of clusters they founded."""
+    cores = routing.texts.sparkSession.sparkContext.defaultParallelism
+    count = routing.approximate_count
+    texts = routing.texts.withColumn("_slice", F.lit(None).cast("int"))
+    if count > slice_rows:
+        texts = slice_crowded_leaves(texts, routing.sample, slice_rows)
+    placed = place_texts(texts, kept, partitions=max(cores, 2 * math.ceil(count / slice_rows)))
+    # Leaves differ in size. Several files per large one let later steps share the lines evenly.
+    rows_per_file = max(_FEWEST_ROWS_PER_FILE, count // (4 * cores))
+    return materialize_counted(placed, F.col("change") == FOUNDED, rows_per_file)
 
 
 def _number_founders(placed: DataFrame, scope: list[str], count: int, per_task: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logmill.functions.labels import NO_CLUSTER
-from logmill.functions.text import has_text, tokens
+from logmill.functions.text import has_text, token_count
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings
 from logmill.operators.mining.leaf import Leaf, split
 from logmill.operators.mining.placing import task_runs
@@ -52,7 +52,7 @@ def match_clusters(
 
 def _meet(texts: DataFrame, templates: DataFrame, rows_per_task: int) -> DataFrame:
     """Salt the texts of each token count and put that count's templates before every share."""
-    length = F.size(tokens("_text")).alias("_length")
+    length = token_count(F.col("_text")).alias("_length")
     shares = F.ceil(F.count("*") / rows_per_task).alias("_shares")
     per_length = materialize(texts.groupBy(length).agg(shares))
     tasks = per_length.agg(F.sum("_shares")).first()[0] or 1

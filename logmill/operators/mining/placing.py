@@ -2,7 +2,8 @@
 
 Rows reach it with these working columns:
 
-- ``_task``: rows with the same value go through one ``Leaf``;
+- ``_leaf`` and ``_slice``: rows that agree in both go through one ``Leaf``; the slice of a leaf
+  that is mined whole is null;
 - ``_text`` and ``_threshold``: what is clustered, and how strictly;
 - ``_saved_id``: set on the templates of a saved catalog, which come before all lines;
 - ``_position``: the order of lines;
@@ -35,9 +36,12 @@ def place_texts(rows: DataFrame, kept: list[str], partitions: int) -> DataFrame:
         .add("similarity", DoubleType())
         .add("change", StringType())
     )
+    # Slices are equally large and are dealt out in turn, since hashing would give some tasks two.
+    partition = F.coalesce("_slice", F.pmod(F.hash("_leaf"), F.lit(partitions)))
     return (
-        rows.select(*dict.fromkeys([*kept, *working]))
-        .repartition(partitions, "_task")
+        rows.repartitionById(partitions, partition)
+        .withColumn("_task", F.concat_ws("\n", "_slice", "_leaf"))
+        .select(*dict.fromkeys([*kept, *working]))
         .sortWithinPartitions("_task", F.asc_nulls_last("_saved_id"), "_position")
         .mapInArrow(partial(_place_batches, kept), schema.toNullable())
     )
@@ -57,7 +61,7 @@ def _place_batches(kept: list[str], batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in batches:
         placements: list[Placement] = []
         for task, run in task_runs(batch):
-            texts = run["_text"].to_numpy(zero_copy_only=False)
+            texts = run["_text"].fill_null("").to_numpy(zero_copy_only=False)
             if task != current:
                 current, leaf = task, Leaf(len(split(texts[0])), run["_threshold"][0].as_py())
             saved_ids = run["_saved_id"].drop_null().to_pylist()

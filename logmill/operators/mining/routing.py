@@ -5,51 +5,56 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmill.functions.text import WILDCARD, first_token, has_digit, tokens
+from logmill.functions.text import WILDCARD, first_token_without_digit, token_count
 from logmill.sources.scratch import materialize_counted
 
 
 @dataclass(frozen=True)
 class Routing:
-    """Texts with their ``_leaf``, their number, and the ``rows`` of each leaf."""
+    """Texts with their ``_leaf``, a sample of the lines among them, and about how many there are."""
 
     texts: DataFrame
-    count: int
-    leaf_sizes: DataFrame
+    sample: DataFrame
+    approximate_count: int
 
 
-def route(texts: DataFrame, scope: list[str], max_children: int) -> Routing:
+def route(texts: DataFrame, scope: list[str], max_children: int, sample_step: int) -> Routing:
     """Name the leaf of each ``_text`` after its scope, token count and first token.
 
     Within a token count, the earliest ``max_children - 1`` first tokens that hold no digit get
     a leaf each. All other texts share the wildcard leaf. Nothing here depends on the clusters,
     so the whole tree follows from one aggregation.
+
+    Most lines start with a time and so cannot open a leaf. Of those, the aggregation takes only
+    one in ``sample_step``, to count them. The sample steers only how the work is cut into tasks.
     """
-    head = first_token("_text")
     branch = ["_node", "_head"]
     headed = texts.withColumns(
         {
-            "_node": F.concat_ws(" ", F.size(tokens("_text")), *scope),
-            "_head": F.when(has_digit(head), WILDCARD).otherwise(head),
+            "_node": F.concat_ws(" ", token_count(F.col("_text")), *scope),
+            "_head": F.coalesce(first_token_without_digit("_text"), F.lit(WILDCARD)),
         }
     )
-    arrival = F.struct("_own", "_saved_id", "_position")
+    opens_leaf = F.col("_head") != WILDCARD
+    sampled = F.col("_own") & (F.pmod(F.xxhash64("_position", *scope), F.lit(sample_step)) == 0)
     branches, count = materialize_counted(
-        headed.groupBy(*branch).agg(F.min(arrival).alias("first"), F.count_if("_own").alias("rows")),
+        headed.where(sampled | opens_leaf)
+        .groupBy(*branch)
+        .agg(
+            F.min(F.struct("_own", "_saved_id", "_position")).alias("first"),
+            (F.count_if(sampled) * sample_step).alias("rows"),
+        ),
         weight=F.col("rows"),
     )
-    rank = F.row_number().over(Window.partitionBy("_node").orderBy("first"))
     own_leaves = (
-        branches.where(F.col("_head") != WILDCARD)
-        .withColumn("rank", rank)
+        branches.where(opens_leaf)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("_node").orderBy("first")))
         .where(F.col("rank") < max_children)
         .select(*branch, F.col("_head").alias("_route"))
     )
-    leaf = F.concat_ws(" ", F.coalesce("_route", F.lit(WILDCARD)), "_node")
-
-    def with_leaf(rows: DataFrame) -> DataFrame:
-        routed = rows.join(own_leaves, branch, "left").withColumn("_leaf", leaf)
-        return routed.drop(*branch, "_route")
-
-    sizes = with_leaf(branches).groupBy("_leaf").agg(F.sum("rows").alias("rows"))
-    return Routing(with_leaf(headed), count, sizes)
+    routed = (
+        headed.join(own_leaves, branch, "left")
+        .withColumn("_leaf", F.concat_ws(" ", F.coalesce("_route", F.lit(WILDCARD)), "_node"))
+        .drop(*branch, "_route")
+    )
+    return Routing(routed, routed.where(sampled), count)

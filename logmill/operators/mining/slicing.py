@@ -12,52 +12,96 @@ had all it needed too, and so on up to the first surprise. What later slices rep
 suspects for the next pass. Replaying a suspect that turns out to be an ordinary line does no
 harm, and every pass settles at least one slice, so guesses affect only the time taken.
 
-Only slice numbers and counts are collected, one row per task.
+Only the bounds of the slices and a count for each are collected, which is one row per task.
 """
 
+import json
 import logging
-import math
 from collections.abc import Mapping
-from itertools import accumulate, takewhile
+from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmill.operators.mining.placing import place_texts
-from logmill.operators.sizes import broadcast_if_few
+from logmill.operators.ordering import with_running_totals
 from logmill.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# A range of slice numbers for each leaf.
+# Enough to get the size of a slice right to within a few percent.
+SAMPLES_PER_SLICE = 1_000
+
+# A range of slice numbers for each of some leaves. No two leaves share a number.
 Spans = Mapping[str, range]
 
-_REPLAYED = ["_leaf", "_slice", "_position", "_text", "_threshold"]
+_PLACE = ["_leaf", "_position"]
+_REPLAYED = [*_PLACE, "_slice", "_text", "_threshold"]
+
 
+def sample_step(slice_rows: int) -> int:
+    """One in how many lines is looked at to find where to cut."""
+    return max(1, slice_rows // SAMPLES_PER_SLICE)
 
-def slice_leaves(texts: DataFrame, crowded: Mapping[str, int], slice_rows: int) -> DataFrame:
-    """Give routed texts their ``_task``, cutting the ``crowded`` leaves into slices.
 
-    ``crowded`` holds the number of lines of those leaves. Each slice comes with copies of the
-    saved clusters and earlier turning points of its leaf.
+def slice_crowded_leaves(texts: DataFrame, sample: DataFrame, slice_rows: int) -> DataFrame:
+    """Set ``_slice`` on the routed texts of each leaf that has more than ``slice_rows`` lines.
+
+    Each slice comes with copies of the saved clusters and earlier turning points of its leaf.
+    ``sample`` holds one in ``sample_step`` of the lines.
     """
-    marked = _with_span(texts, dict.fromkeys(crowded, range(1)))
-    whole = marked.where(F.isnull("_start")).select(*texts.columns)
-    cut = marked.where(F.isnotnull("_start")).select(*texts.columns)
-
-    saved = cut.where("NOT _own").withColumn("_slice", F.lit(-1))
-    lines = materialize(
-        cut.where("_own")
-        .repartitionByRange(math.ceil(sum(crowded.values()) / slice_rows), "_leaf", "_position")
-        .withColumn("_slice", F.spark_partition_id())
+    starts, spans = _cut(materialize(sample.select(*_PLACE)), slice_rows)
+    if not spans:
+        return texts
+    sliced = _with_slice(texts, starts)
+    crowded = materialize(
+        sliced.where(F.col("_leaf").isin(list(spans)))
+        .select(*_REPLAYED, "_saved_id", "_own")
+        .sortWithinPartitions("_slice")
     )
-    extents = lines.groupBy("_leaf").agg(F.min("_slice"), F.max("_slice")).collect()
-    spans = {leaf: range(first, last + 1) for leaf, first, last in extents}
-
-    turning_points = _find_turning_points(lines, saved, spans, slice_rows)
-    sliced = _slice_tasks(lines, saved, turning_points, spans)
-    return whole.withColumn("_task", F.col("_leaf")).unionByName(sliced.drop("_slice"))
+    saved = crowded.where("NOT _own")
+    turning_points = _find_turning_points(crowded.where("_own"), saved, spans, slice_rows)
+    in_place = sliced.where(F.col("_own") | ~F.col("_leaf").isin(list(spans)))
+    return in_place.unionByName(_replays(saved, turning_points, spans), allowMissingColumns=True)
+
+
+def _cut(sample: DataFrame, slice_rows: int) -> tuple[list[str], Spans]:
+    """Where each slice starts, as JSON and in order, and the slices of each crowded leaf."""
+    per_slice = slice_rows // sample_step(slice_rows)
+    crowded = sample.groupBy("_leaf").count().where(F.col("count") > per_slice)
+    sizes = dict(sorted(crowded.collect()))
+    if not sizes:
+        return [], {}
+
+    ranks: list[int] = []
+    spans = {}
+    for (leaf, size), end in zip(sizes.items(), accumulate(sizes.values()), strict=True):
+        slices = -(-size // per_slice)
+        spans[leaf] = range(len(ranks), len(ranks) + slices)
+        ranks += (end - size + size * number // slices + 1 for number in range(slices))
+
+    ordered = sample.where(F.col("_leaf").isin(list(sizes)))
+    ranked = with_running_totals(ordered, _PLACE, {"rank": F.lit(1)}, sum(sizes.values()))
+    # The first slice of a leaf starts at null, which comes before every position.
+    opening = _among("rank", [ranks[span.start] for span in spans.values()])
+    start = F.struct("_leaf", F.when(~opening, F.col("_position")).alias("_position"))
+    starts = ranked.where(_among("rank", ranks)).select("rank", F.to_json(start)).collect()
+    return [start for _, start in sorted(starts)], spans
+
+
+def _with_slice(texts: DataFrame, starts: list[str]) -> DataFrame:
+    """Find each text's slice by a binary search in ``starts``, one projection per halving."""
+    place = F.struct(*_PLACE)
+    schema = f"array<{texts.select(*_PLACE).schema.simpleString()}>"
+    bounds = F.from_json(F.lit(f"[{','.join(starts)}]"), schema)
+    number = F.col("_slice")
+    texts = texts.withColumn("_slice", F.lit(0))
+    for power in reversed(range(len(starts).bit_length())):
+        further = number + 2**power
+        texts = texts.withColumn(
+            "_slice", F.when(F.get(bounds, further) <= place, further).otherwise(number)
+        )
+    return texts.withColumn("_slice", F.when(F.get(bounds, number)["_leaf"] == F.col("_leaf"), number))
 
 
 def _find_turning_points(
@@ -70,15 +114,14 @@ def _find_turning_points(
     while trial := {leaf: span[:cores] for leaf, span in unsettled.items() if span}:
         tasks = sum(map(len, trial.values()))
         logger.info("trying %d of %d open slices", tasks, sum(map(len, unsettled.values())))
-        placed = place_texts(_slice_tasks(lines, saved, known, trial), _REPLAYED, 2 * tasks)
-        reported = placed.where(F.isnotnull("change")).select(*_REPLAYED)
-        compared = materialize(_with_span(_compare(known, reported), trial))
+        rows = lines.where(_within(trial)).unionByName(_replays(saved, known, trial))
+        reported = place_texts(rows, _REPLAYED, 2 * tasks).where(F.isnotnull("change"))
+        compared = materialize(_compare(known, reported.select(*_REPLAYED)))
 
-        settled, trusted = _judge(compared, trial, slice_rows)
+        settled, let_go = _take_stock(compared, trial, slice_rows)
         unsettled |= {leaf: unsettled[leaf][len(done) :] for leaf, done in settled.items()}
-        disproved = _in_span() & ~F.col("_reported")
-        too_far = F.col("_slice") >= F.col("_stop")
-        known = _without(_without(compared, settled, disproved), trusted, too_far).select(*_REPLAYED)
+        disproved = _within(settled) & ~F.col("_reported")
+        known = compared.where(~disproved & ~_within(let_go)).select(*_REPLAYED)
     return known
 
 
@@ -90,58 +133,44 @@ def _compare(known: DataFrame, reported: DataFrame) -> DataFrame:
     )
 
 
-def _judge(compared: DataFrame, trial: Spans, slice_rows: int) -> tuple[Spans, Spans]:
-    """Which slices of a trial are settled, and from which later ones are suspects kept?
+def _take_stock(compared: DataFrame, trial: Spans, slice_rows: int) -> tuple[Spans, Spans]:
+    """Which slices of a trial are settled, and of which are the suspects let go?
 
-    A leaf keeps at most about one slice's worth of suspects. Those that are let go are simply
-    reported again when their slice next runs.
+    A leaf keeps at most one slice's worth of suspects. Those that are let go are simply reported
+    again when their slice next runs.
     """
-    per_slice = compared.where(F.col("_slice") >= F.col("_start")).groupBy("_leaf", "_slice")
+    per_slice = compared.where(_within(trial)).groupBy("_slice")
     rows = per_slice.agg(F.count("*"), F.max("_unexpected")).collect()
-    suspects = {(leaf, number): count for leaf, number, count, _ in rows}
-    surprises = {(leaf, number) for leaf, number, _, unexpected in rows if unexpected}
+    suspects = {number: count for number, count, _ in rows}
+    surprises = {number for number, _, unexpected in rows if unexpected}
 
-    settled, trusted = {}, {}
+    settled, let_go = {}, {}
     for leaf, span in trial.items():
-        last = next((number for number in span if (leaf, number) in surprises), span[-1])
+        last = min(surprises.intersection(span), default=span[-1])
         later = range(last + 1, span.stop)
-        totals = accumulate(suspects.get((leaf, number), 0) for number in later)
+        totals = accumulate(suspects.get(number, 0) for number in later)
         settled[leaf] = range(span.start, last + 1)
-        trusted[leaf] = later[: sum(1 for _ in takewhile(lambda n: n <= slice_rows, totals))]
-    return settled, trusted
-
-
-def _slice_tasks(lines: DataFrame, saved: DataFrame, earlier: DataFrame, spans: Spans) -> DataFrame:
-    """The lines of the slices in ``spans``, and for each slice the rows that it must replay."""
-    first_reader = F.greatest(F.col("_slice") + 1, "_start")
-    replayed = (
-        _with_span(saved.unionByName(earlier, allowMissingColumns=True), spans)
-        .where(first_reader < F.col("_stop"))
-        .withColumn("_slice", F.explode(F.sequence(first_reader, F.col("_stop") - 1)))
+        let_go[leaf] = later[sum(total <= slice_rows for total in totals) :]
+    return settled, let_go
+
+
+def _replays(saved: DataFrame, turning_points: DataFrame, spans: Spans) -> DataFrame:
+    """For each slice in ``spans``: its leaf's saved clusters and the turning points before it."""
+    bounds = json.dumps({leaf: [span.start, span.stop - 1] for leaf, span in spans.items()})
+    span = F.from_json(F.lit(bounds), "map<string, array<int>>")[F.col("_leaf")]
+    first, last = F.greatest(F.col("_slice") + 1, span[0]), span[1]
+    return (
+        saved.drop("_slice")
+        .unionByName(turning_points, allowMissingColumns=True)
+        .withColumn("_slice", F.explode(F.when(first <= last, F.sequence(first, last))))
         .withColumn("_own", F.lit(False))
     )
-    # Each slice is a file of its own, so the list of numbers spares reading the others.
-    numbers = ",".join(map(str, sorted(set().union(*spans.values()))))
-    own = _with_span(lines.where(f"_slice IN ({numbers})"), spans).where(_in_span())
-    task = F.concat_ws("\n", "_slice", "_leaf")
-    return own.unionByName(replayed).withColumn("_task", task).drop("_start", "_stop")
-
-
-def _with_span(rows: DataFrame, spans: Spans) -> DataFrame:
-    """Set ``_start`` and ``_stop`` to the span of each row's leaf, or to null if it has none."""
-    bounds = {
-        "_leaf": list(spans),
-        "_start": [span.start for span in spans.values()],
-        "_stop": [span.stop for span in spans.values()],
-    }
-    table = rows.sparkSession.createDataFrame(pa.table(bounds))
-    return rows.drop("_start", "_stop").join(broadcast_if_few(table, len(spans)), "_leaf", "left")
 
 
-def _in_span() -> Column:
-    return (F.col("_slice") >= F.col("_start")) & (F.col("_slice") < F.col("_stop"))
+def _within(spans: Spans) -> Column:
+    ranges = (f"(_slice >= {span.start} AND _slice < {span.stop})" for span in spans.values())
+    return F.expr(" OR ".join(ranges))
 
 
-def _without(rows: DataFrame, spans: Spans, condition: Column) -> DataFrame:
-    """``rows`` less those of the leaves in ``spans`` that meet ``condition``."""
-    return _with_span(rows, spans).where(F.isnull("_start") | ~condition)
+def _among(column: str, numbers: list[int]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})")

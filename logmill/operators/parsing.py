@@ -31,11 +31,12 @@ def parse_logs(
     so it also runs on streams, and columns that are not used later cost nothing.
     """
     line = F.col("line")
-    structured = lines.where(line != "").select(
+    prefixed = lines.where(line != "").withColumn("prefix", headers.header_prefix(line))
+    structured = prefixed.select(
         "source_file",
         "line_no",
         (parent_folder("source_file") if dataset is None else dataset).alias("dataset"),
-        headers.header_time(line, year or date.today().year).alias("timestamp"),
+        headers.prefix_time(F.col("prefix"), year or date.today().year).alias("timestamp"),
         headers.level(line, normalize_levels).alias("level"),
         headers.component(line).alias("component"),
         strip(line).alias("message"),

@@ -93,10 +93,10 @@ class RuleSet:
         return rows.withColumns(lowered), tests
 
 
-def rule_columns(outcome: Column, start_label: Column) -> dict[str, Column]:
-    """``final_label``, ``severity``, ``owner_team`` and ``tags`` after a rule's ``outcome``."""
-    described = {name: F.coalesce(outcome[name], F.lit(v)) for name, v in METADATA_DEFAULTS.items()}
-    return {"final_label": F.coalesce(outcome["final_label"], start_label), **described}
+def rule_columns(outcome: str, start_label: Column) -> dict[str, Column]:
+    """``final_label``, ``severity``, ``owner_team`` and ``tags`` given the column ``outcome``."""
+    starts = {"final_label": start_label} | {k: F.lit(v) for k, v in METADATA_DEFAULTS.items()}
+    return {name: F.coalesce(f"{outcome}.{name}", start) for name, start in starts.items()}
 
 
 def apply_rules(lines: DataFrame, rules: RuleSet) -> DataFrame:
@@ -104,9 +104,13 @@ def apply_rules(lines: DataFrame, rules: RuleSet) -> DataFrame:
 
     What the rule leaves unset, or all four if none matches, takes its default. Works on streams.
     """
-    outcome = rules.outcome("rule_rank")
-    columns = {"rule_priority": outcome["priority"], **rule_columns(outcome, F.lit(UNKNOWN))}
-    return rules.match_first(lines, rules.line_fields(lines)).withColumns(columns).drop("rule_rank")
+    columns = {"rule_priority": F.col("_rule.priority"), **rule_columns("_rule", F.lit(UNKNOWN))}
+    return (
+        rules.match_first(lines, rules.line_fields(lines))
+        .withColumn("_rule", rules.outcome("rule_rank"))
+        .withColumns(columns)
+        .drop("rule_rank", "_rule")
+    )
 
 
 def changed_labels(stored: DataFrame, rules: RuleSet) -> DataFrame:

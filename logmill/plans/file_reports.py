@@ -55,7 +55,7 @@ def report_parsed_logs(spark: SparkSession, parsed_dir: str, output_dir: str) ->
     run_together(
         spark,
         lambda: write_csv(reports.summary.orderBy("dataset", "source_file"), summary),
-        lambda: write_csv_per(reports.top, top, "source_file", ["position"]),
-        lambda: write_csv_per(reports.rare, anomalies, "source_file", ["position"]),
+        lambda: write_csv_per(reports.top, top, "source_file", "position"),
+        lambda: write_csv_per(reports.rare, anomalies, "source_file", "position"),
     )
     return reports

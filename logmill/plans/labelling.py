@@ -1,19 +1,26 @@
 """Labelling with rules, clusters and memories that are kept in a store."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.operators.label_reports import label_distribution
-from logmill.operators.labelling import BOTH, LABELLED_COLUMNS, Knowledge, Labelling, label_logs
+from logmill.operators.labelling import (
+    BOTH,
+    LABELLED_COLUMNS,
+    LABELLED_SCHEMA,
+    Knowledge,
+    Labelling,
+    label_logs,
+)
 from logmill.operators.memory import CLUSTER, METADATA, TEMPLATE, Memory
 from logmill.operators.mining.catalog import catalog_changes
 from logmill.operators.rules import RuleSet
 from logmill.sources import files
 from logmill.sources.scratch import run_together
-from logmill.sources.stage_files import write_csv
+from logmill.sources.stage_files import read_csv, write_csv
 from logmill.sources.store import Store, Version
 from logmill.sources.tables import (
     CLUSTER_MEMORY,
@@ -21,7 +28,6 @@ from logmill.sources.tables import (
     LABEL_RULES,
     SAVED_CLUSTERS,
     TEMPLATE_MEMORY,
-    Table,
 )
 
 logger = logging.getLogger(__name__)
@@ -42,25 +48,22 @@ def load_knowledge(store: Store, **options) -> Knowledge:
     return Knowledge(rules, load_memory(store), store.read(SAVED_CLUSTERS), **options)
 
 
-def memory_additions(entries: DataFrame, counts: Mapping[str, int]) -> dict[Table, DataFrame]:
-    """New ``entries`` by memory table, leaving out each table that gains none."""
-    by_kind = Memory.from_entries(entries).by_kind()
-    return {table: by_kind[kind] for kind, table in MEMORY_TABLES.items() if counts[kind]}
-
-
 def write_learned(store: Store, version: Version, labelling: Labelling) -> None:
     """Write the lessons and the changed clusters into one version.
 
     They must be saved together: a cluster's label means nothing without the catalog that gave
     the cluster its id.
     """
-    logger.info("new memory entries: %s", labelling.lesson_counts)
-    lessons = labelling.lessons.withColumn("origin", F.lit(LEARNED))
+    additions = {}
+    for kind, lessons in labelling.lessons.items():
+        logger.info("%d new %s entries", lessons.count, kind)
+        if lessons.count:
+            additions[MEMORY_TABLES[kind]] = lessons.entries.withColumn("origin", F.lit(LEARNED))
     clusters = {}
     if labelling.mined is not None:
         saved = labelling.knowledge.catalog
         clusters[SAVED_CLUSTERS] = catalog_changes(labelling.mined, labelling.order, saved)
-    store.write(version, append=memory_additions(lessons, labelling.lesson_counts), upsert=clusters)
+    store.write(version, append=additions, upsert=clusters)
 
 
 def label_batch(
@@ -88,3 +91,8 @@ def label_batch(
     if version.tables:
         store.publish(version)
     return labelling
+
+
+def read_labelled(spark: SparkSession, output_dir: str, key_schema: str) -> DataFrame:
+    """The lines that ``label_batch`` wrote. ``key_schema`` describes their ``order`` columns."""
+    return read_csv(spark, files.join(output_dir, LABELLED), f"{key_schema}, {LABELLED_SCHEMA}")

@@ -59,7 +59,7 @@ def suggest_labels(ruled: DataFrame, examples: DataFrame, output_dir: str) -> Da
 def _validated(predicted: DataFrame, correct: Column, output_dir: str) -> DataFrame:
     """Store the predictions, and report the accuracy on the held-out rows."""
     held_out = F.col("split") == VAL
-    stored, counts = materialize_summed(predicted, rows=held_out, correct=held_out & correct)
+    stored, counts = materialize_summed(predicted, {"rows": held_out, "correct": held_out & correct})
     report = {**counts, "accuracy": counts["correct"] / counts["rows"] if counts["rows"] else None}
     logger.info("validation: %s", report)
     path = files.join(output_dir, VALIDATION_REPORT)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.operators.examples import bootstrap_memory
-from logmill.operators.memory import KINDS, unsaved_entries
+from logmill.operators.memory import KINDS, Memory, unsaved_entries
 from logmill.operators.mining.catalog import catalog_changes, saved_size
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings, mine_clusters
 from logmill.operators.rules import RuleSet, apply_rules, changed_labels
 from logmill.operators.templates import PredictorFactory
-from logmill.plans.labelling import load_memory, memory_additions
+from logmill.plans.labelling import MEMORY_TABLES, load_memory
 from logmill.sources.config import memory_entries, parse_memory_files
 from logmill.sources.scratch import materialize_counted, materialize_summed
 from logmill.sources.stage_files import MissingColumnsError, read_csv
@@ -61,8 +61,7 @@ def bootstrap_template_memory(
     ordered = examples.withColumn("example_id", place)
     memory, totals = materialize_summed(
         bootstrap_memory(ordered, predictor).withColumn("origin", F.lit("examples")),
-        templates=F.lit(1),
-        conflicts=F.col("conflicts"),
+        {"templates": F.lit(1), "conflicts": F.col("conflicts")},
     )
     logger.info("template memory built: %(templates)d templates, %(conflicts)d conflicts", totals)
     store.commit(snapshot={BOOTSTRAPPED_MEMORY: memory})
@@ -81,9 +80,10 @@ def import_label_memory(config_files: DataFrame, store: Store) -> DataFrame:
             logger.warning("skipping %s: it holds no JSON object", row.file_name)
     entries, counts = materialize_summed(
         unsaved_entries(memory_entries(parsed), load_memory(store)),
-        **{kind: F.col("kind") == kind for kind in KINDS},
+        {kind: F.col("kind") == kind for kind in KINDS},
     )
-    if additions := memory_additions(entries, counts):
+    by_kind = Memory.from_entries(entries).by_kind()
+    if additions := {MEMORY_TABLES[kind]: by_kind[kind] for kind in KINDS if counts[kind]}:
         store.commit(append=additions)
     return load_memory(store).entries().fillna("saved", "origin")
 

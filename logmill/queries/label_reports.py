@@ -30,7 +30,8 @@ def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many entries each memory had, and how many the uploads add."""
     labelling = _labelling(spark, tables_dir)
-    return memory.learning_summary(labelling.knowledge.memory, labelling.lessons)
+    learned = {kind: lessons.count for kind, lessons in labelling.lessons.items()}
+    return memory.learning_summary(labelling.knowledge.memory, learned)
 
 
 def team_workload(spark: SparkSession, tables_dir: str) -> DataFrame:

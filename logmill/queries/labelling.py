@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from logmill.functions.labels import METADATA_DEFAULTS
 from logmill.operators import labelling, memory, rules, spreading
-from logmill.operators.labelling import BOTH, LABELLED_COLUMNS, ML, RULES
+from logmill.operators.labelling import BOTH, ML, RULES
+from logmill.operators.mining.clusters import mine_clusters
 from logmill.operators.templates import generate_templates
 from logmill.plans import upkeep
-from logmill.plans.labelling import label_batch, load_knowledge
+from logmill.plans.labelling import label_batch, load_knowledge, read_labelled
 from logmill.queries.inputs import UPLOAD_KEY, rules_in_force, scratch_store, upload_lines
-from logmill.queries.mining import mined_lines
 from logmill.queries.parsing import csv_records
 from logmill.sources.config import RULES_KIND, parse_rules
 from logmill.sources.scratch import materialize, scratch_path
@@ -90,9 +90,9 @@ def learn_label_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def propagate_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule labels spread over shared templates and clusters until no further line is reached."""
-    templated = generate_templates(mined_lines(spark, tables_dir))
+    templated = generate_templates(upload_lines(spark, tables_dir))
     ruled = rules.apply_rules(templated, rules_in_force(spark, tables_dir))
-    lines = materialize(ruled.select(*UPLOAD_KEY, "model_template", "cluster_id", "final_label"))
+    lines = mine_clusters(ruled.select(*templated.columns, "final_label"), "raw", UPLOAD_KEY)
     return spreading.propagate_labels(lines, UPLOAD_KEY).select(*UPLOAD_KEY, "label", "round")
 
 
@@ -126,8 +126,9 @@ def relabel_after_rule_change(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _label_and_export(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
     lines, store = upload_lines(spark, tables_dir), scratch_store(spark, tables_dir)
-    labelled = label_batch(lines, UPLOAD_KEY, store, mode, scratch_path(spark, "labelled"))
-    return labelled.lines.select(*UPLOAD_KEY, *LABELLED_COLUMNS)
+    output_dir = scratch_path(spark, "labelled")
+    label_batch(lines, UPLOAD_KEY, store, mode, output_dir)
+    return read_labelled(spark, output_dir, "upload_id long, line_no long")
 
 
 def _learn_and_save(spark: SparkSession, tables_dir: str) -> memory.Memory:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.functions.masks import baseline_template, weak_template
+from logmill.functions.masks import baseline_template
 from logmill.functions.paths import parent_folder
 from logmill.operators import sketches
 from logmill.operators import template_reports as reports
 from logmill.operators.parsing import drop_empty
-from logmill.operators.templates import generate_templates
+from logmill.operators.templates import generate_templates, with_weak_template
 from logmill.queries.inputs import corpus_messages, parsed_corpus, upload_lines
 from logmill.sources.scratch import materialize
 from logmill.sources.tables import UPLOADS, read_table
@@ -43,12 +43,8 @@ def level_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_template_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct messages, baseline templates and model templates, per system and in all."""
-    message = F.col("message")
-    texts = corpus_messages(spark, tables_dir).select(
-        parent_folder("source_file").alias("dataset"),
-        message,
-        baseline_template(message).alias("baseline"),
-        weak_template(message).alias("model"),
+    texts = with_weak_template(corpus_messages(spark, tables_dir), "model").withColumns(
+        {"dataset": parent_folder("source_file"), "baseline": baseline_template(F.col("message"))}
     )
     counted = {"messages": "message", "baseline_templates": "baseline", "model_templates": "model"}
     return sketches.approx_cardinality(texts, "dataset", counted)

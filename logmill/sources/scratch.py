@@ -7,7 +7,7 @@ optimizer its true size, which then decides whether it is small enough to broadc
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -21,10 +21,14 @@ _roots: dict[tuple[str, str | None], str] = {}
 _roots_lock = threading.Lock()
 
 
+def _shared_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def _scratch_root(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = _shared_folder(spark)
     if not shared and context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     with _roots_lock:
@@ -41,26 +45,32 @@ def scratch_path(spark: SparkSession, purpose: str = "table") -> str:
     return files.join(_scratch_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a scan of a scratch table."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    rows.write.options(**limit).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_summed(rows: DataFrame, /, **weights: Column) -> tuple[DataFrame, dict[str, int]]:
+def materialize_summed(
+    rows: DataFrame, weights: Mapping[str, Column], rows_per_file: int | None = None
+) -> tuple[DataFrame, dict[str, int]]:
     """``materialize``, and in the same pass sum each of ``weights``. True weighs 1."""
     observation = Observation()
     totals = (F.sum(weight.cast("long")).alias(name) for name, weight in weights.items())
-    stored = materialize(rows.observe(observation, *totals))
+    stored = materialize(rows.observe(observation, *totals), rows_per_file)
     observed = observation.get
     return stored, {name: observed.get(name) or 0 for name in weights}
 
 
-def materialize_counted(rows: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+def materialize_counted(
+    rows: DataFrame, weight: Column | None = None, rows_per_file: int | None = None
+) -> tuple[DataFrame, int]:
     """``materialize``, and in the same pass count the rows or sum their ``weight``."""
-    stored, sums = materialize_summed(rows, total=F.lit(1) if weight is None else weight)
+    weights = {"total": F.lit(1) if weight is None else weight}
+    stored, sums = materialize_summed(rows, weights, rows_per_file)
     return stored, sums["total"]
 
 

@@ -7,7 +7,7 @@ Text survives a write and a read unchanged: white space, quotes, line breaks, wo
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -17,10 +17,12 @@ from logmill.sources.tables import no_rows
 
 # A CSV file whose cells may hold line breaks cannot be split, so no file is let grow large.
 MAX_ROWS_PER_CSV = 1_000_000
+ROWS_PER_STRETCH = 50_000
 
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -39,21 +41,25 @@ def write_csv(rows: DataFrame, path: str) -> None:
     _csv_writer(rows).csv(path)
 
 
-def write_csv_per(rows: DataFrame, path: str, column: str, order: Iterable[str] = ()) -> None:
+def write_csv_per(rows: DataFrame, path: str, column: str, position: str) -> None:
     """Write a new folder with one subfolder of CSV files for each value of ``column``.
 
-    Small groups get one file each. A large group is split over several tasks and files, each
-    sorted by ``order``.
+    The number ``position`` orders the rows of a group. A small group gets one file. A large one
+    is cut into stretches, which different tasks write.
     """
+    spark = rows.sparkSession
+    tasks = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    )
     grouped = (
-        rows.hint("rebalance", column)
+        rows.repartition(tasks, column, F.floor(F.col(position) / ROWS_PER_STRETCH))
         .withColumn("name", folder_name(F.col(column)))
-        .sortWithinPartitions("name", *order)
+        .sortWithinPartitions("name", position)
     )
     _csv_writer(grouped).partitionBy("name").csv(path)
 
 
-def _csv_writer(rows: DataFrame):
+def _csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(
         **_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=MAX_ROWS_PER_CSV
     )

@@ -53,18 +53,17 @@ class Drain:
     def add(self, text):
         tokens = text.split()
         best = max(self._leaf(tokens), key=lambda cluster: cluster.rank(tokens), default=None)
-        joins = best is not None and best.rank(tokens)[0] >= self.threshold
-        if joins:
-            similarity = best.rank(tokens)[0]
-            best.tokens = agreed(best.tokens, tokens)
+        if best is not None and best.rank(tokens)[0] >= self.threshold:
+            similarity, widened = best.rank(tokens)[0], agreed(best.tokens, tokens)
+            best.tokens, change = widened, "widened" if widened != best.tokens else None
         else:
             self.highest += 1
-            best, similarity = self._found(self.highest, tokens), 1.0
+            best, similarity, change = self._found(self.highest, tokens), 1.0, "founded"
         return {
             "cluster_id": best.number,
             "cluster_template": best.template,
             "similarity": similarity,
-            "founder": not joins,
+            "change": change,
         }
 
     def run(self, rows, column):

@@ -125,7 +125,7 @@ def train_and_score_logs(tables):
             "lines": len(rows),
             "novel_lines": novel,
             "known_clusters": distinct([row for row in rows if not row["is_novel"]], "cluster_id"),
-            "founded_clusters": sum(row["founder"] for row in rows),
+            "founded_clusters": sum(row["change"] == "founded" for row in rows),
             "novel_share": novel / len(rows),
         }
 

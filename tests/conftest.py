@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from logmill.session import build_session
+from tests.odd_tables import odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +28,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_rows(seed=1), ()))
