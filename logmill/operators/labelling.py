@@ -121,6 +121,12 @@ class Labelling:
         return memories.enrich_labels(_recall_again(ruled), self.memory.metadata)
 
 
+def check_mode(mode: str) -> None:
+    """Raise ``ValueError`` unless ``mode`` is one of ``MODES``."""
+    if mode not in MODES:
+        raise ValueError(f"unknown mode {mode!r}; choose one of {', '.join(MODES)}")
+
+
 def predict_logs(lines: DataFrame, order: Sequence[str], knowledge: Knowledge) -> DataFrame:
     """Give each line its template, its cluster and the ``auto_label`` that memory has for them."""
     mined = _template_and_cluster(lines, order, knowledge)
@@ -132,8 +138,7 @@ def label_logs(
     lines: DataFrame, order: Sequence[str], knowledge: Knowledge, mode: str = BOTH
 ) -> Labelling:
     """Label the ``raw`` texts of one batch, taken in the order of the unique key ``order``."""
-    if mode not in MODES:
-        raise ValueError(f"unknown mode {mode!r}; choose one of {', '.join(MODES)}")
+    check_mode(mode)
     batch = _as_one_batch(lines, mode)
     if mode == RULES:
         mined, described = None, _describe_plainly(batch, knowledge.rules)

@@ -13,11 +13,12 @@ from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings,
 from logmill.operators.rules import RuleSet, apply_rules, changed_labels
 from logmill.operators.templates import PredictorFactory
 from logmill.plans.labelling import MEMORY_TABLES, load_memory
-from logmill.sources.config import memory_entries, parse_memory_files
+from logmill.sources.config import memory_entries, parse_memory_files, read_rules
 from logmill.sources.scratch import materialize_counted, materialize_summed
 from logmill.sources.stage_files import MissingColumnsError, read_csv
 from logmill.sources.store import Store
 from logmill.sources.tables import (
+    LABEL_RULES,
     LABELLED_EXAMPLES,
     SAVED_CLUSTERS,
     TEMPLATE_MEMORY,
@@ -40,6 +41,23 @@ RULED_LINES = Table(
 )
 
 
+def load_rules(path: str, store: Store) -> None:
+    """Put the rules of a JSON file in force. A file without any leaves the old rules in place."""
+    rules, count = materialize_counted(read_rules(store.spark, path))
+    if not count:
+        logger.warning("%s holds no rules; the rules in force stay", path)
+        return
+    store.commit(snapshot={LABEL_RULES: rules})
+    logger.info("%d rules are now in force", count)
+
+
+def load_catalog(saved: DataFrame, store: Store) -> None:
+    """Give a store its first catalog. It cannot be swapped later, as cluster labels hang on it."""
+    if store.holds(SAVED_CLUSTERS):
+        raise ValueError(f"{store.root} already has a cluster catalog")
+    store.commit(snapshot={SAVED_CLUSTERS: saved})
+
+
 def bootstrap_template_memory(
     examples_csv: str, store: Store, predictor: PredictorFactory | None = None
 ) -> DataFrame:

@@ -2,5 +2,5 @@
 
 ``logmill.sources.tables`` describes the tables. The folder is only read: whatever a query writes
 or learns goes to the application's scratch space. Where plain SQL can say what a query returns,
-the ``sql`` folder holds that statement, in DuckDB's dialect, as an independent check.
+the modules ``*_sql`` hold that statement, in DuckDB's dialect, as an independent check.
 """

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from logmill.functions.labels import METADATA_DEFAULTS
 from logmill.operators.memory import CLUSTER, KINDS, METADATA
 from logmill.sources import files
-from logmill.sources.stage_files import literal_path
 from logmill.sources.tables import CONFIG_FILES, LABEL_RULES, no_rows
 
 logger = logging.getLogger(__name__)
@@ -38,7 +37,7 @@ def read_config_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     if not files.exists(spark, path):
         logger.warning("no %s file at %s; going on without it", kind, path)
         return no_rows(spark, CONFIG_FILES.schema)
-    return spark.read.text(literal_path(path), wholetext=True).select(
+    return spark.read.text(files.literal(path), wholetext=True).select(
         "_metadata.file_name", F.lit(kind).alias("kind"), F.make_valid_utf8("value").alias("json_text")
     )
 

@@ -3,6 +3,7 @@
 They go through Hadoop's ``FileSystem``, so they reach every store that the session can.
 """
 
+import re
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join((str(folder).rstrip("/"), *names))
 
 
+def literal(path: str) -> str:
+    """``path`` with the characters escaped that Spark's readers would take for a glob."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", str(path))
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

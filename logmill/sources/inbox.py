@@ -16,6 +16,8 @@ from logmill.sources.scratch import materialize_counted
 
 logger = logging.getLogger(__name__)
 
+VANISHED = "the file has vanished"
+
 # The characters that end a line of a text file. CRLF leaves an empty line, which is dropped.
 LINE_BREAKS = r"[\n\r\x0b\f\x1c-\x1e\x85\u2028\u2029]"
 
@@ -32,6 +34,12 @@ def is_csv(path: Column | str = "file_path") -> Column:
     return has_suffix(path, ".csv", ignore_case=True)
 
 
+def text_lines(text: Column) -> Column:
+    """The stripped, non-blank lines of ``text``, with replacement characters for invalid bytes."""
+    lines = F.split(F.make_valid_utf8(text), LINE_BREAKS)
+    return F.array_remove(F.transform(lines, lambda line: strip(line)), "")
+
+
 def decode_files(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by an ``error``, or else by the file's content and ``total_rows``.
 
@@ -41,11 +49,10 @@ def decode_files(files: DataFrame) -> DataFrame:
     """
     text = F.col("file_bytes").cast("string")
     csv_text = F.when(is_csv() & F.is_valid_utf8(text), F.regexp_replace(text, r"^\ufeff", ""))
-    lines = F.transform(F.split(F.make_valid_utf8(text), LINE_BREAKS), lambda line: strip(line))
     records = F.array_remove(F.regexp_extract_all("_csv", F.lit(_RECORD), 1), "")
     header = F.transform(F.get("_records", 0), lambda cell: _unquote(cell))
     error = (
-        F.when(text.isNull(), "the file has vanished")
+        F.when(text.isNull(), VANISHED)
         .when(~is_csv(), None)
         .when(F.isnull("_csv"), "the file is not valid UTF-8")
         .when(~F.col("_csv").rlike(_WELL_FORMED), "a quoted cell is never closed")
@@ -57,7 +64,7 @@ def decode_files(files: DataFrame) -> DataFrame:
     )
     rows = F.when(is_csv(), F.size("_records") - 1).otherwise(F.size("_lines"))
     return (
-        files.withColumns({"_csv": csv_text, "_lines": F.when(~is_csv(), F.array_remove(lines, ""))})
+        files.withColumns({"_csv": csv_text, "_lines": F.when(~is_csv(), text_lines(text))})
         .withColumn("_records", F.transform(records, lambda record: _cells(record)))
         .withColumn("_header", header)
         .withColumn("error", error)

@@ -1,0 +1,52 @@
+"""Line numbers for files that are read by many tasks."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from logmill.sources import files
+from logmill.sources.scratch import materialize, materialize_counted
+
+_SMALL_INPUT_LINES_PER_CORE = 500_000
+
+
+def split_of_row() -> Column:
+    """The file and the split within it that a row of a file scan comes from."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+
+
+def number_lines(scan: DataFrame, root: str) -> tuple[DataFrame, int]:
+    """Turn a scan's ``split_of_row`` and ``line`` into ``source_file, line_no, line``.
+
+    ``source_file`` is the path below ``root``, and numbers start at 1. Also returns the number
+    of lines. Each task numbers its own split, and a table with one row per split turns those
+    numbers into line numbers, so numbering shuffles no lines. The scan is stored first because
+    Spark promises the same row ids only within one scan.
+    """
+    spark = scan.sparkSession
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    lines, count = materialize_counted(scan.select("split.*", row_id, "line"))
+
+    split = ["file_path", "file_block_start"]
+    splits = lines.groupBy(*split).agg(F.min("row_id").alias("first"), F.count("*").alias("rows"))
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    offsets = splits.select(
+        *split,
+        _path_below(F.col("file_path"), files.absolute(spark, root)).alias("source_file"),
+        (F.sum("rows").over(in_file) - F.col("rows") - F.col("first") + 1).alias("offset"),
+    )
+    numbered = lines.join(materialize(offsets), split).selectExpr(
+        "source_file", "row_id + offset AS line_no", "line"
+    )
+    # Spark packs small files into tasks by their number, so of a small input one task can get
+    # half of the lines. Of a large one, tasks are filled by size and there are many per core.
+    cores = spark.sparkContext.defaultParallelism
+    if count <= cores * _SMALL_INPUT_LINES_PER_CORE:
+        numbered = numbered.repartition(cores, "source_file", "line_no")
+    return numbered, count
+
+
+def _path_below(uri: Column, folder: str) -> Column:
+    """The part of a file's URI that lies below the absolute path ``folder``, decoded."""
+    encoded = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(folder.rstrip("/")) + 2))

@@ -4,10 +4,9 @@ Text survives a write and a read unchanged: white space, quotes, line breaks, wo
 ``NULL``, and the difference between null and the empty string.
 """
 
-import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -59,6 +58,11 @@ def write_csv_per(rows: DataFrame, path: str, column: str, position: str) -> Non
     _csv_writer(grouped).partitionBy("name").csv(path)
 
 
+def folder_of(path: str, column: str) -> Column:
+    """The subfolder of ``path`` into which ``write_csv_per`` puts a row."""
+    return F.concat(F.lit(files.join(path, "name=")), folder_name(F.col(column)))
+
+
 def _csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(
         **_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=MAX_ROWS_PER_CSV
@@ -78,14 +82,14 @@ def read_csv(
     if sample is None:
         return no_rows(spark, schema)
     wanted = StructType.fromDDL(schema)
-    header = spark.read.options(**_READ_OPTIONS).csv(literal_path(sample)).columns
+    header = spark.read.options(**_READ_OPTIONS).csv(files.literal(sample)).columns
     missing = [name for name in required or wanted.names if name not in header]
     if missing:
         raise MissingColumnsError(f"{path} has no column {', '.join(missing)}")
     cells = (
         spark.read.schema(StructType([StructField(name, StringType()) for name in header]))
         .options(**_READ_OPTIONS, recursiveFileLookup=True, enforceSchema=False)
-        .csv(literal_path(path))
+        .csv(files.literal(path))
     )
     typed = {
         field.name: (F.col(field.name) if field.name in header else F.lit(None)).try_cast(
@@ -104,9 +108,4 @@ def write_jsonl(rows: DataFrame, path: str) -> None:
 def read_jsonl(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read JSON Lines with a declared schema, failing on a damaged record."""
     files.require(spark, path)
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(literal_path(path))
-
-
-def literal_path(path: str) -> str:
-    """``path`` with the characters escaped that Spark's readers would take for a glob."""
-    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", str(path))
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(files.literal(path))

@@ -1,120 +1,92 @@
-"""A watched folder whose log files are labelled and appended to the master table.
+"""An inbox whose log files are labelled and appended to the master table as they arrive.
 
-Arrivals are a stream of ``file_path, arrived_at, file_bytes``: from ``watch_folder``, or from any
-table of delivered files. A ``file_id`` column, if there is one, gives their order; otherwise they
-are numbered by time of arrival. Each file is one batch, however many come in a micro-batch.
+The inbox is either a watched folder or a stream of ``file_id, file_path, arrived_at, file_bytes``.
+A file is picked up if it lies at the top level, has one of ``WATCHED_SUFFIXES`` in any case, and
+is the first with its path. Each file is one batch, however many come in a micro-batch.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logmill.functions.paths import has_suffix
-from logmill.operators.labelling import BOTH
-from logmill.operators.ordering import with_running_totals
-from logmill.operators.sizes import look_up
-from logmill.plans.master import LEDGER, Master
-from logmill.plans.upload_queue import process_batches
+from logmill.operators.sizes import without_keys
+from logmill.plans.intake import label_files, record_files
+from logmill.plans.master import Master
 from logmill.sources import files
-from logmill.sources.inbox import decode_files, file_rows
-from logmill.sources.log_tree import path_below
-from logmill.sources.scratch import materialize, materialize_counted
+from logmill.sources.arrivals import LISTING_SCHEMA, as_listing, decode_arrivals, read_arrivals
 from logmill.sources.store import Store
-from logmill.sources.tables import use_all_cores
 from logmill.streaming.running import start
 
 WATCHED_SUFFIXES = (".log", ".txt", ".csv")
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+FILES_PER_MICRO_BATCH = 10_000
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, archive_dir: str | None = None, files_per_batch: int = 10_000
-) -> DataFrame:
-    """The log files that appear in ``folder``, as arrivals. They must appear complete.
+    folder: str, store: Store, archive_dir: str | None = None, every: str | None = None, **options
+) -> StreamingQuery:
+    """Label the files that appear in ``folder``. They must appear complete, as by a rename.
 
-    Files stay where they are unless there is an ``archive_dir`` for Spark to move them to once
-    they have been handled.
+    Files stay where they are, unless there is an ``archive_dir`` for Spark to move them to once
+    they have been handled. Spark passes over files of zero bytes, so these get no ledger entry.
     """
-    files.require(spark, folder)
+    files.require(store.spark, folder)
     any_case = ("".join(f"[{c}{c.upper()}]" for c in suffix) for suffix in WATCHED_SUFFIXES)
     archiving = {"cleanSource": "archive", "sourceArchiveDir": archive_dir} if archive_dir else {}
-    arrivals = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(
-        str(folder),
+    scan = store.spark.readStream.format("binaryFile").load(
+        folder,
+        schema=LISTING_SCHEMA,
         pathGlobFilter=f"*{{{','.join(any_case)}}}",
-        maxFilesPerTrigger=files_per_batch,
-        ignoreMissingFiles=True,
+        maxFilesPerTrigger=FILES_PER_MICRO_BATCH,
+        # By default Spark overlooks a file that is a week older than the newest one it has seen.
+        maxFileAge="36500d",
         **archiving,
     )
-    return arrivals.select(
-        path_below(F.col("_metadata.file_path"), files.absolute(spark, folder)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-        F.col("content").alias("file_bytes"),
-    )
+
+    def label(listing: DataFrame) -> None:
+        label_files(read_arrivals(listing, folder), store, **options)
+
+    return _for_new_files(as_listing(scan), "arrived_at", store, every, label)
 
 
 def label_inbox(
-    arrivals: DataFrame, store: Store, every: str | None = None, **options
+    delivered: DataFrame, store: Store, every: str | None = None, **options
 ) -> StreamingQuery:
-    """Label each new file in mode ``both``, with what the earlier files taught.
-
-    A file that cannot be read gets an error in the ledger and does not hold up the others.
-    """
+    """Label a stream of delivered files in the order of their ``file_id``."""
 
-    def label(decoded: DataFrame) -> None:
-        rows = use_all_cores(materialize(file_rows(decoded, "batch_seq")), "batch_seq", "row_no")
-        process_batches(decoded, rows, store, **options)
+    def label(new_files: DataFrame) -> None:
+        label_files(decode_arrivals(new_files), store, **options)
 
-    return _for_new_files(arrivals, store, every, label)
+    return _for_new_files(delivered, "file_id", store, every, label)
 
 
-def record_inbox(arrivals: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Only check each new file, and keep its status, row count and error in the ledger."""
+def record_inbox(delivered: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Only check a stream of delivered files, and keep the outcome for each in the ledger."""
 
-    def record(decoded: DataFrame) -> None:
-        if run := Master(store).start(decoded):
-            run.count(decoded, total_rows=F.col("total_rows"))
-            run.finish()
-            store.compact(LEDGER)
+    def record(new_files: DataFrame) -> None:
+        record_files(decode_arrivals(new_files), store)
 
-    return _for_new_files(arrivals, store, every, record)
+    return _for_new_files(delivered, "file_id", store, every, record)
 
 
 def _for_new_files(
-    arrivals: DataFrame, store: Store, every: str | None, handle: Callable[[DataFrame], None]
+    arriving: DataFrame,
+    order: str,
+    store: Store,
+    every: str | None,
+    handle: Callable[[DataFrame], None],
 ) -> StreamingQuery:
-    """Hand the new files of each micro-batch to ``handle``, decoded and described as batches.
-
-    A path is taken only once. That also makes a micro-batch harmless when it is replayed.
-    """
+    """Hand the files that are picked up to ``handle``. The ledger makes a replay harmless."""
 
-    def take(batch: DataFrame, _number: int) -> None:
-        closed = Master(store).closed_jobs()
-        order = "batch_seq" if "batch_seq" in batch.columns else "created_at"
+    def pick_up(batch: DataFrame, _number: int) -> None:
         first = F.min_by(F.struct(*batch.columns), order).alias("first")
-        unseen = batch.join(closed, "source_file", "left_anti").groupBy("source_file").agg(first)
-        decoded, count = materialize_counted(decode_files(unseen.select("first.*")))
-        if count:
-            numbered = decoded if order == "batch_seq" else _numbered(decoded, count, closed)
-            batch_id = F.md5(F.concat_ws("/", "batch_seq", "source_file"))
-            handle(numbered.withColumns({"batch_id": batch_id, "job_mode": F.lit(BOTH)}))
+        firsts = batch.groupBy("file_path").agg(first).select("first.*")
+        taken = Master(store).closed_jobs().withColumnRenamed("source_file", "file_path")
+        handle(without_keys(firsts, taken, ["file_path"]))
 
     path = F.col("file_path")
-    watched = (
-        arrivals.where(~path.contains("/") & has_suffix(path, *WATCHED_SUFFIXES, ignore_case=True))
-        .withColumn("source_file", path)
-        .withColumnsRenamed({"file_id": "batch_seq", "arrived_at": "created_at"})
-    )
-    folder = files.join(store.root, "streams", "inbox")
-    return start(watched.writeStream.foreachBatch(take), folder, every)
-
-
-def _numbered(decoded: DataFrame, count: int, closed: DataFrame) -> DataFrame:
-    """Number files in order of arrival, after the last batch that has ended."""
-    last = closed.agg(F.max("batch_seq")).first()[0] or 0
-    arrival = ["created_at", "source_file"]
-    places = with_running_totals(decoded.select(*arrival), arrival, {"place": F.lit(1)}, count)
-    numbers = places.select("source_file", (F.col("place") + last).alias("batch_seq"))
-    return look_up(decoded, numbers, "source_file")
+    watched = ~path.contains("/") & has_suffix(path, *WATCHED_SUFFIXES, ignore_case=True)
+    writer = arriving.where(watched).writeStream.foreachBatch(pick_up)
+    return start(writer, files.join(store.root, "streams", "inbox"), every)

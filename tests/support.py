@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from logmill.sources.tables import LABEL_RULES
+
 
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     """Rows as an Arrow table. Columns beyond the end of a row are null."""
@@ -22,6 +24,15 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def rule_table(spark: SparkSession, *rules: tuple) -> DataFrame:
+    """A rule table from tuples of a needle for ``raw``, a label and optionally a severity."""
+    rows = [
+        (priority, None, None, [("raw", needle)], (*outcome, None, None, None)[:4])
+        for priority, (needle, *outcome) in enumerate(rules)
+    ]
+    return frame(spark, rows, LABEL_RULES.schema)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or the sorted tuples of several."""
     found = [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
