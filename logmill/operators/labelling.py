@@ -20,17 +20,17 @@ leading to another, rather than one pass per batch.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import cycle
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.headers import bracket_stamp
 from logmill.functions.labels import NO_CLUSTER, UNKNOWN, UNLABELED, is_resolved
-from logmill.operators import memory as memories
+from logmill.operators import memory
 from logmill.operators.memory import CLUSTER, KINDS, METADATA, TEMPLATE, Memory
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings, mine_clusters
 from logmill.operators.rules import EXTRA_FIELDS, MODEL_FIELDS, RuleSet, apply_rules, rule_columns
@@ -50,11 +50,7 @@ LABELLED_SCHEMA = (
 LABELLED_COLUMNS = [column.split()[0] for column in LABELLED_SCHEMA.split(",")]
 
 _GROUP_KEY = ["batch", "job_mode", "model_template", "cluster_id", "rule_rank"]
-_LEARNERS = {
-    TEMPLATE: memories.learn_template_labels,
-    CLUSTER: memories.learn_cluster_labels,
-    METADATA: memories.learn_label_metadata,
-}
+_GROUP_ORDER = ["batch", "first"]
 
 
 @dataclass(frozen=True)
@@ -91,22 +87,23 @@ class Labelling:
     knowledge: Knowledge
     order: Sequence[str]
     mined: DataFrame | None
-    lessons: dict[str, Lessons]
+    lessons: Mapping[str, Lessons]
     _lines: DataFrame
     _groups: DataFrame
 
     @cached_property
     def memory(self) -> Memory:
         """The memory with the lessons added."""
-        return _taught(self.knowledge, self.lessons).memory
+        return self.knowledge.memory.plus(_entries(self.lessons))
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The input lines with ``LABELLED_COLUMNS``."""
-        labelled = self._label(self._lines).withColumn("timestamp", bracket_stamp("raw"))
+        """The input lines with their ``job_mode`` and ``LABELLED_COLUMNS``."""
+        labelled = self._label(self._lines, self.memory.by_kind())
         added = {*LABELLED_COLUMNS, "batch", "rule_rank"}
         own = (name for name in self._lines.columns if name not in added)
-        return labelled.select(*own, *LABELLED_COLUMNS)
+        stamped = labelled.withColumn("timestamp", bracket_stamp("raw"))
+        return stamped.select(*own, *LABELLED_COLUMNS)
 
     @cached_property
     def groups(self) -> DataFrame:
@@ -114,11 +111,10 @@ class Labelling:
 
         A group has its number of ``lines``, its ``label_after_rules`` and its ``label_source``.
         """
-        return self._label(self._groups)
+        return self._label(self._groups, _entries(self.lessons))
 
-    def _label(self, rows: DataFrame) -> DataFrame:
-        ruled = _recall_and_rule(rows, replace(self.knowledge, memory=self.memory))
-        return memories.enrich_labels(_recall_again(ruled), self.memory.metadata)
+    def _label(self, rows: DataFrame, entries: Mapping[str, DataFrame]) -> DataFrame:
+        return memory.enrich_labels(_decide(rows, entries, self.knowledge), self.memory.metadata)
 
 
 def check_mode(mode: str) -> None:
@@ -130,8 +126,10 @@ def check_mode(mode: str) -> None:
 def predict_logs(lines: DataFrame, order: Sequence[str], knowledge: Knowledge) -> DataFrame:
     """Give each line its template, its cluster and the ``auto_label`` that memory has for them."""
     mined = _template_and_cluster(lines, order, knowledge)
-    recalled = memories.recall_by_template(mined, knowledge.memory.templates).drop("remembered")
-    return memories.recall_by_cluster(recalled, _cluster_memory(knowledge))
+    recalled = memory.recall_by_template(mined, knowledge.memory.templates).drop("remembered")
+    if knowledge.use_cluster_memory:
+        return memory.recall_by_cluster(recalled, knowledge.memory.clusters)
+    return recalled
 
 
 def label_logs(
@@ -144,7 +142,7 @@ def label_logs(
         mined, described = None, _describe_plainly(batch, knowledge.rules)
     else:
         mined, described = _describe_fully(batch, order, knowledge)
-    groups = _group_alike(described, order)
+    groups = _group_alike(described, order, knowledge)
     lessons = _learn_at_once([METADATA] if mode == RULES else KINDS, groups, knowledge)
     return Labelling(knowledge, order, mined, lessons, described, groups)
 
@@ -158,16 +156,8 @@ def label_batches(lines: DataFrame, order: Sequence[str], knowledge: Knowledge)
     plain = F.col("job_mode") == RULES
     mined, described = _describe_fully(batches.where(~plain), order, knowledge)
     described = described.unionByName(_describe_plainly(batches.where(plain), knowledge.rules))
-    groups = _group_alike(described, order)
-
-    lessons: dict[str, Lessons] = {}
-    for turn, kind in enumerate(cycle((CLUSTER, TEMPLATE)), 1):
-        before = lessons.pop(kind, None)
-        lessons[kind] = _learn(kind, groups, _taught(knowledge, lessons))
-        if kind == CLUSTER and before and _same(before, lessons[kind]):
-            logger.info("learning settled after %d turns", turn)
-            break
-    lessons[METADATA] = _learn(METADATA, groups, _taught(knowledge, lessons))
+    groups = _group_alike(described, order, knowledge)
+    lessons = _learn_in_turns(groups, knowledge)
     return Labelling(knowledge, order, mined, lessons, described, groups)
 
 
@@ -179,26 +169,30 @@ def compare_modes(lines: DataFrame, order: Sequence[str], knowledge: Knowledge)
     """
     ruled = apply_rules(lines, knowledge.rules)
     batch = _as_one_batch(ruled.selectExpr(*lines.columns, "final_label AS rules_label"), BOTH)
-    groups = _group_alike(_describe_fully(batch, order, knowledge)[1], order, "rules_label")
+    _, described = _describe_fully(batch, order, knowledge)
+    groups = _group_alike(described, order, knowledge, "rules_label")
 
-    def taught(mode: str) -> Knowledge:
-        lessons = _learn_at_once([TEMPLATE, CLUSTER], _as_one_batch(groups, mode), knowledge)
-        return _taught(knowledge, lessons)
+    def learn(mode: str) -> dict[str, Lessons]:
+        return _learn_at_once([TEMPLATE, CLUSTER], _as_one_batch(groups, mode), knowledge)
 
     modes = (ML, BOTH)
-    learned = run_together(lines.sparkSession, *(partial(taught, mode) for mode in modes))
-    compared = groups
-    for mode, grown in zip(modes, learned, strict=True):
-        labelled = _recall_again(_recall_and_rule(_as_one_batch(compared, mode), grown))
+    learned = run_together(lines.sparkSession, *(partial(learn, mode) for mode in modes))
+    saved = F.struct("by_template", "by_cluster").alias("saved")
+    compared = groups.select(*_GROUP_KEY, saved, "lines", "rules_label")
+    for mode, lessons in zip(modes, learned, strict=True):
+        afresh = _as_one_batch(compared.select("*", "saved.*"), mode)
+        labelled = _decide(afresh, _entries(lessons), knowledge)
         compared = labelled.selectExpr(*compared.columns, f"final_label AS {mode}_label")
-    return compared
+    return compared.drop(*_GROUP_KEY, "saved")
 
 
 def _as_one_batch(rows: DataFrame, mode: str) -> DataFrame:
     return rows.withColumns({"batch": F.lit(0).cast("long"), "job_mode": F.lit(mode)})
 
 
-def _template_and_cluster(lines: DataFrame, order: Sequence[str], knowledge: Knowledge) -> DataFrame:
+def _template_and_cluster(
+    lines: DataFrame, order: Sequence[str], knowledge: Knowledge
+) -> DataFrame:
     templated = generate_templates(lines, knowledge.predictor)
     return mine_clusters(templated, "raw", order, knowledge.catalog, settings=knowledge.settings)
 
@@ -219,36 +213,62 @@ def _describe_fully(
 ) -> tuple[DataFrame, DataFrame]:
     """The mined lines, and the same with the first rule that matches on all but ``auto_label``."""
     rules = knowledge.rules
-    own = {name: text for name, text in rules.line_fields(lines).items() if name not in MODEL_FIELDS}
-    mined = _template_and_cluster(rules.match_first(lines, own).drop(EXTRA_FIELDS), order, knowledge)
-    learned = {name: F.col(name) for name in MODEL_FIELDS if name != "auto_label"}
-    return mined, rules.match_first(mined.drop("similarity", "change"), learned)
-
-
-def _group_alike(described: DataFrame, order: Sequence[str], *also_by: str) -> DataFrame:
-    first = F.min(F.struct(*order)).alias("first")
-    alike = described.groupBy(*_GROUP_KEY, *also_by)
-    return materialize(alike.agg(first, F.count("*").alias("lines")))
-
-
-def _learn(kind: str, groups: DataFrame, knowledge: Knowledge) -> Lessons:
-    """Step 3 for one kind of memory."""
-    ruled = _recall_and_rule(groups, knowledge)
-    entries = _LEARNERS[kind](ruled, knowledge.memory.by_kind()[kind], ["batch", "first"])
-    return Lessons(*materialize_counted(entries))
+    fields = rules.line_fields(lines)
+    own = {name: text for name, text in fields.items() if name not in MODEL_FIELDS}
+    matched = rules.match_first(lines, own).drop(EXTRA_FIELDS)
+    mined = _template_and_cluster(matched, order, knowledge)
+    derived = {name: F.col(name) for name in MODEL_FIELDS if name != "auto_label"}
+    return mined, rules.match_first(mined.drop("similarity", "change"), derived)
+
+
+def _group_alike(
+    described: DataFrame, order: Sequence[str], knowledge: Knowledge, *also_by: str
+) -> DataFrame:
+    """The groups of alike lines with their saved entries, which are thus looked up only once."""
+    groups = described.groupBy(*_GROUP_KEY, *also_by).agg(
+        F.min(F.struct(*order)).alias("first"), F.count("*").alias("lines")
+    )
+    return materialize(memory.with_entries(groups, knowledge.memory.by_kind()))
 
 
 def _learn_at_once(
     kinds: Sequence[str], groups: DataFrame, knowledge: Knowledge
 ) -> dict[str, Lessons]:
     """Step 3 for a single batch, in which no lesson can lead to another."""
-    steps = (partial(_learn, kind, groups, knowledge) for kind in kinds)
+    ruled = _recall_and_rule(groups, knowledge)
+    steps = (partial(_learn, kind, ruled, knowledge) for kind in kinds)
     return dict(zip(kinds, run_together(groups.sparkSession, *steps), strict=True))
 
 
-def _taught(knowledge: Knowledge, lessons: dict[str, Lessons]) -> Knowledge:
-    added = {kind: taught.entries for kind, taught in lessons.items()}
-    return replace(knowledge, memory=knowledge.memory.plus(added))
+def _learn_in_turns(groups: DataFrame, knowledge: Knowledge) -> dict[str, Lessons]:
+    """Step 3 for many batches. Each turn makes the lessons of at least one more batch final."""
+    lessons: dict[str, Lessons] = {}
+
+    def learn(kind: str) -> Lessons:
+        taught = memory.with_entries(groups, _entries(lessons))
+        return _learn(kind, _recall_and_rule(taught, knowledge), knowledge)
+
+    for turn, kind in enumerate(cycle((CLUSTER, TEMPLATE)), 1):
+        before = lessons.pop(kind, None)
+        lessons[kind] = learn(kind)
+        if before and _same(before, lessons[kind]):
+            logger.info("learning settled after %d turns", turn)
+            break
+    return lessons | {METADATA: learn(METADATA)}
+
+
+def _learn(kind: str, ruled: DataFrame, knowledge: Knowledge) -> Lessons:
+    if kind == TEMPLATE:
+        entries = memory.learn_template_labels(ruled, _GROUP_ORDER)
+    elif kind == CLUSTER:
+        entries = memory.learn_cluster_labels(ruled, _GROUP_ORDER)
+    else:
+        entries = memory.learn_label_metadata(ruled, knowledge.memory.metadata, _GROUP_ORDER)
+    return Lessons(*materialize_counted(entries))
+
+
+def _entries(lessons: Mapping[str, Lessons]) -> dict[str, DataFrame]:
+    return {kind: taught.entries for kind, taught in lessons.items()}
 
 
 def _same(one: Lessons, other: Lessons) -> bool:
@@ -257,31 +277,22 @@ def _same(one: Lessons, other: Lessons) -> bool:
     return one.entries.join(other.entries, one.entries.columns, "left_anti").isEmpty()
 
 
-def _cluster_memory(knowledge: Knowledge) -> DataFrame:
-    clusters = knowledge.memory.clusters
-    return clusters if knowledge.use_cluster_memory else clusters.limit(0)
-
-
-def _known_labels(from_own_batch: bool) -> dict[str, Column]:
-    """The labels of a row's two entries; null where its batch comes too early to know them."""
+def _recall(rows: DataFrame, knowledge: Knowledge, from_own_batch: bool) -> DataFrame:
+    """Fill ``auto_label`` from a row's entries, but not from those that are taught too late."""
     too_late = ">" if from_own_batch else ">="
-    return {
+    labels = {
         f"{kind}_label": F.expr(f"if(by_{kind}.batch {too_late} batch, NULL, by_{kind}.label)")
         for kind in (TEMPLATE, CLUSTER)
     }
-
-
-def _recall(rows: DataFrame, from_own_batch: bool) -> DataFrame:
-    label = memories.recall("auto_label", "template_label", "cluster_label")
-    return rows.withColumns(_known_labels(from_own_batch)).withColumn("auto_label", label)
+    if not knowledge.use_cluster_memory:
+        labels["cluster_label"] = F.lit("")
+    return rows.withColumns(labels).withColumn("auto_label", memory.recall("auto_label", *labels))
 
 
 def _recall_and_rule(rows: DataFrame, knowledge: Knowledge) -> DataFrame:
     """Steps 1 and 2: recall from what earlier batches left, then let the rules override."""
     rules = knowledge.rules
-    rows = memories.with_template_entry(rows, knowledge.memory.templates)
-    rows = memories.with_cluster_entry(rows, _cluster_memory(knowledge))
-    rows = _recall(rows.withColumn("auto_label", F.lit(UNKNOWN)), from_own_batch=False)
+    rows = _recall(rows.withColumn("auto_label", F.lit(UNKNOWN)), knowledge, from_own_batch=False)
     rows = rules.match_first(rows, {"auto_label": F.col("auto_label")}, into="winner")
 
     winner = F.expr(f"if(job_mode = '{ML}', NULL, winner)")
@@ -290,8 +301,8 @@ def _recall_and_rule(rows: DataFrame, knowledge: Knowledge) -> DataFrame:
     return ruled.withColumns(rule_columns("outcome", start))
 
 
-def _recall_again(ruled: DataFrame) -> DataFrame:
-    """Step 4, noting where each label came from."""
+def _decide(rows: DataFrame, entries: Mapping[str, DataFrame], knowledge: Knowledge) -> DataFrame:
+    """Steps 1, 2 and 4, given the ``entries`` that the rows still lack. Notes each label's source."""
     early_source = (
         F.when(is_resolved("outcome.final_label"), "rule")
         .when(is_resolved("template_label"), "saved_template")
@@ -302,8 +313,9 @@ def _recall_again(ruled: DataFrame) -> DataFrame:
         .when(is_resolved("cluster_label"), "learned_cluster")
         .otherwise("none")
     )
-    noted = ruled.withColumns({"label_source": early_source, "label_after_rules": F.col("final_label")})
-    recalled = _recall(noted, from_own_batch=True)
-    return memories.promote_labels(
-        recalled.withColumn("label_source", F.coalesce("label_source", late_source))
+    ruled = _recall_and_rule(memory.with_entries(rows, entries), knowledge).withColumns(
+        {"label_source": early_source, "label_after_rules": F.col("final_label")}
     )
+    recalled = _recall(ruled, knowledge, from_own_batch=True)
+    sourced = recalled.withColumn("label_source", F.coalesce("label_source", late_source))
+    return memory.promote_labels(sourced)

@@ -18,6 +18,12 @@ KINDS = (TEMPLATE, CLUSTER, METADATA)
 
 ENTRY_COLUMNS = ("kind", "entry_key", "label", *METADATA_DEFAULTS)
 
+# The key of the two memories that give labels, and the test that a key is no placeholder.
+_KEYS = {
+    TEMPLATE: ("model_template", "model_template != ''"),
+    CLUSTER: ("cluster_id", f"cluster_id != {NO_CLUSTER}"),
+}
+
 
 @dataclass(frozen=True)
 class Memory:
@@ -70,16 +76,23 @@ class Memory:
         return Memory(*(tables | grown).values())
 
 
-def with_template_entry(rows: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add the entry for each non-empty ``model_template`` as the struct ``by_template``."""
-    usable = templates.where(F.col("model_template") != "")
-    return _with_entry(rows, usable, "model_template", "by_template")
-
+def with_entries(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Look rows up in the template and cluster memory among ``tables``, which are keyed by kind.
 
-def with_cluster_entry(rows: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Add the entry for each ``cluster_id`` other than -1 as the struct ``by_cluster``."""
-    usable = clusters.where(F.col("cluster_id") != NO_CLUSTER)
-    return _with_entry(rows, usable, "cluster_id", "by_cluster")
+    The entries come as the structs ``by_template`` and ``by_cluster``: a ``label`` and the
+    ``batch`` that taught it, which is null for a saved one. An entry that a row already has
+    stays. The empty template and the cluster -1 never have one.
+    """
+    for kind, (key, is_real) in _KEYS.items():
+        if (table := tables.get(kind)) is None:
+            continue
+        name = f"by_{kind}"
+        batch = "batch" if "batch" in table.columns else "bigint(NULL) AS batch"
+        entries = table.where(is_real).selectExpr(key, f"struct(label, {batch}) AS _entry")
+        entry = F.coalesce(name, "_entry") if name in rows.columns else F.col("_entry")
+        others = [column for column in rows.columns if column != name]
+        rows = rows.join(entries, key, "left").select(*others, entry.alias(name))
+    return rows
 
 
 def recall(start: str, template_label: str, cluster_label: str) -> Column:
@@ -97,7 +110,7 @@ def recall(start: str, template_label: str, cluster_label: str) -> Column:
 
 def recall_by_template(rows: DataFrame, templates: DataFrame) -> DataFrame:
     """Add whether ``model_template`` is ``remembered``, and its label as ``auto_label``."""
-    return with_template_entry(rows, templates).select(
+    return with_entries(rows, {TEMPLATE: templates}).select(
         *rows.columns,
         F.isnotnull("by_template").alias("remembered"),
         F.coalesce("by_template.label", F.lit(UNKNOWN)).alias("auto_label"),
@@ -107,7 +120,8 @@ def recall_by_template(rows: DataFrame, templates: DataFrame) -> DataFrame:
 def recall_by_cluster(rows: DataFrame, clusters: DataFrame) -> DataFrame:
     """Replace each unresolved ``auto_label`` by the non-empty label of its ``cluster_id``."""
     label = recall("auto_label", "auto_label", "by_cluster.label")
-    return with_cluster_entry(rows, clusters).withColumn("auto_label", label).select(*rows.columns)
+    looked_up = with_entries(rows, {CLUSTER: clusters})
+    return looked_up.withColumn("auto_label", label).select(*rows.columns)
 
 
 def effective_label(rows: DataFrame) -> Column:
@@ -140,34 +154,39 @@ def enrich_labels(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     return labelled.join(described, "_label", "left").withColumns(filled).select(*rows.columns)
 
 
-def learn_template_labels(rows: DataFrame, templates: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The new template entries: each takes the effective label of its first row that has one.
+def learn_template_labels(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Entries for the templates for which ``with_entries`` found none.
 
-    Entries come with the ``order`` columns of that row.
+    Each takes the effective label of its first row that has one, and that row's ``order`` columns.
     """
-    return _first_labelled(rows.where("model_template != ''"), "model_template", templates, order)
+    return _learn_labels(rows, TEMPLATE, order)
 
 
-def learn_cluster_labels(rows: DataFrame, clusters: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The new cluster entries, taught in the same way as templates."""
-    return _first_labelled(rows.where(f"cluster_id != {NO_CLUSTER}"), "cluster_id", clusters, order)
+def learn_cluster_labels(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The same as ``learn_template_labels``, for clusters."""
+    return _learn_labels(rows, CLUSTER, order)
 
 
 def learn_label_metadata(rows: DataFrame, metadata: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The new metadata entries: each takes the severity, owner and tags of its label's first row."""
+    """Entries for the effective labels that ``metadata`` lacks, each from the label's first row."""
     described = {
         name: F.coalesce(F.nullif(strip(name), F.lit("")), F.lit(default))
         for name, default in METADATA_DEFAULTS.items()
     }
-    return _first_labelled(rows, "label", metadata, [*order, *described]).withColumns(described)
+    firsts = _first_labelled(rows, "label", [*order, *described])
+    return without_keys(firsts, metadata, ["label"]).withColumns(described)
+
 
+def _learn_labels(rows: DataFrame, kind: str, order: Sequence[str]) -> DataFrame:
+    key, is_real = _KEYS[kind]
+    return _first_labelled(rows.where(f"{is_real} AND by_{kind} IS NULL"), key, [*order, "label"])
 
-def _first_labelled(rows: DataFrame, key: str, known: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """For each ``key`` that is not ``known``, its labelled row that is lowest in ``kept``."""
-    columns = [name for name in (*kept, "label") if name != key]
-    teacher = F.min(F.when(F.isnotnull("label"), F.struct(*columns))).alias("teacher")
+
+def _first_labelled(rows: DataFrame, key: str, kept: Sequence[str]) -> DataFrame:
+    """For each ``key``: the ``kept`` columns of its labelled row that is lowest in them."""
+    teacher = F.min(F.when(F.isnotnull("label"), F.struct(*kept))).alias("teacher")
     firsts = rows.withColumn("label", effective_label(rows)).groupBy(key).agg(teacher)
-    return without_keys(firsts.where("teacher IS NOT NULL"), known, [key]).select(key, "teacher.*")
+    return firsts.where("teacher IS NOT NULL").select(key, "teacher.*")
 
 
 def unsaved_entries(offered: DataFrame, memory: Memory) -> DataFrame:
@@ -194,12 +213,6 @@ def learning_summary(memory: Memory, new_entries: Mapping[str, int]) -> DataFram
     )
 
 
-def _with_entry(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
-    """An entry has its ``label`` and the ``batch`` that taught it, which is null if it was saved."""
-    batch = F.col("batch") if "batch" in table.columns else F.lit(None).cast("long").alias("batch")
-    return rows.join(table.select(key, F.struct("label", batch).alias(name)), key, "left")
-
-
 def _union(first: DataFrame, *others: DataFrame) -> DataFrame:
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)

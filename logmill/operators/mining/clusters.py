@@ -8,9 +8,10 @@ the positions that differ into ``<*>``, and otherwise founds a new cluster.
 Leaves never affect each other, so they are the unit of work:
 
 1. ``routing`` finds each text's leaf with an aggregation and a join.
-2. ``slicing`` cuts leaves with too many lines into slices that can be mined side by side.
+2. ``slicing`` cuts leaves with too many lines into slices, and ``speculation`` works out the
+   state that each slice starts from, so that they can be mined side by side.
 3. ``placing`` shuffles by leaf or slice, sorts, and streams the texts through Arrow batches. A
-   task holds the clusters of one leaf, never its lines.
+   task holds clusters, never lines.
 4. New clusters are numbered in the order of their founding lines by a distributed running count.
 """
 
@@ -25,7 +26,8 @@ from logmill.functions.text import has_text
 from logmill.operators.mining.leaf import FOUNDED
 from logmill.operators.mining.placing import place_texts
 from logmill.operators.mining.routing import Routing, route
-from logmill.operators.mining.slicing import sample_step, slice_crowded_leaves
+from logmill.operators.mining.slicing import cut_crowded_leaves, sample_step
+from logmill.operators.mining.speculation import with_replays
 from logmill.operators.ordering import with_running_totals
 from logmill.operators.sizes import broadcast_if_few
 from logmill.sources.scratch import materialize_counted, run_together
@@ -123,8 +125,8 @@ def _place(routing: Routing, kept: list[str], slice_rows: int) -> tuple[DataFram
     cores = routing.texts.sparkSession.sparkContext.defaultParallelism
     count = routing.approximate_count
     texts = routing.texts.withColumn("_slice", F.lit(None).cast("int"))
-    if count > slice_rows:
-        texts = slice_crowded_leaves(texts, routing.sample, slice_rows)
+    if count > slice_rows and (slices := cut_crowded_leaves(routing.sample, slice_rows)).spans:
+        texts = with_replays(texts, slices, slice_rows)
     placed = place_texts(texts, kept, partitions=max(cores, 2 * math.ceil(count / slice_rows)))
     # Leaves differ in size. Several files per large one let later steps share the lines evenly.
     rows_per_file = max(_FEWEST_ROWS_PER_FILE, count // (4 * cores))

@@ -11,7 +11,7 @@ from logmill.sources.scratch import materialize_counted
 
 @dataclass(frozen=True)
 class Routing:
-    """Texts with their ``_leaf``, a sample of the lines among them, and about how many there are."""
+    """Texts with their ``_leaf``, a sample of them, and about how many there are."""
 
     texts: DataFrame
     sample: DataFrame
@@ -36,7 +36,7 @@ def route(texts: DataFrame, scope: list[str], max_children: int, sample_step: in
         }
     )
     opens_leaf = F.col("_head") != WILDCARD
-    sampled = F.col("_own") & (F.pmod(F.xxhash64("_position", *scope), F.lit(sample_step)) == 0)
+    sampled = F.pmod(F.xxhash64("_position", "_saved_id", *scope), F.lit(sample_step)) == 0
     branches, count = materialize_counted(
         headed.where(sampled | opens_leaf)
         .groupBy(*branch)

@@ -1,34 +1,19 @@
-"""Mining a leaf that has too many lines for one task, with exactly the sequential result.
+"""Cutting the leaves that are too large for one task into consecutive slices of equal size.
 
-Call a line a *turning point* if it founds or widens a cluster. All other lines leave the leaf as
-it was, so the state of a leaf at any moment can be rebuilt by replaying only the turning points
-before it. There are few: a cluster is founded once and widens at most once per token.
-
-A crowded leaf is therefore cut into consecutive slices, and each slice is mined by its own task
-after replaying the turning points of the slices before it. These are found by speculation. Many
-slices run at once on the turning points known or suspected so far, and report their own. The
-first slice had all it needed, so it is right. If it reports nothing unexpected, the second one
-had all it needed too, and so on up to the first surprise. What later slices reported joins the
-suspects for the next pass. Replaying a suspect that turns out to be an ordinary line does no
-harm, and every pass settles at least one slice, so guesses affect only the time taken.
-
-Only the bounds of the slices and a count for each are collected, which is one row per task.
+The cuts are placed by a sample, as in a range partitioning, but they are kept as values. Any
+later scan can then tell a line's slice without a shuffle. One row per slice is collected.
 """
 
 import json
-import logging
 from collections.abc import Mapping
-from itertools import accumulate
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmill.operators.mining.placing import place_texts
 from logmill.operators.ordering import with_running_totals
 from logmill.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 # Enough to get the size of a slice right to within a few percent.
 SAMPLES_PER_SLICE = 1_000
 
@@ -36,141 +21,70 @@ SAMPLES_PER_SLICE = 1_000
 Spans = Mapping[str, range]
 
 _PLACE = ["_leaf", "_position"]
-_REPLAYED = [*_PLACE, "_slice", "_text", "_threshold"]
+
+
+@dataclass(frozen=True)
+class Slices:
+    """The slices of each crowded leaf, and the leaf and position at which each starts, as JSON."""
+
+    spans: Spans
+    starts: list[str]
+
+    def assign(self, texts: DataFrame) -> DataFrame:
+        """Set ``_slice``, to null outside the crowded leaves.
+
+        This is a binary search in ``starts`` with one projection per halving.
+        """
+        schema = f"array<{texts.select(*_PLACE).schema.simpleString()}>"
+        starts = F.from_json(F.lit(f"[{','.join(self.starts)}]"), schema)
+        number = F.col("_slice")
+        texts = texts.withColumn("_slice", F.lit(0))
+        for power in reversed(range(len(self.starts).bit_length())):
+            further = number + 2**power
+            reached = F.get(starts, further) <= F.struct(*_PLACE)
+            texts = texts.withColumn("_slice", F.when(reached, further).otherwise(number))
+        in_leaf = F.get(starts, number)["_leaf"] == F.col("_leaf")
+        return texts.withColumn("_slice", F.when(in_leaf, number))
 
 
 def sample_step(slice_rows: int) -> int:
-    """One in how many lines is looked at to find where to cut."""
+    """One in how many texts is looked at to find where to cut."""
     return max(1, slice_rows // SAMPLES_PER_SLICE)
 
 
-def slice_crowded_leaves(texts: DataFrame, sample: DataFrame, slice_rows: int) -> DataFrame:
-    """Set ``_slice`` on the routed texts of each leaf that has more than ``slice_rows`` lines.
-
-    Each slice comes with copies of the saved clusters and earlier turning points of its leaf.
-    ``sample`` holds one in ``sample_step`` of the lines.
-    """
-    starts, spans = _cut(materialize(sample.select(*_PLACE)), slice_rows)
-    if not spans:
-        return texts
-    sliced = _with_slice(texts, starts)
-    crowded = materialize(
-        sliced.where(F.col("_leaf").isin(list(spans)))
-        .select(*_REPLAYED, "_saved_id", "_own")
-        .sortWithinPartitions("_slice")
-    )
-    saved = crowded.where("NOT _own")
-    turning_points = _find_turning_points(crowded.where("_own"), saved, spans, slice_rows)
-    in_place = sliced.where(F.col("_own") | ~F.col("_leaf").isin(list(spans)))
-    return in_place.unionByName(_replays(saved, turning_points, spans), allowMissingColumns=True)
-
-
-def _cut(sample: DataFrame, slice_rows: int) -> tuple[list[str], Spans]:
-    """Where each slice starts, as JSON and in order, and the slices of each crowded leaf."""
+def cut_crowded_leaves(sample: DataFrame, slice_rows: int) -> Slices:
+    """Slices for each leaf that has more than ``slice_rows`` lines and saved clusters."""
     per_slice = slice_rows // sample_step(slice_rows)
-    crowded = sample.groupBy("_leaf").count().where(F.col("count") > per_slice)
-    sizes = dict(sorted(crowded.collect()))
-    if not sizes:
-        return [], {}
-
-    ranks: list[int] = []
-    spans = {}
-    for (leaf, size), end in zip(sizes.items(), accumulate(sizes.values()), strict=True):
-        slices = -(-size // per_slice)
-        spans[leaf] = range(len(ranks), len(ranks) + slices)
-        ranks += (end - size + size * number // slices + 1 for number in range(slices))
-
-    ordered = sample.where(F.col("_leaf").isin(list(sizes)))
-    ranked = with_running_totals(ordered, _PLACE, {"rank": F.lit(1)}, sum(sizes.values()))
-    # The first slice of a leaf starts at null, which comes before every position.
-    opening = _among("rank", [ranks[span.start] for span in spans.values()])
-    start = F.struct("_leaf", F.when(~opening, F.col("_position")).alias("_position"))
-    starts = ranked.where(_among("rank", ranks)).select("rank", F.to_json(start)).collect()
-    return [start for _, start in sorted(starts)], spans
-
-
-def _with_slice(texts: DataFrame, starts: list[str]) -> DataFrame:
-    """Find each text's slice by a binary search in ``starts``, one projection per halving."""
-    place = F.struct(*_PLACE)
-    schema = f"array<{texts.select(*_PLACE).schema.simpleString()}>"
-    bounds = F.from_json(F.lit(f"[{','.join(starts)}]"), schema)
-    number = F.col("_slice")
-    texts = texts.withColumn("_slice", F.lit(0))
-    for power in reversed(range(len(starts).bit_length())):
-        further = number + 2**power
-        texts = texts.withColumn(
-            "_slice", F.when(F.get(bounds, further) <= place, further).otherwise(number)
-        )
-    return texts.withColumn("_slice", F.when(F.get(bounds, number)["_leaf"] == F.col("_leaf"), number))
-
-
-def _find_turning_points(
-    lines: DataFrame, saved: DataFrame, spans: Spans, slice_rows: int
-) -> DataFrame:
-    """The turning points of all slices but the last of each leaf, which no other depends on."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    known = lines.select(*_REPLAYED).limit(0)
-    unsettled = {leaf: span[:-1] for leaf, span in spans.items()}
-    while trial := {leaf: span[:cores] for leaf, span in unsettled.items() if span}:
-        tasks = sum(map(len, trial.values()))
-        logger.info("trying %d of %d open slices", tasks, sum(map(len, unsettled.values())))
-        rows = lines.where(_within(trial)).unionByName(_replays(saved, known, trial))
-        reported = place_texts(rows, _REPLAYED, 2 * tasks).where(F.isnotnull("change"))
-        compared = materialize(_compare(known, reported.select(*_REPLAYED)))
-
-        settled, let_go = _take_stock(compared, trial, slice_rows)
-        unsettled |= {leaf: unsettled[leaf][len(done) :] for leaf, done in settled.items()}
-        disproved = _within(settled) & ~F.col("_reported")
-        known = compared.where(~disproved & ~_within(let_go)).select(*_REPLAYED)
-    return known
-
-
-def _compare(known: DataFrame, reported: DataFrame) -> DataFrame:
-    """The lines of both tables, each once, with flags that say where it occurs."""
-    both = known.withColumn("_new", F.lit(False)).union(reported.withColumn("_new", F.lit(True)))
-    return both.groupBy(*_REPLAYED).agg(
-        F.max("_new").alias("_reported"), F.min("_new").alias("_unexpected")
-    )
-
-
-def _take_stock(compared: DataFrame, trial: Spans, slice_rows: int) -> tuple[Spans, Spans]:
-    """Which slices of a trial are settled, and of which are the suspects let go?
-
-    A leaf keeps at most one slice's worth of suspects. Those that are let go are simply reported
-    again when their slice next runs.
-    """
-    per_slice = compared.where(_within(trial)).groupBy("_slice")
-    rows = per_slice.agg(F.count("*"), F.max("_unexpected")).collect()
-    suspects = {number: count for number, count, _ in rows}
-    surprises = {number for number, _, unexpected in rows if unexpected}
-
-    settled, let_go = {}, {}
-    for leaf, span in trial.items():
-        last = min(surprises.intersection(span), default=span[-1])
-        later = range(last + 1, span.stop)
-        totals = accumulate(suspects.get(number, 0) for number in later)
-        settled[leaf] = range(span.start, last + 1)
-        let_go[leaf] = later[sum(total <= slice_rows for total in totals) :]
-    return settled, let_go
-
-
-def _replays(saved: DataFrame, turning_points: DataFrame, spans: Spans) -> DataFrame:
-    """For each slice in ``spans``: its leaf's saved clusters and the turning points before it."""
-    bounds = json.dumps({leaf: [span.start, span.stop - 1] for leaf, span in spans.items()})
-    span = F.from_json(F.lit(bounds), "map<string, array<int>>")[F.col("_leaf")]
-    first, last = F.greatest(F.col("_slice") + 1, span[0]), span[1]
-    return (
-        saved.drop("_slice")
-        .unionByName(turning_points, allowMissingColumns=True)
-        .withColumn("_slice", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .withColumn("_own", F.lit(False))
-    )
-
-
-def _within(spans: Spans) -> Column:
+    sample = materialize(sample.select(*_PLACE, "_own"))
+    sizes = sample.groupBy("_leaf").agg(F.count_if("_own"), F.count("*").alias("texts"))
+
+    spans: dict[str, range] = {}
+    starts: list[str] = []
+    slice_at_rank: dict[int, int] = {}
+    ranked_lines = 0
+    for leaf, lines, _ in sorted(sizes.where(F.col("texts") > per_slice).collect()):
+        count = max(1, -(-lines // per_slice))
+        spans[leaf] = span = range(len(starts), len(starts) + count)
+        # A start without a position comes before all lines, which is right for the first slice.
+        starts += [json.dumps({"_leaf": leaf})] * count
+        slice_at_rank |= {ranked_lines + lines * n // count + 1: span[n] for n in range(1, count)}
+        ranked_lines += lines
+
+    if slice_at_rank:
+        crowded = sample.where(F.col("_own") & of_leaves(spans))
+        ranked = with_running_totals(crowded, _PLACE, {"rank": F.lit(1)}, ranked_lines)
+        cuts = ranked.where(f"rank IN ({', '.join(map(str, slice_at_rank))})")
+        for rank, start in cuts.select("rank", F.to_json(F.struct(*_PLACE))).collect():
+            starts[slice_at_rank[rank]] = start
+    return Slices(spans, starts)
+
+
+def of_leaves(spans: Spans) -> Column:
+    """True for the rows of the leaves in ``spans``."""
+    return F.col("_leaf").isin(list(spans))
+
+
+def of_slices(spans: Spans) -> Column:
+    """True for the rows of the slices in ``spans``, in a form that a Parquet scan can use."""
     ranges = (f"(_slice >= {span.start} AND _slice < {span.stop})" for span in spans.values())
-    return F.expr(" OR ".join(ranges))
-
-
-def _among(column: str, numbers: list[int]) -> Column:
-    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})")
+    return F.expr(" OR ".join(ranges) or "false")

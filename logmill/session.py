@@ -12,7 +12,11 @@ SETTINGS = {
     # where that costs the next step another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Log text shrinks so much in a shuffle that a megabyte of it is still worth several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A labelling run has more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

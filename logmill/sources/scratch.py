@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from logmill.sources import files
 
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 _roots: dict[tuple[str, str | None], str] = {}
 _roots_lock = threading.Lock()
 
@@ -50,7 +52,7 @@ def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-    rows.write.options(**limit).parquet(path)
+    rows.write.options(**_NO_SUCCESS_MARKER, **limit).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from logmill.operators.mining import catalog
+from logmill.operators.mining import catalog, clusters
 from logmill.operators.mining.clusters import MiningSettings, mine_clusters
 from logmill.operators.mining.leaf import Leaf
 from logmill.operators.mining.matching import match_clusters
+from logmill.operators.mining.placing import place_texts
 from logmill.operators.mining.signatures import mine_by_signature
 from logmill.sources.tables import SAVED_CLUSTERS
 from tests.brute_force import drain
@@ -84,8 +85,13 @@ def test_mining_equals_one_pass(spark, threshold):
 
 @pytest.mark.parametrize(
     ("letters", "slice_rows"),
-    [("abc", 60), ("abcdefghijklmnopqrstuvwxyz", 150), ([f"w{n}" for n in range(900)], 100)],
-    ids=["settling", "ever changing", "nearly all founders"],
+    [
+        ("abc", 60),
+        ("abcdefg", 200),
+        ("abcdefghijklmnopqrstuvwxyz", 150),
+        ([f"w{n}" for n in range(900)], 100),
+    ],
+    ids=["settling", "short history", "ever changing", "nearly all founders"],
 )
 def test_slicing_crowded_leaves_changes_nothing(spark, caplog, letters, slice_rows):
     rows = as_rows(random_texts(1500, seed=2, letters=letters))
@@ -104,6 +110,21 @@ def test_a_flood_of_one_message_is_settled_in_few_passes(spark, caplog):
     assert_same_rows(mined, drain.Drain().run(rows, "raw"))
 
 
+def test_no_slice_is_given_a_whole_large_catalog(spark, monkeypatch):
+    saved = [(n, f"t{n} intake: ticket={n} rank={n} wait={n}") for n in range(3000)]
+    rows = as_rows(f"u{n} intake: ticket=-{n} rank={n * 50} wait=-{n % 350}" for n in range(400))
+    task_sizes = []
+
+    def measured(texts, kept, partitions):
+        task_sizes.extend(values(texts.groupBy("_leaf", "_slice").count(), "count"))
+        return place_texts(texts, kept, partitions)
+
+    monkeypatch.setattr(clusters, "place_texts", measured)
+    mined = mine(spark, rows, saved, slice_rows=100)
+    assert max(task_sizes) <= 200
+    assert_same_rows(mined, drain.Drain(saved).run(rows, "raw"))
+
+
 def test_resuming_equals_mining_at_once(spark):
     rows = as_rows([" ", *random_texts(600, seed=3), ""])
     nothing = frame(spark, [], SAVED_CLUSTERS.schema)
