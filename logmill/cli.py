@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from logmill.functions.labels import KINDS
 from logmill.operators.labelling import BOTH, MODES
-from logmill.operators.memory import KINDS
 from logmill.plans import corpus, file_reports, intake, preprocess, upkeep
 from logmill.plans.master import Master
-from logmill.session import build_session
+from logmill.runtime.session import build_session
 from logmill.sources.catalog_files import read_catalog, read_catalog_document
 from logmill.sources.config import read_config_files
 from logmill.sources.log_tree import PLAIN_AND_GZIP_LOGS, read_log_tree

@@ -95,7 +95,7 @@ def level(line: Column, normalize: bool = False) -> Column:
 
 def component(line: Column) -> Column:
     """The first ``name:`` or ``name[pid]:`` of a line, else its first name, else null."""
-    return F.coalesce(*(leading_match(line, pattern) for pattern in (_NAME_BEFORE_COLON, _ANY_NAME)))
+    return F.coalesce(leading_match(line, _NAME_BEFORE_COLON), leading_match(line, _ANY_NAME))
 
 
 def hour_of(time: Column) -> Column:

@@ -14,6 +14,10 @@ METADATA_DEFAULTS = {"severity": "info", "owner_team": UNKNOWN, "tags": ""}
 
 HIGH_SEVERITY = "high"
 
+# The kinds of label memory.
+TEMPLATE, CLUSTER, METADATA = "template", "cluster", "metadata"
+KINDS = (TEMPLATE, CLUSTER, METADATA)
+
 
 def resolved(label: str) -> Column:
     """The column ``label`` stripped, or null if it is blank or one of the two placeholders."""

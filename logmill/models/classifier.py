@@ -12,8 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.operators.sizes import collect_setting, look_up
-from logmill.sources import files
+from logmill.runtime import files
+from logmill.runtime.sizes import collect_setting, look_up
 
 # The Bayes model is a labels-by-features matrix that every executor holds: at most 128 MB.
 HASHED_FEATURES = 1 << 14
@@ -53,7 +53,8 @@ class LabelClassifier:
         """The model that ``train`` saved at ``path``."""
         votes = _read_votes(spark, path)
         labels = _labels(votes)
-        return cls(votes, labels, NaiveBayesModel.load(files.join(path, "bayes")) if labels else None)
+        bayes = NaiveBayesModel.load(files.join(path, "bayes")) if labels else None
+        return cls(votes, labels, bayes)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_label`` and its ``confidence`` for each ``model_template``."""

@@ -7,9 +7,9 @@ from logmill.functions.labels import UNLABELED, is_resolved
 from logmill.functions.text import strip
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings, mine_clusters
 from logmill.operators.parsing import clean_lines
-from logmill.operators.sizes import look_up
 from logmill.operators.templates import PredictorFactory, generate_templates
-from logmill.sources.scratch import materialize
+from logmill.runtime.scratch import materialize
+from logmill.runtime.sizes import look_up
 
 
 def usable_examples(examples: DataFrame) -> DataFrame:
@@ -85,7 +85,9 @@ def cluster_purity(examples: DataFrame, settings: MiningSettings = DEFAULT_SETTI
 def _votes(labelled: DataFrame, predictor: PredictorFactory | None) -> DataFrame:
     """The number of examples, and the first one, for each template and label."""
     grouped = generate_templates(labelled, predictor).groupBy("model_template", "label")
-    return materialize(grouped.agg(F.min("example_id").alias("first"), F.count("*").alias("examples")))
+    return materialize(
+        grouped.agg(F.min("example_id").alias("first"), F.count("*").alias("examples"))
+    )
 
 
 def _first_votes(votes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from logmill.functions.labels import HIGH_SEVERITY, UNKNOWN, is_resolved, tag_se
 from logmill.operators.labelling import MODES
 from logmill.operators.ordering import with_running_totals
 from logmill.operators.rules import MODEL_FIELDS, RuleSet
-from logmill.sources.scratch import materialize, materialize_summed
+from logmill.runtime.scratch import materialize, materialize_summed
 
 
 def label_distribution(groups: DataFrame) -> DataFrame:
@@ -50,7 +50,9 @@ def team_workload(labelled: DataFrame, upload: str) -> DataFrame:
     """
     key = ["owner_team", "final_label", "severity"]
     per_upload = labelled.groupBy(*key, upload).count()
-    totals = per_upload.groupBy(*key).agg(F.sum("count").alias("lines"), F.count("*").alias("uploads"))
+    totals = per_upload.groupBy(*key).agg(
+        F.sum("count").alias("lines"), F.count("*").alias("uploads")
+    )
     team_lines = F.sum("lines").over(Window.partitionBy("owner_team"))
     return totals.withColumn("team_share", F.col("lines") / team_lines)
 
@@ -86,7 +88,7 @@ def mode_agreement(compared: DataFrame) -> DataFrame:
     Every unresolved label is shown as ``unknown``.
     """
     names = [f"{mode}_label" for mode in MODES]
-    shown = (F.when(is_resolved(name), F.col(name)).otherwise(UNKNOWN).alias(name) for name in names)
+    shown = (F.when(is_resolved(n), F.col(n)).otherwise(UNKNOWN).alias(n) for n in names)
     counts = compared.groupBy(*shown).agg(F.sum("lines").alias("lines"))
     return counts.withColumn("agree", F.least(*names) == F.greatest(*names))
 
@@ -101,7 +103,9 @@ def rule_coverage(predicted: DataFrame, rules: RuleSet) -> DataFrame:
         rules.match_all(predicted, fields)
         .select(F.posexplode_outer("rule_ranks").alias("place", "rank"))
         .groupBy(rules.outcome("rank")["priority"].alias("priority"))
-        .agg(F.count("*").alias("matched_lines"), F.count_if(F.col("place") == 0).alias("won_lines"))
+        .agg(
+            F.count("*").alias("matched_lines"), F.count_if(F.col("place") == 0).alias("won_lines")
+        )
     )
     status = (
         F.when(F.col("matched_lines") == 0, "dead")

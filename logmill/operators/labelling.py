@@ -29,13 +29,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.headers import bracket_stamp
-from logmill.functions.labels import NO_CLUSTER, UNKNOWN, UNLABELED, is_resolved
+from logmill.functions.labels import (
+    CLUSTER,
+    KINDS,
+    METADATA,
+    NO_CLUSTER,
+    TEMPLATE,
+    UNKNOWN,
+    UNLABELED,
+    is_resolved,
+)
 from logmill.operators import memory
-from logmill.operators.memory import CLUSTER, KINDS, METADATA, TEMPLATE, Memory
+from logmill.operators.memory import Memory
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings, mine_clusters
-from logmill.operators.rules import EXTRA_FIELDS, MODEL_FIELDS, RuleSet, apply_rules, rule_columns
+from logmill.operators.rules import MODEL_FIELDS, RuleSet, apply_rules, rule_columns
 from logmill.operators.templates import PredictorFactory, generate_templates
-from logmill.sources.scratch import materialize, materialize_counted, run_together
+from logmill.runtime.scratch import materialize, materialize_counted, run_together
+from logmill.sources.inbox import EXTRA_FIELDS
 
 logger = logging.getLogger(__name__)
 
@@ -302,7 +312,7 @@ def _recall_and_rule(rows: DataFrame, knowledge: Knowledge) -> DataFrame:
 
 
 def _decide(rows: DataFrame, entries: Mapping[str, DataFrame], knowledge: Knowledge) -> DataFrame:
-    """Steps 1, 2 and 4, given the ``entries`` that the rows still lack. Notes each label's source."""
+    """Steps 1, 2 and 4, given the ``entries`` that the rows lack. Notes each label's source."""
     early_source = (
         F.when(is_resolved("outcome.final_label"), "rule")
         .when(is_resolved("template_label"), "saved_template")

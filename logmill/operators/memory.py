@@ -9,12 +9,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmill.functions.labels import METADATA_DEFAULTS, NO_CLUSTER, UNKNOWN, is_resolved, resolved
+from logmill.functions.labels import (
+    CLUSTER,
+    KINDS,
+    METADATA,
+    METADATA_DEFAULTS,
+    NO_CLUSTER,
+    TEMPLATE,
+    UNKNOWN,
+    is_resolved,
+    resolved,
+)
 from logmill.functions.text import strip
-from logmill.operators.sizes import without_keys
-
-TEMPLATE, CLUSTER, METADATA = "template", "cluster", "metadata"
-KINDS = (TEMPLATE, CLUSTER, METADATA)
+from logmill.runtime.sizes import without_keys
 
 ENTRY_COLUMNS = ("kind", "entry_key", "label", *METADATA_DEFAULTS)
 
@@ -146,7 +153,8 @@ def enrich_labels(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     )
     filled = {
         name: F.expr(
-            f"if({name} IN ('{default}', '') AND _described.{name} != '', _described.{name}, {name})"
+            f"CASE WHEN {name} IN ('{default}', '') AND _described.{name} != '' "
+            f"THEN _described.{name} ELSE {name} END"
         )
         for name, default in METADATA_DEFAULTS.items()
     }

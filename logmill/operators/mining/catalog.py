@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from logmill.functions.text import WILDCARD, tokens
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings, mine_clusters
 from logmill.operators.mining.leaf import FOUNDED, WIDENED
-from logmill.operators.sizes import look_up
 from logmill.operators.templates import TEMPLATED_SCHEMA
-from logmill.sources.scratch import materialize
+from logmill.runtime.scratch import materialize
+from logmill.runtime.sizes import look_up
 from logmill.sources.tables import CORPUS_LINES
 
 CLUSTERED_SCHEMA = f"{TEMPLATED_SCHEMA}, template_id string, fuzzy_score double"
@@ -35,7 +35,7 @@ def cluster_catalog(mined: DataFrame, order: Sequence[str], per: str | None = No
         F.count("*").alias("size"),
         F.min(position).alias("first"),
         F.max(position).alias("last"),
-        *((F.count_if(F.col("change") == change) > 0).alias(change) for change in (FOUNDED, WIDENED)),
+        *((F.count_if(F.col("change") == kind) > 0).alias(kind) for kind in (FOUNDED, WIDENED)),
     )
 
 
@@ -90,13 +90,16 @@ def template_history(mined: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def with_final_template(rows: DataFrame, mined: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add to ``rows`` the last ``template`` that their ``cluster_id`` has in ``mined``."""
-    return look_up(rows, cluster_catalog(mined, order).select("cluster_id", "template"), "cluster_id")
+    templates = cluster_catalog(mined, order).select("cluster_id", "template")
+    return look_up(rows, templates, "cluster_id")
 
 
 def extract_parameters(mined: DataFrame, column: str, order: Sequence[str]) -> DataFrame:
     """Add the cluster's final ``template`` and the line's ``parameters`` for its wildcards."""
     slots = F.zip_with(
-        F.split("template", " "), tokens(column), lambda slot, token: F.when(slot == WILDCARD, token)
+        F.split("template", " "),
+        tokens(column),
+        lambda slot, token: F.when(slot == WILDCARD, token),
     )
     return with_final_template(mined, mined, order).withColumn("parameters", F.array_compact(slots))
 

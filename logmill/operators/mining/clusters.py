@@ -28,9 +28,9 @@ from logmill.operators.mining.placing import place_texts
 from logmill.operators.mining.routing import Routing, route
 from logmill.operators.mining.slicing import cut_crowded_leaves, sample_step
 from logmill.operators.mining.speculation import with_replays
-from logmill.operators.ordering import with_running_totals
-from logmill.operators.sizes import broadcast_if_few
-from logmill.sources.scratch import materialize_counted, run_together
+from logmill.operators.ordering import with_row_numbers
+from logmill.runtime.scratch import materialize_counted, run_together
+from logmill.runtime.sizes import broadcast_if_few
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,8 @@ def mine_clusters(
     )
     kept = ["_text" if name == column else name for name in lines.columns]
     placed, founded = _place(routing, kept, settings.slice_rows)
-    numbers = _number_founders(placed, scope, founded, settings.slice_rows)
+    founders = placed.where(F.col("change") == FOUNDED).select(*scope, "_founder")
+    numbers = with_row_numbers(founders, "_number", scope, ["_founder"], founded)
     cluster_id = F.coalesce("_saved_id", F.col("_number") + highest_id).alias("cluster_id")
     return (
         placed.join(broadcast_if_few(numbers, founded), [*scope, "_founder"], "left")
@@ -131,14 +132,3 @@ def _place(routing: Routing, kept: list[str], slice_rows: int) -> tuple[DataFram
     # Leaves differ in size. Several files per large one let later steps share the lines evenly.
     rows_per_file = max(_FEWEST_ROWS_PER_FILE, count // (4 * cores))
     return materialize_counted(placed, F.col("change") == FOUNDED, rows_per_file)
-
-
-def _number_founders(placed: DataFrame, scope: list[str], count: int, per_task: int) -> DataFrame:
-    """The ``_number`` of each new cluster among those of its run, by founding order."""
-    key = [*scope, "_founder"]
-    founders = placed.where(F.col("change") == FOUNDED).select(*key)
-    numbers = with_running_totals(founders, key, {"_number": F.lit(1)}, count, per_task)
-    if not scope:
-        return numbers
-    before = numbers.groupBy(*scope).agg((F.min("_number") - 1).alias("_before"))
-    return numbers.join(before, scope).select(*key, F.expr("_number - _before AS _number"))

@@ -13,7 +13,7 @@ from logmill.functions.text import has_text, token_count
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings
 from logmill.operators.mining.leaf import Leaf, split
 from logmill.operators.mining.placing import task_runs
-from logmill.sources.scratch import materialize
+from logmill.runtime.scratch import materialize
 
 # A catalog with up to this many characters in its templates is sent to every executor.
 BROADCAST_CHARACTERS = 8_000_000

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logmill.functions.text import tokens
 from logmill.operators.mining.slicing import Spans
-from logmill.operators.sizes import look_up
+from logmill.runtime.sizes import look_up
 
 
 def replay_everything(history: DataFrame, spans: Spans) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmill.functions.text import WILDCARD, first_token_without_digit, token_count
-from logmill.sources.scratch import materialize_counted
+from logmill.runtime.scratch import materialize_counted
 
 
 @dataclass(frozen=True)

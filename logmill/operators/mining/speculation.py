@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from logmill.operators.mining.placing import place_texts
 from logmill.operators.mining.replaying import replay_everything, replay_what_matters
 from logmill.operators.mining.slicing import Slices, Spans, of_leaves, of_slices
-from logmill.sources.scratch import materialize
+from logmill.runtime.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

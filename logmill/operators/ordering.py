@@ -6,8 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmill.operators.sizes import broadcast_if_few
-from logmill.sources.scratch import materialize
+from logmill.runtime.scratch import materialize
+from logmill.runtime.sizes import broadcast_if_few, look_up
 
 ROWS_PER_RANGE = 500_000
 
@@ -47,3 +47,20 @@ def with_running_totals(
         .withColumns({name: F.col(name) + F.col("_before")[name] for name in amounts})
         .drop("_range", "_before")
     )
+
+
+def with_row_numbers(
+    rows: DataFrame,
+    name: str,
+    per: Sequence[str],
+    order: Sequence[Column | str],
+    count: int,
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Number the ``count`` rows from 1 within each group of ``per``, however large a group is."""
+    numbered = with_running_totals(rows, [*per, *order], {name: F.lit(1)}, count, rows_per_range)
+    if not per:
+        return numbered
+    before = numbered.groupBy(*per).agg((F.min(name) - 1).alias("_before"))
+    within_group = (F.col(name) - F.col("_before")).alias(name)
+    return look_up(numbered, before, list(per)).select(*rows.columns, within_group)

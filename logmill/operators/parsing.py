@@ -50,7 +50,7 @@ def clean_lines(lines: DataFrame, column: str = "raw") -> DataFrame:
 
 
 def with_bracket_time(lines: DataFrame) -> DataFrame:
-    """Add the leading ``[...]`` of ``raw`` as the text ``timestamp`` and the typed ``event_time``."""
+    """Add the leading ``[...]`` of ``raw`` as the text ``timestamp`` and as ``event_time``."""
     stamped = lines.withColumn("timestamp", headers.bracket_stamp("raw"))
     return stamped.withColumn("event_time", headers.stamp_time(F.col("timestamp")))
 

@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from logmill.functions.headers import bracket_stamp
 from logmill.functions.labels import METADATA_DEFAULTS, UNKNOWN
 from logmill.operators.parsing import where_computed
-from logmill.operators.sizes import collect_setting
+from logmill.runtime.sizes import collect_setting
+from logmill.sources.inbox import EXTRA_FIELDS
 
 MAX_RULES = 10_000
 
 # The fields that exist only once a line has been through templating and clustering.
 MODEL_FIELDS = ("model_template", "cluster_id", "cluster_template", "auto_label")
 
-# An optional map column with a record's further fields, such as the other columns of its CSV file.
-EXTRA_FIELDS = "extra_fields"
-
-_OUTCOME_SCHEMA = "priority long, final_label string, severity string, owner_team string, tags string"
+_OUTCOME_SCHEMA = (
+    "priority long, final_label string, severity string, owner_team string, tags string"
+)
 
 
 class RuleSet:
@@ -41,7 +41,8 @@ class RuleSet:
             "c -> struct(coalesce(c.field_name, 'raw') AS field, lower(c.needle) AS needle))"
         )
         parts = table.select(F.struct("priority", "outcome.*").alias("outcome"), conditions)
-        rules = sorted(collect_setting(parts, MAX_RULES, "rules"), key=lambda rule: rule[0].priority)
+        rules = collect_setting(parts, MAX_RULES, "rules")
+        rules.sort(key=lambda rule: rule.outcome.priority)
         self._outcomes = json.dumps([outcome.asDict() for outcome, _ in rules])
         self._conditions = [tests or [] for _, tests in rules]
         self.fields = {field for tests in self._conditions for field, _ in tests}

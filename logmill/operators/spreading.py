@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.labels import is_resolved
-from logmill.operators.sizes import look_up
-from logmill.sources.scratch import materialize, materialize_counted, run_together
+from logmill.runtime.scratch import materialize, materialize_counted, run_together
+from logmill.runtime.sizes import look_up
 
 _LINKS = ["model_template", "cluster_id"]
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logmill.functions.headers import without_stamp
 from logmill.functions.masks import correct_tags, light_template, tidy
 from logmill.functions.text import strip
-from logmill.operators.sizes import look_up
+from logmill.runtime.sizes import look_up
 
 logger = logging.getLogger(__name__)
 

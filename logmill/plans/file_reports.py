@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.operators import template_reports
+from logmill.operators.ordering import with_row_numbers
 from logmill.plans.preprocess import read_per_file
-from logmill.sources import files
-from logmill.sources.scratch import materialize, run_together
+from logmill.runtime import files
+from logmill.runtime.scratch import materialize, materialize_counted, run_together
 from logmill.sources.stage_files import write_csv, write_csv_per
 
 SUMMARY, TOP, ANOMALIES = "summary_metrics", "top_templates", "anomalies"
@@ -36,12 +37,13 @@ class FileReports:
 def file_reports(parsed: DataFrame) -> FileReports:
     """All three reports from one count of the templates in each file."""
     counts = materialize(template_reports.template_counts(parsed, _FILE))
-    rare = template_reports.rare_counts(counts.where(F.col("template") != ""), _FILE)
-    rarest_first = Window.partitionBy(*_FILE).orderBy("count", "template")
+    rare, rare_rows = materialize_counted(
+        template_reports.rare_counts(counts.where(F.col("template") != ""), _FILE)
+    )
     return FileReports(
         summary=template_reports.summarize(counts, _FILE),
         top=template_reports.top_templates(counts, _FILE).withColumnRenamed("rank", "position"),
-        rare=rare.withColumn("position", F.row_number().over(rarest_first).cast("long")),
+        rare=with_row_numbers(rare, "position", _FILE, ["count", "template"], rare_rows),
     )
 
 

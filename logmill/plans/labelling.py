@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmill.functions.labels import CLUSTER, METADATA, TEMPLATE
 from logmill.operators.label_reports import label_distribution
 from logmill.operators.labelling import (
     BOTH,
@@ -15,11 +16,11 @@ from logmill.operators.labelling import (
     Labelling,
     label_logs,
 )
-from logmill.operators.memory import CLUSTER, METADATA, TEMPLATE, Memory
+from logmill.operators.memory import Memory
 from logmill.operators.mining.catalog import catalog_changes
 from logmill.operators.rules import RuleSet
-from logmill.sources import files
-from logmill.sources.scratch import run_together
+from logmill.runtime import files
+from logmill.runtime.scratch import run_together
 from logmill.sources.stage_files import read_csv, write_csv
 from logmill.sources.store import Store, Version
 from logmill.sources.tables import (
@@ -43,7 +44,7 @@ def load_memory(store: Store) -> Memory:
 
 
 def load_knowledge(store: Store, **options) -> Knowledge:
-    """The rules, memories and catalog of a store. ``options`` are further fields of ``Knowledge``."""
+    """A store's rules, memories and catalog. ``options`` are further fields of ``Knowledge``."""
     rules = RuleSet(store.read(LABEL_RULES))
     return Knowledge(rules, load_memory(store), store.read(SAVED_CLUSTERS), **options)
 

@@ -14,8 +14,8 @@ from logmill.operators.examples import usable_examples
 from logmill.operators.parsing import where_computed
 from logmill.operators.templates import generate_templates, model_answer
 from logmill.operators.training import TRAIN, VAL, split_train_val
-from logmill.sources import files
-from logmill.sources.scratch import materialize, materialize_summed
+from logmill.runtime import files
+from logmill.runtime.scratch import materialize, materialize_summed
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +29,8 @@ def learn_template_masker(pairs: DataFrame, key: Sequence[str], output_dir: str)
     Adds ``split``, ``predicted_template`` and whether that is ``correct``.
     """
     split = materialize(split_train_val(pairs, key))
-    masker = TemplateMasker.train(split.where(F.col("split") == TRAIN), files.join(output_dir, MODEL))
+    train = split.where(F.col("split") == TRAIN)
+    masker = TemplateMasker.train(train, files.join(output_dir, MODEL))
     answer = F.coalesce(model_answer("message", masker.predictor()), F.lit(""))
     correct = F.col("predicted_template") == F.col("template")
     predicted = split.withColumn("predicted_template", answer)
@@ -38,7 +39,8 @@ def learn_template_masker(pairs: DataFrame, key: Sequence[str], output_dir: str)
 
 def learn_label_classifier(examples: DataFrame, output_dir: str) -> DataFrame:
     """Train a ``LabelClassifier`` on the train split of the usable examples and apply it to all."""
-    split = materialize(generate_templates(split_train_val(usable_examples(examples), ["example_id"])))
+    templated = generate_templates(usable_examples(examples))
+    split = materialize(split_train_val(templated, ["example_id"]))
     train = split.where(F.col("split") == TRAIN)
     predicted = LabelClassifier.train(train, files.join(output_dir, MODEL)).predict(split)
     answers = predicted.select("example_id", "label", "split", "predicted_label", "confidence")
@@ -59,7 +61,8 @@ def suggest_labels(ruled: DataFrame, examples: DataFrame, output_dir: str) -> Da
 def _validated(predicted: DataFrame, correct: Column, output_dir: str) -> DataFrame:
     """Store the predictions, and report the accuracy on the held-out rows."""
     held_out = F.col("split") == VAL
-    stored, counts = materialize_summed(predicted, {"rows": held_out, "correct": held_out & correct})
+    weights = {"rows": held_out, "correct": held_out & correct}
+    stored, counts = materialize_summed(predicted, weights)
     report = {**counts, "accuracy": counts["correct"] / counts["rows"] if counts["rows"] else None}
     logger.info("validation: %s", report)
     path = files.join(output_dir, VALIDATION_REPORT)

@@ -6,15 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmill.functions.labels import KINDS
 from logmill.operators.examples import bootstrap_memory
-from logmill.operators.memory import KINDS, Memory, unsaved_entries
+from logmill.operators.memory import Memory, unsaved_entries
 from logmill.operators.mining.catalog import catalog_changes, saved_size
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings, mine_clusters
 from logmill.operators.rules import RuleSet, apply_rules, changed_labels
 from logmill.operators.templates import PredictorFactory
 from logmill.plans.labelling import MEMORY_TABLES, load_memory
+from logmill.runtime.scratch import materialize_counted, materialize_summed
 from logmill.sources.config import memory_entries, parse_memory_files, read_rules
-from logmill.sources.scratch import materialize_counted, materialize_summed
 from logmill.sources.stage_files import MissingColumnsError, read_csv
 from logmill.sources.store import Store
 from logmill.sources.tables import (

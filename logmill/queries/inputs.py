@@ -6,8 +6,8 @@ from logmill.functions.paths import has_suffix
 from logmill.operators.parsing import clean_lines, parse_logs
 from logmill.operators.rules import RuleSet
 from logmill.plans.preprocess import parse_training_logs
+from logmill.runtime.scratch import scratch_path
 from logmill.sources.log_tree import PLAIN_AND_GZIP_LOGS
-from logmill.sources.scratch import scratch_path
 from logmill.sources.store import Store
 from logmill.sources.tables import CORPUS_LINES, LABEL_RULES, UPLOAD_LINES, read_spread, read_table
 

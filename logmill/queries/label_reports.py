@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logmill.operators import label_reports as reports
 from logmill.operators import memory
-from logmill.operators.labelling import BOTH, RULES, Labelling, compare_modes, label_logs, predict_logs
+from logmill.operators.labelling import (
+    BOTH,
+    RULES,
+    Labelling,
+    compare_modes,
+    label_logs,
+    predict_logs,
+)
 from logmill.operators.rules import apply_rules
 from logmill.operators.templates import generate_templates
 from logmill.plans.labelling import load_knowledge
@@ -47,7 +54,8 @@ def unlabelled_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mode_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines by the three labels that the three modes give them."""
     knowledge = load_knowledge(scratch_store(spark, tables_dir))
-    return reports.mode_agreement(compare_modes(upload_lines(spark, tables_dir), UPLOAD_KEY, knowledge))
+    compared = compare_modes(upload_lines(spark, tables_dir), UPLOAD_KEY, knowledge)
+    return reports.mode_agreement(compared)
 
 
 def rule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from logmill.plans import upkeep
 from logmill.plans.labelling import label_batch, load_knowledge, read_labelled
 from logmill.queries.inputs import UPLOAD_KEY, rules_in_force, scratch_store, upload_lines
 from logmill.queries.parsing import csv_records
+from logmill.runtime.scratch import scratch_path
 from logmill.sources.config import RULES_KIND, parse_rules
-from logmill.sources.scratch import scratch_path
 from logmill.sources.tables import CONFIG_FILES, LABEL_METADATA, TEMPLATE_MEMORY, read_table
 
 _LABELS = ["final_label", *METADATA_DEFAULTS]
@@ -26,7 +26,7 @@ def apply_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_rules_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``apply_rules`` for the inbox's CSV records, where rules can test any of the file's columns."""
+    """``apply_rules`` for the inbox's CSV records, where rules can test any column of the file."""
     ruled = rules.apply_rules(csv_records(spark, tables_dir), rules_in_force(spark, tables_dir))
     return ruled.select("file_id", "row_no", "rule_priority", *_LABELS)
 
@@ -89,7 +89,7 @@ def learn_label_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def propagate_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rule labels spread over shared templates and clusters until no further line is reached."""
+    """The rule labels spread over shared templates and clusters as far as they reach."""
     templated = generate_templates(upload_lines(spark, tables_dir))
     ruled = rules.apply_rules(templated, rules_in_force(spark, tables_dir))
     lines = mine_clusters(ruled.select(*templated.columns, "final_label"), "raw", UPLOAD_KEY)
@@ -117,7 +117,8 @@ def import_label_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def relabel_after_rule_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored lines whose labels change when the first waiting rule file replaces the rules."""
     store = scratch_store(spark)
-    upkeep.store_ruled_lines(upload_lines(spark, tables_dir), rules_in_force(spark, tables_dir), store)
+    lines, old_rules = upload_lines(spark, tables_dir), rules_in_force(spark, tables_dir)
+    upkeep.store_ruled_lines(lines, old_rules, store)
     waiting = read_table(spark, tables_dir, CONFIG_FILES).where(F.col("kind") == RULES_KIND)
     first = waiting.where(F.col("file_name") == waiting.select(F.min("file_name")).scalar())
     changed = upkeep.relabel(rules.RuleSet(parse_rules(first)), store)

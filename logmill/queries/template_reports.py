@@ -10,7 +10,7 @@ from logmill.operators import template_reports as reports
 from logmill.operators.parsing import drop_empty
 from logmill.operators.templates import generate_templates, with_weak_template
 from logmill.queries.inputs import corpus_messages, parsed_corpus, upload_lines
-from logmill.sources.scratch import materialize
+from logmill.runtime.scratch import materialize
 from logmill.sources.tables import UPLOADS, read_table
 
 _SYSTEM = ["dataset"]
@@ -42,7 +42,7 @@ def level_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_template_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct messages, baseline templates and model templates, per system and in all."""
+    """Estimated distinct messages and templates of both kinds, per system and in all."""
     texts = with_weak_template(corpus_messages(spark, tables_dir), "model").withColumns(
         {"dataset": parent_folder("source_file"), "baseline": baseline_template(F.col("message"))}
     )

@@ -6,6 +6,7 @@ They go through Hadoop's ``FileSystem``, so they reach every store that the sess
 import re
 from urllib.parse import unquote, urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,14 +20,15 @@ def literal(path: str) -> str:
     return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", str(path))
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
@@ -38,7 +40,7 @@ def require(spark: SparkSession, path: str) -> None:
 
 def uri(spark: SparkSession, path: str) -> str:
     """``path`` as a full, percent-encoded URI."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toUri().toString()
 
 
@@ -49,7 +51,7 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 def any_data_file(spark: SparkSession, path: str) -> str | None:
     """One non-empty file at or below ``path`` that Spark's readers would read, if there is one."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     listings = [system.listStatusIterator(location)]
     while listings:
         if not listings[-1].hasNext():
@@ -67,7 +69,7 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -77,7 +79,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file. Fails if the file exists."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -87,16 +89,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def rename_to_new(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a name that is not taken yet; raise ``FileExistsError`` if it is."""
-    system, destination = _resolve(spark, target)
+    system, destination = resolve(spark, target)
     system.mkdirs(destination.getParent())
-    if system.exists(destination) or not system.rename(_resolve(spark, source)[1], destination):
+    if system.exists(destination) or not system.rename(resolve(spark, source)[1], destination):
         raise FileExistsError(target)
-
-
-def create_until_exit(spark: SparkSession, folder: str) -> None:
-    """Make a new folder that is removed, with its content, when the application ends."""
-    system, location = _resolve(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)

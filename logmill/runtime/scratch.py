@@ -7,20 +7,23 @@ optimizer its true size, which then decides whether it is small enough to broadc
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.sources import files
+from logmill.runtime import files
 
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 _roots: dict[tuple[str, str | None], str] = {}
 _roots_lock = threading.Lock()
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str | None:
@@ -28,7 +31,7 @@ def _shared_folder(spark: SparkSession) -> str | None:
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    """This application's own folder below ``spark.checkpoint.dir``."""
+    """A new folder below ``spark.checkpoint.dir`` that lasts as long as the application."""
     context = spark.sparkContext
     shared = _shared_folder(spark)
     if not shared and context.master.partition("[")[0] != "local":
@@ -37,7 +40,9 @@ def _scratch_root(spark: SparkSession) -> str:
         key = (context.applicationId, shared)
         if key not in _roots:
             root = files.join(shared or tempfile.gettempdir(), f"logmill-{uuid.uuid4().hex}")
-            files.create_until_exit(spark, root)
+            system, location = files.resolve(spark, root)
+            system.mkdirs(location)
+            system.deleteOnExit(location)
             _roots[key] = root
         return _roots[key]
 
@@ -51,6 +56,8 @@ def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a scan of a scratch table."""
     spark = rows.sparkSession
     path = scratch_path(spark)
+    if (short_lived := _short_lived.get()) is not None:
+        short_lived.append(path)
     limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
     rows.write.options(**_NO_SUCCESS_MARKER, **limit).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -76,8 +83,28 @@ def materialize_counted(
     return stored, sums["total"]
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that ``materialize`` made within it.
+
+    A stream runs each micro-batch in such a block, so that its scratch space does not grow.
+    """
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            system, location = files.resolve(spark, path)
+            system.delete(location, True)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]

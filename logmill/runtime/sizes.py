@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from logmill.sources.scratch import materialize
+from logmill.runtime.scratch import materialize
 
 # Up to this many narrow rows (keys and numbers, no log text) are sent to every executor.
 BROADCAST_ROWS = 500_000
@@ -14,7 +14,9 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "left"
+) -> DataFrame:
     """Join ``rows``, in which one key may be very common, to a computed table with a row per key.
 
     The table is stored first. If its files are small, Spark broadcasts it and ``rows`` are not

@@ -14,9 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.functions.labels import METADATA_DEFAULTS
-from logmill.operators.memory import CLUSTER, KINDS, METADATA
-from logmill.sources import files
+from logmill.functions.labels import CLUSTER, KINDS, METADATA, METADATA_DEFAULTS
+from logmill.runtime import files
 from logmill.sources.tables import CONFIG_FILES, LABEL_RULES, no_rows
 
 logger = logging.getLogger(__name__)
@@ -38,7 +37,9 @@ def read_config_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
         logger.warning("no %s file at %s; going on without it", kind, path)
         return no_rows(spark, CONFIG_FILES.schema)
     return spark.read.text(files.literal(path), wholetext=True).select(
-        "_metadata.file_name", F.lit(kind).alias("kind"), F.make_valid_utf8("value").alias("json_text")
+        "_metadata.file_name",
+        F.lit(kind).alias("kind"),
+        F.make_valid_utf8("value").alias("json_text"),
     )
 
 
@@ -97,7 +98,7 @@ def _rules(document: Any, _kind: str) -> Iterator[dict] | None:
             "priority": position,
             "rule_id": _member(rule, "id", str),
             "description": _member(rule, "description", str),
-            "match_any": list(filter(None, map(_condition, _member(rule, "match_any", list) or ()))),
+            "match_any": list(_conditions(_member(rule, "match_any", list) or [])),
             "outcome": _texts(rule.get("set"), "final_label", *METADATA_DEFAULTS),
         }
         for position, rule in enumerate(document)
@@ -105,10 +106,12 @@ def _rules(document: Any, _kind: str) -> Iterator[dict] | None:
     )
 
 
-def _condition(condition: Any) -> dict | None:
-    field, needle = _texts(condition, "field", "contains").values()
-    name = "raw" if field is None else FIELD_ALIASES.get(field, field)
-    return {"field_name": name, "needle": needle} if needle else None
+def _conditions(conditions: list) -> Iterator[dict]:
+    for condition in conditions:
+        field, needle = _texts(condition, "field", "contains").values()
+        if needle:
+            name = "raw" if field is None else FIELD_ALIASES.get(field, field)
+            yield {"field_name": name, "needle": needle}
 
 
 def _entries(document: Any, kind: str) -> Iterator[dict] | None:

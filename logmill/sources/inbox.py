@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from logmill.functions.paths import has_suffix
 from logmill.functions.text import strip
-from logmill.operators.rules import EXTRA_FIELDS
-from logmill.sources.scratch import materialize_counted
+from logmill.runtime.scratch import materialize_counted
 
 logger = logging.getLogger(__name__)
 
+# An optional map column with a record's further fields, such as the other columns of its CSV file.
+EXTRA_FIELDS = "extra_fields"
+
 VANISHED = "the file has vanished"
 
 # The characters that end a line of a text file. CRLF leaves an empty line, which is dropped.
@@ -101,7 +103,8 @@ def accepted_rows(files: DataFrame, *kept: str) -> DataFrame:
     rejected = F.isnotnull("error")
     decoded, failures = materialize_counted(decode_files(files), weight=rejected)
     if failures:
-        for path, error in decoded.where(rejected).select("file_path", "error").toLocalIterator(True):
+        reasons = decoded.where(rejected).select("file_path", "error")
+        for path, error in reasons.toLocalIterator(prefetchPartitions=True):
             logger.warning("rejected %s: %s", path, error)
     return file_rows(decoded, *kept)
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmill.sources import files
-from logmill.sources.scratch import materialize, materialize_counted
+from logmill.runtime import files
+from logmill.runtime.scratch import materialize, materialize_counted
 
 _SMALL_INPUT_LINES_PER_CORE = 500_000
 

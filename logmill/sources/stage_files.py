@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from logmill.functions.paths import folder_name
-from logmill.sources import files
+from logmill.runtime import files
 from logmill.sources.tables import no_rows
 
 # A CSV file whose cells may hold line breaks cannot be split, so no file is let grow large.

@@ -15,8 +15,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logmill.sources import files
-from logmill.sources.scratch import run_together
+from logmill.runtime import files
+from logmill.runtime.scratch import run_together
 from logmill.sources.tables import Table, no_rows
 
 APPEND, UPSERT, SNAPSHOT = "append", "upsert", "snapshot"
@@ -64,16 +64,18 @@ class Store:
         layers = self._layers(table, as_of)
         if not layers:
             return no_rows(self.spark, table.schema)
-        if UPSERT not in list(layers.values())[1:]:
-            return self.spark.read.schema(table.schema).parquet(*layers)
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc_nulls_last("_version"))
-        return (
-            self.spark.read.schema(f"{table.schema}, _version int")
-            .parquet(*layers)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_age", "_version")
-        )
+        paths = list(layers)
+        upserts = [index for index, path in enumerate(paths) if index and layers[path] == UPSERT]
+        settled = min(upserts, default=len(paths))
+        older = self.spark.read.schema(table.schema).parquet(*paths[:settled])
+        if not upserts:
+            return older
+        # Only the layers from the first upsert on are shuffled; usually they are the small part.
+        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
+        newer = self.spark.read.schema(f"{table.schema}, _version int").parquet(*paths[settled:])
+        latest = newer.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        kept = older.join(newer, list(table.key), "left_anti")
+        return latest.select(older.columns).unionByName(kept)
 
     def read_changes(self, table: Table, version: Version) -> DataFrame:
         """The rows that one version wrote to ``table``."""

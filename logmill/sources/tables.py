@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logmill.sources import files
+from logmill.runtime import files
 
 
 @dataclass(frozen=True)

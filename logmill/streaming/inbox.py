@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logmill.functions.paths import has_suffix
-from logmill.operators.sizes import without_keys
 from logmill.plans.intake import label_files, record_files
 from logmill.plans.master import Master
-from logmill.sources import files
+from logmill.runtime import files
+from logmill.runtime.scratch import short_lived_tables
+from logmill.runtime.sizes import without_keys
 from logmill.sources.arrivals import LISTING_SCHEMA, as_listing, decode_arrivals, read_arrivals
 from logmill.sources.store import Store
 from logmill.streaming.running import start
@@ -84,7 +85,8 @@ def _for_new_files(
         first = F.min_by(F.struct(*batch.columns), order).alias("first")
         firsts = batch.groupBy("file_path").agg(first).select("first.*")
         taken = Master(store).closed_jobs().withColumnRenamed("source_file", "file_path")
-        handle(without_keys(firsts, taken, ["file_path"]))
+        with short_lived_tables(store.spark):
+            handle(without_keys(firsts, taken, ["file_path"]))
 
     path = F.col("file_path")
     watched = ~path.contains("/") & has_suffix(path, *WATCHED_SUFFIXES, ignore_case=True)

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings
 from logmill.operators.parsing import clean_lines, drop_empty
-from logmill.operators.sizes import without_keys
 from logmill.operators.templates import PredictorFactory, generate_templates
 from logmill.plans.upkeep import TRACKED_CLUSTERS, tracked_changes
+from logmill.runtime.sizes import without_keys
 from logmill.sources.store import APPEND, UPSERT, Store
 from logmill.sources.tables import TEMPLATE_MEMORY, UPLOAD_LINES, Table
 from logmill.streaming.running import start_into_store
@@ -25,7 +25,10 @@ NEW_TEMPLATES = Table(
 
 
 def stream_mine_clusters(
-    lines: DataFrame, store: Store, settings: MiningSettings = DEFAULT_SETTINGS, every: str | None = None
+    lines: DataFrame,
+    store: Store,
+    settings: MiningSettings = DEFAULT_SETTINGS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Mine arriving upload lines into ``TRACKED_CLUSTERS``, as one run over all of them would."""
     changes = partial(tracked_changes, store=store, settings=settings)
@@ -33,18 +36,22 @@ def stream_mine_clusters(
 
 
 def stream_new_templates(
-    lines: DataFrame, store: Store, predictor: PredictorFactory | None = None, every: str | None = None
+    lines: DataFrame,
+    store: Store,
+    predictor: PredictorFactory | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Add to ``NEW_TEMPLATES``, once, the first line of each template that the memory lacks."""
 
     def announcements(batch: DataFrame) -> DataFrame:
-        known = (store.read(table).select("model_template") for table in (TEMPLATE_MEMORY, NEW_TEMPLATES))
+        key = list(NEW_TEMPLATES.key)
+        known = store.read(TEMPLATE_MEMORY).select(key).union(store.read(NEW_TEMPLATES).select(key))
         firsts = (
             generate_templates(batch, predictor)
             .groupBy("model_template")
             .agg(F.min(F.struct(*UPLOAD_LINES.key, "raw")).alias("first"))
             .select("model_template", "first.*")
         )
-        return without_keys(drop_empty(firsts, "model_template"), DataFrame.union(*known), ["model_template"])
+        return without_keys(drop_empty(firsts, "model_template"), known, key)
 
     return start_into_store(clean_lines(lines), store, NEW_TEMPLATES, APPEND, every, announcements)

@@ -30,7 +30,10 @@ LABEL_WINDOWS = Table(
 
 
 def stream_template_counts(
-    lines: DataFrame, store: Store, predictor: PredictorFactory | None = None, every: str | None = None
+    lines: DataFrame,
+    store: Store,
+    predictor: PredictorFactory | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each template's number of lines and first and last event time in ``TEMPLATE_TOTALS``."""
     templated = generate_templates(with_bracket_time(clean_lines(lines)), predictor)
@@ -49,7 +52,7 @@ def stream_template_counts(
 def stream_label_windows(
     lines: DataFrame, rules: RuleSet, metadata: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the lines per hour, label and severity in ``LABEL_WINDOWS``. Untimed lines have no hour."""
+    """Count the lines that have a time by hour, label and severity in ``LABEL_WINDOWS``."""
     timed = where_computed(with_bracket_time(clean_lines(lines)), F.isnotnull("event_time"))
     totals = (
         enrich_labels(apply_rules(timed, rules), metadata)

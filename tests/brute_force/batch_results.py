@@ -37,7 +37,9 @@ def ingest_ledger(tables):
 def watch_inbox_to_master(tables):
     labeller = Labeller(tables)
     for file in ingest_ledger(tables):
-        yield from (file | row | {"job_mode": "both"} for row in labeller.label(file["rows"], "both"))
+        yield from (
+            file | row | {"job_mode": "both"} for row in labeller.label(file["rows"], "both")
+        )
 
 
 def batches(tables, rows):
@@ -45,7 +47,9 @@ def batches(tables, rows):
     lines = {key["upload_id"]: members for key, members in grouped(rows, "upload_id")}
     for upload in tables.uploads:
         mode = upload["job_mode"] if upload["job_mode"] in ("rules", "ml") else "both"
-        lineage = {"batch_id": upload["job_id"], "source_file": upload["filename"], "job_mode": mode}
+        lineage = {
+            "batch_id": upload["job_id"], "source_file": upload["filename"], "job_mode": mode
+        }
         yield upload | lineage, lines.get(upload["upload_id"], [])
 
 

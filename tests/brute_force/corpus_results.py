@@ -85,7 +85,9 @@ def attach_cluster_templates(tables):
 def align_with_baseline(tables):
     partners = Counter(row["message"] for row in tables.training_corpus)
     for key, rows in grouped(tables.clustered, "raw", "template_id", "baseline_template"):
-        yield key | {"model_template": rows[0]["template"], "pairs": len(rows) * partners[key["raw"]]}
+        yield key | {
+            "model_template": rows[0]["template"], "pairs": len(rows) * partners[key["raw"]]
+        }
 
 
 def saving(count, baseline):
@@ -99,7 +101,9 @@ def stage_counts(rows):
 def evaluate_compression(tables):
     counts = stage_counts(tables.clustered)
     for stage, count in zip(("baseline", "model", "clusters"), counts, strict=True):
-        yield {"stage": stage, "unique_templates": count, "compression_pct": saving(count, counts[0])}
+        yield {
+            "stage": stage, "unique_templates": count, "compression_pct": saving(count, counts[0])
+        }
 
 
 def compression_by_dataset(tables):
@@ -163,7 +167,9 @@ def rare_templates(tables):
 
 
 def report_parsed_logs(tables):
-    nulls = dict.fromkeys("template count z_score num_lines unique_templates template_density".split())
+    nulls = dict.fromkeys(
+        "template count z_score num_lines unique_templates template_density".split()
+    )
     for key, rows in grouped(preprocess_log_tree(tables), "source_file", "dataset"):
         for name, report in (("summary", summary_of), ("top", top_of), ("rare", rare_of)):
             for position, row in enumerate(report(rows), 1):

@@ -59,7 +59,9 @@ def learn_label_metadata(tables):
 def learning_summary(tables):
     for kind in ("template", "cluster", "metadata"):
         new = Counter(entry["is_new"] for entry in tables.grown(kind))
-        counts = {"saved_entries": new[False], "new_entries": new[True], "total_entries": new.total()}
+        counts = {
+            "saved_entries": new[False], "new_entries": new[True], "total_entries": new.total()
+        }
         yield counts | {"kind": kind}
 
 
@@ -90,14 +92,18 @@ def tag_counts(tables):
     ]
     for key, rows in grouped(tagged, "tag"):
         high = sum(row["severity"] == "high" for row in rows)
-        yield key | {"lines": len(rows), "high_lines": high, "labels": distinct(rows, "final_label")}
+        yield key | {
+            "lines": len(rows), "high_lines": high, "labels": distinct(rows, "final_label")
+        }
 
 
 def team_workload(tables):
     teams = Counter(row["owner_team"] for row in tables.labelled["rules"])
     for key, rows in grouped(tables.labelled["rules"], "owner_team", "final_label", "severity"):
         share = len(rows) / teams[key["owner_team"]]
-        yield key | {"lines": len(rows), "uploads": distinct(rows, "upload_id"), "team_share": share}
+        yield key | {
+            "lines": len(rows), "uploads": distinct(rows, "upload_id"), "team_share": share
+        }
 
 
 def unlabelled_backlog(tables):
@@ -129,7 +135,9 @@ def mode_agreement(tables):
 
 
 def rule_coverage(tables):
-    hits = [labels.matching(tables.label_rules, r, *labels.MODEL_FIELDS) for r in predict_logs(tables)]
+    hits = [
+        labels.matching(tables.label_rules, r, *labels.MODEL_FIELDS) for r in predict_logs(tables)
+    ]
     matched = Counter(rule["priority"] for rules in hits for rule in rules)
     won = Counter(rules[0]["priority"] for rules in hits if rules)
     for rule in tables.label_rules:
@@ -143,7 +151,9 @@ def rule_overlaps(tables):
     pairs = []
     for row in tables.lines:
         ranked = [rule["priority"] for rule in labels.matching(tables.label_rules, row)]
-        pairs += [row | {"winner_priority": ranked[0], "loser_priority": each} for each in ranked[1:]]
+        pairs += [
+            row | {"winner_priority": ranked[0], "loser_priority": each} for each in ranked[1:]
+        ]
     for key, rows in grouped(pairs, "winner_priority", "loser_priority"):
         same = label[key["winner_priority"]] == label[key["loser_priority"]]
         yield key | {"lines": len(rows), "same_label": same, "example": rows[0]["raw"]}
@@ -188,7 +198,9 @@ def evaluate_template_memory(tables):
 def load_label_rules(tables):
     for file in (file for file in tables.config_files if file["kind"] == "rules"):
         for rule in decoding.rules(file["json_text"]):
-            lists = {f"{k}s": [test[k] for test in rule["match_any"]] for k in ("field_name", "needle")}
+            lists = {
+                f"{k}s": [test[k] for test in rule["match_any"]] for k in ("field_name", "needle")
+            }
             yield file | rule | rule["outcome"] | lists
 
 

@@ -33,7 +33,9 @@ def matching(rules, row, *further_fields):
 
 def ruled(rules, row, *further_fields):
     winner = (matching(rules, row, *further_fields) or [{"priority": None, "outcome": None}])[0]
-    outcome = {name: value for name, value in (winner["outcome"] or {}).items() if value is not None}
+    outcome = {
+        name: value for name, value in (winner["outcome"] or {}).items() if value is not None
+    }
     start = {"final_label": row.get("auto_label", "unknown"), "rule_priority": winner["priority"]}
     source = {"label_source": "rule"} if resolved(outcome.get("final_label")) else {}
     return row | DEFAULTS | start | outcome | source

@@ -64,7 +64,9 @@ def cluster_template_history(tables):
 def extract_cluster_parameters(tables):
     for row in tables.mined:
         slots = zip(row["final"].split(), row["raw"].split(), strict=True)
-        yield row | {"template": row["final"], "parameters": [t for slot, t in slots if slot == STAR]}
+        yield row | {
+            "template": row["final"], "parameters": [t for slot, t in slots if slot == STAR]
+        }
 
 
 def rare_clusters(tables):

@@ -29,7 +29,9 @@ def stripped(rows, column):
 class Tables:
     def __init__(self, folder):
         def read(name, *order):
-            return sorted(pq.read_table(f"{folder}/{name}.parquet").to_pylist(), key=itemgetter(*order))
+            return sorted(
+                pq.read_table(f"{folder}/{name}.parquet").to_pylist(), key=itemgetter(*order)
+            )
 
         self.corpus_lines = read("corpus_lines", "source_file", "line_no")
         self.uploads = read("uploads", "upload_id")
@@ -43,7 +45,9 @@ class Tables:
         self.saved_clusters = read("saved_clusters", "cluster_id")
         self.catalog = [(row["cluster_id"], row["cluster_template"]) for row in self.saved_clusters]
         self.config_files = read("config_files", "file_name")
-        self.vocabulary = {row["piece"]: row["token_id"] for row in read("subword_vocab", "token_id")}
+        self.vocabulary = {
+            row["piece"]: row["token_id"] for row in read("subword_vocab", "token_id")
+        }
 
     @cached_property
     def parsed(self):

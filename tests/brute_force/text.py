@@ -72,7 +72,9 @@ def time_of(*fields, fraction=None):
 
 
 def event_time(stamp):
-    match = re.fullmatch(r"(?a)(\d{4})-(\d\d)-(\d\d)[T ](\d\d):(\d\d):(\d\d)(?:\.(\d{1,6}))?", stamp)
+    match = re.fullmatch(
+        r"(?a)(\d{4})-(\d\d)-(\d\d)[T ](\d\d):(\d\d):(\d\d)(?:\.(\d{1,6}))?", stamp
+    )
     return match and time_of(*match.groups()[:6], fraction=match[7])
 
 

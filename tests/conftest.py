@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from logmill.session import build_session
+from logmill.runtime.session import build_session
 from tests.odd_tables import odd_rows, write_tables
 
 

@@ -43,6 +43,7 @@ RULE_FILE = [
     {"match_any": {"contains": "x"}},
     {"id": "b", "match_any": [{"field": "t5_template", "contains": "x"}, {"contains": ""}]},
 ]
+CLUSTER_KEYS = ["2", "07", "+8", "-9", " 6", str(2**63)]
 CONFIG = [
     ("b/rules.json", "rules", json.dumps(RULE_FILE)),
     ("c/rules.json", "rules", '{"id": "no array"}'),
@@ -50,8 +51,8 @@ CONFIG = [
     ("e/rules.json", "rules", '[{"id": "x"}] trailing'),
     ("a/t.json", "template", '{"up": "old", "new": "a", "new": "b", "gone": "a", "gone": 1}'),
     ("Z/t.json", "template", '{"new": "z", "": "", "é": "\\u00e9", "n": null}'),
-    ("a/c.json", "cluster", json.dumps(dict.fromkeys(["2", "07", "+8", "-9", " 6", f"{2**63}"], "c"))),
-    ("a/m.json", "metadata", '{"red": {}, "m": {"severity": 1, "tags": "a", "tags": "b"}, "s": ""}'),
+    ("a/c.json", "cluster", json.dumps(dict.fromkeys(CLUSTER_KEYS, "c"))),
+    ("a/m.json", "metadata", '{"red":{}, "m": {"severity": 1, "tags": "a", "tags": "b"}, "s": ""}'),
     ("b/m.json", "metadata", None),
     ("other.json", "other", '{"a": "b"}'),
 ]
@@ -69,7 +70,9 @@ def odd_rows(seed):
         return draw.choice(BLANKS) if draw.random() < 0.06 else f"\xa0{stamp}  {body()}\t"
 
     def csv_file():
-        cells = (f'"{line() or ""}{draw.choice(["", "\n"])}",h{draw.randrange(30)}' for _ in range(30))
+        cells = (
+            f'"{line() or ""}{draw.choice(["", "\n"])}",h{draw.randrange(30)}' for _ in range(30)
+        )
         return "\r\n".join(["raw,host,auto_label", '"",h0,green', *cells]).encode()
 
     def text_file():
@@ -85,7 +88,9 @@ def odd_rows(seed):
     ]
     even = [f"probe {letter}" for letter in "abcdefghi" for _ in range(4)] + ["rare", " "]
     corpus += [("even/probe.log", n, text) for n, text in enumerate(even, 1)]
-    corpus += [(FILES[-1], 5, " "), ("long/x.log", 9000, "word1234 " * 400), ("none/x.log", 1, None)]
+    corpus += [
+        (FILES[-1], 5, " "), ("long/x.log", 9000, "word1234 " * 400), ("none/x.log", 1, None)
+    ]
 
     modes = ["both", "ml", "rules", None, "other", "ml", "both"]
     uploads = [
@@ -97,7 +102,9 @@ def odd_rows(seed):
 
     names = ["a.log", "b.CSV", "c.Txt", "d.csv", "sub/e.log", "f.csv", "a.log", "g.csv", "h.tmp"]
     inbox = [(name, csv_file() if "csv" in name.lower() else text_file()) for name in names]
-    inbox[2:2] = [("gone.log", None), ("bad.csv", b'raw\n"x'), ("empty.log", b""), ("0.csv", b"raw")]
+    inbox[2:2] = [
+        ("gone.log", None), ("bad.csv", b'raw\n"x'), ("empty.log", b""), ("0.csv", b"raw")
+    ]
     inbox.append(("gone.log", b"back again"))
     inbox_files = [(7 * n, name, day(20 - n), content) for n, (name, content) in enumerate(inbox)]
 
@@ -113,7 +120,9 @@ def odd_rows(seed):
         tables.LABEL_RULES: [(*rule[:4], rule[4] and (*rule[4], None, None)[:4]) for rule in RULES],
         tables.TEMPLATE_MEMORY: list(zip(["up", "down", "", "fan", "7", "q", "link"], LABELS)),
         tables.CLUSTER_MEMORY: [(-1, "red"), (2, "red"), (6, ""), (15, "unlabeled"), (30, "green")],
-        tables.LABEL_METADATA: [("red", "high", None, ""), ("unknown", "high"), (" blue ", "x", "y")],
+        tables.LABEL_METADATA: [
+            ("red", "high", None, ""), ("unknown", "high"), (" blue ", "x", "y")
+        ],
         tables.SAVED_CLUSTERS: [(3 * n, text, [None, 0, 5][n % 3]) for n, text in enumerate(saved)],
         tables.CONFIG_FILES: CONFIG,
         tables.SUBWORD_VOCAB: [(2**33 + n, piece) for n, piece in enumerate(pieces)],

@@ -69,15 +69,21 @@ def test_train_export_evaluate_and_score(logs, tmp_path, capsys):
     run("evaluate", work)
     run("score", new, work, scores)
 
-    assert json_rows(work / "model/catalog", "cluster_id", "template", "size")[0] == (1, "probe <*>", 31)
+    catalog = json_rows(work / "model/catalog", "cluster_id", "template", "size")
+    assert catalog[0] == (1, "probe <*>", 31)
     for stage in ("templated", "clustered"):
         columns = ("source_file", "raw", "template")
-        assert csv_rows(work / stage / "csv", *columns) == json_rows(work / stage / "jsonl", *columns)
-    pairs, train, val = (csv_rows(work / "training" / n, "message") for n in ("pairs", "train", "val"))
+        assert csv_rows(work / stage / "csv", *columns) == json_rows(
+            work / stage / "jsonl", *columns
+        )
+    pairs, train, val = (
+        csv_rows(work / "training" / n, "message") for n in ("pairs", "train", "val")
+    )
     assert pairs == sorted(train + val) == json_rows(work / "training/candidates", "message")
     assert ("NULL",) in pairs
     assert "76.9231" in capsys.readouterr().out
-    assert csv_rows(scores, "line_no", "cluster_id") == [("1", "T00000001"), ("2", "T-1"), ("3", "T-1")]
+    verdicts = csv_rows(scores, "line_no", "cluster_id")
+    assert verdicts == [("1", "T00000001"), ("2", "T-1"), ("3", "T-1")]
 
 
 def test_scoring_uses_the_predictor_that_training_named(logs, tmp_path, monkeypatch):

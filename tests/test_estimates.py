@@ -28,7 +28,9 @@ def test_cardinalities(spark, folder):
     for scope, dataset, lines, *estimates in found:
         rows = groups[scope, dataset]
         assert lines == len(rows)
-        assert estimates == close_to([distinct(rows, c) for c in ("message", "baseline", "template")])
+        assert estimates == close_to(
+            [distinct(rows, c) for c in ("message", "baseline", "template")]
+        )
 
 
 def test_frequent_templates(spark, folder):
@@ -45,7 +47,9 @@ def test_frequent_templates(spark, folder):
 def test_frequent_values_stand_out_from_more_values_than_the_sketch_holds(spark):
     place = F.col("id") % 1000
     value = F.when(place < 5, "often").when(place < 8, "less").otherwise(F.col("id").cast("string"))
-    (row,) = sketches.approx_frequent(spark.range(1_000_000).select(value.alias("v")), "v").collect()
+    (row,) = sketches.approx_frequent(
+        spark.range(1_000_000).select(value.alias("v")), "v"
+    ).collect()
     assert row == ("often", pytest.approx(5000, abs=400))
 
 
@@ -61,5 +65,7 @@ def test_growth(spark, folder):
     assert sorted(row.day for row in found) == sorted({row["day"] for row in dated})
     for day, lines, that_day, so_far in found:
         assert lines == sum(row["day"] == day for row in dated)
-        assert that_day == close_to(distinct((r for r in dated if r["day"] == day), "model_template"))
+        assert that_day == close_to(
+            distinct((r for r in dated if r["day"] == day), "model_template")
+        )
         assert so_far == close_to(distinct((r for r in dated if r["day"] <= day), "model_template"))

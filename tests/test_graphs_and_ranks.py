@@ -7,7 +7,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from logmill.operators.ordering import with_running_totals
+from logmill.operators.ordering import with_row_numbers, with_running_totals
 from logmill.operators.spreading import connected_components, propagate_labels
 from logmill.operators.template_reports import rare_counts
 from tests.brute_force.labels import propagated
@@ -23,7 +23,9 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 
 
 def test_labels_meet_in_the_middle_of_a_chain(spark):
-    links = [(n, f"t{n // 2}", (n + 1) // 2, {0: "left", 10: "right"}.get(n, "")) for n in range(11)]
+    links = [
+        (n, f"t{n // 2}", (n + 1) // 2, {0: "left", 10: "right"}.get(n, "")) for n in range(11)
+    ]
     others = [(11, "", 0, "unknown"), (12, "", 99, "unknown"), (13, "t0", 0, "late")]
     schema = "n long, model_template string, cluster_id long, final_label string"
     lines = frame(spark, links + others, schema)
@@ -37,6 +39,12 @@ def test_running_totals_cross_ranges(spark, rows_per_range):
     assert values(summed, "rank", "total") == list(enumerate(accumulate(range(99, -1, -1)), 1))
 
 
+def test_row_numbers_start_again_in_each_group(spark):
+    rows = spark.range(100).selectExpr("id < 90 AS hot", "id")
+    numbered = with_row_numbers(rows, "number", ["hot"], ["id"], 100, rows_per_range=7)
+    assert values(numbered, "id", "number") == [(n, n % 90 + 1) for n in range(100)]
+
+
 @pytest.mark.parametrize(
     ("counts", "scores"),
     [

@@ -39,7 +39,9 @@ def noise(count, seed):
 
 
 def parse(spark, lines, **options):
-    rows = frame(spark, [("a/b.log", *numbered) for numbered in enumerate(lines)], CORPUS_LINES.schema)
+    rows = frame(
+        spark, [("a/b.log", *numbered) for numbered in enumerate(lines)], CORPUS_LINES.schema
+    )
     return parse_logs(rows, year=2024, **options)
 
 
@@ -158,4 +160,5 @@ def test_folder_names_are_safe_and_distinct(spark):
 
 def test_combining_keeps_repeats_and_empty_messages_can_be_dropped(spark):
     parsed = parse(spark, ["up", " "])
-    assert values(drop_empty(combine_datasets(parsed, parsed), "message"), "message") == ["up", "up"]
+    combined = combine_datasets(parsed, parsed)
+    assert values(drop_empty(combined, "message"), "message") == ["up", "up"]

@@ -93,9 +93,13 @@ def test_a_batch_saves_memories_and_catalog_together(spark, seeded, odd_dir, tmp
         (tables.LABEL_METADATA, "learn_label_metadata"),
     ):
         assert_same_rows(seeded.read(table).drop("origin"), expected_rows(name, odd_dir))
-    catalog = seeded.read(tables.SAVED_CLUSTERS).selectExpr("cluster_id", "cluster_template template")
+    catalog = seeded.read(tables.SAVED_CLUSTERS).selectExpr(
+        "cluster_id", "cluster_template template"
+    )
     assert_same_rows(catalog, expected_rows("update_cluster_catalog", odd_dir))
-    counts = read_csv(spark, str(tmp_path / "out/label_counts"), "final_label string, after_rules long")
+    counts = read_csv(
+        spark, str(tmp_path / "out/label_counts"), "final_label string, after_rules long"
+    )
     assert_same_rows(counts, expected_rows("label_distribution", odd_dir))
 
 
@@ -111,7 +115,9 @@ def test_nothing_is_written_when_nothing_is_new(spark, seeded, odd_dir, caplog):
 
 def test_a_replayed_batch_leaves_the_catalog_unchanged(spark, seeded, odd_dir):
     for _ in range(2):
-        catalog = upkeep.update_cluster_catalog(upload_lines(spark, odd_dir), UPLOAD_KEY, seeded, "b")
+        catalog = upkeep.update_cluster_catalog(
+            upload_lines(spark, odd_dir), UPLOAD_KEY, seeded, "b"
+        )
         assert_same_rows(catalog, expected_rows("update_cluster_catalog", odd_dir))
     assert len(seeded.versions()) == 1
 

@@ -17,7 +17,9 @@ from logmill.sources.tables import SAVED_CLUSTERS
 from tests.brute_force import drain
 from tests.support import assert_same_rows, frame, settings, values
 
-SAVED = [(9, "<*> a b c d"), (4, "<*> a b c d"), (5, None), (6, " "), (7, "go\ta  b"), (-3, "<*> <*>")]
+SAVED = [
+    (9, "<*> a b c d"), (4, "<*> a b c d"), (5, None), (6, " "), (7, "go\ta  b"), (-3, "<*> <*>")
+]
 
 
 def random_texts(count, seed, lengths=(1, 2, 3, 5, 5, 5, 5), letters="abcdefg"):
@@ -44,7 +46,9 @@ def as_frame(spark, rows):
 def mine(spark, rows, saved=None, **options):
     catalog_rows = saved and frame(spark, saved, SAVED_CLUSTERS.schema)
     lines = as_frame(spark, rows)
-    return mine_clusters(lines, "raw", ["file", "n"], catalog_rows, settings=MiningSettings(**options))
+    return mine_clusters(
+        lines, "raw", ["file", "n"], catalog_rows, settings=MiningSettings(**options)
+    )
 
 
 @given(

@@ -43,7 +43,9 @@ def test_the_split_is_even_in_every_file_and_ignores_partitioning(spark):
 
 def test_the_masker_is_right_on_held_out_lines(spark, folder):
     result = training.learn_template_masker(spark, folder)
-    assert_same_rows(result.select(result.columns[:4]), [p for p in load(folder).pairs if p["template"]])
+    assert_same_rows(
+        result.select(result.columns[:4]), [p for p in load(folder).pairs if p["template"]]
+    )
     val = held_out(result.collect())
     assert all(row.correct == (row.predicted_template == row.template) for row in val)
     assert sum(row.correct for row in val) / len(val) > 0.9
@@ -106,7 +108,9 @@ def test_a_failing_prediction_gives_an_empty_template(spark):
 
         return predict
 
-    lines = frame(spark, [("[1] a",), ("[2] a",), ("[3]",), ("b",), ("boom",), ("none",)], "raw string")
+    lines = frame(
+        spark, [("[1] a",), ("[2] a",), ("[3]",), ("b",), ("boom",), ("none",)], "raw string"
+    )
     templated = values(generate_templates(lines, load_model), "raw", "model_template")
     assert [template for _, template in templated] == ["A", "A", "", "B", "", ""]
 

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from logmill.operators.sizes import look_up, without_keys
 from logmill.queries import labelling, parsing, template_reports, training
+from logmill.runtime.sizes import look_up, without_keys
 from tests.support import settings
 
 
