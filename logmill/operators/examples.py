@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.labels import UNLABELED, is_resolved
+from logmill.functions.masks import baseline_template
 from logmill.functions.text import strip
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings, mine_clusters
+from logmill.operators.mining.signatures import mine_by_signature
 from logmill.operators.parsing import clean_lines
 from logmill.operators.templates import PredictorFactory, generate_templates
 from logmill.runtime.scratch import materialize
@@ -82,6 +84,45 @@ def cluster_purity(examples: DataFrame, settings: MiningSettings = DEFAULT_SETTI
     )
 
 
+def grouping_accuracy(
+    examples: DataFrame, settings: MiningSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Pairwise precision and recall of four ways of grouping the examples, against their labels.
+
+    ``precision`` is the share of the pairs in one group that also have one label, and ``recall``
+    the other way about. Compression alone would favour a method that lumps everything together.
+    Pairs are counted from the sizes of the groups and are never formed.
+    """
+    order = ["example_id"]
+    lines = generate_templates(usable_examples(examples))
+    lines = lines.withColumn("baseline_template", baseline_template(F.col("raw")))
+    for method, mine in (("signature_cluster", mine_by_signature), ("cluster", mine_clusters)):
+        mined = mine(lines, "raw", order, settings=settings)
+        lines = mined.select(*lines.columns, F.col("cluster_id").cast("string").alias(method))
+
+    memberships = lines.drop(*order, "raw").unpivot("label", None, "method", "group")
+    cells = materialize(memberships.groupBy("method", "group", "label").count())
+
+    def pairs_within(name: str, *key: str) -> DataFrame:
+        size = F.sum("count").cast("double")
+        sets = cells.groupBy("method", *key).agg((size * (size - 1) / 2).alias("pairs"))
+        return sets.groupBy("method").agg(
+            F.sum("pairs").alias(name), F.count("*").alias(f"{name}s")
+        )
+
+    return (
+        pairs_within("group", "group")
+        .join(pairs_within("label", "label"), "method")
+        .join(pairs_within("cell", "group", "label"), "method")
+        .select(
+            "method",
+            "groups",
+            F.try_divide("cell", "group").alias("precision"),
+            F.try_divide("cell", "label").alias("recall"),
+        )
+    )
+
+
 def _votes(labelled: DataFrame, predictor: PredictorFactory | None) -> DataFrame:
     """The number of examples, and the first one, for each template and label."""
     grouped = generate_templates(labelled, predictor).groupBy("model_template", "label")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from logmill.functions.labels import HIGH_SEVERITY, UNKNOWN, is_resolved, tag_set
 from logmill.operators.labelling import MODES
 from logmill.operators.ordering import with_running_totals
+from logmill.operators.parsing import drop_empty
 from logmill.operators.rules import MODEL_FIELDS, RuleSet
+from logmill.operators.training import correct_templates
 from logmill.runtime.scratch import materialize, materialize_summed
 
 
@@ -152,3 +154,20 @@ def memory_conflicts(ruled: DataFrame, templates: DataFrame) -> DataFrame:
         .where("rule_label != saved_label")
         .select("model_template", "rule_label", "saved_label", "lines", "template_lines")
     )
+
+
+def memory_usage(templated: DataFrame, upload: str, templates: DataFrame) -> DataFrame:
+    """How many lines each entry of the template memory answers, and in which upload it last did.
+
+    An entry is not ``well_formed`` if repairing its template would change it. The default
+    predictor is then unlikely ever to ask for it, which happens with imported label maps.
+    """
+    uses = templated.groupBy("model_template").agg(
+        F.count("*").alias("lines"), F.max(upload).alias(f"last_{upload}")
+    )
+    entries = templates.select("model_template", "label", F.col("model_template").alias("repaired"))
+    checked = correct_templates(entries, "repaired").selectExpr(
+        "model_template", "label", "repaired = model_template AS well_formed"
+    )
+    used = drop_empty(uses, "model_template")
+    return checked.join(used, "model_template", "left").fillna(0, "lines")

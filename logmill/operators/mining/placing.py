@@ -74,9 +74,10 @@ def _place_batches(kept: list[str], batches: Iterator[pa.RecordBatch]) -> Iterat
 def _as_columns(placements: list[Placement], positions: pa.Array) -> dict[str, pa.Array]:
     """Most rows share a few placements, so each is converted once and then repeated."""
     row_of = dict(zip(placements, range(len(placements)), strict=True))
-    for placement, row in row_of.items():
-        if placement.change == FOUNDED:
-            placement.cluster.founder = positions[row].as_py()
+    founded = {each.cluster: row for each, row in row_of.items() if each.change == FOUNDED}
+    founders = positions.take(pa.array(founded.values(), pa.int32())).to_pylist()
+    for cluster, founder in zip(founded, founders, strict=True):
+        cluster.founder = founder
     distinct = {
         "_saved_id": pa.array([each.cluster.saved_id for each in row_of], pa.int64()),
         "_founder": pa.array([each.cluster.founder for each in row_of], positions.type),

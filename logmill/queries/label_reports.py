@@ -78,6 +78,13 @@ def memory_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.memory_conflicts(ruled, read_table(spark, tables_dir, TEMPLATE_MEMORY))
 
 
+def memory_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each saved template entry is still used, to find those that can be retired."""
+    templated = generate_templates(upload_lines(spark, tables_dir))
+    saved = read_table(spark, tables_dir, TEMPLATE_MEMORY)
+    return reports.memory_usage(templated, "upload_id", saved)
+
+
 def _labelling(spark: SparkSession, tables_dir: str, mode: str = BOTH) -> Labelling:
     knowledge = load_knowledge(scratch_store(spark, tables_dir))
     return label_logs(upload_lines(spark, tables_dir), UPLOAD_KEY, knowledge, mode)

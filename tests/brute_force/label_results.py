@@ -168,6 +168,20 @@ def memory_conflicts(tables):
             yield group | named | {"template_lines": totals[group["model_template"]]}
 
 
+def memory_usage(tables):
+    uses = {
+        key["model_template"]: rows for key, rows in grouped(tables.described, "model_template")
+    }
+    for entry in tables.template_memory:
+        template = entry["model_template"]
+        uploads = [row["upload_id"] for row in uses.get(template or None, ())]
+        yield entry | {
+            "well_formed": text.corrected(text.repaired(template)) == template,
+            "lines": len(uploads),
+            "last_upload_id": max(uploads, default=None),
+        }
+
+
 def bootstrap_template_memory(tables):
     examples = [
         {"model_template": template, "label": (row["final_label"] or "").strip() or "unlabeled"}

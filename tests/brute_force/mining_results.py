@@ -1,7 +1,7 @@
 """The expected rows of the clustering queries. Each function has the name of its query."""
 
 from collections import Counter
-from itertools import groupby
+from itertools import combinations, groupby
 from operator import itemgetter
 
 from tests.brute_force import drain, text
@@ -160,3 +160,20 @@ def cluster_label_purity(tables):
             "purity": votes[top] / len(rows),
             "first_label": rows[0]["label"],
         }
+
+
+def grouping_accuracy(tables):
+    rows = tables.usable_examples
+    methods = {
+        "baseline_template": [text.baseline(row["raw"]) for row in rows],
+        "model_template": [row["model_template"] for row in rows],
+        "signature_cluster": [row["cluster_id"] for row in drain.by_signature(rows)],
+        "cluster": [row["cluster_id"] for row in Drain().run(rows, "raw")],
+    }
+    for method, groups in methods.items():
+        members = zip(groups, (row["label"] for row in rows), strict=True)
+        pairs = Counter((a[0] == b[0], a[1] == b[1]) for a, b in combinations(members, 2))
+        right = pairs[True, True]
+        totals = {"precision": right + pairs[True, False], "recall": right + pairs[False, True]}
+        shares = {name: right / total if total else None for name, total in totals.items()}
+        yield {"method": method, "groups": len(set(groups)), **shares}

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from logmill.models import finetuning
 from logmill.models.classifier import LabelClassifier
 from logmill.models.masker import TemplateMasker
 from logmill.operators.templates import generate_templates
@@ -13,7 +14,7 @@ from logmill.operators.tokenizing import tokenize_pairs
 from logmill.operators.training import split_train_val
 from logmill.plans import model_training
 from logmill.queries import training
-from logmill.sources.tables import LABELLED_EXAMPLES, read_table
+from logmill.sources.tables import CORPUS_LINES, LABELLED_EXAMPLES, read_table
 from tests.brute_force import labels
 from tests.brute_force.tables import grouped, load
 from tests.support import assert_same_rows, frame, values
@@ -65,6 +66,30 @@ def test_a_trained_masker_serves_as_predictor(spark, folder):
     assert sum(weak[raw] == template for raw, template in found) / len(found) > 0.9
 
 
+def test_the_tagger_improves_and_its_best_checkpoint_templates_unseen_lines(
+    spark, folder, tmp_path
+):
+    vocabulary, key = load(folder).vocabulary, CORPUS_LINES.key
+    pairs = split_train_val(training.tokenize_training_pairs(spark, folder), key)
+    epochs = finetuning.finetune(pairs, key, vocabulary, str(tmp_path / "base")).collect()
+    (best,) = (epoch for epoch in epochs if epoch.is_best)
+    assert [epoch.epoch for epoch in epochs] == [1, 2, 3]
+    assert best.val_loss == min(epoch.val_loss for epoch in epochs) < epochs[0].val_loss
+    assert best.val_accuracy > 0.7
+
+    predictor = finetuning.load_predictor(spark, str(tmp_path / "base"), vocabulary)
+    found = values(training.generate_templates(spark, folder, predictor), "raw", "model_template")
+    weak = {row["raw"]: row["model_template"] for row in load(folder).described}
+    assert sum(weak[raw] == template for raw, template in found) / len(found) > 0.7
+
+    few = pairs.where("line_no <= 10")
+    cold, warm = (
+        finetuning.finetune(few, key, vocabulary, str(tmp_path / name), start, epochs=1).first()
+        for name, start in (("cold", None), ("warm", str(tmp_path / "base")))
+    )
+    assert warm.val_loss < cold.val_loss / 2
+
+
 def test_the_classifier_is_right_on_held_out_examples(spark, folder, tmp_path):
     examples = read_table(spark, folder, LABELLED_EXAMPLES)
     result = model_training.learn_label_classifier(examples, str(tmp_path / "one"))
