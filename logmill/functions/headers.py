@@ -61,8 +61,11 @@ def stamp_time(stamp: Column) -> Column:
 def header_prefix(line: Column) -> Column:
     """The part of a line that may be its time, with single blanks; null without a separator."""
     head = F.substring(line, 1, HEADER_WIDTH)
-    separator = F.coalesce(*(F.when(head.contains(each), each) for each in HEADER_SEPARATORS))
-    return F.trim(F.regexp_replace(F.split_part(head, separator, F.lit(1)), SPACE + "+", " "))
+    prefixes = (
+        F.when(head.contains(separator), F.substring_index(head, separator, 1))
+        for separator in HEADER_SEPARATORS
+    )
+    return F.trim(F.regexp_replace(F.coalesce(*prefixes), SPACE + "+", " "))
 
 
 def prefix_time(prefix: Column, year: int) -> Column:
@@ -95,7 +98,9 @@ def level(line: Column, normalize: bool = False) -> Column:
 
 def component(line: Column) -> Column:
     """The first ``name:`` or ``name[pid]:`` of a line, else its first name, else null."""
-    return F.coalesce(leading_match(line, _NAME_BEFORE_COLON), leading_match(line, _ANY_NAME))
+    to_last_colon = F.left(line, F.length(line) - F.length(F.substring_index(line, ":", -1)))
+    labelled = leading_match(to_last_colon, _NAME_BEFORE_COLON)
+    return F.coalesce(labelled, leading_match(line, _ANY_NAME))
 
 
 def hour_of(time: Column) -> Column:

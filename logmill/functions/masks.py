@@ -5,7 +5,7 @@ reports. The *weak template* masks less and tidies more; it is the target that t
 are trained on, and the answer of the default predictor.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -29,16 +29,20 @@ QUOTES = "`\"'"
 
 @dataclass(frozen=True)
 class Mask:
-    """One replacement.
+    """The replacement of all matches of a pattern.
 
-    ``possible`` is a plain substring test that every text with a match passes. It is some
-    fifty times cheaper than the pattern, and most lines fail it.
+    ``possible`` is a plain substring test that every text with a match passes. It is much
+    cheaper than the pattern, and most lines fail it.
     """
 
     pattern: str
     replacement: str
     possible: Callable[[Column], Column] | None = None
 
+    def __call__(self, text: Column) -> Column:
+        replaced = F.regexp_replace(text, "(?U)" + self.pattern, self.replacement)
+        return F.when(self.possible(text), replaced).otherwise(text) if self.possible else replaced
+
 
 def _holds_at_least(count: int, character: str) -> Callable[[Column], Column]:
     return lambda text: F.substring_index(text, character, count) != text
@@ -52,31 +56,6 @@ _PATH = Mask(PATH, "<PATH>", lambda text: text.contains("/") | text.contains("\\
 _HEX = Mask(whole_word(HEX), "<HEX>")
 _NUM = Mask(NUM, "<NUM>")
 
-BASELINE_MASKS = (_UUID, _IP, _PORT, _PATH, _HEX, _NUM)
-LIGHT_MASKS = (_UUID_ANYWHERE, _IP, _NUM)
-REPAIR_MASKS = (_IP, _UUID_ANYWHERE, _NUM)
-
-
-def apply_masks(text: Column, masks: Sequence[Mask]) -> Column:
-    """Apply ``masks`` in order, each to all matches in the result of the one before."""
-    masked = text
-    for mask in masks:
-        replaced = F.regexp_replace(masked, "(?U)" + mask.pattern, mask.replacement)
-        if mask.possible:
-            replaced = F.when(mask.possible(text), replaced).otherwise(masked)
-        masked = replaced
-    return masked
-
-
-def baseline_template(message: Column) -> Column:
-    """``message`` with UUIDs, addresses, ports, paths, hex values and numbers masked."""
-    return apply_masks(message, BASELINE_MASKS)
-
-
-def light_template(message: Column) -> Column:
-    """``message`` with only UUIDs, addresses and numbers masked."""
-    return apply_masks(message, LIGHT_MASKS)
-
 
 def tidy(template: Column) -> Column:
     """``template`` with single blanks for white space, and without quotes.
@@ -89,11 +68,6 @@ def tidy(template: Column) -> Column:
     return tidied
 
 
-def repair(template: Column) -> Column:
-    """A template of any origin stripped, masked again and tidied."""
-    return tidy(apply_masks(strip(template), REPAIR_MASKS))
-
-
 def tags(template: Column) -> Column:
     """The tags of ``template`` from left to right, brackets included."""
     return F.regexp_extract_all(template, F.lit(TAG), 0)
@@ -108,3 +82,12 @@ def is_valid(template: Column) -> Column:
 def correct_tags(template: Column) -> Column:
     """A valid template unchanged; an invalid one with every tag turned into ``<NUM>``."""
     return F.when(is_valid(template), template).otherwise(F.regexp_replace(template, TAG, "<NUM>"))
+
+
+# The steps that make each kind of template from a stripped message, in order.
+BASELINE = (_UUID, _IP, _PORT, _PATH, _HEX, _NUM)
+LIGHT = (_UUID_ANYWHERE, _IP, _NUM)
+WEAK = (*LIGHT, tidy, correct_tags)
+
+# The steps that bring a template of any origin into the form of a weak one.
+CORRECTION = (strip, _IP, _UUID_ANYWHERE, _NUM, tidy, correct_tags)

@@ -8,7 +8,7 @@ _LONGEST_FOLDER_NAME = 120
 
 def parent_folder(path: Column | str) -> Column:
     """The name of the folder that holds a file, or the empty string at the top level."""
-    return F.split_part(path, F.lit("/"), F.lit(-2))
+    return F.substring_index(F.substring_index(F.concat(F.lit("/"), path), "/", -2), "/", 1)
 
 
 def log_stem(path: Column | str) -> Column:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmill.functions import masks
 from logmill.functions.labels import UNLABELED, is_resolved
-from logmill.functions.masks import baseline_template
 from logmill.functions.text import strip
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings, mine_clusters
 from logmill.operators.mining.signatures import mine_by_signature
-from logmill.operators.parsing import clean_lines
+from logmill.operators.parsing import clean_lines, with_template
 from logmill.operators.templates import PredictorFactory, generate_templates
 from logmill.runtime.scratch import materialize
 from logmill.runtime.sizes import look_up
@@ -95,7 +95,7 @@ def grouping_accuracy(
     """
     order = ["example_id"]
     lines = generate_templates(usable_examples(examples))
-    lines = lines.withColumn("baseline_template", baseline_template(F.col("raw")))
+    lines = with_template(lines, "baseline_template", "raw", masks.BASELINE)
     for method, mine in (("signature_cluster", mine_by_signature), ("cluster", mine_clusters)):
         mined = mine(lines, "raw", order, settings=settings)
         lines = mined.select(*lines.columns, F.col("cluster_id").cast("string").alias(method))

@@ -1,5 +1,6 @@
 """From raw log lines to structured rows."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -7,8 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmill.functions import headers
-from logmill.functions.masks import baseline_template
+from logmill.functions import headers, masks
 from logmill.functions.paths import parent_folder
 from logmill.functions.text import has_text, strip
 
@@ -41,7 +41,20 @@ def parse_logs(
         headers.component(line).alias("component"),
         strip(line).alias("message"),
     )
-    return structured.withColumn("template", baseline_template(F.col("message")))
+    return with_template(structured, "template", "message", masks.BASELINE)
+
+
+def with_template(
+    rows: DataFrame, name: str, source: str, steps: Sequence[Callable[[Column], Column]]
+) -> DataFrame:
+    """Set the column ``name`` to ``source`` after ``steps``, such as ``masks.BASELINE``.
+
+    A step mentions its input several times. Nested, the generated code would double with every
+    step and soon be too long for the JIT compiler, so each gets a projection of its own.
+    """
+    for step in steps:
+        rows, source = rows.withColumn(name, step(F.col(source))), name
+    return rows
 
 
 def clean_lines(lines: DataFrame, column: str = "raw") -> DataFrame:

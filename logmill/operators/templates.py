@@ -13,9 +13,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logmill.functions import masks
 from logmill.functions.headers import without_stamp
-from logmill.functions.masks import correct_tags, light_template, tidy
 from logmill.functions.text import strip
+from logmill.operators.parsing import with_template
 from logmill.runtime.sizes import look_up
 
 logger = logging.getLogger(__name__)
@@ -34,17 +35,6 @@ TEMPLATED_SCHEMA = (
 )
 
 
-def with_weak_template(rows: DataFrame, name: str, message: str = "message") -> DataFrame:
-    """Add the weak template of the stripped column ``message`` as the column ``name``.
-
-    Each step mentions its input several times, so each gets a projection of its own.
-    """
-    rows = rows.withColumn(name, F.col(message))
-    for step in (light_template, tidy, correct_tags):
-        rows = rows.withColumn(name, step(F.col(name)))
-    return rows
-
-
 def with_prediction(
     rows: DataFrame, name: str, message: Column, predictor: PredictorFactory | None = None
 ) -> DataFrame:
@@ -55,7 +45,7 @@ def with_prediction(
     """
     messages = rows.withColumn("_message", message)
     if predictor is None:
-        answered = with_weak_template(messages, "_answer", "_message")
+        answered = with_template(messages, "_answer", "_message", masks.WEAK)
     elif rows.isStreaming:
         answered = messages.withColumn("_answer", model_answer("_message", predictor))
     else:

@@ -1,14 +1,13 @@
 """Exact and estimated counts of templates."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logmill.functions.masks import baseline_template
+from logmill.functions import masks
 from logmill.functions.paths import parent_folder
 from logmill.operators import sketches
 from logmill.operators import template_reports as reports
-from logmill.operators.parsing import drop_empty
-from logmill.operators.templates import generate_templates, with_weak_template
+from logmill.operators.parsing import drop_empty, with_template
+from logmill.operators.templates import generate_templates
 from logmill.queries.inputs import corpus_messages, parsed_corpus, upload_lines
 from logmill.runtime.scratch import materialize
 from logmill.sources.tables import UPLOADS, read_table
@@ -43,9 +42,9 @@ def level_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_template_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct messages and templates of both kinds, per system and in all."""
-    texts = with_weak_template(corpus_messages(spark, tables_dir), "model").withColumns(
-        {"dataset": parent_folder("source_file"), "baseline": baseline_template(F.col("message"))}
-    )
+    texts = corpus_messages(spark, tables_dir).withColumn("dataset", parent_folder("source_file"))
+    texts = with_template(texts, "baseline", "message", masks.BASELINE)
+    texts = with_template(texts, "model", "message", masks.WEAK)
     counted = {"messages": "message", "baseline_templates": "baseline", "model_templates": "model"}
     return sketches.approx_cardinality(texts, "dataset", counted)
 
