@@ -19,7 +19,7 @@ from logmill.runtime.scratch import short_lived_tables
 from logmill.runtime.sizes import without_keys
 from logmill.sources.arrivals import LISTING_SCHEMA, as_listing, decode_arrivals, read_arrivals
 from logmill.sources.store import Store
-from logmill.streaming.running import start
+from logmill.streaming.running import FILES_OF_ANY_AGE, start
 
 WATCHED_SUFFIXES = (".log", ".txt", ".csv")
 FILES_PER_MICRO_BATCH = 10_000
@@ -41,8 +41,7 @@ def watch_folder(
         schema=LISTING_SCHEMA,
         pathGlobFilter=f"*{{{','.join(any_case)}}}",
         maxFilesPerTrigger=FILES_PER_MICRO_BATCH,
-        # By default Spark overlooks a file that is a week older than the newest one it has seen.
-        maxFileAge="36500d",
+        **FILES_OF_ANY_AGE,
         **archiving,
     )
 
@@ -83,8 +82,9 @@ def _for_new_files(
 
     def pick_up(batch: DataFrame, _number: int) -> None:
         first = F.min_by(F.struct(*batch.columns), order).alias("first")
-        firsts = batch.groupBy("file_path").agg(first).select("first.*")
-        taken = Master(store).closed_jobs().withColumnRenamed("source_file", "file_path")
+        firsts = batch.groupBy("file_path").agg(first).selectExpr("first.*", "true AS from_inbox")
+        ended = Master(store).closed_jobs().where("from_inbox")
+        taken = ended.withColumnRenamed("source_file", "file_path")
         with short_lived_tables(store.spark):
             handle(without_keys(firsts, taken, ["file_path"]))
 

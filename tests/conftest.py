@@ -13,7 +13,8 @@ from tests.odd_tables import odd_rows, write_tables
 def spark(tmp_path_factory):
     session = build_session(
         "logmill-tests",
-        "local[*]",
+        # Every task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -126,7 +126,7 @@ def test_set_up_a_store_and_label_files(tmp_path, capsys):
     (tmp_path / "examples.csv").write_text("raw,final_label\n[1] took 100,slow\n")
     for folder, content in {"first": "DISK full\nnode 7 up\n", "second": "[2] took 999\n"}.items():
         (tmp_path / folder).mkdir()
-        (tmp_path / folder / f"{folder}.log").write_text(content)
+        (tmp_path / folder / "same name.log").write_text(content)
 
     store = tmp_path / "store"
     run("load-rules", tmp_path / "rules.json", store)
@@ -141,7 +141,7 @@ def test_set_up_a_store_and_label_files(tmp_path, capsys):
     run("result", store, tmp_path / "all")
     run("result", store, tmp_path / "early", "--as-of", 1)
 
-    assert "second.log" in capsys.readouterr().out
+    assert "same name.log" in capsys.readouterr().out
     labelled = csv_rows(tmp_path / "all", "final_label", "owner_team", "cluster_id")
     assert labelled == [("disk", "unknown", "9"), ("node", "fleet", "8"), ("slow", "unknown", "10")]
     assert csv_rows(tmp_path / "early", "final_label") == [("disk",), ("node",)]

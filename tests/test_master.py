@@ -3,6 +3,8 @@
 import logging
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 
 from logmill.operators.rules import RuleSet
 from logmill.plans import upkeep, upload_queue
@@ -84,6 +86,29 @@ def test_an_interrupted_queue_ends_like_an_uninterrupted_one(spark, seeded, odd_
     assert_same_rows(exported, [row for row in expected if row["upload_id"] == 60])
 
 
+def test_tasks_that_die_halfway_leave_no_trace(spark, seeded, odd_dir, monkeypatch):
+    retries = spark.sparkContext.accumulator(0)
+
+    def die_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+        retries.add(1)
+
+    # Every task of every write hands over all its rows and then fails once.
+    def failing_writer(rows):
+        return DataFrameWriter(rows.mapInArrow(die_at_first, rows.schema))
+
+    uploads = read_table(spark, odd_dir, tables.UPLOADS)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(uploads), "write", property(failing_writer))
+        lines = read_table(spark, odd_dir, tables.UPLOAD_LINES)
+        upload_queue.process_upload_queue(uploads, lines, seeded)
+    assert retries.value > 20
+    expected = expected_rows("process_upload_queue", odd_dir)
+    assert_same_rows(as_uploads(Master(seeded).result()), expected)
+
+
 def test_a_batch_saves_memories_and_catalog_together(spark, seeded, odd_dir, tmp_path):
     label_batch(upload_lines(spark, odd_dir), UPLOAD_KEY, seeded, output_dir=str(tmp_path / "out"))
     assert len(seeded.versions()) == 1
