@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from logmill.functions.labels import HIGH_SEVERITY, UNKNOWN, is_resolved, tag_set
 from logmill.operators.labelling import MODES
-from logmill.operators.ordering import with_running_totals
 from logmill.operators.parsing import drop_empty
 from logmill.operators.rules import MODEL_FIELDS, RuleSet
 from logmill.operators.training import correct_templates
+from logmill.runtime.ordering import with_running_totals
 from logmill.runtime.scratch import materialize, materialize_summed
 
 

@@ -28,7 +28,7 @@ from logmill.operators.mining.placing import place_texts
 from logmill.operators.mining.routing import Routing, route
 from logmill.operators.mining.slicing import cut_crowded_leaves, sample_step
 from logmill.operators.mining.speculation import with_replays
-from logmill.operators.ordering import with_row_numbers
+from logmill.runtime.ordering import with_row_numbers
 from logmill.runtime.scratch import materialize_counted, run_together
 from logmill.runtime.sizes import broadcast_if_few
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmill.operators.ordering import with_running_totals
+from logmill.runtime.ordering import with_running_totals
 from logmill.runtime.scratch import materialize
 
 # Enough to get the size of a slice right to within a few percent.

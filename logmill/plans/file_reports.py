@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.operators import template_reports
-from logmill.operators.ordering import with_row_numbers
 from logmill.plans.preprocess import read_per_file
 from logmill.runtime import files
+from logmill.runtime.ordering import with_row_numbers
 from logmill.runtime.scratch import materialize, materialize_counted, run_together
 from logmill.sources.stage_files import write_csv, write_csv_per
 

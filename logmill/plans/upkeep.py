@@ -15,6 +15,8 @@ from logmill.operators.rules import RuleSet, apply_rules, changed_labels
 from logmill.operators.templates import PredictorFactory
 from logmill.plans.labelling import MEMORY_TABLES, load_memory
 from logmill.runtime.scratch import materialize_counted, materialize_summed
+from logmill.runtime.sizes import collect_setting
+from logmill.sources.arrivals import MAX_FILES
 from logmill.sources.config import memory_entries, parse_memory_files, read_rules
 from logmill.sources.stage_files import MissingColumnsError, read_csv
 from logmill.sources.store import Store
@@ -95,7 +97,8 @@ def import_label_memory(config_files: DataFrame, store: Store) -> DataFrame:
     unreadable = F.isnull("entries")
     parsed, failures = materialize_counted(parse_memory_files(config_files), weight=unreadable)
     if failures:
-        for row in parsed.where(unreadable).select("file_name").toLocalIterator():
+        names = parsed.where(unreadable).select("file_name")
+        for row in collect_setting(names, MAX_FILES, "unreadable files"):
             logger.warning("skipping %s: it holds no JSON object", row.file_name)
     entries, counts = materialize_summed(
         unsaved_entries(memory_entries(parsed), load_memory(store)),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logmill.functions.headers import LEVEL_SYNONYMS
 from logmill.operators.parsing import parse_logs, with_bracket_time
 from logmill.queries.inputs import CORPUS_KEY, corpus_lines, parsed_corpus, upload_lines
+from logmill.runtime.scratch import scratch_path
 from logmill.sources.inbox import accepted_rows, decode_files, file_rows, is_csv
 from logmill.sources.tables import INBOX_FILES, read_spread
 
@@ -18,7 +19,8 @@ def read_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records of every sound CSV file in the inbox, with all their cells."""
-    return accepted_rows(_inbox_files(spark, tables_dir).where(is_csv()), "file_id")
+    csv_files = _inbox_files(spark, tables_dir).where(is_csv())
+    return accepted_rows(csv_files, "file_id", scratch_path(spark, "rejected"))
 
 
 def read_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,16 +67,21 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str, most: int | None = None) -> bytes:
+    """The content of a small file, or the first ``most`` bytes of any file."""
     system, location = resolve(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes() if most is None else stream.readNBytes(most))
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file. Fails if the file exists."""
     system, location = resolve(spark, path)

@@ -1,17 +1,15 @@
-"""Decoding of uploaded text and CSV files that arrive as bytes, one row per file.
-
-Every CSV file has its own header and is accepted or rejected as a whole, neither of which
-Spark's CSV source can do. The format is regular, so native regular expressions take it apart.
-"""
+"""Decoding of uploaded text and CSV files that arrive as bytes, one row per file."""
 
 import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logmill.functions import csv_text
 from logmill.functions.paths import has_suffix
 from logmill.functions.text import strip
 from logmill.runtime.scratch import materialize_counted
+from logmill.sources.stage_files import write_csv
 
 logger = logging.getLogger(__name__)
 
@@ -21,14 +19,9 @@ EXTRA_FIELDS = "extra_fields"
 VANISHED = "the file has vanished"
 
 # The characters that end a line of a text file. CRLF leaves an empty line, which is dropped.
-LINE_BREAKS = r"[\n\r\x0b\f\x1c-\x1e\x85\u2028\u2029]"
+LINE_BREAKS = r"[\n\r\x0b\f\x1c-\x1e\x85\x{2028}\x{2029}]"
 
-# A CSV cell is an optional quoted part and then anything up to a comma, LF or CRLF.
-_QUOTED = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
-_WELL_FORMED = rf"^(?:{_CELL}(?:,|\r?\n))*+{_CELL}\z"
-_QUOTED_CELL = rf'(?s)^"({_QUOTED})"(.*)'
+_BYTE_ORDER_MARK = r"^\x{feff}"
 
 
 def is_csv(path: Column | str = "file_path") -> Column:
@@ -39,7 +32,7 @@ def is_csv(path: Column | str = "file_path") -> Column:
 def text_lines(text: Column) -> Column:
     """The stripped, non-blank lines of ``text``, with replacement characters for invalid bytes."""
     lines = F.split(F.make_valid_utf8(text), LINE_BREAKS)
-    return F.array_remove(F.transform(lines, lambda line: strip(line)), "")
+    return F.array_remove(F.transform(lines, strip), "")
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -50,70 +43,62 @@ def decode_files(files: DataFrame) -> DataFrame:
     records as they stand. ``file_rows`` unpacks the content.
     """
     text = F.col("file_bytes").cast("string")
-    csv_text = F.when(is_csv() & F.is_valid_utf8(text), F.regexp_replace(text, r"^\ufeff", ""))
-    records = F.array_remove(F.regexp_extract_all("_csv", F.lit(_RECORD), 1), "")
-    header = F.transform(F.get("_records", 0), lambda cell: _unquote(cell))
-    error = (
-        F.when(text.isNull(), VANISHED)
-        .when(~is_csv(), None)
-        .when(F.isnull("_csv"), "the file is not valid UTF-8")
-        .when(~F.col("_csv").rlike(_WELL_FORMED), "a quoted cell is never closed")
-        .when(~F.array_contains("_header", "raw").eqNullSafe(True), "there is no column 'raw'")
-        .when(
-            F.exists("_records", lambda cells: F.size(cells) > F.size("_header")),
-            "a record has more cells than the header",
-        )
+    contents = {
+        "_csv": F.when(
+            is_csv() & F.is_valid_utf8(text), F.regexp_replace(text, _BYTE_ORDER_MARK, "")
+        ),
+        "_lines": F.when(~is_csv(), text_lines(text)),
+    }
+    rejection = csv_text.rejection(
+        bad_bytes=F.isnull("_csv"),
+        unclosed=csv_text.ends_in_quotes(F.col("_csv")),
+        header="_header",
+        most_cells=F.array_max(F.transform("_records", F.size)),
     )
     rows = F.when(is_csv(), F.size("_records") - 1).otherwise(F.size("_lines"))
     return (
-        files.withColumns({"_csv": csv_text, "_lines": F.when(~is_csv(), text_lines(text))})
-        .withColumn("_records", F.transform(records, lambda record: _cells(record)))
-        .withColumn("_header", header)
-        .withColumn("error", error)
+        files.withColumns(contents)
+        .withColumn("_records", F.transform(csv_text.records("_csv"), csv_text.cells))
+        .withColumn("_header", F.transform(F.get("_records", 0), csv_text.unquote))
+        .withColumn("error", F.when(text.isNull(), VANISHED).when(is_csv(), rejection))
         .withColumn("total_rows", F.when(F.isnull("error"), rows).cast("long"))
         .drop("file_bytes", "_csv")
     )
 
 
-def file_rows(decoded: DataFrame, *kept: str) -> DataFrame:
-    """The rows of the files that have no error: ``kept`` columns, ``row_no`` from 1, and ``raw``.
+def file_rows(decoded: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
+    """The rows of the files that have no error: the file's ``key``, ``row_no`` from 1, and ``raw``.
 
-    CSV rows also have all their cells by column name as ``extra_fields``. Of columns with the
-    same name the first counts, and missing cells are empty.
+    CSV rows also have all their cells by column name as ``extra_fields``. One task unpacks a
+    file; give ``tasks`` to spread its rows before any further work is done on them.
     """
     text_rows = F.transform("_lines", lambda line: F.array(line))
     csv_rows = F.slice("_records", 2, F.col("total_rows").cast("int"))
     content = F.when(F.isnull("error"), F.coalesce(text_rows, csv_rows))
-
-    def cell(name: Column) -> Column:
-        position = F.array_position("_header", name).cast("int")
-        return F.coalesce(_unquote(F.get("_cells", position - 1)), F.lit(""))
-
-    names = F.array_distinct("_header")
-    return decoded.select(*kept, "_header", F.posexplode(content).alias("_index", "_cells")).select(
-        *kept,
+    rows = decoded.select(key, "_header", F.posexplode(content).alias("_index", "_cells"))
+    if tasks:
+        rows = rows.repartition(tasks, key, "_index")
+    raw_cell = csv_text.value_of(F.lit("raw"), "_header", "_cells")
+    return rows.select(
+        key,
         (F.col("_index").cast("long") + 1).alias("row_no"),
-        F.when(F.isnull("_header"), F.get("_cells", 0)).otherwise(cell(F.lit("raw"))).alias("raw"),
-        F.map_from_arrays(names, F.transform(names, cell)).alias(EXTRA_FIELDS),
+        F.when(F.isnull("_header"), F.get("_cells", 0)).otherwise(raw_cell).alias("raw"),
+        csv_text.values_by_name("_header", "_cells").alias(EXTRA_FIELDS),
     )
 
 
-def accepted_rows(files: DataFrame, *kept: str) -> DataFrame:
-    """``file_rows`` of undecoded files, with a warning that says why each other one is rejected."""
+def spread_file_rows(stored: DataFrame, key: str) -> DataFrame:
+    """``file_rows`` of stored decoded files, spread evenly however large one file is."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return file_rows(stored, key, max(cores, stored.rdd.getNumPartitions()))
+
+
+def accepted_rows(files: DataFrame, key: str, report_dir: str) -> DataFrame:
+    """The rows of undecoded files. Any rejected ones are listed in ``report_dir`` with a reason."""
     rejected = F.isnotnull("error")
     decoded, failures = materialize_counted(decode_files(files), weight=rejected)
     if failures:
-        reasons = decoded.where(rejected).select("file_path", "error")
-        for path, error in reasons.toLocalIterator(prefetchPartitions=True):
-            logger.warning("rejected %s: %s", path, error)
-    return file_rows(decoded, *kept)
-
-
-def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-
-
-def _unquote(cell: Column) -> Column:
-    inside, after = (F.regexp_extract(cell, _QUOTED_CELL, group) for group in (1, 2))
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(cell.startswith('"'), unquoted).otherwise(cell)
+        described = (name for name in files.columns if name != "file_bytes")
+        write_csv(decoded.where(rejected).select(*described, "error"), report_dir)
+        logger.warning("%d files were rejected; see %s", failures, report_dir)
+    return spread_file_rows(decoded, key)

@@ -7,9 +7,9 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from logmill.operators.ordering import with_row_numbers, with_running_totals
 from logmill.operators.spreading import connected_components, propagate_labels
 from logmill.operators.template_reports import rare_counts
+from logmill.runtime.ordering import with_row_numbers, with_running_totals
 from tests.brute_force.labels import propagated
 from tests.support import assert_same_rows, frame, values
 
