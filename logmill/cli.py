@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,7 @@ from logmill.sources.config import read_config_files
 from logmill.sources.log_tree import PLAIN_AND_GZIP_LOGS, read_log_tree
 from logmill.sources.stage_files import write_csv
 from logmill.sources.store import Store
-from logmill.sources.tables import CORPUS_LINES
+from logmill.sources.tables import CORPUS_LINES, SUBWORD_VOCAB
 from logmill.streaming.inbox import watch_folder
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -27,6 +28,9 @@ ARGUMENTS = {
     "work_dir": {"help": "the folder that holds the stages of the offline flow"},
     "store": {"help": "the folder that holds rules, memories, catalog, master and ledger"},
     "kind": {"choices": KINDS, "help": "which memory the JSON files are for"},
+    "vocabulary": {"help": "a Parquet table of token_id and piece"},
+    "query": {"help": "a function of logmill.queries, such as label_reports.team_workload"},
+    "--pretrained": {"metavar": "FOLDER", "help": "go on from the tagger of an earlier run"},
     "--year": {"type": int, "help": "the year of times that name none (default: this year)"},
     "--training": {"action": "store_true", "help": "also read .log.gz; one dataset per folder"},
     "--predictor": {"metavar": "MODULE:FACTORY", "help": "a template model to use"},
@@ -59,6 +63,12 @@ def _export_pairs(spark: SparkSession, args: argparse.Namespace) -> None:
     corpus.export_training_data(spark, args.work_dir).groupBy("split").count().show()
 
 
+def _finetune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train the token-edit template model on the exported pairs."""
+    vocabulary = spark.read.schema(SUBWORD_VOCAB.schema).parquet(args.vocabulary)
+    corpus.finetune_template_model(spark, args.work_dir, vocabulary, args.pretrained).show()
+
+
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show how far each stage compresses the templates of a corpus."""
     corpus.evaluate_compression(spark, args.work_dir).show()
@@ -123,11 +133,18 @@ def _result(spark: SparkSession, args: argparse.Namespace) -> None:
     write_csv(rows, args.output)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of tables and write its result as Parquet."""
+    query = pkgutil.resolve_name(f"logmill.queries.{args.query}")
+    query(spark, args.input).write.parquet(args.output)
+
+
 COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "preprocess": (_preprocess, ["input", "output", "--training", "--year"]),
     "report": (_report, ["input", "output"]),
     "train": (_train, ["input", "work_dir", "--predictor", "--year"]),
     "export-pairs": (_export_pairs, ["work_dir"]),
+    "finetune": (_finetune, ["work_dir", "vocabulary", "--pretrained"]),
     "evaluate": (_evaluate, ["work_dir"]),
     "score": (_score, ["input", "work_dir", "output"]),
     "load-rules": (_load_rules, ["input", "store"]),
@@ -138,6 +155,7 @@ COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "watch": (_watch, ["input", "store", "--every", "--archive", "--predictor"]),
     "status": (_status, ["store", "--job"]),
     "result": (_result, ["store", "output", "--job", "--as-of"]),
+    "query": (_query, ["query", "input", "output"]),
 }
 
 

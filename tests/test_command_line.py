@@ -10,7 +10,9 @@ from logmill.cli import main
 from logmill.plans import corpus
 from logmill.queries.corpus import export_training_data
 from logmill.sources.stage_files import MissingColumnsError
+from logmill.sources.tables import SUBWORD_VOCAB
 from tests.brute_force import text
+from tests.brute_force.results import expected_rows
 from tests.brute_force.tables import load
 from tests.support import assert_same_rows
 
@@ -60,12 +62,13 @@ def test_preprocess_and_report(logs, tmp_path):
     assert csv_rows(reports / "anomalies", "template") == [("NULL",)]
 
 
-def test_train_export_evaluate_and_score(logs, tmp_path, capsys):
+def test_train_export_evaluate_and_score(logs, tmp_path, odd_dir, capsys):
     work, new, scores = tmp_path / "work", tmp_path / "new", tmp_path / "scores"
     new.mkdir()
     (new / "a.log").write_text("probe z\ncore is too hot\ncore is too hot\n")
     run("train", logs, work)
     run("export-pairs", work)
+    run("finetune", work, SUBWORD_VOCAB.path(odd_dir))
     run("evaluate", work)
     run("score", new, work, scores)
 
@@ -81,6 +84,7 @@ def test_train_export_evaluate_and_score(logs, tmp_path, capsys):
     )
     assert pairs == sorted(train + val) == json_rows(work / "training/candidates", "message")
     assert ("NULL",) in pairs
+    assert len(list(work.glob("tagger/epoch-*"))) == 3
     assert "76.9231" in capsys.readouterr().out
     verdicts = csv_rows(scores, "line_no", "cluster_id")
     assert verdicts == [("1", "T00000001"), ("2", "T-1"), ("3", "T-1")]
@@ -114,6 +118,12 @@ def test_exported_pairs_of_odd_rows(spark, odd_dir):
     assert_same_rows(export_training_data(spark, odd_dir).drop("split"), expected)
 
 
+def test_a_ready_made_query(spark, odd_dir, tmp_path):
+    run("query", "template_reports.top_templates", odd_dir, tmp_path / "top")
+    written = spark.read.parquet(str(tmp_path / "top"))
+    assert_same_rows(written, expected_rows("top_templates", odd_dir))
+
+
 def test_set_up_a_store_and_label_files(tmp_path, capsys):
     documents = {
         "rules.json": [{"match_any": [{"contains": "disk"}], "set": {"final_label": "disk"}}],
