@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from logmill.runtime import files
 
+_OBSERVATION_SECONDS = 10
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 _roots: dict[tuple[str, str | None], str] = {}
@@ -68,10 +69,22 @@ def materialize_summed(
 ) -> tuple[DataFrame, dict[str, int]]:
     """``materialize``, and in the same pass sum each of ``weights``. True weighs 1."""
     observation = Observation()
-    totals = (F.sum(weight.cast("long")).alias(name) for name, weight in weights.items())
+    totals = [F.sum(weight.cast("long")).alias(name) for name, weight in weights.items()]
     stored = materialize(rows.observe(observation, *totals), rows_per_file)
-    observed = observation.get
-    return stored, {name: observed.get(name) or 0 for name in weights}
+    sums = _observed(observation) or stored.agg(*totals).first().asDict()
+    return stored, {name: sums[name] or 0 for name in weights}
+
+
+def _observed(observation: Observation) -> dict[str, Any]:
+    """The observed values, or none if they do not arrive.
+
+    They come over Spark's listener bus, which drops events when it is overloaded.
+    """
+    values: dict[str, Any] = {}
+    waiter = threading.Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(_OBSERVATION_SECONDS)
+    return dict(values)
 
 
 def materialize_counted(
