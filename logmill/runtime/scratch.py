@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.runtime import files
+from logmill.runtime.session import freeing_shuffles, split_hot_keys
 
 _OBSERVATION_SECONDS = 10
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
@@ -60,7 +61,9 @@ def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     if (short_lived := _short_lived.get()) is not None:
         short_lived.append(path)
     limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-    rows.write.options(**_NO_SUCCESS_MARKER, **limit).parquet(path)
+    split_hot_keys(spark)
+    with freeing_shuffles(spark):
+        rows.write.options(**_NO_SUCCESS_MARKER, **limit).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,9 +1,15 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -11,7 +17,7 @@ SETTINGS = {
     # One template or cluster can hold a large share of all lines. Split it in a join even
     # where that costs the next step another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_KEYS: "true",
     # Log text shrinks so much in a shuffle that a megabyte of it is still worth several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A labelling run has more distinct stages than the default cache of compiled code holds.
@@ -25,6 +31,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_freeing: Counter[SparkSession] = Counter()
+_freeing_lock = threading.Lock()
+
 
 def build_session(
     name: str = "logmill", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,3 +41,32 @@ def build_session(
     """Start or reuse a session. ``settings`` are applied on top of ``SETTINGS``."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have a session that was built elsewhere split hot join keys, unless its owner decided."""
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, "true")
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of the block's queries as soon as each one ends.
+
+    Otherwise they stay until a garbage collection, and a job of many steps needs disk for all of
+    them at once. A session whose owner set the option either way is left as it is.
+    """
+    with _freeing_lock:
+        ours = spark in _freeing or spark.conf.get(_FREE_SHUFFLES, None) is None
+        if ours:
+            _freeing[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if ours:
+            with _freeing_lock:
+                _freeing[spark] -= 1
+                if not _freeing[spark]:
+                    del _freeing[spark]
+                    spark.conf.unset(_FREE_SHUFFLES)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logmill.runtime import files
+from logmill.runtime.session import split_hot_keys
 
 
 @dataclass(frozen=True)
@@ -96,6 +97,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Scan ``table`` in ``folder`` with its declared schema."""
+    split_hot_keys(spark)
     return spark.read.schema(table.schema).parquet(table.path(folder))
 
 
