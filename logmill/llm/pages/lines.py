@@ -44,6 +44,8 @@ _SURROUNDING_WORDS = frozenset(
 _DESCRIBING = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits. Eight are beyond all code points already.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -71,7 +73,7 @@ class Line(NamedTuple):
 def page_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The lines of a page, and the elements that are marked as surrounding an article."""
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     return parser.lines, [element for element in parser.marked if element.marked]
 
