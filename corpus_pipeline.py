@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each result is stored as Parquet for the next."""
+    """Apply all stages to the ``documents`` table, storing each result as Parquet for the next."""
     docs = use_all_cores(spark.read.parquet(DOCUMENTS.path(sf_dir)), "doc_id")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

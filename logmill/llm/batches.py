@@ -19,7 +19,7 @@ CHUNK_BYTES = 1 << 20
 def chunks(
     batches: Iterable[pa.RecordBatch], text: str | int, chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, Strings]]:
-    """Cut batches into runs of whole rows with about ``chunk_bytes`` of text, each with its texts."""
+    """Cut batches into runs of whole rows with about ``chunk_bytes`` of text, and their texts."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy()
         for part in slabs(sizes, chunk_bytes):

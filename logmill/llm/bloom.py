@@ -32,7 +32,7 @@ def _filter_table(keys: DataFrame, key: str, count: int) -> tuple[DataFrame, int
 
 
 def maybe_among(rows: DataFrame, keys: DataFrame, key: str, count: int) -> DataFrame:
-    """Without a shuffle, the rows whose hash ``key`` is among the ``count`` keys, and a few more."""
+    """The rows whose hash ``key`` is among the ``count`` keys, and a few more; none is shuffled."""
     table, cells = _filter_table(keys, key, count)
     own_cell = _cell(key, cells) == F.col("_cell")
     all_set = F.col("_bits").bitwiseAND(_bits(key)) == _bits(key)

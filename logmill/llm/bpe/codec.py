@@ -38,7 +38,7 @@ class Tokenizer:
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Tokenizer":
-        """Read a JSON file of the ``tokenizers`` library. Truncation and padding are not applied."""
+        """Read a JSON file of the ``tokenizers`` library. Its truncation and padding are unused."""
         settings = json.loads(Path(path).read_bytes())
         _require_plain_byte_bpe(settings)
         ids = settings["model"]["vocab"]

@@ -33,7 +33,8 @@ class Merges:
         ranks = np.arange(len(made))
         origin = np.full(tokens, -1)
         origin[made] = ranks
-        if (origin[made] != ranks).any() or (np.maximum(origin[left], origin[right]) >= ranks).any():
+        parts_made = np.maximum(origin[left], origin[right])
+        if (origin[made] != ranks).any() or (parts_made >= ranks).any():
             raise ValueError("each token must be made by one merge, after the merges of its parts")
         return cls(left, right, made, origin, pd.Index(left << 32 | right))
 

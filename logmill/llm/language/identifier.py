@@ -30,7 +30,7 @@ class LanguageModel:
     trie: Trie
 
     def log_likelihoods(self, texts: Strings) -> np.ndarray:
-        """One row per text: a column per language, and one for pieces that are all equally likely."""
+        """One row per text: a column per language, and one under which all pieces are alike."""
         words, numbers, by_text = distinct_words(texts)
         parts, by_word = in_parts(words)
         lattice = Lattice(self.trie, parts)
@@ -144,8 +144,8 @@ def _expected_counts(word_counts: DataFrame, model: LanguageModel) -> np.ndarray
             languages, counts = rows["language"].to_numpy(), rows["count"].to_numpy()
             for language in np.unique(languages):
                 own = np.flatnonzero(languages == language)
-                lattice = Lattice(model.trie, words.take(own))
-                used[language] += lattice.expected_counts(model.probabilities[language], counts[own])
+                lattice, known = Lattice(model.trie, words.take(own)), model.probabilities[language]
+                used[language] += lattice.expected_counts(known, counts[own])
         cells = np.flatnonzero(used)
         yield pa.record_batch({"cell": cells, "used": used.flat[cells]})
 

@@ -131,7 +131,8 @@ def _region(
     kinds: Counter[tuple[str, str]] = Counter()
     for number in dense:
         if article.first <= number < article.stop:
-            kinds[lines[number].element.tag, lines[number].element.classes] += len(lines[number].text)
+            text, _, _, element = lines[number]
+            kinds[element.tag, element.classes] += len(text)
     usual = max(kinds, key=kinds.__getitem__)
     holders = {_container(lines[n]) for n in dense} | {article}
 

@@ -141,7 +141,8 @@ class _LineParser(HTMLParser):
         self._block.holds_blocks = True
         self._block = element = Element(tag, classes, self._block, first=len(self.lines))
         # An article within an article is a comment on it.
-        element.marked = named or tag in _SURROUNDING or tag == "article" and self._open_tags[tag] > 0
+        is_comment = tag == "article" and self._open_tags[tag] > 0
+        element.marked = named or tag in _SURROUNDING or is_comment
         if tag == "main" or tag in ("article", "h1") and self._open_tags["form"]:
             self._unmark_wrappers(only_forms=tag != "main")
         if element.marked:

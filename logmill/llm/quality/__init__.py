@@ -1 +1 @@
-"""Scoring the quality of documents from ``statistics`` of their text, by a trained ``classifier``."""
+"""The quality of documents, as a trained ``classifier`` judges ``statistics`` of their text."""

@@ -45,7 +45,8 @@ def text_statistics(texts: Strings) -> np.ndarray:
     line_starts, line_ends = texts.runs(_IN_LINES)
     lines_by_text, line_lengths = texts.group(line_starts), line_ends - line_starts
     seen_line = _seen_before(hash_spans(texts.data, line_starts, line_ends), lines_by_text)
-    byte_counts = np.bincount(owners_of(texts.offsets) << 8 | texts.data, minlength=256 * len(texts))
+    owned_bytes = owners_of(texts.offsets) << 8 | texts.data
+    byte_counts = np.bincount(owned_bytes, minlength=256 * len(texts))
     size = np.maximum(texts.lengths, 1)
 
     values = {

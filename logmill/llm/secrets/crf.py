@@ -33,7 +33,7 @@ class Tagger:
         return np.column_stack([np.zeros(len(scores), np.float32), scores])
 
     def tag(self, features: np.ndarray, by_chain: np.ndarray) -> np.ndarray:
-        """The best tags. A chain in which no tag could gain anything is outside without a search."""
+        """The best tags. A chain in which no tag could gain anything needs no search."""
         emissions = self.emissions(features)
         gains = emissions + self.transitions.max(axis=0)
         promising = np.flatnonzero(np.maximum(gains[:, BEGIN], gains[:, INSIDE]) > 0)
@@ -63,7 +63,7 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, by_chain: np.ndarray
 def marginals(
     emissions: np.ndarray, transitions: np.ndarray, by_chain: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """By forward and backward sums: each token's tag probabilities, and the expected transitions."""
+    """By forward and backward sums: each token's tag probabilities, and expected transitions."""
     steps, moves = _steps(by_chain), np.exp(transitions.astype(float))
     local = _normalised(np.exp(emissions.astype(float)))
     forward, backward = local * moves[OUTSIDE], np.ones_like(local)

@@ -18,8 +18,8 @@ _HEX = string.digits + "abcdef"
 # Names of settings that hold a secret, and of some that do not.
 _SECRET_NAMES = """
     password passwd pwd pass passphrase db_password dbPassword secret client_secret secret_key token
-    auth_token accessToken api_key apiKey x-api-key access_key private_key key credential credentials
-    auth
+    auth_token accessToken api_key apiKey x-api-key access_key private_key key credential
+    credentials auth
 """.split()
 _PLAIN_NAMES = """
     name user username host port path url version id request_id date timeout mode level title email

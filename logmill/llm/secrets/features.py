@@ -30,6 +30,7 @@ _ASSIGNING = byte_set(b":=")
 _LENGTH_STEP = np.searchsorted([2, 4, 8, 12, 16, 20, 32, 48], np.arange(64), "right")
 _CHANGE_STEP = np.searchsorted([1, 2, 3, 5, 8, 14], np.arange(64), "right")
 _SIGN_SHARES = [0.2, 0.4]
+_ASSIGNMENT_SHARE = 0.02
 
 
 class Tokens(NamedTuple):
@@ -87,7 +88,8 @@ def tokenize(texts: Strings) -> Tokens:
 
     counts = np.maximum(np.diff(by_text), 1)
     code_like = np.searchsorted(_SIGN_SHARES, sums(is_sign, by_text) / counts)
-    files = np.repeat(2 * code_like + (np.diff(assignments[by_text]) > counts / 50), np.diff(by_text))
+    settings_like = np.diff(assignments[by_text]) > _ASSIGNMENT_SHARE * counts
+    files = np.repeat(2 * code_like + settings_like, np.diff(by_text))
 
     previous = 2 * before(words) + glued
     columns = [

@@ -49,7 +49,8 @@ def fit_on_examples(examples: Sequence[tuple[str, Sequence[tuple[int, int]]]]) -
     tags = np.full(len(tokens.starts), OUTSIDE)
     for origin, (text, spans) in zip(texts.offsets[:-1], examples, strict=True):
         for span in spans:
-            first, stop = tokens.starts.searchsorted([origin + len(text[:p].encode()) for p in span])
+            in_bytes = [origin + len(text[:point].encode()) for point in span]
+            first, stop = tokens.starts.searchsorted(in_bytes)
             tags[first:stop] = INSIDE
             tags[first : min(first + 1, stop)] = BEGIN
     chain_firsts = tokens.by_chain[:-1]
@@ -106,7 +107,7 @@ def secret_spans(texts: Sequence[str], tagger: Tagger) -> list[list[Span]]:
     for number, tagged in tagged_spans(texts, tagger).items():
         starts = [span.start for span in found[number]]
         reach = [0, *accumulate((span.end for span in found[number]), max)]
-        found[number] += [span for span in tagged if reach[bisect_right(starts, span.start)] < span.end]
+        found[number] += (new for new in tagged if reach[bisect_right(starts, new.start)] < new.end)
         found[number].sort(key=lambda span: span.start)
     return found
 
@@ -122,7 +123,8 @@ def tagged_spans(texts: Sequence[str], tagger: Tagger) -> dict[int, list[Span]]:
     if len(firsts):
         points = offsets_of(strings.data & 0xC0 != 0x80)
         numbers = np.searchsorted(tokens.by_text, firsts, "right") - 1
-        bounds = points[[tokens.starts[firsts], tokens.ends[lasts]]] - points[strings.offsets[numbers]]
+        origins = points[strings.offsets[numbers]]
+        bounds = points[[tokens.starts[firsts], tokens.ends[lasts]]] - origins
         for number, start, end in zip(numbers.tolist(), *bounds.tolist(), strict=True):
             spans[number].append(Span(TAGGED_KIND, start, end))
     return spans

@@ -71,7 +71,8 @@ def count_grams(
         examples, counts = _tally(keys, unpacked(reports["counts"], np.uint32)[0])
         frequent = examples[counts >= min_count]
         columns = [values[frequent].view(np.int64) for values in (keys, contexts, parents)]
-        return pa.table([*columns, counts[counts >= min_count]], ["key", "context", "parent", "count"])
+        names = ["key", "context", "parent", "count"]
+        return pa.table([*columns, counts[counts >= min_count]], names)
 
     return (
         texts.mapInArrow(report, "shard long, contexts binary, parents binary, counts binary")

@@ -63,7 +63,7 @@ def fit_suffix_tree(
     )
     tokens, vocabulary, size = totals["tokens"], totals["vocabulary"], totals["frequent"]
     level = words.where(frequent).withColumn("p", (F.col("count") + 1) / (tokens + vocabulary + 1))
-    weights = [words.select("key", "count", F.lit(True).alias("is_word"), F.lit(0.0).alias("weight"))]
+    weights = [words.selectExpr("key", "count", "true AS is_word", "0D AS weight")]
     for length in range(1, depth + 1):
         if not size:
             break

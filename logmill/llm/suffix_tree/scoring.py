@@ -103,7 +103,7 @@ def _crown(tree: SuffixTree, most: int) -> _Crown:
 
 
 def _walk(texts: Strings, crown: _Crown, depth: int) -> dict[str, np.ndarray | pa.Array]:
-    """Follow each token's context down the tree as far as the crown tells; list the ``open`` keys."""
+    """Follow each token's context down the tree. Keys that the crown lacks stay ``open``."""
     tokens = Tokens(texts)
     levels = list(tokens.grams(depth))
     keys = np.column_stack([grams.keys for grams in levels]).view(np.int64)
@@ -118,5 +118,5 @@ def _walk(texts: Strings, crown: _Crown, depth: int) -> dict[str, np.ndarray | p
         "known": sums(found[:, 0] >= 0, by_text),
         "root": sums(np.log10(crown.counts[found[:, 0]] + 1), by_text),
         "weight": sums(crown.weights[found.ravel()], by_text * len(levels)),
-        "open": list_array(keys[unsettled], offsets_of(sums(unsettled.ravel(), by_text * len(levels)))),
+        "open": list_array(keys[unsettled], offsets_of(unsettled.sum(axis=1))[by_text]),
     }

@@ -97,16 +97,15 @@ def approximation_file(vectors: DataFrame, blocks: int, bits: int) -> DataFrame:
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    named = rows.select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector")
-    )
+    typed = rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<long>"))
+    named = typed.toDF("id", "vector")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     usable = named.where(F.isnotnull("id") & (square <= 2.0**62))
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _first(rows: DataFrame, count: int, per: str, *order: Column | str) -> DataFrame:
-    """The first rows of each group with their ``rank``. Spark cuts groups before the shuffle too."""
+    """Each group's first rows with their ``rank``. Spark cuts groups before the shuffle too."""
     rank = F.row_number().over(Window.partitionBy(per).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
@@ -123,7 +122,7 @@ def _matrix(column: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
 def _scan(
     queries: DataFrame, approximations: DataFrame, query_blocks: int, blocks: int, k: int
 ) -> DataFrame:
-    """For each query, the vectors of each block that its bounds cannot rule out, with the bounds."""
+    """For each query, the vectors of each block that their bounds do not rule out."""
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
@@ -172,7 +171,7 @@ def _candidates(asked: pa.Table, block: dict[str, bytes], k: int) -> Iterator[pa
 
 
 def _within_reach(lowest: np.ndarray, highest: np.ndarray, k: int) -> np.ndarray:
-    """Per row, the columns that are not certain to be beaten by ``k`` others. Earlier ones win ties."""
+    """Per row, the columns that ``k`` others are not certain to beat. Earlier ones win ties."""
     if lowest.shape[1] <= k:
         return np.ones(lowest.shape, bool)
     bar = np.partition(lowest, -k, axis=1)[:, -k, None]
