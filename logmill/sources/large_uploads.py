@@ -1,53 +1,38 @@
-"""Uploads that are too large for one task, read in splits with the same result as in ``inbox``.
+"""Uploads that are too large for one task, decoded in blocks with the same result as in ``inbox``.
 
-Each reader takes the ``paths`` of files in ``folder``. It returns the outcome of each file that
-has lines, and the rows of the sound ones.
+Each reader takes blocks of whole lines as ``file_path, start, file_bytes``. It returns the outcome
+of each file that has lines, and the rows of the sound ones.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmill.functions import csv_text
-from logmill.runtime.ordering import with_row_numbers, with_running_totals
-from logmill.runtime.scratch import materialize
+from logmill.runtime.ordering import with_running_totals
+from logmill.runtime.scratch import materialize, materialize_counted
 from logmill.runtime.sizes import look_up
-from logmill.sources.inbox import EXTRA_FIELDS, text_lines
-from logmill.sources.line_numbers import number_lines, split_of_row
+from logmill.sources.inbox import BYTE_ORDER_MARK, EXTRA_FIELDS, text_lines
 
 OutcomesAndRows = tuple[DataFrame, DataFrame]
 
 _ORDER = ["file_path", "line_no"]
 
 
-def read_large_text(spark: SparkSession, folder: str, paths: list[str]) -> OutcomesAndRows:
-    """Read text files that have no byte-order mark."""
-    line = F.explode(text_lines(F.col("value"))).alias("line")
-    numbered, _ = number_lines(spark.read.text(paths).select(split_of_row(), line), folder)
-    return _counted(numbered.toDF("file_path", "row_no", "raw"))
-
-
-def read_large_marked_text(spark: SparkSession, folder: str, paths: list[str]) -> OutcomesAndRows:
-    """Read text files that start with a byte-order mark.
-
-    Spark's reader drops the mark, which belongs to the first row and can be a row by itself, so
-    the rows can be numbered only after it has been put back.
-    """
-    lines, count = _physical_lines(spark, folder, paths)
-    mark = F.when(F.col("line_no") == 1, "\ufeff").otherwise("")
-    pieces = F.posexplode(text_lines(F.concat(mark, "line"))).alias("piece", "raw")
-    order = ["line_no", "piece"]
-    rows = with_row_numbers(lines.select(*_ORDER, pieces), "row_no", ["file_path"], order, count)
-    return _counted(rows.select("file_path", "row_no", "raw"))
+def read_large_text(blocks: DataFrame) -> OutcomesAndRows:
+    """Read text files."""
+    lines, _ = _numbered(blocks, text_lines(F.col("file_bytes").cast("string")))
+    rows = lines.toDF("file_path", "row_no", "raw")
+    return rows.groupBy("file_path").agg(F.count("*").alias("total_rows")), rows
 
 
-def read_large_csv(spark: SparkSession, folder: str, paths: list[str]) -> OutcomesAndRows:
+def read_large_csv(blocks: DataFrame) -> OutcomesAndRows:
     """Read CSV files. Their quoted cells may hold line breaks."""
-    physical, count = _physical_lines(spark, folder, paths)
+    text = F.col("file_bytes").cast("string")
+    physical, count = _numbered(blocks, _physical_lines(F.make_valid_utf8(text)))
     lines = _with_quote_state(physical, count)
-    faults = lines.groupBy("file_path").agg(
-        F.max(~F.is_valid_utf8("line")).alias("bad_bytes"),
-        F.max_by("in_quotes", "line_no").alias("unclosed"),
-    )
+    damage = blocks.groupBy("file_path").agg(F.max(~F.is_valid_utf8(text)).alias("bad_bytes"))
+    ends = lines.groupBy("file_path").agg(F.max_by("in_quotes", "line_no").alias("unclosed"))
+    faults = damage.join(ends, "file_path")
     # A quote that is never closed would make the rest of its file one record.
     readable = look_up(lines, faults.where("NOT bad_bytes AND NOT unclosed"), "file_path", "semi")
     records = _join_records(readable, count)
@@ -69,14 +54,26 @@ def read_large_csv(spark: SparkSession, folder: str, paths: list[str]) -> Outcom
     return outcomes.select("file_path", "error", "total_rows"), rows.where("row_no > 0")
 
 
-def _physical_lines(spark: SparkSession, folder: str, paths: list[str]) -> tuple[DataFrame, int]:
-    scan = spark.read.text(paths, lineSep="\n")
-    lines, count = number_lines(scan.select(split_of_row(), F.col("value").alias("line")), folder)
-    return lines.withColumnRenamed("source_file", "file_path"), count
+def _physical_lines(text: Column) -> Column:
+    """What lies between the line feeds of a CSV block.
 
+    The end of the file counts as CRLF, so that a CR just before it stays part of the last cell.
+    """
+    text = F.when(F.col("start") == 0, F.regexp_replace(text, BYTE_ORDER_MARK, "")).otherwise(text)
+    ended = F.regexp_replace(text, r"\z(?<=[^\n])", "\r\n")
+    return F.regexp_extract_all(ended, F.lit(r"([^\n]*+)\n"), 1)
 
-def _counted(rows: DataFrame) -> OutcomesAndRows:
-    return rows.groupBy("file_path").agg(F.count("*").alias("total_rows")), rows
+
+def _numbered(blocks: DataFrame, lines: Column) -> tuple[DataFrame, int]:
+    """The ``lines`` of all blocks as ``file_path, line_no, line``, and how many there are."""
+    block = ["file_path", "start"]
+    stored, count = materialize_counted(
+        blocks.select(*block, F.posexplode(lines).alias("place", "line"))
+    )
+    so_far = F.sum("count").over(Window.partitionBy("file_path").orderBy("start"))
+    firsts = stored.groupBy(*block).count().withColumn("first", so_far - F.col("count") + 1)
+    numbered = look_up(stored, firsts, block)
+    return numbered.selectExpr("file_path", "first + place AS line_no", "line"), count
 
 
 def _with_quote_state(lines: DataFrame, count: int) -> DataFrame:

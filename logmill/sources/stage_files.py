@@ -4,7 +4,7 @@ Text survives a write and a read unchanged: white space, quotes, line breaks, wo
 ``NULL``, and the difference between null and the empty string.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from logmill.functions.paths import folder_name
 from logmill.runtime import files
+from logmill.runtime.scratch import materialize_counted
 from logmill.sources.tables import no_rows
 
 # A CSV file whose cells may hold line breaks cannot be split, so no file is let grow large.
@@ -50,12 +51,14 @@ def write_csv_per(rows: DataFrame, path: str, column: str, position: str) -> Non
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    grouped = (
-        rows.repartition(tasks, column, F.floor(F.col(position) / ROWS_PER_STRETCH))
-        .withColumn("name", folder_name(F.col(column)))
-        .sortWithinPartitions("name", position)
-    )
-    _csv_writer(grouped).partitionBy("name").csv(path)
+    stretch = F.floor(F.col(position) / ROWS_PER_STRETCH)
+    write_runs_per(rows.repartition(tasks, column, stretch), path, column, position)
+
+
+def write_runs_per(rows: DataFrame, path: str, column: str, position: str) -> None:
+    """``write_csv_per`` without a shuffle, for rows that already come in long runs of one value."""
+    named = rows.withColumn("name", folder_name(F.col(column)))
+    _csv_writer(named.sortWithinPartitions("name", position)).partitionBy("name").csv(path)
 
 
 def folder_of(path: str, column: str) -> Column:
@@ -70,12 +73,17 @@ def _csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str, required: Iterable[str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    required: Iterable[str] | None = None,
+    synonyms: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a CSV file, or all below a folder, as the columns of ``schema``.
 
-    Columns are found by their header. ``required`` ones, by default all, must be there; the
-    others are null if they are not. Cells that do not fit their type are null.
+    Columns are found by their header, or else by the one that ``synonyms`` has for them.
+    ``required`` ones, by default all, must be there; the others are null if they are not. Cells
+    that do not fit their type are null.
     """
     files.require(spark, path)
     sample = files.any_data_file(spark, path)
@@ -83,7 +91,9 @@ def read_csv(
         return no_rows(spark, schema)
     wanted = StructType.fromDDL(schema)
     header = spark.read.options(**_READ_OPTIONS).csv(files.literal(sample)).columns
-    missing = [name for name in required or wanted.names if name not in header]
+    found = {name: other for name, other in (synonyms or {}).items() if other in header}
+    found |= dict(zip(header, header, strict=True))
+    missing = [name for name in required or wanted.names if name not in found]
     if missing:
         raise MissingColumnsError(f"{path} has no column {', '.join(missing)}")
     cells = (
@@ -91,13 +101,20 @@ def read_csv(
         .options(**_READ_OPTIONS, recursiveFileLookup=True, enforceSchema=False)
         .csv(files.literal(path))
     )
-    typed = {
-        field.name: (F.col(field.name) if field.name in header else F.lit(None)).try_cast(
-            field.dataType.simpleString()
-        )
-        for field in wanted
-    }
-    return cells.withColumns(typed).select(*typed)
+    texts = (F.col(found[name]) if name in found else F.lit(None) for name in wanted.names)
+    typed = (text.try_cast(field.dataType) for text, field in zip(texts, wanted, strict=True))
+    return cells.select(*typed).toDF(*wanted.names)
+
+
+def in_file_order(records: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """The records of ``read_csv`` with their position as the column ``name``, and their number.
+
+    One task must parse a file whose cells may hold line breaks. It does nothing else: the records
+    are stored in small files, so that all tasks share any further work.
+    """
+    position = F.expr("struct(input_file_name() AS file, monotonically_increasing_id() AS record)")
+    placed = records.withColumn(name, position)
+    return materialize_counted(placed, rows_per_file=ROWS_PER_STRETCH)
 
 
 def write_jsonl(rows: DataFrame, path: str) -> None:
