@@ -23,6 +23,7 @@ WORD_BOUNDARY = rf"(?:{AFTER_WORD}(?!{WORD})|{NOT_AFTER_WORD}(?={WORD}))"
 
 # The token that stands for a variable position in a cluster template.
 WILDCARD = "<*>"
+TOKEN_WITH_DIGIT = r"(?<![^ ])[^ \p{Nd}]*+\p{Nd}[^ ]*+"
 
 
 def whole_word(pattern: str) -> str:
@@ -54,6 +55,16 @@ def collapse_spaces(text: Column) -> Column:
     return F.when(already, text).otherwise(F.regexp_replace(text, SPACE + "+", " "))
 
 
+def single_spaced(text: Column) -> Column:
+    """The tokens of ``text`` with one blank between each two."""
+    return F.trim(collapse_spaces(text))
+
+
+def signature(spaced: Column | str) -> Column:
+    """A ``single_spaced`` text with the wildcard for each token that holds a digit."""
+    return F.regexp_replace(spaced, TOKEN_WITH_DIGIT, WILDCARD)
+
+
 def tokens(text: Column | str) -> Column:
     """The pieces of ``text`` between white space; an empty array for a blank text."""
     return F.regexp_extract_all(text, F.lit(NON_SPACE + "+"), 0)
@@ -61,7 +72,7 @@ def tokens(text: Column | str) -> Column:
 
 def token_count(text: Column) -> Column:
     """The number of ``tokens``, found from the gaps without making the tokens."""
-    spaced = F.trim(collapse_spaces(text))
+    spaced = single_spaced(text)
     gaps = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
     return F.coalesce(gaps + (spaced != "").cast("int"), F.lit(0))
 

@@ -29,7 +29,7 @@ from logmill.operators.mining.routing import Routing, route
 from logmill.operators.mining.slicing import cut_crowded_leaves, sample_step
 from logmill.operators.mining.speculation import with_replays
 from logmill.runtime.ordering import with_row_numbers
-from logmill.runtime.scratch import materialize_counted, run_together
+from logmill.runtime.scratch import materialize, materialize_counted, run_together
 from logmill.runtime.sizes import broadcast_if_few
 
 
@@ -82,11 +82,13 @@ def mine_clusters(
     spark = lines.sparkSession
     scope = [per] if per else []
     texts = _texts(lines, column, order, saved).withColumn("_threshold", F.lit(settings.threshold))
-    routing, highest_id = run_together(
+    routing, (highest_id, saved_count) = run_together(
         spark,
         lambda: route(texts, scope, settings.max_children, sample_step(settings.slice_rows)),
-        lambda: _highest_id(saved),
+        lambda: _highest_id_and_count(saved),
     )
+    if saved_count > max(routing.approximate_count // 2, settings.slice_rows // 10):
+        routing = _without_untouched_leaves(routing)
     kept = ["_text" if name == column else name for name in lines.columns]
     placed, founded = _place(routing, kept, settings.slice_rows)
     founders = placed.where(F.col("change") == FOUNDED).select(*scope, "_founder")
@@ -117,8 +119,17 @@ def _texts(
     return texts.unionByName(templates, allowMissingColumns=True)
 
 
-def _highest_id(saved: DataFrame | None) -> int:
-    return 0 if saved is None else saved.agg(F.max("cluster_id")).first()[0] or 0
+def _highest_id_and_count(saved: DataFrame | None) -> tuple[int, int]:
+    if saved is None:
+        return 0, 0
+    return saved.selectExpr("coalesce(max(cluster_id), 0)", "count(*)").first()
+
+
+def _without_untouched_leaves(routing: Routing) -> Routing:
+    """Leave out the saved clusters that no line can reach, so a small batch shuffles little."""
+    touched = materialize(routing.texts.where("_own").select("_leaf").distinct())
+    kept = (rows.join(touched, "_leaf", "left_semi") for rows in (routing.texts, routing.sample))
+    return Routing(*kept, routing.approximate_count)
 
 
 def _place(routing: Routing, kept: list[str], slice_rows: int) -> tuple[DataFrame, int]:
@@ -126,7 +137,7 @@ def _place(routing: Routing, kept: list[str], slice_rows: int) -> tuple[DataFram
     cores = routing.texts.sparkSession.sparkContext.defaultParallelism
     count = routing.approximate_count
     texts = routing.texts.withColumn("_slice", F.lit(None).cast("int"))
-    if count > slice_rows and (slices := cut_crowded_leaves(routing.sample, slice_rows)).spans:
+    if count > slice_rows and (slices := cut_crowded_leaves(routing.sample, slice_rows)):
         texts = with_replays(texts, slices, slice_rows)
     placed = place_texts(texts, kept, partitions=max(cores, 2 * math.ceil(count / slice_rows)))
     # Leaves differ in size. Several files per large one let later steps share the lines evenly.

@@ -1,14 +1,20 @@
 """The clusters of one leaf, as a task holds them while lines stream through it."""
 
-from collections.abc import Iterable
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
+import numpy as np
+
 from logmill.functions.text import WILDCARD
 
 FOUNDED, WIDENED = "founded", "widened"
 
 _REMEMBERED_PLACEMENTS = 100_000
+# Up to this many clusters are compared one by one; more are counted in arrays.
+_FEW = 24
 
 
 @dataclass(eq=False, slots=True)
@@ -49,18 +55,23 @@ class Leaf:
         self.length = length
         self.needed = next(n for n in range(1, length + 1) if n / length >= threshold)
         self._terms_at: list[dict[str, int]] = [{} for _ in range(length)]
-        self._holders: dict[int, set[Cluster]] = {}
+        # By age, the clusters and their numbers of terms; and by term, the ages of its holders.
+        self._clusters: list[Cluster] = []
+        self._sizes = array("i")
+        self._holders: dict[int, array] = {}
         self._remembered: dict[tuple, Placement] = {}
         self._serial = count()
 
     def add(self, text: str, saved_id: int | None = None) -> Placement:
         """Make ``text`` a cluster of its own."""
-        cluster = Cluster(next(self._serial), split(text), set(), saved_id)
+        cluster = Cluster(len(self._clusters), split(text), set(), saved_id)
         for terms, token in zip(self._terms_at, cluster.tokens, strict=True):
             if token != WILDCARD:
                 term = terms.setdefault(token, next(self._serial))
-                self._holders.setdefault(term, set()).add(cluster)
+                self._holders.setdefault(term, array("i")).append(cluster.age)
                 cluster.terms.add(term)
+        self._clusters.append(cluster)
+        self._sizes.append(len(cluster.terms))
         self._remembered.clear()
         return Placement(cluster, " ".join(cluster.tokens), 1.0, FOUNDED)
 
@@ -94,17 +105,40 @@ class Leaf:
         """
         shared = set(terms) - {None}
         best, best_rank = None, (0,)
-        left = len(shared)
-        for holders in sorted(map(self._holders.get, shared), key=len):
-            if left < max(fewest, best_rank[0]):
+        postings = sorted(map(self._holders.get, shared), key=len)
+        for tried, holders in enumerate(postings):
+            if len(postings) - tried < (least := max(fewest, best_rank[0])):
                 break
-            for cluster in holders:
-                rank = (len(cluster.terms & shared), -len(cluster.terms), -cluster.age)
+            crowded = len(holders) > _FEW
+            for age in self._shortlist(postings[tried:], least) if crowded else holders:
+                cluster = self._clusters[age]
+                rank = (len(cluster.terms & shared), -len(cluster.terms), -age)
                 if rank > best_rank:
                     best, best_rank = cluster, rank
-            left -= 1
+            if crowded:
+                break
         return best, best_rank[0]
 
+    def _shortlist(self, postings: Sequence[array], least: int) -> list[int]:
+        """A few ages, among them that of the best cluster that is in ``least`` of the postings.
+
+        The short postings are merged, so that a cluster shows as a run of equal ages. Those that
+        are far longer are only searched, and only for clusters whose run is long enough.
+        """
+        merged = len(postings) - least + 1
+        while merged < len(postings) and len(postings[merged]) <= 4 * len(postings[merged - 1]):
+            merged += 1
+        ages = np.sort(np.frombuffer(b"".join(postings[:merged]), np.int32))
+        reach = least - (len(postings) - merged) - 1
+        found = ages[reach:][ages[reach:] == ages[: len(ages) - reach]]
+        if len(found) <= _FEW:
+            return found.tolist()
+        found, matches = np.unique(found, return_counts=True)
+        for holders in (np.frombuffer(each, np.int32) for each in postings[merged:]):
+            matches += holders.take(holders.searchsorted(found), mode="clip") == found
+        found = found[matches == matches.max()]
+        return [int(found[np.frombuffer(self._sizes, np.int32)[found].argmin()])]
+
     def _widen(self, cluster: Cluster, kept: set[int]) -> None:
         for position, token in enumerate(cluster.tokens):
             term = self._terms_at[position].get(token)
@@ -112,7 +146,8 @@ class Leaf:
                 continue
             cluster.tokens[position] = WILDCARD
             cluster.terms.remove(term)
-            self._holders[term].remove(cluster)
+            self._sizes[cluster.age] -= 1
+            del self._holders[term][bisect_left(self._holders[term], cluster.age)]
             if not self._holders[term]:
                 del self._holders[term], self._terms_at[position][token]
         self._remembered.clear()

@@ -37,7 +37,7 @@ def place_texts(rows: DataFrame, kept: list[str], partitions: int) -> DataFrame:
         .add("change", StringType())
     )
     # Slices are equally large and are dealt out in turn, since hashing would give some tasks two.
-    partition = F.coalesce("_slice", F.pmod(F.hash("_leaf"), F.lit(partitions)))
+    partition = F.pmod(F.hash("_leaf"), F.lit(partitions)) + F.coalesce("_slice", F.lit(0))
     return (
         rows.repartitionById(partitions, partition)
         .withColumn("_task", F.concat_ws("\n", "_slice", "_leaf"))

@@ -5,22 +5,18 @@ belongs to and the ``_slice`` that it happened in, which is null for saved clust
 functions return copies of such rows with ``_slice`` set to a later slice that must replay them.
 """
 
-import json
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmill.functions.text import tokens
-from logmill.operators.mining.slicing import Spans
 from logmill.runtime.sizes import look_up
 
 
-def replay_everything(history: DataFrame, spans: Spans) -> DataFrame:
-    """Give each slice in ``spans`` all of its leaf's earlier history."""
-    bounds = json.dumps({leaf: [span.start, span.stop - 1] for leaf, span in spans.items()})
-    span = F.from_json(F.lit(bounds), "map<string, array<int>>")[F.col("_leaf")]
-    first, last = F.greatest(F.col("_slice") + 1, span[0]), span[1]
-    return history.withColumn("_slice", F.explode(F.when(first <= last, F.sequence(first, last))))
+def replay_everything(history: DataFrame, spans: DataFrame) -> DataFrame:
+    """Give each leaf's slices from ``_from`` to before ``_to`` all of its earlier history."""
+    first, last = F.greatest(F.col("_slice") + 1, "_from"), F.col("_to") - 1
+    readers = F.explode(F.when(first <= last, F.sequence(first, last)))
+    return history.join(spans, "_leaf").withColumn("_slice", readers).select(history.columns)
 
 
 def replay_what_matters(history: DataFrame, lines: DataFrame) -> DataFrame:

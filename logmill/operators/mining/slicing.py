@@ -1,50 +1,61 @@
 """Cutting the leaves that are too large for one task into consecutive slices of equal size.
 
-The cuts are placed by a sample, as in a range partitioning, but they are kept as values. Any
-later scan can then tell a line's slice without a shuffle. One row per slice is collected.
+The cuts are placed by a sample, as in a range partitioning, but they are kept in a table. A line
+finds its slice by descending a search tree over the cuts, with one join per level. Nothing that is
+collected or put into a plan grows with the number of slices or leaves.
 """
 
-import json
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmill.runtime.ordering import with_running_totals
-from logmill.runtime.scratch import materialize
+from logmill.runtime.ordering import with_row_numbers
+from logmill.runtime.scratch import materialize, materialize_summed
+from logmill.runtime.sizes import look_up
 
 # Enough to get the size of a slice right to within a few percent.
 SAMPLES_PER_SLICE = 1_000
 
-# A range of slice numbers for each of some leaves. No two leaves share a number.
-Spans = Mapping[str, range]
-
-_PLACE = ["_leaf", "_position"]
+# A node of the search tree has 2 ** NODE_BITS children, so three levels serve two million slices.
+NODE_BITS = 7
 
 
 @dataclass(frozen=True)
 class Slices:
-    """The slices of each crowded leaf, and the leaf and position at which each starts, as JSON."""
+    """The crowded leaves with their number of ``_slices``, which are numbered from 0 in each.
 
-    spans: Spans
-    starts: list[str]
+    ``starts`` has the first ``_position`` of every ``_slice`` but a leaf's first, and ``most`` is
+    the largest number of slices that a leaf has.
+    """
 
-    def assign(self, texts: DataFrame) -> DataFrame:
-        """Set ``_slice``, to null outside the crowded leaves.
+    leaves: DataFrame
+    starts: DataFrame
+    most: int
 
-        This is a binary search in ``starts`` with one projection per halving.
-        """
-        schema = f"array<{texts.select(*_PLACE).schema.simpleString()}>"
-        starts = F.from_json(F.lit(f"[{','.join(self.starts)}]"), schema)
+    def assign(self, texts: DataFrame) -> DataFrame:
+        """Set ``_slice``, to null outside the crowded leaves."""
+        firsts = self.leaves.select("_leaf", F.lit(0).alias("_slice"))
+        texts = texts.drop("_slice").join(firsts, "_leaf", "left")
+        for shift in reversed(range(0, (self.most - 1).bit_length(), NODE_BITS)):
+            texts = self._descend(texts, 1 << shift)
+        return texts
+
+    def _descend(self, texts: DataFrame, step: int) -> DataFrame:
+        """Move each line on by ``step`` slices for every cut of its node that it has reached."""
         number = F.col("_slice")
-        texts = texts.withColumn("_slice", F.lit(0))
-        for power in reversed(range(len(self.starts).bit_length())):
-            further = number + 2**power
-            reached = F.get(starts, further) <= F.struct(*_PLACE)
-            texts = texts.withColumn("_slice", F.when(reached, further).otherwise(number))
-        in_leaf = F.get(starts, number)["_leaf"] == F.col("_leaf")
-        return texts.withColumn("_slice", F.when(in_leaf, number))
+        in_node = number % (step << NODE_BITS)
+        nodes = (
+            self.starts.where((number % step == 0) & (in_node != 0))
+            .groupBy("_leaf", (number - in_node).alias("_slice"))
+            .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        )
+        texts = look_up(texts, nodes, ["_leaf", "_slice"]).withColumn("_reached", F.lit(0))
+        for power in reversed(range(NODE_BITS)):
+            reached, further = F.col("_reached"), F.col("_reached") + 2**power
+            passes = F.get("_cuts", further - 1) <= F.col("_position")
+            texts = texts.withColumn("_reached", F.when(passes, further).otherwise(reached))
+        return texts.withColumn("_slice", number + step * reached).drop("_cuts", "_reached")
 
 
 def sample_step(slice_rows: int) -> int:
@@ -52,39 +63,24 @@ def sample_step(slice_rows: int) -> int:
     return max(1, slice_rows // SAMPLES_PER_SLICE)
 
 
-def cut_crowded_leaves(sample: DataFrame, slice_rows: int) -> Slices:
-    """Slices for each leaf that has more than ``slice_rows`` lines and saved clusters."""
+def cut_crowded_leaves(sample: DataFrame, slice_rows: int) -> Slices | None:
+    """Slices for the leaves with more than ``slice_rows`` lines and saved clusters, if any."""
     per_slice = slice_rows // sample_step(slice_rows)
-    sample = materialize(sample.select(*_PLACE, "_own"))
-    sizes = sample.groupBy("_leaf").agg(F.count_if("_own"), F.count("*").alias("texts"))
-
-    spans: dict[str, range] = {}
-    starts: list[str] = []
-    slice_at_rank: dict[int, int] = {}
-    ranked_lines = 0
-    for leaf, lines, _ in sorted(sizes.where(F.col("texts") > per_slice).collect()):
-        count = max(1, -(-lines // per_slice))
-        spans[leaf] = span = range(len(starts), len(starts) + count)
-        # A start without a position comes before all lines, which is right for the first slice.
-        starts += [json.dumps({"_leaf": leaf})] * count
-        slice_at_rank |= {ranked_lines + lines * n // count + 1: span[n] for n in range(1, count)}
-        ranked_lines += lines
-
-    if slice_at_rank:
-        crowded = sample.where(F.col("_own") & of_leaves(spans))
-        ranked = with_running_totals(crowded, _PLACE, {"rank": F.lit(1)}, ranked_lines)
-        cuts = ranked.where(f"rank IN ({', '.join(map(str, slice_at_rank))})")
-        for rank, start in cuts.select("rank", F.to_json(F.struct(*_PLACE))).collect():
-            starts[slice_at_rank[rank]] = start
-    return Slices(spans, starts)
-
-
-def of_leaves(spans: Spans) -> Column:
-    """True for the rows of the leaves in ``spans``."""
-    return F.col("_leaf").isin(list(spans))
-
-
-def of_slices(spans: Spans) -> Column:
-    """True for the rows of the slices in ``spans``, in a form that a Parquet scan can use."""
-    ranges = (f"(_slice >= {span.start} AND _slice < {span.stop})" for span in spans.values())
-    return F.expr(" OR ".join(ranges) or "false")
+    sample = materialize(sample.select("_leaf", "_position", "_own"))
+    sizes = sample.groupBy("_leaf").agg(F.count_if("_own").alias("lines"), F.count("*").alias("n"))
+    slices = F.greatest(F.ceil(F.col("lines") / per_slice), F.lit(1)).cast("int")
+    leaves, totals = materialize_summed(
+        sizes.where(F.col("n") > per_slice).withColumn("_slices", slices),
+        {"leaves": F.lit(1), "lines": F.col("lines")},
+    )
+    if not totals["leaves"]:
+        return None
+    crowded = sample.where("_own").join(leaves, "_leaf")
+    starts = (
+        with_row_numbers(crowded, "rank", ["_leaf"], ["_position"], totals["lines"])
+        .withColumn("_slice", F.expr("int((rank - 1) * _slices div lines)"))
+        .where("rank > 1 AND _slice > (rank - 2) * _slices div lines")
+        .select("_leaf", "_slice", "_position")
+    )
+    most = leaves.agg(F.max("_slices")).first()[0]
+    return Slices(leaves.select("_leaf", "_slices"), materialize(starts), most)

@@ -10,19 +10,19 @@ nothing unexpected, the second one had all it needed too, and so on up to the fi
 What the later slices reported are the suspects of the next pass. Every pass settles at least one
 slice, so guesses affect only the time taken.
 
-Only a count and a flag per slice are collected.
+How far each leaf has come is a table as well; a pass reports just three sums.
 """
 
 import logging
-from collections import Counter
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.operators.mining.placing import place_texts
 from logmill.operators.mining.replaying import replay_everything, replay_what_matters
-from logmill.operators.mining.slicing import Slices, Spans, of_leaves, of_slices
-from logmill.runtime.scratch import materialize
+from logmill.operators.mining.slicing import Slices
+from logmill.runtime.scratch import materialize, materialize_summed
 
 logger = logging.getLogger(__name__)
 
@@ -32,16 +32,33 @@ _TRIAL_GROWTH = 8
 
 _LINE = ["_leaf", "_slice", "_position", "_text", "_threshold"]
 _TURNING_POINT = [*_LINE, "_cluster"]
+_IN_SPAN = "_slice >= _from AND _slice < _to"
 
 
 def with_replays(texts: DataFrame, slices: Slices, slice_rows: int) -> DataFrame:
     """Set ``_slice`` on routed texts, and add to each slice the rows that it must replay first."""
     sliced = slices.assign(texts)
-    crowded = sliced.where(of_leaves(slices.spans)).select(*_LINE, "_saved_id", "_own")
+    crowded = sliced.where(F.isnotnull("_slice")).select(*_LINE, "_saved_id", "_own")
     history = _History(materialize(crowded.sortWithinPartitions("_slice")), slice_rows // 4)
-    history.settle(slices.spans)
-    in_place = sliced.where(F.col("_own") | ~of_leaves(slices.spans))
-    return in_place.unionByName(history.replays(slices.spans), allowMissingColumns=True)
+    unsettled = slices.leaves.withColumn("_from", F.lit(0))
+    history.settle(unsettled)
+    replays = history.replays(history.spans(unsettled.withColumn("_to", F.col("_slices"))))
+    in_place = sliced.where(F.col("_own") | F.isnull("_slice"))
+    return in_place.unionByName(replays, allowMissingColumns=True)
+
+
+@dataclass(frozen=True)
+class _Spans:
+    """Per leaf: the slices from ``_from`` to before ``_to``, and if its history is ``_long``."""
+
+    table: DataFrame
+    slices: int
+    later_slices: int
+    long_leaves: int
+
+
+def _within(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    return rows.join(spans, "_leaf").where(_IN_SPAN).select(rows.columns)
 
 
 class _History:
@@ -58,63 +75,68 @@ class _History:
         self._saved = identified.where("NOT _own").drop("_slice")
         self._turning_points = identified.select(*_TURNING_POINT).limit(0)
         self._short_rows = short_rows
-        self._rows_of_leaf = Counter(dict(self._saved.groupBy("_leaf").count().collect()))
 
-    def settle(self, spans: Spans) -> None:
+    def settle(self, unsettled: DataFrame) -> None:
         """Find the turning points of all slices but each leaf's last, on which none depends."""
         cores = self._lines.sparkSession.sparkContext.defaultParallelism
-        unsettled = {leaf: span[:-1] for leaf, span in spans.items()}
-        while unsettled := {leaf: span for leaf, span in unsettled.items() if span}:
-            trial = {}
-            for leaf, span in unsettled.items():
-                width = max(_FIRST_TRIAL_SLICES, _TRIAL_GROWTH * (span.start - spans[leaf].start))
-                trial[leaf] = span[: min(width, cores)]
-            logger.info("trying %d of %d open slices", _size(trial), _size(unsettled))
-            surprises = self._try(trial)
-            for leaf, span in trial.items():
-                last_settled = min(surprises.intersection(span), default=span[-1])
-                unsettled[leaf] = range(last_settled + 1, unsettled[leaf].stop)
-
-    def replays(self, spans: Spans) -> DataFrame:
+        width = f"least(greatest({_FIRST_TRIAL_SLICES}, {_TRIAL_GROWTH} * _from), {cores})"
+        trial_end = F.expr(f"least(_from + {width}, _slices - 1)")
+        while (trial := self.spans(unsettled.withColumn("_to", trial_end))).slices:
+            logger.info("trying %d of %d open slices", trial.slices, trial.later_slices)
+            unsettled = trial.table.join(self._try(trial), "_leaf", "left").select(
+                "_leaf", "_slices", F.coalesce(F.col("_surprise") + 1, "_to").alias("_from")
+            )
+
+    def spans(self, leaves: DataFrame) -> _Spans:
+        """Store the non-empty spans of ``leaves``, and judge the length of their histories."""
+        long = self._rows().groupBy("_leaf").agg((F.count("*") > self._short_rows).alias("_long"))
+        table, sums = materialize_summed(
+            leaves.where("_from < _to").join(long, "_leaf", "left").fillna(False, "_long"),
+            {
+                "slices": F.expr("_to - _from"),
+                "later_slices": F.expr("_slices - 1 - _from"),
+                "long_leaves": F.col("_long"),
+            },
+        )
+        return _Spans(table, **sums)
+
+    def replays(self, spans: _Spans) -> DataFrame:
         """For each slice in ``spans``: the saved clusters and earlier turning points it needs."""
-        rows = self._saved.unionByName(self._turning_points, allowMissingColumns=True)
-        long = self._long(spans)
-        copies = replay_everything(rows, {k: span for k, span in spans.items() if k not in long})
-        if long:
-            lines = self._lines.where(of_slices(long))
-            copies = copies.unionByName(replay_what_matters(rows.where(of_leaves(long)), lines))
+        copies = replay_everything(self._rows(), spans.table.where("NOT _long"))
+        if spans.long_leaves:
+            long = spans.table.where("_long")
+            rows = self._rows().join(long, "_leaf", "left_semi")
+            copies = copies.unionByName(replay_what_matters(rows, self._lines_of(long)))
         return copies.drop("_cluster").withColumn("_own", F.lit(False))
 
-    def _long(self, spans: Spans) -> Spans:
-        return {k: span for k, span in spans.items() if self._rows_of_leaf[k] > self._short_rows}
+    def _rows(self) -> DataFrame:
+        return self._saved.unionByName(self._turning_points, allowMissingColumns=True)
 
-    def _try(self, trial: Spans) -> set[int]:
-        """Run the slices of ``trial``, take over what they report, and return those that surprised.
+    def _lines_of(self, spans: DataFrame) -> DataFrame:
+        """The lines of some slices. The outermost bounds let the scan skip most others."""
+        first, stop = spans.agg(F.min("_from"), F.max("_to")).first()
+        return _within(self._lines.where(F.col("_slice").between(first, stop - 1)), spans)
+
+    def _try(self, trial: _Spans) -> DataFrame:
+        """Run the slices of ``trial``, take over their reports, and give each first ``_surprise``.
 
         Where everything was replayed, only a turning point that was not suspected is a surprise:
         a false suspect was replayed as the ordinary line it is. Where the replay was chosen by
         cluster, the suspects must have been right in every respect.
         """
-        rows = self._lines.where(of_slices(trial)).unionByName(self.replays(trial))
-        placed = place_texts(rows, _LINE, partitions=2 * _size(trial))
+        rows = self._lines_of(trial.table).unionByName(self.replays(trial))
+        placed = place_texts(rows, _LINE, partitions=2 * trial.slices)
         reported = placed.where(F.isnotnull("change")).select(
             *_LINE, F.struct("_saved_id", "_founder").alias("_reported")
         )
-        compared = materialize(self._turning_points.join(reported, _LINE, "full"))
-
-        differs = ~F.col("_cluster").eqNullSafe(F.col("_reported"))
-        surprise = F.isnull("_cluster") | (differs & of_leaves(self._long(trial)))
-        growth = F.count("_reported") - F.count("_cluster")
-        per_slice = compared.where(of_slices(trial)).groupBy("_leaf", "_slice")
-        outcomes = per_slice.agg(growth, F.max(surprise)).collect()
-
-        cluster = F.when(of_slices(trial), F.col("_reported")).otherwise(F.col("_cluster"))
+        compared = materialize(
+            self._turning_points.join(reported, _LINE, "full")
+            .join(trial.table, "_leaf", "left")
+            .select(*_TURNING_POINT, "_reported", "_long", F.expr(_IN_SPAN).alias("_tried"))
+        )
+        cluster = F.when(F.col("_tried"), F.col("_reported")).otherwise(F.col("_cluster"))
         updated = compared.select(*_LINE, cluster.alias("_cluster"))
         self._turning_points = updated.where(F.isnotnull("_cluster"))
-        for leaf, _, added, _ in outcomes:
-            self._rows_of_leaf[leaf] += added
-        return {number for _, number, _, surprised in outcomes if surprised}
-
-
-def _size(spans: Spans) -> int:
-    return sum(map(len, spans.values()))
+        unexpected = "_cluster IS NULL OR _long AND NOT _cluster <=> _reported"
+        surprises = compared.where("_tried").where(unexpected)
+        return surprises.groupBy("_leaf").agg(F.min("_slice").alias("_surprise"))

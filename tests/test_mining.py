@@ -13,6 +13,7 @@ from logmill.operators.mining.leaf import Leaf
 from logmill.operators.mining.matching import match_clusters
 from logmill.operators.mining.placing import place_texts
 from logmill.operators.mining.signatures import mine_by_signature
+from logmill.operators.mining.slicing import cut_crowded_leaves
 from logmill.sources.tables import SAVED_CLUSTERS
 from tests.brute_force import drain
 from tests.support import assert_same_rows, frame, settings, values
@@ -65,6 +66,19 @@ def test_index_and_memory_of_a_leaf_change_no_answer(lines, threshold):
         assert placed.similarity == expected["similarity"]
 
 
+@pytest.mark.parametrize(("threshold", "common"), [(0.4, 0), (0.6, 1), (0.75, 3)])
+def test_a_leaf_of_many_clusters_counts_matches_exactly(threshold, common):
+    draw = random.Random(common)
+    leaf, plain = Leaf(8, threshold), drain.Drain(threshold=threshold)
+    for _ in range(900):
+        fields = [0] * common + [draw.randrange(2 + 3 * n) for n in range(8 - common)]
+        text = " ".join(map(str, fields))
+        placed, expected = leaf.place(text), plain.add(text)
+        assert (placed.cluster.age + 1, placed.similarity) == (
+            expected["cluster_id"], expected["similarity"]
+        )
+
+
 def test_a_line_carries_the_template_of_its_moment(spark):
     story = [
         ("t1 link up on a1", 1, "t1 link up on a1", 1.0, "founded"),
@@ -105,6 +119,37 @@ def test_slicing_crowded_leaves_changes_nothing(spark, caplog, letters, slice_ro
     assert_same_rows(mined, drain.Drain(SAVED, max_children=3).run(rows, "raw"))
 
 
+def test_nothing_collected_or_planned_grows_with_the_number_of_slices(spark, monkeypatch):
+    fetched, collect = [], type(spark.range(0)).collect
+
+    def counting(rows):
+        fetched.append(len(found := collect(rows)))
+        return found
+
+    def sliced(count):
+        texts = spark.range(count).selectExpr("'leaf' _leaf", "struct(id) _position", "true _own")
+        assigned = cut_crowded_leaves(texts, slice_rows=2).assign(texts)
+        assert assigned.where("NOT _slice <=> _position.id div 2").isEmpty()
+        return len(assigned._jdf.queryExecution().optimizedPlan().toJSON())
+
+    monkeypatch.setattr(type(spark.range(0)), "collect", counting)
+    assert sliced(30_000) < 1.05 * sliced(300)
+    assert max(fetched) == 1
+
+
+def test_a_small_batch_is_given_only_the_leaves_that_it_touches(spark, monkeypatch):
+    saved = [(n, " ".join([f"t{n}"] * (n % 20 + 1))) for n in range(200)]
+    rows, placed = as_rows(["t22 t22 x"]), []
+
+    def measured(texts, kept, partitions):
+        placed.append(texts.count())
+        return place_texts(texts, kept, partitions)
+
+    monkeypatch.setattr(clusters, "place_texts", measured)
+    assert_same_rows(mine(spark, rows, saved, slice_rows=1000), drain.Drain(saved).run(rows, "raw"))
+    assert placed == [11]
+
+
 def test_a_flood_of_one_message_is_settled_in_few_passes(spark, caplog):
     rows = as_rows(f"t{n} pulse ok from node{n % 7}" for n in range(20_000))
     slices = spark.sparkContext.defaultParallelism
