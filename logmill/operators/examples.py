@@ -9,7 +9,7 @@ from logmill.functions.text import strip
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings, mine_clusters
 from logmill.operators.mining.signatures import mine_by_signature
 from logmill.operators.parsing import clean_lines, with_template
-from logmill.operators.templates import PredictorFactory, generate_templates
+from logmill.operators.templates import AnyPredictor, generate_templates
 from logmill.runtime.scratch import materialize
 from logmill.runtime.sizes import look_up
 
@@ -20,7 +20,7 @@ def usable_examples(examples: DataFrame) -> DataFrame:
     return labelled.select("example_id", "raw", strip("final_label").alias("label"))
 
 
-def bootstrap_memory(examples: DataFrame, predictor: PredictorFactory | None = None) -> DataFrame:
+def bootstrap_memory(examples: DataFrame, predictor: AnyPredictor = None) -> DataFrame:
     """A template memory in which each template has the ``label`` of its first example.
 
     A missing label counts as ``unlabeled``. ``conflicts`` is the number of a template's
@@ -36,7 +36,7 @@ def bootstrap_memory(examples: DataFrame, predictor: PredictorFactory | None = N
     )
 
 
-def evaluate_memory(examples: DataFrame, predictor: PredictorFactory | None = None) -> DataFrame:
+def evaluate_memory(examples: DataFrame, predictor: AnyPredictor = None) -> DataFrame:
     """For each label: how often would a memory built from the earlier examples know it?
 
     An example is ``covered`` if an earlier one has its template, and ``correct`` if the first of
@@ -123,7 +123,7 @@ def grouping_accuracy(
     )
 
 
-def _votes(labelled: DataFrame, predictor: PredictorFactory | None) -> DataFrame:
+def _votes(labelled: DataFrame, predictor: AnyPredictor) -> DataFrame:
     """The number of examples, and the first one, for each template and label."""
     grouped = generate_templates(labelled, predictor).groupBy("model_template", "label")
     return materialize(

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logmill.functions.headers import hour_of
 from logmill.functions.labels import HIGH_SEVERITY, UNKNOWN, is_resolved, tag_set
 from logmill.operators.labelling import MODES
-from logmill.operators.parsing import drop_empty
-from logmill.operators.rules import MODEL_FIELDS, RuleSet
+from logmill.operators.parsing import drop_empty, with_bracket_time
+from logmill.operators.rules import MODEL_FIELDS, Fields, RuleSet
 from logmill.operators.training import correct_templates
 from logmill.runtime.ordering import with_running_totals
 from logmill.runtime.scratch import materialize, materialize_summed
@@ -84,6 +85,39 @@ def unlabelled_backlog(labelled: DataFrame, order: Sequence[str]) -> DataFrame:
     return ranked.select("cluster_id", "rank", "template", "example", "lines", "uploads", share)
 
 
+def label_bursts(
+    labelled: DataFrame, order: Sequence[str], hours: int = 24, min_z: int = 3
+) -> DataFrame:
+    """The hours in which a label has far more lines than it had in each of the ``hours`` before.
+
+    Lines are placed by their stamp, and silent hours count as 0. ``z_score`` uses the population
+    standard deviation, but at least 1, and is compared with ``min_z`` in exact integers.
+    ``example`` is the hour's first line. The window sees one row per label and hour.
+    """
+    counts = (
+        with_bracket_time(labelled)
+        .groupBy("final_label", hour_of(F.col("event_time")).alias("hour"))
+        .agg(F.count("*").alias("lines"), F.min_by("raw", F.struct(*order)).alias("example"))
+    )
+    clock = F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', hour)")
+    before = Window.partitionBy("final_label").orderBy(clock).rangeBetween(-hours, -1)
+    lines = F.col("lines").cast("decimal(14, 0)")
+    total, squares = (F.coalesce(F.sum(x).over(before), F.lit(0)) for x in (lines, lines * lines))
+    # Both are multiplied by ``hours``, the variance twice, which leaves whole numbers.
+    excess = hours * lines - total
+    variance = F.greatest(hours * squares - total * total, F.lit(hours**2))
+    scored = counts.where(F.isnotnull("hour")).select(
+        "final_label",
+        "hour",
+        "lines",
+        (total.cast("double") / hours).alias("baseline_mean"),
+        (excess / F.sqrt(variance)).alias("z_score"),
+        "example",
+        ((excess > 0) & (excess * excess >= min_z**2 * variance)).alias("is_burst"),
+    )
+    return scored.where("is_burst").drop("is_burst")
+
+
 def mode_agreement(compared: DataFrame) -> DataFrame:
     """The lines of ``compare_modes`` by their three labels, and whether these ``agree``.
 
@@ -100,11 +134,10 @@ def rule_coverage(predicted: DataFrame, rules: RuleSet) -> DataFrame:
 
     ``status`` is ``dead`` if it never matches, ``shadowed`` if it never wins, else ``active``.
     """
-    fields = rules.line_fields(predicted) | {name: F.col(name) for name in MODEL_FIELDS}
     hits = (
-        rules.match_all(predicted, fields)
-        .select(F.posexplode_outer("rule_ranks").alias("place", "rank"))
-        .groupBy(rules.outcome("rank")["priority"].alias("priority"))
+        rules.match_all(predicted, Fields.of_line(predicted, *MODEL_FIELDS))
+        .select(F.posexplode_outer("rule_priorities").alias("place", "priority"))
+        .groupBy("priority")
         .agg(
             F.count("*").alias("matched_lines"), F.count_if(F.col("place") == 0).alias("won_lines")
         )
@@ -120,19 +153,17 @@ def rule_coverage(predicted: DataFrame, rules: RuleSet) -> DataFrame:
 
 def rule_overlaps(lines: DataFrame, order: Sequence[str], rules: RuleSet) -> DataFrame:
     """Each rule that wins lines from another, how many, and the first of them as an ``example``."""
-    winner, loser = rules.outcome(F.get("rule_ranks", 0)), rules.outcome("loser")
-    losers = F.slice("rule_ranks", 2, F.size("rule_ranks"))
-    return (
-        rules.match_all(lines, rules.line_fields(lines))
-        .withColumn("loser", F.explode(losers))
-        .groupBy(
-            winner["priority"].alias("winner_priority"),
-            loser["priority"].alias("loser_priority"),
-            winner["final_label"].eqNullSafe(loser["final_label"]).alias("same_label"),
-        )
+    losers = F.slice("rule_priorities", 2, F.size("rule_priorities"))
+    pairs = (
+        rules.match_all(lines, Fields.of_line(lines))
+        .withColumn("loser_priority", F.explode(losers))
+        .groupBy(F.get("rule_priorities", 0).alias("winner_priority"), "loser_priority")
         .agg(F.count("*").alias("lines"), F.min_by("raw", F.struct(*order)).alias("example"))
-        .select("winner_priority", "loser_priority", "lines", "same_label", "example")
     )
+    for side in ("winner", "loser"):
+        pairs = rules.with_outcome(pairs, side, F.col(f"{side}_priority"))
+    same_label = F.expr("winner.final_label <=> loser.final_label").alias("same_label")
+    return pairs.select("winner_priority", "loser_priority", "lines", same_label, "example")
 
 
 def memory_conflicts(ruled: DataFrame, templates: DataFrame) -> DataFrame:

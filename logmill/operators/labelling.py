@@ -33,6 +33,7 @@ from logmill.functions.labels import (
     CLUSTER,
     KINDS,
     METADATA,
+    METADATA_DEFAULTS,
     NO_CLUSTER,
     TEMPLATE,
     UNKNOWN,
@@ -42,9 +43,10 @@ from logmill.functions.labels import (
 from logmill.operators import memory
 from logmill.operators.memory import Memory
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings, mine_clusters
-from logmill.operators.rules import MODEL_FIELDS, RuleSet, apply_rules, rule_columns
-from logmill.operators.templates import PredictorFactory, generate_templates
+from logmill.operators.rules import MODEL_FIELDS, Fields, RuleSet, apply_rules, rule_columns
+from logmill.operators.templates import AnyPredictor, generate_templates
 from logmill.runtime.scratch import materialize, materialize_counted, run_together
+from logmill.runtime.sizes import look_up
 from logmill.sources.inbox import EXTRA_FIELDS
 
 logger = logging.getLogger(__name__)
@@ -59,7 +61,7 @@ LABELLED_SCHEMA = (
 )
 LABELLED_COLUMNS = [column.split()[0] for column in LABELLED_SCHEMA.split(",")]
 
-_GROUP_KEY = ["batch", "job_mode", "model_template", "cluster_id", "rule_rank"]
+_GROUP_KEY = ["batch", "job_mode", "model_template", "cluster_id", "rule_priority"]
 _GROUP_ORDER = ["batch", "first"]
 
 
@@ -73,7 +75,7 @@ class Knowledge:
     rules: RuleSet
     memory: Memory
     catalog: DataFrame
-    predictor: PredictorFactory | None = None
+    predictor: AnyPredictor = None
     settings: MiningSettings = DEFAULT_SETTINGS
     use_cluster_memory: bool = True
 
@@ -109,8 +111,10 @@ class Labelling:
     @cached_property
     def lines(self) -> DataFrame:
         """The input lines with their ``job_mode`` and ``LABELLED_COLUMNS``."""
-        labelled = self._label(self._lines, self.memory.by_kind())
-        added = {*LABELLED_COLUMNS, "batch", "rule_rank"}
+        key = F.struct(*_GROUP_KEY).alias("_group")
+        labels = self.groups.select(key, "final_label", "auto_label", *METADATA_DEFAULTS)
+        labelled = look_up(self._lines.select("*", key), labels, "_group")
+        added = {*LABELLED_COLUMNS, "batch", "rule_priority"}
         own = (name for name in self._lines.columns if name not in added)
         stamped = labelled.withColumn("timestamp", bracket_stamp("raw"))
         return stamped.select(*own, *LABELLED_COLUMNS)
@@ -121,10 +125,8 @@ class Labelling:
 
         A group has its number of ``lines``, its ``label_after_rules`` and its ``label_source``.
         """
-        return self._label(self._groups, _entries(self.lessons))
-
-    def _label(self, rows: DataFrame, entries: Mapping[str, DataFrame]) -> DataFrame:
-        return memory.enrich_labels(_decide(rows, entries, self.knowledge), self.memory.metadata)
+        decided = _decide(self._groups, _entries(self.lessons), self.knowledge)
+        return memory.enrich_labels(decided, self.memory.metadata)
 
 
 def check_mode(mode: str) -> None:
@@ -214,7 +216,7 @@ def _describe_plainly(lines: DataFrame, rules: RuleSet) -> DataFrame:
         "cluster_id": F.lit(NO_CLUSTER).cast("long"),
         "cluster_template": F.lit(""),
     }
-    matched = rules.match_first(lines, rules.line_fields(lines))
+    matched = rules.match_first(lines, Fields.of_line(lines))
     return matched.drop(EXTRA_FIELDS).withColumns(placeholders)
 
 
@@ -223,11 +225,10 @@ def _describe_fully(
 ) -> tuple[DataFrame, DataFrame]:
     """The mined lines, and the same with the first rule that matches on all but ``auto_label``."""
     rules = knowledge.rules
-    fields = rules.line_fields(lines)
-    own = {name: text for name, text in fields.items() if name not in MODEL_FIELDS}
+    own = Fields.of_line(lines, hidden=MODEL_FIELDS)
     matched = rules.match_first(lines, own).drop(EXTRA_FIELDS)
     mined = _template_and_cluster(matched, order, knowledge)
-    derived = {name: F.col(name) for name in MODEL_FIELDS if name != "auto_label"}
+    derived = Fields.of_columns(*(name for name in MODEL_FIELDS if name != "auto_label"))
     return mined, rules.match_first(mined.drop("similarity", "change"), derived)
 
 
@@ -251,40 +252,57 @@ def _learn_at_once(
 
 
 def _learn_in_turns(groups: DataFrame, knowledge: Knowledge) -> dict[str, Lessons]:
-    """Step 3 for many batches. Each turn makes the lessons of at least one more batch final."""
-    lessons: dict[str, Lessons] = {}
-
-    def learn(kind: str) -> Lessons:
-        taught = memory.with_entries(groups, _entries(lessons))
-        return _learn(kind, _recall_and_rule(taught, knowledge), knowledge)
+    """Step 3 for many batches. Each turn makes the lessons of at least one more batch final.
 
+    A batch's lessons depend only on those of earlier batches. So up to the first batch in which a
+    turn changed anything, the next turn's lessons stand, and it reads only the groups after it.
+    """
+    lessons: dict[str, Lessons] = {}
+    settled = None
     for turn, kind in enumerate(cycle((CLUSTER, TEMPLATE)), 1):
         before = lessons.pop(kind, None)
-        lessons[kind] = learn(kind)
-        if before and _same(before, lessons[kind]):
+        if settled is None:
+            entries = _new_entries(kind, groups, _entries(lessons), knowledge)
+        else:
+            final = before.entries.where(F.col("batch") <= settled)
+            still_open = groups.where(F.col("batch") > settled)
+            known = _entries(lessons) | {kind: final}
+            entries = final.union(_new_entries(kind, still_open, known, knowledge))
+        lessons[kind] = Lessons(*materialize_counted(entries))
+        if before and (settled := _first_difference(before, lessons[kind])) is None:
             logger.info("learning settled after %d turns", turn)
             break
-    return lessons | {METADATA: learn(METADATA)}
+    described = _new_entries(METADATA, groups, _entries(lessons), knowledge)
+    return lessons | {METADATA: Lessons(*materialize_counted(described))}
+
+
+def _new_entries(
+    kind: str, groups: DataFrame, known: Mapping[str, DataFrame], knowledge: Knowledge
+) -> DataFrame:
+    ruled = _recall_and_rule(memory.with_entries(groups, known), knowledge)
+    return _taught(kind, ruled, knowledge)
 
 
 def _learn(kind: str, ruled: DataFrame, knowledge: Knowledge) -> Lessons:
+    return Lessons(*materialize_counted(_taught(kind, ruled, knowledge)))
+
+
+def _taught(kind: str, ruled: DataFrame, knowledge: Knowledge) -> DataFrame:
     if kind == TEMPLATE:
-        entries = memory.learn_template_labels(ruled, _GROUP_ORDER)
-    elif kind == CLUSTER:
-        entries = memory.learn_cluster_labels(ruled, _GROUP_ORDER)
-    else:
-        entries = memory.learn_label_metadata(ruled, knowledge.memory.metadata, _GROUP_ORDER)
-    return Lessons(*materialize_counted(entries))
+        return memory.learn_template_labels(ruled, _GROUP_ORDER)
+    if kind == CLUSTER:
+        return memory.learn_cluster_labels(ruled, _GROUP_ORDER)
+    return memory.learn_label_metadata(ruled, knowledge.memory.metadata, _GROUP_ORDER)
 
 
 def _entries(lessons: Mapping[str, Lessons]) -> dict[str, DataFrame]:
     return {kind: taught.entries for kind, taught in lessons.items()}
 
 
-def _same(one: Lessons, other: Lessons) -> bool:
-    if one.count != other.count:
-        return False
-    return one.entries.join(other.entries, one.entries.columns, "left_anti").isEmpty()
+def _first_difference(one: Lessons, other: Lessons) -> int | None:
+    """The first batch that has an entry in only one of the two."""
+    both = one.entries.union(other.entries)
+    return both.groupBy(both.columns).count().where("count = 1").agg(F.min("batch")).first()[0]
 
 
 def _recall(rows: DataFrame, knowledge: Knowledge, from_own_batch: bool) -> DataFrame:
@@ -303,11 +321,11 @@ def _recall_and_rule(rows: DataFrame, knowledge: Knowledge) -> DataFrame:
     """Steps 1 and 2: recall from what earlier batches left, then let the rules override."""
     rules = knowledge.rules
     rows = _recall(rows.withColumn("auto_label", F.lit(UNKNOWN)), knowledge, from_own_batch=False)
-    rows = rules.match_first(rows, {"auto_label": F.col("auto_label")}, into="winner")
+    rows = rules.match_first(rows, Fields.of_columns("auto_label"), into="winner")
 
     winner = F.expr(f"if(job_mode = '{ML}', NULL, winner)")
     start = F.expr(f"if(job_mode = '{ML}', '{UNLABELED}', auto_label)")
-    ruled = rows.withColumn("outcome", rules.outcome(winner))
+    ruled = rules.with_outcome(rows, "outcome", winner)
     return ruled.withColumns(rule_columns("outcome", start))
 
 

@@ -175,12 +175,17 @@ def learn_cluster_labels(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return _learn_labels(rows, CLUSTER, order)
 
 
-def learn_label_metadata(rows: DataFrame, metadata: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Entries for the effective labels that ``metadata`` lacks, each from the label's first row."""
-    described = {
+def described_metadata() -> dict[str, Column]:
+    """A row's severity, owner and tags as an entry keeps them: stripped, or else the default."""
+    return {
         name: F.coalesce(F.nullif(strip(name), F.lit("")), F.lit(default))
         for name, default in METADATA_DEFAULTS.items()
     }
+
+
+def learn_label_metadata(rows: DataFrame, metadata: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Entries for the effective labels that ``metadata`` lacks, each from the label's first row."""
+    described = described_metadata()
     firsts = _first_labelled(rows, "label", [*order, *described])
     return without_keys(firsts, metadata, ["label"]).withColumns(described)
 

@@ -5,8 +5,10 @@ literally in the named field, whatever the case. Only the first matching rule ap
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +16,14 @@ from pyspark.sql import functions as F
 
 from logmill.functions.headers import bracket_stamp
 from logmill.functions.labels import METADATA_DEFAULTS, UNKNOWN
+from logmill.operators.needles import matching_priorities
 from logmill.operators.parsing import where_computed
-from logmill.runtime.sizes import collect_setting
+from logmill.runtime.task_files import side_table
 from logmill.sources.inbox import EXTRA_FIELDS
 
-MAX_RULES = 10_000
+# Up to this many conditions are written into the plan.
+MOST_INLINE = 128
+CONDITIONS_PER_PART = 200_000
 
 # The fields that exist only once a line has been through templating and clustering.
 MODEL_FIELDS = ("model_template", "cluster_id", "cluster_template", "auto_label")
@@ -28,69 +33,120 @@ _OUTCOME_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class Fields:
+    """What rules can test: ``named`` columns, and the entries of a map that are not ``hidden``."""
+
+    named: Mapping[str, Column]
+    extra: str | None = None
+    hidden: Sequence[str] = ()
+
+    @classmethod
+    def of_columns(cls, *names: str) -> "Fields":
+        """Just these columns."""
+        return cls({name: F.col(name) for name in names})
+
+    @classmethod
+    def of_line(cls, lines: DataFrame, *further: str, hidden: Sequence[str] = ()) -> "Fields":
+        """The fields that a line has by itself, ``raw``, its stamp and any extra ones, and more."""
+        named = {"timestamp": bracket_stamp("raw"), **cls.of_columns("raw", *further).named}
+        return cls(named, EXTRA_FIELDS if EXTRA_FIELDS in lines.columns else None, hidden)
+
+    def offers(self, name: str) -> bool:
+        """Whether a row can have the field."""
+        return name in self.named or (self.extra is not None and name not in self.hidden)
+
+    def text(self, name: str) -> Column:
+        """A field that is offered, lower-cased."""
+        value = self.named[name] if name in self.named else F.col(self.extra)[name]
+        return F.lower(value.cast("string"))
+
+    def as_map(self) -> Column:
+        """All fields of a row by name, lower-cased."""
+        named = F.map_from_arrays(F.lit(list(self.named)), F.array(*map(self.text, self.named)))
+        if self.extra is None:
+            return named
+        shown = F.map_filter(self.extra, lambda name, _: ~name.isin(*self.named, *self.hidden))
+        lowered = F.transform_values(shown, lambda _, value: F.lower(value))
+        return F.coalesce(F.map_concat(named, lowered), named)
+
+
 class RuleSet:
-    """A rule table turned into native expressions, so that lines need no join and no shuffle.
+    """A rule table of any size, ready to be matched without a shuffle, also on streams.
 
-    Rules are referred to by their *rank*: their place in priority order, from 0.
+    A table of a few rules becomes native expressions. The conditions of a larger one stay data: an
+    automaton finds them and a join gives the outcomes, so the plan does not grow with the table.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(
+        self,
+        table: DataFrame,
+        most_inline: int = MOST_INLINE,
+        conditions_per_part: int = CONDITIONS_PER_PART,
+    ):
         self.table = table
-        conditions = F.expr(
-            "transform(filter(match_any, c -> c.needle != ''), "
-            "c -> struct(coalesce(c.field_name, 'raw') AS field, lower(c.needle) AS needle))"
+        self._outcomes = table.select("priority", F.struct("priority", "outcome.*"))
+        tests = F.expr("explode_outer(filter(match_any, c -> c.needle != ''))").alias("test")
+        conditions = table.select("priority", "outcome", tests).selectExpr(
+            "priority",
+            "coalesce(test.field_name, 'raw') AS field",
+            "lower(test.needle) AS needle",
+            "struct(priority, outcome.*) AS outcome",
         )
-        parts = table.select(F.struct("priority", "outcome.*").alias("outcome"), conditions)
-        rules = collect_setting(parts, MAX_RULES, "rules")
-        rules.sort(key=lambda rule: rule.outcome.priority)
-        self._outcomes = json.dumps([outcome.asDict() for outcome, _ in rules])
-        self._conditions = [tests or [] for _, tests in rules]
-        self.fields = {field for tests in self._conditions for field, _ in tests}
-
-    def line_fields(self, lines: DataFrame) -> dict[str, Column]:
-        """The fields that a line has by itself: ``raw``, its stamp and any extra fields."""
-        extra = self.fields if EXTRA_FIELDS in lines.columns else ()
-        return {name: F.col(EXTRA_FIELDS)[name] for name in extra} | {
-            "raw": F.col("raw"),
-            "timestamp": bracket_stamp("raw"),
-        }
+        self._inline = sorted(conditions.take(most_inline + 1), key=lambda row: row.priority)
+        self._as_data = None
+        if len(self._inline) > most_inline:
+            needles = conditions.where(F.isnotnull("needle")).drop("outcome")
+            self._as_data = side_table(needles, conditions_per_part)
 
     def match_first(
-        self, rows: DataFrame, fields: Mapping[str, Column], into: str = "rule_rank"
+        self, rows: DataFrame, fields: Fields, into: str = "rule_priority"
     ) -> DataFrame:
-        """Set the column ``into`` to the first rule that matches on ``fields``, or to null.
+        """Set the column ``into`` to the priority of the first rule that matches, or to null.
 
-        If the rows already have a lower ``rule_rank``, that rule wins, so fields can be tested
+        If the rows already have a lower ``rule_priority``, that rule wins, so fields can be tested
         whenever they become known.
         """
-        lowered, tests = self._tests(rows, fields)
-        first = F.when(F.lit(False), 0)
-        for rank, test in tests.items():
-            first = first.when(test, rank)
-        winner = F.least("rule_rank", first) if "rule_rank" in rows.columns else first
+        if self._as_data:
+            lowered, first = rows, F.get(matching_priorities(self._as_data, fields.as_map()), 0)
+        else:
+            lowered, tests = self._tests(rows, fields)
+            first = F.when(F.lit(False), F.lit(0).cast("long"))
+            for priority, test in tests.items():
+                first = first.when(test, priority)
+        winner = F.least("rule_priority", first) if "rule_priority" in rows.columns else first
         return lowered.select(*(name for name in rows.columns if name != into), winner.alias(into))
 
-    def match_all(self, rows: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
-        """Add ``rule_ranks``: all rules that match on ``fields``, the winner first."""
-        lowered, tests = self._tests(rows, fields)
-        ranks = F.array(*(F.when(test, rank) for rank, test in tests.items())).cast("array<int>")
-        return lowered.select(*rows.columns, F.array_compact(ranks).alias("rule_ranks"))
-
-    def outcome(self, rank: Column | str) -> Column:
-        """The ``priority`` of a rule and the four values that it sets; null for a null rank."""
-        return F.get(F.from_json(F.lit(self._outcomes), f"array<struct<{_OUTCOME_SCHEMA}>>"), rank)
-
-    def _tests(
-        self, rows: DataFrame, fields: Mapping[str, Column]
-    ) -> tuple[DataFrame, dict[int, Column]]:
+    def match_all(self, rows: DataFrame, fields: Fields) -> DataFrame:
+        """Add ``rule_priorities``: those of all rules that match, the winner's first."""
+        if self._as_data:
+            lowered, found = rows, matching_priorities(self._as_data, fields.as_map())
+        else:
+            lowered, tests = self._tests(rows, fields)
+            each = F.array(*(F.when(test, priority) for priority, test in tests.items()))
+            found = F.array_compact(each.cast("array<long>"))
+        return lowered.select(*rows.columns, found.alias("rule_priorities"))
+
+    def with_outcome(self, rows: DataFrame, name: str, priority: Column) -> DataFrame:
+        """Set the column ``name`` to a rule's ``priority`` and the four values that it sets."""
+        if self._as_data:
+            keyed = rows.withColumn("_priority", priority).drop(name)
+            outcomes = self._outcomes.toDF("_priority", name)
+            return keyed.join(outcomes, "_priority", "left").drop("_priority")
+        outcomes = json.dumps({row.priority: row.outcome.asDict() for row in self._inline})
+        by_priority = F.from_json(F.lit(outcomes), f"map<string, struct<{_OUTCOME_SCHEMA}>>")
+        by_priority = by_priority.cast(f"map<long, struct<{_OUTCOME_SCHEMA}>>")
+        return rows.withColumn(name, by_priority[priority])
+
+    def _tests(self, rows: DataFrame, fields: Fields) -> tuple[DataFrame, dict[int, Column]]:
         """``rows`` with each tested field lower-cased once, and the test of each rule on them."""
-        aliases = {name: f"_field{i}" for i, name in enumerate(sorted(self.fields & set(fields)))}
-        lowered = {alias: F.lower(fields[name].cast("string")) for name, alias in aliases.items()}
-        texts = {name: F.col(alias) for name, alias in aliases.items()}
-        tests = {}
-        for rank, conditions in enumerate(self._conditions):
-            if usable := [texts[name].contains(text) for name, text in conditions if name in texts]:
-                tests[rank] = reduce(or_, usable)
+        usable = [row for row in self._inline if row.needle and fields.offers(row.field)]
+        aliases = {name: f"_field{i}" for i, name in enumerate(sorted({r.field for r in usable}))}
+        tests = {
+            priority: reduce(or_, (F.col(aliases[row.field]).contains(row.needle) for row in own))
+            for priority, own in groupby(usable, lambda row: row.priority)
+        }
+        lowered = {alias: fields.text(name) for name, alias in aliases.items()}
         return rows.withColumns(lowered), tests
 
 
@@ -105,13 +161,9 @@ def apply_rules(lines: DataFrame, rules: RuleSet) -> DataFrame:
 
     What the rule leaves unset, or all four if none matches, takes its default. Works on streams.
     """
-    columns = {"rule_priority": F.col("_rule.priority"), **rule_columns("_rule", F.lit(UNKNOWN))}
-    return (
-        rules.match_first(lines, rules.line_fields(lines))
-        .withColumn("_rule", rules.outcome("rule_rank"))
-        .withColumns(columns)
-        .drop("rule_rank", "_rule")
-    )
+    matched = rules.match_first(lines.drop("rule_priority"), Fields.of_line(lines))
+    ruled = rules.with_outcome(matched, "_rule", F.col("rule_priority"))
+    return ruled.withColumns(rule_columns("_rule", F.lit(UNKNOWN))).drop("_rule")
 
 
 def changed_labels(stored: DataFrame, rules: RuleSet) -> DataFrame:

@@ -1,12 +1,14 @@
 """Model templates: the key under which a line's label is remembered.
 
 A *predictor* turns a list of messages into as many templates. Callers hand over a factory, which
-is called once in each task, so a model is loaded on the executors and never serialised. Without
-one, the weak template is used: it is what a template model is trained to answer.
+is called once in each task, so a model is loaded on the executors and never serialised; or a
+``TemplateModel``, such as a loaded checkpoint. Without either, the weak template is used: it is
+what a template model is trained to answer.
 """
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched
 
 import pandas as pd
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logmill.functions import masks
 from logmill.functions.headers import without_stamp
-from logmill.functions.text import strip
+from logmill.functions.text import signature, single_spaced, strip
 from logmill.operators.parsing import with_template
 from logmill.runtime.sizes import look_up
 
@@ -35,30 +37,68 @@ TEMPLATED_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class TemplateModel:
+    """A predictor as a step on tables: ``answer`` adds ``_answer`` for the column ``_message``.
+
+    Two models with the same ``identity`` must give the same answers.
+    """
+
+    identity: str
+    answer: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def native(cls, identity: str, steps: Sequence[Callable[[Column], Column]]) -> "TemplateModel":
+        """The model whose answer is the message after some column expressions."""
+        return cls(identity, lambda rows: with_template(rows, "_answer", "_message", steps))
+
+    @classmethod
+    def in_tasks(cls, identity: str, factory: PredictorFactory) -> "TemplateModel":
+        """The model that asks a predictor in each task.
+
+        That costs far more than a shuffle, so outside streams it sees each distinct message once.
+        """
+
+        def answer(rows: DataFrame) -> DataFrame:
+            asked = {"_answer": model_answer("_message", factory)}
+            if rows.isStreaming:
+                return rows.withColumns(asked)
+            tasks = rows.sparkSession.sparkContext.defaultParallelism
+            distinct = rows.select("_message").distinct().repartition(tasks)
+            return look_up(rows, distinct.withColumns(asked), "_message")
+
+        return cls(identity, answer)
+
+
+AnyPredictor = TemplateModel | PredictorFactory | None
+
+WEAK_TEMPLATES = TemplateModel.native("weak-template", masks.WEAK)
+SIGNATURES = TemplateModel.native("signature", (single_spaced, signature))
+
+
+def as_model(predictor: AnyPredictor) -> TemplateModel:
+    """Any kind of predictor as a model. A factory is known by its module and name."""
+    if predictor is None or isinstance(predictor, TemplateModel):
+        return predictor or WEAK_TEMPLATES
+    named = getattr(predictor, "func", predictor)
+    name = getattr(named, "__qualname__", type(named).__qualname__)
+    return TemplateModel.in_tasks(f"{named.__module__}:{name}", predictor)
+
+
 def with_prediction(
-    rows: DataFrame, name: str, message: Column, predictor: PredictorFactory | None = None
+    rows: DataFrame, name: str, message: Column, predictor: AnyPredictor = None
 ) -> DataFrame:
     """Add the stripped answer of the predictor for ``message`` as the column ``name``.
 
-    An empty message or a failed prediction gives the empty string. A caller's model costs far
-    more than a shuffle, so outside streams it sees each distinct message once.
+    An empty message or a failed prediction gives the empty string.
     """
-    messages = rows.withColumn("_message", message)
-    if predictor is None:
-        answered = with_template(messages, "_answer", "_message", masks.WEAK)
-    elif rows.isStreaming:
-        answered = messages.withColumn("_answer", model_answer("_message", predictor))
-    else:
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
-        distinct = messages.select("_message").distinct().repartition(tasks)
-        answers = distinct.withColumn("_answer", model_answer("_message", predictor))
-        answered = look_up(messages, answers, "_message")
+    answered = as_model(predictor).answer(rows.withColumn("_message", message))
     answer = F.coalesce(strip("_answer"), F.lit(""))
     return answered.withColumn(name, answer).drop("_message", "_answer")
 
 
 def generate_templates(
-    lines: DataFrame, predictor: PredictorFactory | None = None, keep_stamp: bool = False
+    lines: DataFrame, predictor: AnyPredictor = None, keep_stamp: bool = False
 ) -> DataFrame:
     """Add the ``model_template`` of ``raw``.
 
@@ -70,7 +110,7 @@ def generate_templates(
 
 
 def templated_records(
-    parsed: DataFrame, predictor: PredictorFactory | None = None, dataset: str = COMBINED_DATASET
+    parsed: DataFrame, predictor: AnyPredictor = None, dataset: str = COMBINED_DATASET
 ) -> DataFrame:
     """The parsed rows that have a message, as ``TEMPLATED_SCHEMA`` with their model template.
 

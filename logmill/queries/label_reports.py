@@ -51,6 +51,11 @@ def unlabelled_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.unlabelled_backlog(_labelling(spark, tables_dir).lines, UPLOAD_KEY)
 
 
+def detect_label_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hours in which a label is at least three deviations above its day before."""
+    return reports.label_bursts(_labelling(spark, tables_dir).lines, UPLOAD_KEY)
+
+
 def mode_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines by the three labels that the three modes give them."""
     knowledge = load_knowledge(scratch_store(spark, tables_dir))
