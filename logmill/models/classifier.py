@@ -1,38 +1,39 @@
 """A label classifier for templates, trained on hand-labelled lines.
 
 A template with several examples takes their majority label. Any other is classified by naive
-Bayes over its words, which is what covers templates that no example has.
+Bayes over its words, which is what covers templates that no example has. The model is two tables
+that are only ever joined, so it may have any number of labels and words.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.runtime import files
-from logmill.runtime.sizes import collect_setting, look_up
-
-# The Bayes model is a labels-by-features matrix that every executor holds: at most 128 MB.
-HASHED_FEATURES = 1 << 14
-MAX_LABELS = 1_000
+from logmill.runtime.scratch import materialize
+from logmill.runtime.sizes import look_up
 
 SMOOTHING = 0.1
 VOTES_FOR_MAJORITY = 2
 
 _VOTE_SCHEMA = "model_template string, label string, votes long"
+_EVIDENCE_SCHEMA = "word string, label string, gain long, prior long, cost long"
 _WORD_OR_SIGN = r"[\p{L}_]++|[\p{P}\p{S}]"
+# Logarithms are kept as whole millionths, so that their sums do not depend on the order of rows.
+_UNITS = 1e6
 
 
 @dataclass(frozen=True)
 class LabelClassifier:
-    """A saved model. ``bayes`` is None if it was trained on no examples."""
+    """A saved model: the ``votes`` of the examples, and the ``evidence`` of each word for a label.
+
+    A label's score is its ``prior``, plus the ``gain`` of each word that its examples have, less
+    its ``cost`` for every word. All templates have the empty word, which names the commonest label.
+    """
 
     votes: DataFrame
-    labels: list[str]
-    bayes: NaiveBayesModel | None
+    evidence: DataFrame
 
     @classmethod
     def train(cls, examples: DataFrame, path: str) -> "LabelClassifier":
@@ -40,38 +41,43 @@ class LabelClassifier:
         spark = examples.sparkSession
         votes = examples.groupBy("model_template", "label").agg(F.count("*").alias("votes"))
         votes.write.parquet(files.join(path, "votes"))
-        votes = _read_votes(spark, path)
-        if labels := _labels(votes):
-            target = F.array_position(F.lit(labels), F.col("label")) - 1
-            trainer = NaiveBayes(labelCol="target", weightCol="votes", smoothing=SMOOTHING)
-            bayes = trainer.fit(_with_features(votes).withColumn("target", target))
-            bayes.save(files.join(path, "bayes"))
+        _evidence(_read_votes(spark, path)).write.parquet(files.join(path, "evidence"))
         return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LabelClassifier":
         """The model that ``train`` saved at ``path``."""
         votes = _read_votes(spark, path)
-        labels = _labels(votes)
-        bayes = NaiveBayesModel.load(files.join(path, "bayes")) if labels else None
-        return cls(votes, labels, bayes)
+        return cls(votes, spark.read.schema(_EVIDENCE_SCHEMA).parquet(files.join(path, "evidence")))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_label`` and its ``confidence`` for each ``model_template``."""
-        if self.bayes is None:
-            return rows.selectExpr("*", "string(NULL) AS predicted_label", "0D AS confidence")
-        # Scoring is the costly step, so it is done once per template and on all cores.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        templates = rows.select("model_template").distinct().repartition(cores)
-        scored = self.bayes.transform(_with_features(templates))
-        guess = F.struct(
-            F.get(F.lit(self.labels), F.col("prediction").cast("int")).alias("predicted_label"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
+        """Add ``predicted_label`` and its ``confidence`` for each ``model_template``.
+
+        Only the commonest label and those that share a word with the template are considered.
+        """
+        templates = rows.select("model_template").distinct().withColumn("words", _words())
+        score = F.sum("gain") + F.max(F.col("prior") - F.col("cost") * F.col("length"))
+        ranked = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("loss"), "label")))
+        best = F.col("ranked")[0]
+        weights = F.transform("ranked", lambda each: F.exp((best.loss - each.loss) / _UNITS))
+        odds = F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
+        guess = F.struct(best.label.alias("predicted_label"), (1 / odds).alias("confidence"))
+        answers = (
+            templates.select(
+                "model_template",
+                F.size("words").alias("length"),
+                F.explode(F.array_append("words", "")).alias("word"),
+            )
+            .join(self.evidence, "word")
+            .groupBy("model_template", "label")
+            .agg(score.alias("score"))
+            .groupBy("model_template")
+            .agg(ranked.alias("ranked"))
+            .join(self._majorities(), "model_template", "left")
+            .select("model_template", F.coalesce("majority", guess).alias("answer"))
         )
-        answers = scored.join(self._majorities(), "model_template", "left").select(
-            "model_template", F.coalesce("majority", guess).alias("answer")
-        )
-        return look_up(rows, answers, "model_template").select(*rows.columns, "answer.*")
+        answered = look_up(rows, answers, "model_template").select(*rows.columns, "answer.*")
+        return answered.fillna(0.0, "confidence")
 
     def _majorities(self) -> DataFrame:
         total = F.sum("votes")
@@ -88,12 +94,23 @@ def _read_votes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_VOTE_SCHEMA).parquet(files.join(path, "votes"))
 
 
-def _labels(votes: DataFrame) -> list[str]:
-    rows = collect_setting(votes.select("label").distinct(), MAX_LABELS, "labels")
-    return sorted(row.label for row in rows)
+def _words() -> Column:
+    found = F.regexp_extract_all(F.lower("model_template"), F.lit(_WORD_OR_SIGN), 0)
+    return F.array_distinct(found)
+
 
+def _evidence(votes: DataFrame) -> DataFrame:
+    def logarithm(value: Column) -> Column:
+        return F.round(F.log(value) * _UNITS).cast("long")
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(F.lower("model_template"), F.lit(_WORD_OR_SIGN), 0)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES)
-    return hashing.setBinary(True).transform(rows.withColumn("words", words))
+    seen = votes.select("label", "votes", F.explode(F.array_append(_words(), "")).alias("word"))
+    counts = materialize(seen.groupBy("word", "label").agg(F.sum("votes").alias("count")))
+    is_word, count = F.col("word") != "", F.col("count")
+    examples = F.sum(F.when(~is_word, count))
+    smoothed_words = F.sum(count) - examples + SMOOTHING * counts.select("word").distinct().count()
+    labels = counts.groupBy("label").agg(
+        logarithm(examples).alias("prior"), logarithm(smoothed_words).alias("cost")
+    )
+    commonest = counts.where(~is_word).orderBy(F.desc("count"), "label").limit(1)
+    gain = F.when(is_word, logarithm(1 + count / SMOOTHING)).otherwise(0)
+    return look_up(counts.where(is_word).union(commonest), labels, "label").withColumn("gain", gain)

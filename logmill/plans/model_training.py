@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.labels import is_resolved
+from logmill.models.checkpoints import latest_checkpoint
 from logmill.models.classifier import LabelClassifier
-from logmill.models.masker import TemplateMasker
+from logmill.models.masker import load_masker, train_masker
 from logmill.operators.examples import usable_examples
 from logmill.operators.parsing import where_computed
-from logmill.operators.templates import generate_templates, model_answer
+from logmill.operators.templates import generate_templates, with_prediction
 from logmill.operators.training import TRAIN, VAL, split_train_val
 from logmill.runtime import files
 from logmill.runtime.scratch import materialize, materialize_summed
@@ -23,18 +24,19 @@ MODEL = "model"
 VALIDATION_REPORT = "validation.json"
 
 
-def learn_template_masker(pairs: DataFrame, key: Sequence[str], output_dir: str) -> DataFrame:
-    """Train a ``TemplateMasker`` on the train split of ``pairs`` and apply it to all of them.
+def learn_template_masker(pairs: DataFrame, key: Sequence[str], model_dir: str) -> DataFrame:
+    """Train a masker on the train split of ``pairs``, save it, and apply it to all of them.
 
-    Adds ``split``, ``predicted_template`` and whether that is ``correct``.
+    Adds ``split``, ``predicted_template`` and whether that is ``correct``. The new checkpoint of
+    ``model_dir`` also holds the validation report.
     """
     split = materialize(split_train_val(pairs, key))
-    train = split.where(F.col("split") == TRAIN)
-    masker = TemplateMasker.train(train, files.join(output_dir, MODEL))
-    answer = F.coalesce(model_answer("message", masker.predictor()), F.lit(""))
+    train_masker(split.where(F.col("split") == TRAIN), model_dir)
+    checkpoint, _ = latest_checkpoint(pairs.sparkSession, model_dir)
+    masker = load_masker(pairs.sparkSession, checkpoint)
+    predicted = with_prediction(split, "predicted_template", F.col("message"), masker)
     correct = F.col("predicted_template") == F.col("template")
-    predicted = split.withColumn("predicted_template", answer)
-    return _validated(predicted, correct, output_dir).withColumn("correct", correct)
+    return _validated(predicted, correct, checkpoint).withColumn("correct", correct)
 
 
 def learn_label_classifier(examples: DataFrame, output_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ They go through Hadoop's ``FileSystem``, so they reach every store that the sess
 """
 
 import re
-from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -44,9 +43,11 @@ def uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """``path`` from the top of its file system, without scheme and host."""
-    return unquote(urlsplit(uri(spark, path)).path)
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a small folder; none if it does not exist."""
+    system, location = resolve(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries]
 
 
 def any_data_file(spark: SparkSession, path: str) -> str | None:
@@ -67,21 +68,16 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def read_bytes(spark: SparkSession, path: str, most: int | None = None) -> bytes:
-    """The content of a small file, or the first ``most`` bytes of any file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     system, location = resolve(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes() if most is None else stream.readNBytes(most))
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
-    return read_bytes(spark, path).decode()
-
-
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file. Fails if the file exists."""
     system, location = resolve(spark, path)

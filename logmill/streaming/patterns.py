@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings
 from logmill.operators.parsing import clean_lines, drop_empty
-from logmill.operators.templates import PredictorFactory, generate_templates
+from logmill.operators.templates import AnyPredictor, generate_templates
 from logmill.plans.upkeep import TRACKED_CLUSTERS, tracked_changes
 from logmill.runtime.sizes import without_keys
 from logmill.sources.store import APPEND, UPSERT, Store
@@ -38,7 +38,7 @@ def stream_mine_clusters(
 def stream_new_templates(
     lines: DataFrame,
     store: Store,
-    predictor: PredictorFactory | None = None,
+    predictor: AnyPredictor = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Add to ``NEW_TEMPLATES``, once, the first line of each template that the memory lacks."""

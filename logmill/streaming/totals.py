@@ -12,7 +12,7 @@ from logmill.functions.headers import hour_of
 from logmill.operators.memory import enrich_labels
 from logmill.operators.parsing import clean_lines, drop_empty, where_computed, with_bracket_time
 from logmill.operators.rules import RuleSet, apply_rules
-from logmill.operators.templates import PredictorFactory, generate_templates
+from logmill.operators.templates import AnyPredictor, generate_templates
 from logmill.sources.store import UPSERT, Store
 from logmill.sources.tables import Table
 from logmill.streaming.running import start_into_store
@@ -32,7 +32,7 @@ LABEL_WINDOWS = Table(
 def stream_template_counts(
     lines: DataFrame,
     store: Store,
-    predictor: PredictorFactory | None = None,
+    predictor: AnyPredictor = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep each template's number of lines and first and last event time in ``TEMPLATE_TOTALS``."""

@@ -4,20 +4,25 @@ import json
 import math
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from logmill.models import finetuning
+from logmill.models.alignment import align_words
 from logmill.models.classifier import LabelClassifier
-from logmill.models.masker import TemplateMasker
+from logmill.models.masker import load_masker, train_masker
+from logmill.models.serving import load_model
+from logmill.models.tagger import ACTIONS, EditTagger
+from logmill.operators import tokenizing
 from logmill.operators.templates import generate_templates
-from logmill.operators.tokenizing import tokenize_pairs
+from logmill.operators.tokenizing import LongestPieceTokenizer, tokenize_pairs
 from logmill.operators.training import split_train_val
 from logmill.plans import model_training
-from logmill.queries import training
-from logmill.sources.tables import CORPUS_LINES, LABELLED_EXAMPLES, read_table
-from tests.brute_force import labels
+from logmill.queries import labelling, training
+from logmill.sources.tables import CORPUS_LINES, LABELLED_EXAMPLES, SUBWORD_VOCAB, read_table
+from tests.brute_force import labels, text
 from tests.brute_force.tables import grouped, load
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame, settings, values
 
 PAIR_SCHEMA = "message string, template string"
 
@@ -52,24 +57,74 @@ def test_the_masker_is_right_on_held_out_lines(spark, folder):
     assert sum(row.correct for row in val) / len(val) > 0.9
 
 
-def test_the_masker_learns_whatever_the_pairs_show(spark, tmp_path):
-    pairs = [(f"user=@{name} paid 12345", "user=<HOST> paid 12345") for name in ("tom", "kim")]
-    masker = TemplateMasker.train(frame(spark, pairs, PAIR_SCHEMA), str(tmp_path / "model"))
-    answers = masker.predictor()()(["user=@joy  took 99999", "10.0.0.1"])
-    assert answers == ["user=<HOST> took 99999", "10.0.0.1"]
+def answers(spark, model, *messages):
+    lines = frame(spark, enumerate(messages), "n long, raw string")
+    return [answer for _, answer in values(generate_templates(lines, model), "n", "model_template")]
 
 
-def test_a_trained_masker_serves_as_predictor(spark, folder):
-    found = values(training.generate_templates_with_model(spark, folder), "raw", "model_template")
-    weak = {row["raw"]: row["model_template"] for row in load(folder).described}
-    assert len(found) == len(load(folder).lines)
-    assert sum(weak[raw] == template for raw, template in found) / len(found) > 0.9
+@pytest.mark.parametrize("most_sent", [0, 100], ids=["joined", "sent"])
+def test_the_masker_learns_whatever_the_pairs_show(spark, tmp_path, most_sent):
+    pairs = [(f"user=@{name} paid 12345", "user=<HOST> paid 12345") for name in ("tom", "kim")]
+    pairs.append(("got <no user> from #777", "got <NUM> from #<NUM>"))
+    train_masker(frame(spark, pairs, PAIR_SCHEMA), str(tmp_path))
+    masker = load_masker(spark, str(tmp_path), most_sent)
+    found = answers(spark, masker, "user=@joy  took 99999", "10.0.0.1", "<up here> #123", "")
+    assert found == ["user=<HOST> took 99999", "10.0.0.1", "<NUM> #<NUM>", ""]
+
+
+def test_the_highest_checkpoint_is_served_or_else_the_folder_itself(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        load_model(spark, str(tmp_path / "absent"))
+    (tmp_path / "checkpoint-8").mkdir()
+    for tag in ("<IP>", "<HEX>"):
+        train_masker(frame(spark, [("123", tag)], PAIR_SCHEMA), str(tmp_path))
+    latest, earlier = (load_model(spark, str(tmp_path / name)) for name in ("", "checkpoint-9"))
+    assert answers(spark, latest, "456") + answers(spark, earlier, "456") == ["<HEX>", "<IP>"]
+    assert latest.identity != earlier.identity
+
+
+def test_a_model_trained_on_the_corpus_labels_unseen_uploads(spark, folder):
+    result, tables = labelling.train_and_serve_model(spark, folder), load(folder)
+    served = dict(values(result, "raw", "model_template"))
+    right = sum(served[row["raw"]] == row["model_template"] for row in tables.described)
+    assert right / len(tables.lines) > 0.9
+    labeller = labels.Labeller(tables, served.get)
+    labeller.memory["template"].clear()
+    assert_same_rows(result, labeller.label(tables.lines, "both"))
+
+
+def test_a_tag_for_several_words_is_aligned_with_the_first(folder):
+    message, template = "got <no such user> from node error", "got <NUM> from node error"
+    aligned = ["got", "<NUM>", "", "", "from", "node", "error"]
+    assert align_words(message.split(), template.split()) == aligned
+    assert align_words(message.split(), "got <NUM> from no".split(), cut_short=True) == aligned[:5]
+    assert align_words("a=<b c>, '' d".split(), "a=<NUM>, d".split()) == ["a=<NUM>", ",", "", "d"]
+
+    vocabulary = load(folder).vocabulary
+    tagger, tokenizer = EditTagger(vocabulary), LongestPieceTokenizer(vocabulary)
+    ids = (np.array([*tokenizer.encode(each), tokenizer.end_id]) for each in (message, template))
+    taught = zip(*tagger.lesson(*ids), strict=True)
+    written = "".join(ACTIONS[step] if step else tagger.pieces[token] for token, step in taught)
+    assert written.replace("\u2581", "") == template.replace(" ", "")
+
+
+def test_training_does_not_depend_on_the_parallelism(spark, odd_dir, tmp_path, monkeypatch):
+    vocabulary, key, outcomes = read_table(spark, odd_dir, SUBWORD_VOCAB), CORPUS_LINES.key, []
+    pairs = split_train_val(training.tokenize_training_pairs(spark, odd_dir), key)
+    for cores in (1, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            output = str(tmp_path / str(cores))
+            spread = pairs.repartition(cores)
+            report = finetuning.finetune(spread, key, vocabulary, output, epochs=2)
+        outcomes.append((report.collect(), load_model(spark, output).identity))
+    assert outcomes[0] == outcomes[1]
 
 
 def test_the_tagger_improves_and_its_best_checkpoint_templates_unseen_lines(
     spark, folder, tmp_path
 ):
-    vocabulary, key = load(folder).vocabulary, CORPUS_LINES.key
+    vocabulary, key = read_table(spark, folder, SUBWORD_VOCAB), CORPUS_LINES.key
     pairs = split_train_val(training.tokenize_training_pairs(spark, folder), key)
     epochs = finetuning.finetune(pairs, key, vocabulary, str(tmp_path / "base")).collect()
     (best,) = (epoch for epoch in epochs if epoch.is_best)
@@ -77,8 +132,8 @@ def test_the_tagger_improves_and_its_best_checkpoint_templates_unseen_lines(
     assert best.val_loss == min(epoch.val_loss for epoch in epochs) < epochs[0].val_loss
     assert best.val_accuracy > 0.7
 
-    predictor = finetuning.load_predictor(spark, str(tmp_path / "base"), vocabulary)
-    found = values(training.generate_templates(spark, folder, predictor), "raw", "model_template")
+    served = training.generate_templates_with_model(spark, folder, str(tmp_path / "base"))
+    found = values(served, "raw", "model_template")
     weak = {row["raw"]: row["model_template"] for row in load(folder).described}
     assert sum(weak[raw] == template for raw, template in found) / len(found) > 0.7
 
@@ -107,6 +162,14 @@ def test_the_classifier_is_right_on_held_out_examples(spark, folder, tmp_path):
     assert sorted(again.collect()) == sorted(rows)
 
 
+def test_the_classifier_takes_any_number_of_labels(spark, tmp_path):
+    word = "translate(string(id), '0123456789', 'abcdefghij')"
+    examples = spark.range(3000).selectExpr(f"'at ' || {word} model_template", f"{word} label")
+    unseen = frame(spark, [("cjjj at last",), ("nothing known",)], "model_template string")
+    predicted = LabelClassifier.train(examples, str(tmp_path / "model")).predict(unseen)
+    assert values(predicted, "predicted_label") == ["a", "cjjj"]
+
+
 @pytest.mark.parametrize("tables_dir", ["folder", "odd_dir"])
 def test_suggestions_follow_unanimous_examples(spark, request, tables_dir):
     folder = request.getfixturevalue(tables_dir)
@@ -155,3 +218,13 @@ def test_the_callers_tokenizer_is_used_and_must_keep_tags_whole(spark):
     assert values(encoded, "input_ids", "label_ids") == [([1, 2, 0], [1, 5, 0])]
     with pytest.raises(Exception, match="does not keep <IP> as one token"):
         tokenize_pairs(pairs, by_character).collect()
+
+
+def test_no_piece_reaches_into_a_tag_and_tasks_read_a_large_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_PIECES_SENT", 3)
+    pieces = ["</s>", "<unk>", "\u2581", "\u2581<", "<NUM>s", "s", *text.ALLOWED]
+    vocabulary = frame(spark, enumerate(pieces), SUBWORD_VOCAB.schema)
+    pairs = frame(spark, [("<x", "<NUM>s")], PAIR_SCHEMA)
+    encoded = tokenize_pairs(pairs, tokenizing.longest_piece_tokenizer(vocabulary))
+    tag = pieces.index("<NUM>")
+    assert values(encoded, "input_ids", "label_ids") == [([3, 1, 0], [2, tag, 5, 0])]
