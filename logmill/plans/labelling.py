@@ -19,6 +19,7 @@ from logmill.operators.labelling import (
 from logmill.operators.memory import Memory
 from logmill.operators.mining.catalog import catalog_changes
 from logmill.operators.rules import RuleSet
+from logmill.operators.templates import WEAK_TEMPLATES, AnyPredictor, as_model
 from logmill.runtime import files
 from logmill.runtime.scratch import run_together
 from logmill.sources.stage_files import read_csv, write_csv
@@ -37,6 +38,32 @@ MEMORY_TABLES = {TEMPLATE: TEMPLATE_MEMORY, CLUSTER: CLUSTER_MEMORY, METADATA: L
 LEARNED = "learned"
 LABELLED, LABEL_COUNTS = "labelled", "label_counts"
 
+# The store's note of the predictor whose templates are the keys of its template memory.
+PREDICTOR = "predictor"
+
+
+class WrongPredictorError(ValueError):
+    """The template memory was made with another predictor, so its keys would not be found."""
+
+
+def stored_predictor(store: Store) -> str | None:
+    """The identity of the store's predictor, or None while any may still be chosen.
+
+    The template memory of a base folder is that of the default predictor.
+    """
+    seeded = store.base and files.exists(store.spark, TEMPLATE_MEMORY.path(store.base))
+    return store.note(PREDICTOR) or (WEAK_TEMPLATES.identity if seeded else None)
+
+
+def require_predictor(store: Store, predictor: AnyPredictor) -> None:
+    """Raise ``WrongPredictorError`` unless ``predictor`` fits the store's template memory."""
+    stored, given = stored_predictor(store), as_model(predictor).identity
+    if stored not in (None, given):
+        raise WrongPredictorError(
+            f"the template memory of {store.root} belongs to the predictor {stored}, not {given}; "
+            "use that one, or migrate the memory"
+        )
+
 
 def load_memory(store: Store) -> Memory:
     """The three memories of a store. One that was never saved is empty."""
@@ -45,6 +72,7 @@ def load_memory(store: Store) -> Memory:
 
 def load_knowledge(store: Store, **options) -> Knowledge:
     """A store's rules, memories and catalog. ``options`` are further fields of ``Knowledge``."""
+    require_predictor(store, options.get("predictor"))
     rules = RuleSet(store.read(LABEL_RULES))
     return Knowledge(rules, load_memory(store), store.read(SAVED_CLUSTERS), **options)
 
@@ -53,7 +81,7 @@ def write_learned(store: Store, version: Version, labelling: Labelling) -> None:
     """Write the lessons and the changed clusters into one version.
 
     They must be saved together: a cluster's label means nothing without the catalog that gave
-    the cluster its id.
+    the cluster its id, nor a template's without the predictor that made it.
     """
     additions = {}
     for kind, lessons in labelling.lessons.items():
@@ -62,6 +90,7 @@ def write_learned(store: Store, version: Version, labelling: Labelling) -> None:
             additions[MEMORY_TABLES[kind]] = lessons.entries.withColumn("origin", F.lit(LEARNED))
     clusters = {}
     if labelling.mined is not None:
+        version.notes[PREDICTOR] = as_model(labelling.knowledge.predictor).identity
         saved = labelling.knowledge.catalog
         clusters[SAVED_CLUSTERS] = catalog_changes(labelling.mined, labelling.order, saved)
     store.write(version, append=additions, upsert=clusters)

@@ -12,13 +12,11 @@ from logmill.operators.memory import Memory, unsaved_entries
 from logmill.operators.mining.catalog import catalog_changes, saved_size
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings, mine_clusters
 from logmill.operators.rules import RuleSet, apply_rules, changed_labels
-from logmill.operators.templates import PredictorFactory
-from logmill.plans.labelling import MEMORY_TABLES, load_memory
+from logmill.operators.templates import AnyPredictor, as_model
+from logmill.plans.labelling import MEMORY_TABLES, PREDICTOR, load_memory
 from logmill.runtime.scratch import materialize_counted, materialize_summed
-from logmill.runtime.sizes import collect_setting
-from logmill.sources.arrivals import MAX_FILES
 from logmill.sources.config import memory_entries, parse_memory_files, read_rules
-from logmill.sources.stage_files import MissingColumnsError, read_csv
+from logmill.sources.stage_files import MissingColumnsError, in_file_order, read_csv
 from logmill.sources.store import Store
 from logmill.sources.tables import (
     LABEL_RULES,
@@ -36,6 +34,7 @@ UPDATED_CLUSTERS = SAVED_CLUSTERS.extended("new_lines long, change string")
 TRACKED_CLUSTERS = SAVED_CLUSTERS.extended(
     "first_upload_id long, first_line_no long, last_upload_id long"
 )
+SKIPPED_FILES = Table("skipped_files", "file_name string", ("file_name",))
 RULED_LINES = Table(
     "ruled_lines",
     f"{UPLOAD_LINES.schema}, rule_priority long, final_label string, severity string, "
@@ -62,7 +61,7 @@ def load_catalog(saved: DataFrame, store: Store) -> None:
 
 
 def bootstrap_template_memory(
-    examples_csv: str, store: Store, predictor: PredictorFactory | None = None
+    examples_csv: str, store: Store, predictor: AnyPredictor = None
 ) -> DataFrame:
     """Build a store's first template memory from hand-labelled examples, and return it.
 
@@ -78,34 +77,38 @@ def bootstrap_template_memory(
     except (FileNotFoundError, MissingColumnsError) as error:
         logger.warning("no template memory built: %s", error)
         return store.read(BOOTSTRAPPED_MEMORY)
-    place = F.struct("example_id", F.input_file_name(), F.monotonically_increasing_id())
-    ordered = examples.withColumn("example_id", place)
+    numbered, _ = in_file_order(examples, "place")
+    ordered = numbered.withColumn("example_id", F.struct("example_id", "place"))
     memory, totals = materialize_summed(
         bootstrap_memory(ordered, predictor).withColumn("origin", F.lit("examples")),
         {"templates": F.lit(1), "conflicts": F.col("conflicts")},
     )
     logger.info("template memory built: %(templates)d templates, %(conflicts)d conflicts", totals)
-    store.commit(snapshot={BOOTSTRAPPED_MEMORY: memory})
+    made_by = {PREDICTOR: as_model(predictor).identity}
+    store.commit(notes=made_by, snapshot={BOOTSTRAPPED_MEMORY: memory})
     return store.read(BOOTSTRAPPED_MEMORY)
 
 
 def import_label_memory(config_files: DataFrame, store: Store) -> DataFrame:
     """Add the entries of JSON label maps to the memories, and return all entries as now saved.
 
-    No saved entry is overwritten. Unreadable files are reported and skipped.
+    No saved entry is overwritten. Unreadable files are skipped, and listed in ``SKIPPED_FILES``.
     """
     unreadable = F.isnull("entries")
     parsed, failures = materialize_counted(parse_memory_files(config_files), weight=unreadable)
-    if failures:
-        names = parsed.where(unreadable).select("file_name")
-        for row in collect_setting(names, MAX_FILES, "unreadable files"):
-            logger.warning("skipping %s: it holds no JSON object", row.file_name)
     entries, counts = materialize_summed(
         unsaved_entries(memory_entries(parsed), load_memory(store)),
         {kind: F.col("kind") == kind for kind in KINDS},
     )
     by_kind = Memory.from_entries(entries).by_kind()
-    if additions := {MEMORY_TABLES[kind]: by_kind[kind] for kind in KINDS if counts[kind]}:
+    additions = {MEMORY_TABLES[kind]: by_kind[kind] for kind in KINDS if counts[kind]}
+    if failures:
+        skipped = parsed.where(unreadable).select("file_name")
+        first = skipped.agg(F.min("file_name")).first()[0]
+        logger.warning("skipping %s and %d more files without a JSON object", first, failures - 1)
+        if not (unlisted := skipped.subtract(store.read(SKIPPED_FILES))).isEmpty():
+            additions[SKIPPED_FILES] = unlisted
+    if additions:
         store.commit(append=additions)
     return load_memory(store).entries().fillna("saved", "origin")
 

@@ -1,6 +1,6 @@
-"""Checks that stand before every broadcast and every collect."""
+"""Joins whose strategy follows from the checked size of one side."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.runtime.scratch import materialize
@@ -33,11 +33,3 @@ def without_keys(rows: DataFrame, known: DataFrame, key: list[str]) -> DataFrame
     """
     marked = rows.join(known.select(*key, F.lit(True).alias("_known")), key, "left")
     return marked.where(F.isnull("_known")).drop("_known")
-
-
-def collect_setting(rows: DataFrame, most: int, what: str) -> list[Row]:
-    """All rows of a table that configures a job; an error if it is too large to be one."""
-    fetched = rows.take(most + 1)
-    if len(fetched) > most:
-        raise ValueError(f"more than {most:,} {what}")
-    return fetched

@@ -9,7 +9,7 @@ earlier version readable. A store has one writer at a time.
 import json
 import uuid
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,15 +21,26 @@ from logmill.sources.tables import Table, no_rows
 
 APPEND, UPSERT, SNAPSHOT = "append", "upsert", "snapshot"
 
+# After so many versions their manifests are copied into one file, so that opening reads few files.
+_VERSIONS_PER_INDEX = 256
+
 
 @dataclass(frozen=True)
 class Version:
-    """A manifest: where a version's files lie, and how each of its tables is to be applied."""
+    """A manifest: where a version's files lie, and how each of its tables is to be applied.
+
+    ``extents`` may give, for a table, the lowest and highest value of its first key column and its
+    number of rows. ``absorbs`` may name the earlier versions whose rows of a table this one holds
+    in their place. ``notes`` are facts about the store that hold until they are noted anew.
+    """
 
     number: int
     folder: str
     tables: dict[str, str]
     tag: str | None = None
+    extents: dict[str, list[int]] = field(default_factory=dict)
+    absorbs: dict[str, list[int]] = field(default_factory=dict)
+    notes: dict[str, str] = field(default_factory=dict)
 
 
 class Store:
@@ -47,6 +58,11 @@ class Store:
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
+        while len(self._versions) % _VERSIONS_PER_INDEX == 0:
+            if not files.exists(self.spark, path := self._index(len(self._versions) + 1)):
+                break
+            manifests = json.loads(files.read_text(self.spark, path))
+            self._versions += (Version(**manifest) for manifest in manifests)
         while files.exists(self.spark, path := self._manifest(len(self._versions) + 1)):
             self._versions.append(Version(**json.loads(files.read_text(self.spark, path))))
         return list(self._versions)
@@ -55,6 +71,11 @@ class Store:
         """The version that was published under ``tag``. Jobs use tags to recognise a replay."""
         return next((version for version in self.versions() if version.tag == tag), None)
 
+    def note(self, name: str) -> str | None:
+        """What was last noted under ``name``."""
+        noted = (version.notes[name] for version in self.versions()[::-1] if name in version.notes)
+        return next(noted, None)
+
     def holds(self, table: Table) -> bool:
         """Whether ``table`` was ever saved, with or without rows."""
         return bool(self._layers(table))
@@ -77,6 +98,22 @@ class Store:
         kept = older.join(newer, list(table.key), "left_anti")
         return latest.select(older.columns).unionByName(kept)
 
+    def read_range(self, table: Table, lowest: int | None, highest: int) -> DataFrame:
+        """The rows of an append-only table whose first key column lies within these bounds.
+
+        No file of a version whose extent lies outside them is listed or opened.
+        """
+        lowest = -(2**63) if lowest is None else lowest
+        outside = {
+            self.path(version, table.name)
+            for version, (low, high, _) in self._extents(table)
+            if high < lowest or highest < low
+        }
+        if not (paths := [path for path in self._layers(table) if path not in outside]):
+            return no_rows(self.spark, table.schema)
+        rows = self.spark.read.schema(table.schema).parquet(*paths)
+        return rows.where(F.col(table.key[0]).between(lowest, highest))
+
     def read_changes(self, table: Table, version: Version) -> DataFrame:
         """The rows that one version wrote to ``table``."""
         if table.name not in version.tables:
@@ -113,10 +150,20 @@ class Store:
         draft = self.path(version, "manifest.json")
         files.create_text(self.spark, draft, json.dumps(asdict(version)))
         files.rename_to_new(self.spark, draft, self._manifest(version.number))
+        if version.number % _VERSIONS_PER_INDEX == 0:
+            indexed = self.versions()[version.number - _VERSIONS_PER_INDEX : version.number]
+            files.create_text(self.spark, draft, json.dumps(list(map(asdict, indexed))))
+            files.rename_to_new(self.spark, draft, self._index(indexed[0].number))
 
-    def commit(self, tag: str | None = None, **changes: Mapping[Table, DataFrame]) -> Version:
+    def commit(
+        self,
+        tag: str | None = None,
+        notes: Mapping[str, str] | None = None,
+        **changes: Mapping[Table, DataFrame],
+    ) -> Version:
         """``begin``, ``write`` and ``publish`` in one go."""
         version = self.begin(tag)
+        version.notes.update(notes or {})
         self.write(version, **changes)
         self.publish(version)
         return version
@@ -127,6 +174,34 @@ class Store:
         if scattered:
             self.commit(snapshot={table: self.read(table) for table in scattered})
 
+    def gather(self, table: Table, max_layers: int = 32, small_rows: int = 1_000_000) -> None:
+        """Rewrite the small versions of an append-only table as one, once there are too many."""
+        small = [(each, extent) for each, extent in self._extents(table) if extent[2] < small_rows]
+        if len(small) <= max_layers:
+            return
+        versions, extents = zip(*small, strict=True)
+        lows, highs, counts = zip(*extents, strict=True)
+        paths = (self.path(version, table.name) for version in versions)
+        rows = self.spark.read.schema(table.schema).parquet(*paths)
+        in_order = rows.repartitionByRange(sum(counts) // small_rows + 1, *table.key)
+        merged = self.begin()
+        merged.extents[table.name] = [min(lows), max(highs), sum(counts)]
+        merged.absorbs[table.name] = [version.number for version in versions]
+        self.write(merged, append={table: in_order.sortWithinPartitions(*table.key)})
+        self.publish(merged)
+
+    def _extents(self, table: Table) -> list[tuple[Version, list[int]]]:
+        """The versions that ``table`` is now read from and whose extent is known."""
+        layers = self._layers(table)
+        return [
+            (version, version.extents[table.name])
+            for version in self.versions()
+            if table.name in version.extents and self.path(version, table.name) in layers
+        ]
+
+    def _index(self, first: int) -> str:
+        return files.join(self.root, "versions", f"from-{first:08d}.json")
+
     def _manifest(self, number: int) -> str:
         return files.join(self.root, "versions", f"{number:08d}.json")
 
@@ -135,9 +210,12 @@ class Store:
         layers = {}
         if self.base and files.exists(self.spark, table.path(self.base)):
             layers[table.path(self.base)] = SNAPSHOT
-        for version in self.versions()[:as_of]:
+        versions = self.versions()
+        for version in versions[:as_of]:
             if how := version.tables.get(table.name):
                 if how == SNAPSHOT:
                     layers.clear()
+                for number in version.absorbs.get(table.name, ()):
+                    del layers[self.path(versions[number - 1], table.name)]
                 layers[self.path(version, table.name)] = how
         return layers

@@ -1,8 +1,8 @@
 """An inbox whose log files are labelled and appended to the master table as they arrive.
 
 The inbox is either a watched folder or a stream of ``file_id, file_path, arrived_at, file_bytes``.
-A file is picked up if it lies at the top level, has one of ``WATCHED_SUFFIXES`` in any case, and
-is the first with its path. Each file is one batch, however many come in a micro-batch.
+A file is picked up if it ``is_watched`` and is the first with its path. Each file is one batch,
+however many come in a micro-batch.
 """
 
 from collections.abc import Callable
@@ -11,18 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logmill.functions.paths import has_suffix
-from logmill.plans.intake import label_files, record_files
-from logmill.plans.master import Master
+from logmill.plans.intake import drain_folder, inbox_jobs, is_watched, label_files, record_files
 from logmill.runtime import files
-from logmill.runtime.scratch import short_lived_tables
+from logmill.runtime.scratch import scratch_path, short_lived_tables
 from logmill.runtime.sizes import without_keys
-from logmill.sources.arrivals import LISTING_SCHEMA, as_listing, decode_arrivals, read_arrivals
+from logmill.sources.arrivals import decode_arrivals
 from logmill.sources.store import Store
-from logmill.streaming.running import FILES_OF_ANY_AGE, start
-
-WATCHED_SUFFIXES = (".log", ".txt", ".csv")
-FILES_PER_MICRO_BATCH = 10_000
+from logmill.streaming.running import start
 
 
 def watch_folder(
@@ -30,25 +25,17 @@ def watch_folder(
 ) -> StreamingQuery:
     """Label the files that appear in ``folder``. They must appear complete, as by a rename.
 
-    Files stay where they are, unless there is an ``archive_dir`` for Spark to move them to once
-    they have been handled. Spark passes over files of zero bytes, so these get no ledger entry.
+    Spark's file stream would overlook empty files and some names, so the stream here only keeps
+    time. At each trigger ``drain_folder`` compares a full listing with the ledger.
     """
     files.require(store.spark, folder)
-    any_case = ("".join(f"[{c}{c.upper()}]" for c in suffix) for suffix in WATCHED_SUFFIXES)
-    archiving = {"cleanSource": "archive", "sourceArchiveDir": archive_dir} if archive_dir else {}
-    scan = store.spark.readStream.format("binaryFile").load(
-        folder,
-        schema=LISTING_SCHEMA,
-        pathGlobFilter=f"*{{{','.join(any_case)}}}",
-        maxFilesPerTrigger=FILES_PER_MICRO_BATCH,
-        **FILES_OF_ANY_AGE,
-        **archiving,
-    )
 
-    def label(listing: DataFrame) -> None:
-        label_files(read_arrivals(listing, folder), store, **options)
+    def look(_tick: DataFrame, _number: int) -> None:
+        with short_lived_tables(store.spark):
+            drain_folder(folder, store, archive_dir, **options)
 
-    return _for_new_files(as_listing(scan), "arrived_at", store, every, label)
+    ticks = store.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return start(ticks.writeStream.foreachBatch(look), scratch_path(store.spark, "watch"), every)
 
 
 def label_inbox(
@@ -83,12 +70,8 @@ def _for_new_files(
     def pick_up(batch: DataFrame, _number: int) -> None:
         first = F.min_by(F.struct(*batch.columns), order).alias("first")
         firsts = batch.groupBy("file_path").agg(first).selectExpr("first.*", "true AS from_inbox")
-        ended = Master(store).closed_jobs().where("from_inbox")
-        taken = ended.withColumnRenamed("source_file", "file_path")
         with short_lived_tables(store.spark):
-            handle(without_keys(firsts, taken, ["file_path"]))
+            handle(without_keys(firsts, inbox_jobs(store), ["file_path"]))
 
-    path = F.col("file_path")
-    watched = ~path.contains("/") & has_suffix(path, *WATCHED_SUFFIXES, ignore_case=True)
-    writer = arriving.where(watched).writeStream.foreachBatch(pick_up)
+    writer = arriving.where(is_watched()).writeStream.foreachBatch(pick_up)
     return start(writer, files.join(store.root, "streams", "inbox"), every)

@@ -3,6 +3,8 @@
 import pyarrow.parquet as pq
 import pytest
 
+from logmill.runtime import files
+from logmill.sources import store as stores
 from logmill.sources.store import Store
 from logmill.sources.tables import Table
 from tests.support import arrow_table, frame, values
@@ -62,3 +64,14 @@ def test_compaction_keeps_the_rows_and_the_past(store):
     assert len({part.rpartition("/")[0] for part in store.read(SIZES).inputFiles()}) == 1
     assert sizes(store) == [("a", 6), ("b", 2)]
     assert sizes(store, 1) == [("a", 5), ("b", 2)]
+
+
+def test_opening_a_store_of_many_versions_reads_few_files(store, monkeypatch):
+    monkeypatch.setattr(stores, "_VERSIONS_PER_INDEX", 10)
+    for number in range(32):
+        store.commit(notes={"latest": str(number)})
+    opened, read_text = [], files.read_text
+    monkeypatch.setattr(files, "read_text", lambda *args: opened.append(args) or read_text(*args))
+    reopened = Store(store.spark, store.root)
+    assert reopened.note("latest") == "31" and len(opened) == 3 + 2
+    assert reopened.versions() == store.versions()
