@@ -8,9 +8,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from logmill.functions.labels import KINDS
+from logmill.models.serving import BUILT_IN, resolve_predictor
 from logmill.operators.labelling import BOTH, MODES
-from logmill.plans import corpus, file_reports, intake, preprocess, upkeep
-from logmill.plans.master import Master
+from logmill.plans import corpus, file_reports, intake, migration, preprocess, takeover, upkeep
+from logmill.plans.master import MASTER, Master
 from logmill.runtime.session import build_session
 from logmill.sources.catalog_files import read_catalog, read_catalog_document
 from logmill.sources.config import read_config_files
@@ -33,7 +34,8 @@ ARGUMENTS = {
     "--pretrained": {"metavar": "FOLDER", "help": "go on from the tagger of an earlier run"},
     "--year": {"type": int, "help": "the year of times that name none (default: this year)"},
     "--training": {"action": "store_true", "help": "also read .log.gz; one dataset per folder"},
-    "--predictor": {"metavar": "MODULE:FACTORY", "help": "a template model to use"},
+    "new_predictor": {"help": "the template model to change to, named as for --predictor"},
+    "--predictor": {"help": f"a model folder, MODULE:FACTORY, or one of {', '.join(BUILT_IN)}"},
     "--mode": {"choices": MODES, "default": BOTH},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '10 seconds'"},
     "--archive": {"metavar": "FOLDER", "help": "move handled files here"},
@@ -99,20 +101,20 @@ def _import_memory(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _bootstrap(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the first template memory from a CSV of hand-labelled lines."""
-    predictor = corpus.resolve_predictor(args.predictor)
+    predictor = resolve_predictor(spark, args.predictor)
     upkeep.bootstrap_template_memory(args.input, Store(spark, args.store), predictor)
 
 
 def _label(spark: SparkSession, args: argparse.Namespace) -> None:
     """Label the text and CSV files of a folder and append them to the master."""
-    predictor = corpus.resolve_predictor(args.predictor)
+    predictor = resolve_predictor(spark, args.predictor)
     jobs = intake.submit_files(args.input, Store(spark, args.store), args.mode, predictor=predictor)
     jobs.select("batch_id", "source_file", "status", "total_rows", "error").show(truncate=False)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Label each new file of a folder, once."""
-    store, predictor = Store(spark, args.store), corpus.resolve_predictor(args.predictor)
+    store, predictor = Store(spark, args.store), resolve_predictor(spark, args.predictor)
     stream = watch_folder(args.input, store, args.archive, args.every, predictor=predictor)
     stream.awaitTermination()
 
@@ -133,6 +135,32 @@ def _result(spark: SparkSession, args: argparse.Namespace) -> None:
     write_csv(rows, args.output)
 
 
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Label once more the files of a folder whose jobs have failed."""
+    predictor = resolve_predictor(spark, args.predictor)
+    intake.retry_failed_files(args.input, Store(spark, args.store), predictor=predictor)
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry the template memory over to another predictor, by the lines of the master."""
+    store = Store(spark, args.store)
+    old, new = (resolve_predictor(spark, name) for name in (args.predictor, args.new_predictor))
+    lines = Master(store).result().select(*MASTER.key, "raw")
+    report = migration.migrate_template_memory(lines, MASTER.key, store, old, new)
+    report.groupBy("status").count().show()
+
+
+def _export_master(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the whole master in order, as CSV that another store can be restored from."""
+    takeover.export_master(Master(Store(spark, args.store)).result(), args.output)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild master, catalog and memories from a master CSV."""
+    store, predictor = Store(spark, args.store), resolve_predictor(spark, args.predictor)
+    takeover.restore_from_master(args.input, store, predictor).groupBy("kind").count().show()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables and write its result as Parquet."""
     query = pkgutil.resolve_name(f"logmill.queries.{args.query}")
@@ -153,6 +181,10 @@ COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "bootstrap": (_bootstrap, ["input", "store", "--predictor"]),
     "label": (_label, ["input", "store", "--mode", "--predictor"]),
     "watch": (_watch, ["input", "store", "--every", "--archive", "--predictor"]),
+    "retry": (_retry, ["input", "store", "--predictor"]),
+    "migrate": (_migrate, ["store", "new_predictor", "--predictor"]),
+    "export-master": (_export_master, ["store", "output"]),
+    "restore": (_restore, ["input", "store", "--predictor"]),
     "status": (_status, ["store", "--job"]),
     "result": (_result, ["store", "output", "--job", "--as-of"]),
     "query": (_query, ["query", "input", "output"]),

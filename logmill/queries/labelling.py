@@ -3,14 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmill.functions import masks
 from logmill.functions.labels import METADATA_DEFAULTS
+from logmill.models.serving import load_model
 from logmill.operators import labelling, memory, rules, spreading
 from logmill.operators.labelling import BOTH, ML, RULES
 from logmill.operators.mining.clusters import mine_clusters
-from logmill.operators.templates import generate_templates
-from logmill.plans import upkeep
+from logmill.operators.parsing import drop_empty, with_template
+from logmill.operators.templates import SIGNATURES, WEAK_TEMPLATES, generate_templates
+from logmill.plans import migration, upkeep
 from logmill.plans.labelling import label_batch, load_knowledge, read_labelled
-from logmill.queries.inputs import UPLOAD_KEY, rules_in_force, scratch_store, upload_lines
+from logmill.plans.model_training import learn_template_masker
+from logmill.queries.inputs import (
+    CORPUS_KEY,
+    UPLOAD_KEY,
+    rules_in_force,
+    scratch_store,
+    training_corpus,
+    upload_lines,
+)
 from logmill.queries.parsing import csv_records
 from logmill.runtime.scratch import scratch_path
 from logmill.sources.config import RULES_KIND, parse_rules
@@ -70,6 +81,28 @@ def label_logs_both(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _label_and_export(spark, tables_dir, BOTH)
 
 
+def train_and_serve_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``label_logs_both`` with the reloaded checkpoint of a masker trained on the corpus."""
+    messages = training_corpus(spark, tables_dir).select(*CORPUS_KEY, "message")
+    pairs = drop_empty(with_template(messages, "template", "message", masks.WEAK), "template")
+    learn_template_masker(pairs, CORPUS_KEY, model_dir := scratch_path(spark, "masker"))
+    return label_with_model(spark, tables_dir, model_dir)
+
+
+def label_with_model(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
+    """``label_logs_both`` with a saved model, and so with a template memory that starts empty."""
+    model, store = load_model(spark, model_dir), scratch_store(spark, tables_dir)
+    migration.start_template_memory(store, model)
+    labelled = label_batch(upload_lines(spark, tables_dir), UPLOAD_KEY, store, predictor=model)
+    return labelled.lines.select(*UPLOAD_KEY, *labelling.LABELLED_COLUMNS)
+
+
+def migrate_template_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What becomes of each saved template's label when signatures replace the weak templates."""
+    lines, store = upload_lines(spark, tables_dir), scratch_store(spark, tables_dir)
+    return migration.migrate_template_memory(lines, UPLOAD_KEY, store, WEAK_TEMPLATES, SIGNATURES)
+
+
 def learn_template_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The template memory after labelling the uploads, and the line behind each new entry."""
     grown = _learn_and_save(spark, tables_dir).templates

@@ -8,6 +8,7 @@ import pytest
 
 from logmill.cli import main
 from logmill.plans import corpus
+from logmill.plans.labelling import WrongPredictorError
 from logmill.queries.corpus import export_training_data
 from logmill.sources.stage_files import MissingColumnsError
 from logmill.sources.tables import SUBWORD_VOCAB
@@ -69,6 +70,10 @@ def test_train_export_evaluate_and_score(logs, tmp_path, odd_dir, capsys):
     run("train", logs, work)
     run("export-pairs", work)
     run("finetune", work, SUBWORD_VOCAB.path(odd_dir))
+    run("label", new, tmp_path / "store", "--predictor", work / "tagger")
+    with pytest.raises(WrongPredictorError, match="predictor tagger-"):
+        run("label", new, tmp_path / "store")
+    run("migrate", tmp_path / "store", "signature", "--predictor", work / "tagger")
     run("evaluate", work)
     run("score", new, work, scores)
 
@@ -148,12 +153,16 @@ def test_set_up_a_store_and_label_files(tmp_path, capsys):
     run("label", tmp_path / "first", store)
     run("watch", tmp_path / "second", store)
     run("status", store)
+    run("export-master", store, tmp_path / "export")
+    run("restore", tmp_path / "export", tmp_path / "copy")
+    run("result", tmp_path / "copy", tmp_path / "copied")
     run("result", store, tmp_path / "all")
     run("result", store, tmp_path / "early", "--as-of", 1)
 
     assert "same name.log" in capsys.readouterr().out
     labelled = csv_rows(tmp_path / "all", "final_label", "owner_team", "cluster_id")
     assert labelled == [("disk", "unknown", "9"), ("node", "fleet", "8"), ("slow", "unknown", "10")]
+    assert csv_rows(tmp_path / "copied", "final_label", "owner_team", "cluster_id") == labelled
     assert csv_rows(tmp_path / "early", "final_label") == [("disk",), ("node",)]
     with pytest.raises(ValueError, match="already has a cluster catalog"):
         run("load-catalog", tmp_path / "catalog.json", store)

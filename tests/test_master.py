@@ -1,23 +1,27 @@
 """The master table, the ledger and the upkeep jobs, across replays and interruptions."""
 
 import logging
+from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from logmill.operators.rules import RuleSet
-from logmill.plans import upkeep, upload_queue
-from logmill.plans.labelling import label_batch
-from logmill.plans.master import JobNotFinishedError, Master, UnknownJobError
+from logmill.operators.templates import SIGNATURES, TemplateModel
+from logmill.plans import migration, takeover, upkeep, upload_queue
+from logmill.plans.labelling import WrongPredictorError, label_batch
+from logmill.plans.master import LEDGER, MASTER, JobNotFinishedError, Master, UnknownJobError
 from logmill.queries.inputs import UPLOAD_KEY, upload_lines
 from logmill.queries.master import as_uploads
 from logmill.sources import tables
-from logmill.sources.stage_files import read_csv
+from logmill.sources.stage_files import MissingColumnsError, read_csv
 from logmill.sources.store import Store
 from logmill.sources.tables import read_table
 from tests.brute_force.results import expected_rows
-from tests.support import assert_same_rows, frame, rule_table, values
+from tests.support import arrow_table, assert_same_rows, frame, rule_table, values
 
 
 @pytest.fixture
@@ -86,6 +90,106 @@ def test_an_interrupted_queue_ends_like_an_uninterrupted_one(spark, seeded, odd_
     assert_same_rows(exported, [row for row in expected if row["upload_id"] == 60])
 
 
+def queue_of(spark, *texts):
+    """An upload of one line for each text."""
+    uploads = [(n, f"job {n}", None, None, datetime(2024, 4, 1)) for n in range(len(texts))]
+    lines = frame(spark, [(n, 1, text) for n, text in enumerate(texts)], tables.UPLOAD_LINES.schema)
+    return frame(spark, uploads, tables.UPLOADS.schema), lines
+
+
+def test_finished_runs_survive_a_crash_with_their_own_times(spark, store, monkeypatch):
+    label_run = upload_queue.label_run
+
+    def crash_in_the_third(run, rows):
+        if values(run.batches, "batch_seq") == [2]:
+            raise KeyboardInterrupt
+        label_run(run, rows)
+
+    monkeypatch.setattr(upload_queue, "label_run", crash_in_the_third)
+    with pytest.raises(KeyboardInterrupt):
+        upload_queue.process_upload_queue(*queue_of(spark, "a", "b", "c"), store, rows_per_run=1)
+    first, second, third = Master(store).ledger().orderBy("batch_seq").collect()
+    assert first.started_at < first.finished_at < second.started_at < second.finished_at
+    assert third.status == "running"
+    assert values(Master(store).result(), "raw") == ["a", "b"]
+
+
+def test_an_error_in_one_job_stops_no_other_and_the_job_can_be_retried(spark, store):
+    uploads, lines = queue_of(spark, "poison", "sound")
+    failing = TemplateModel.native(
+        "echo", [lambda text: F.when(text == "poison", F.raise_error("no good")).otherwise(text)]
+    )
+    upload_queue.process_upload_queue(uploads, lines.repartition(2), store, predictor=failing)
+    master = Master(store)
+    assert values(master.result(), "raw", "cluster_id") == [("sound", 1)]
+    with pytest.raises(JobNotFinishedError, match="error"):
+        master.result("job 0")
+
+    mended = TemplateModel.native("echo", [F.trim])
+    upload_queue.retry_failed_uploads(uploads, lines, store, predictor=mended)
+    versions = store.versions()
+    upload_queue.retry_failed_uploads(uploads, lines, store, predictor=mended)
+    assert store.versions() == versions
+    assert values(master.result("job 0"), "raw", "cluster_id") == [("poison", 2)]
+    attempts = values(master.attempts(), "position", "batch_seq", "attempt", "status", "error")
+    assert attempts[1:] == [(2, 1, 1, "done", None), (3, 0, 2, "done", None)]
+    assert attempts[0][:4] == (1, 0, 1, "error") and "no good" in attempts[0][4]
+
+
+def test_reads_of_a_master_of_many_versions_open_only_what_they_need(spark, store):
+    for number in range(100):
+        version = store.begin()
+        rows = arrow_table([(number, 1, f"job {number}")], MASTER.schema)
+        pq.write_to_dataset(rows, store.path(version, MASTER.name))
+        version.tables[MASTER.name], version.extents[MASTER.name] = "append", [number, number, 1]
+        store.publish(version)
+    store.commit(upsert={LEDGER: frame(spark, [(41, "job 41", None, None, "done")], LEDGER.schema)})
+
+    master = Master(store)
+    assert len(master.result("job 41").inputFiles()) == 1
+    assert len(master.as_of(9).inputFiles()) == 10
+    store.gather(MASTER)
+    assert len(master.result().inputFiles()) == 1
+    assert values(master.result("job 41"), "batch_seq") == [41]
+    assert values(master.as_of(9), "batch_seq") == list(range(10))
+
+
+def test_a_memory_serves_only_its_predictor_until_it_is_migrated(spark, seeded, odd_dir):
+    lines = upload_lines(spark, odd_dir)
+    with pytest.raises(WrongPredictorError, match="weak-template, not signature"):
+        label_batch(lines, UPLOAD_KEY, seeded, predictor=SIGNATURES)
+    for _ in range(2):
+        report = migration.migrate_template_memory(lines, UPLOAD_KEY, seeded, None, SIGNATURES)
+    assert len(seeded.versions()) == 1
+    carried = report.where("lines > 0").select("new_template", "new_label").distinct()
+    memory = seeded.read(tables.TEMPLATE_MEMORY)
+    assert values(memory, "model_template", "label") == values(carried, *carried.columns)
+    assert seeded.read(tables.TEMPLATE_MEMORY, as_of=0).count() == 7
+    with pytest.raises(WrongPredictorError, match="signature, not weak-template"):
+        upload_queue.process_upload_queue(*queue_of(spark, "a"), seeded)
+
+
+def test_labelling_goes_on_from_a_restored_master(spark, store, tmp_path):
+    header = [column.split()[0] for column in takeover.EXPORT_SCHEMA.split(", ")]
+    record = "{},2024-04-01T10:00:00,a.log,both,,node a up, up ,,ops,,7,node a up,node <*> up,"
+    export = tmp_path / "master.csv"
+    export.write_text(",".join(header[:-1]))
+    with pytest.raises(MissingColumnsError, match="auto_label"):
+        takeover.restore_from_master(str(export), store)
+
+    renamed = ",".join(header).replace("model_template", "t5_template")
+    export.write_text("\n".join([renamed, *map(record.format, "zza")]))
+    takeover.restore_from_master(str(export), store)
+    versions = store.versions()
+    takeover.restore_from_master(str(export), store)
+    assert store.versions() == versions
+    assert values(Master(store).result("z"), "batch_seq", "row_no", "processed_at") == [
+        (1, number, datetime(2024, 4, 1, 10)) for number in (1, 2)
+    ]
+    labelled = label_batch(queue_of(spark, "node b up")[1], UPLOAD_KEY, store).lines
+    assert values(labelled, "cluster_id", "final_label", "owner_team") == [(7, "up", "ops")]
+
+
 def test_tasks_that_die_halfway_leave_no_trace(spark, seeded, odd_dir, monkeypatch):
     retries = spark.sparkContext.accumulator(0)
 
@@ -134,7 +238,8 @@ def test_nothing_is_written_when_nothing_is_new(spark, seeded, odd_dir, caplog):
         label_batch(upload_lines(spark, odd_dir), UPLOAD_KEY, seeded, "rules")
         upkeep.import_label_memory(config_files.where("kind != 'cluster'"), seeded)
     written = [set(version.tables) for version in seeded.versions()]
-    assert written == [{"label_metadata"}, {"label_metadata", "template_memory"}]
+    assert written == [{"label_metadata"}, {"label_metadata", "template_memory", "skipped_files"}]
+    assert values(seeded.read(upkeep.SKIPPED_FILES), "file_name") == ["b/m.json"]
     assert "skipping b/m.json" in caplog.text
 
 
