@@ -1,5 +1,6 @@
 """The expected rows of the queries about files and batches. Each has the name of its query."""
 
+from collections import Counter
 from datetime import datetime
 
 from tests.brute_force import decoding, labels
@@ -24,10 +25,14 @@ def apply_rules_to_csv(tables):
     return [labels.ruled(tables.label_rules, row) for row in read_csv_files(tables)]
 
 
+def is_watched(path):
+    return "/" not in path and path.lower().endswith((".log", ".txt", ".csv"))
+
+
 def ingest_ledger(tables):
     for key, (file, *_) in grouped(tables.inbox, "file_path"):
         path = key["file_path"]
-        if "/" not in path and path.lower().endswith((".log", ".txt", ".csv")):
+        if is_watched(path):
             rows = decoding.file_rows(file)
             outcome = ("error", None) if rows is None else ("done", len(rows))
             entry = dict(zip(("status", "total_rows"), outcome, strict=True))
@@ -59,20 +64,74 @@ def process_upload_queue(tables):
         yield from (row | batch for row in labeller.label(rows, batch["job_mode"]))
 
 
+def account(rows, learned):
+    return {
+        "master_rows": len(rows),
+        "labelled_rows": sum(labels.resolved(row["final_label"]) for row in rows),
+        "new_templates": learned["template"],
+        "new_clusters": learned["cluster"],
+        "new_metadata": learned["metadata"],
+    }
+
+
 def resume_upload_queue(tables):
     labeller = Labeller(tables)
     for batch, lines in batches(tables, tables.lines):
         rows = labeller.label(lines, batch["job_mode"])
-        yield batch | {
-            "status": "done",
-            "master_rows": len(rows),
-            "labelled_rows": sum(labels.resolved(row["final_label"]) for row in rows),
-            "new_templates": labeller.learned["template"],
-            "new_clusters": labeller.learned["cluster"],
-            "new_metadata": labeller.learned["metadata"],
+        yield batch | {"status": "done"} | account(rows, labeller.learned)
+
+
+def retry_failed_jobs(tables):
+    labeller = Labeller(tables)
+    queue = [(1, *each) for each in batches(tables, tables.lines)]
+    for position, (attempt, batch, lines) in enumerate(queue, 1):
+        entry = batch | {"attempt": attempt, "position": position}
+        in_outage = datetime(2024, 4, 15) <= batch["created_at"] < datetime(2024, 4, 23)
+        if attempt == 1 and in_outage and batch["job_mode"] != "rules":
+            queue.append((2, batch, lines))
+            yield entry | {"status": "error"} | account([], Counter())
+        else:
+            rows = labeller.label(lines, batch["job_mode"])
+            yield entry | {"status": "done"} | account(rows, labeller.learned)
+
+
+def reconcile_inbox_folder(tables):
+    labeller = Labeller(tables)
+    for file in (file for file in tables.inbox if file["file_bytes"] is not None):
+        name = f"{('_', '.', 'at10:15-')[file['file_id'] % 3]}{file['file_id']}-{file['file_path']}"
+        rows = decoding.file_rows(file) if is_watched(name) else None
+        yield account(labeller.label(rows or [], "both"), Counter()) | {
+            "file_id": file["file_id"],
+            "source_file": name,
+            "status": "done" if rows is not None else "error" if is_watched(name) else "ignored",
+            "location": "inbox" if rows is None else "archive",
+            "size_bytes": len(file["file_bytes"]),
         }
 
 
+def restore_state_from_master(tables):
+    master = [
+        row | {"label": row["final_label"].strip() if labels.resolved(row["final_label"]) else None}
+        for row in process_upload_queue(tables)
+    ]
+    keys = {"cluster": "cluster_id", "template": "model_template", "metadata": "label"}
+    for kind, column in keys.items():
+        for key, rows in grouped(master, column):
+            first = next((row for row in rows if row["label"]), None)
+            if key[column] in (-1, "", None) or not (first or kind == "cluster"):
+                continue
+            yield {
+                "kind": kind,
+                "entry_key": str(key[column]),
+                "label": first and first["label"],
+                "template": rows[-1]["cluster_template"] if kind == "cluster" else None,
+                "lines": len(rows),
+            } | {
+                name: first[name].strip() or default if kind == "metadata" else None
+                for name, default in labels.DEFAULTS.items()
+            }
+
+
 def append_master(tables):
     uploaded = batches(tables, tables.described)
     return [row | batch | {"job_mode": "rules"} for batch, rows in uploaded for row in rows]

@@ -56,7 +56,8 @@ def token_ids(vocabulary, message, length):
     for word in message.split():
         rest = "\u2581" + word
         while rest:
-            starts = [rest[:n] for n in range(longest, 0, -1) if rest[:n] in vocabulary]
+            room = min([longest, *(rest.find(t) or len(t) for t in text.ALLOWED if t in rest)])
+            starts = [rest[:n] for n in range(room, 0, -1) if rest[:n] in vocabulary]
             ids.append(vocabulary[starts[0] if starts else "<unk>"])
             rest = rest[len(starts[0]) if starts else 1 :]
     return [*ids[: length - 1], vocabulary["</s>"]]

@@ -1,9 +1,12 @@
 """The expected rows of the labelling queries. Each function has the name of its query."""
 
 from collections import Counter
+from datetime import timedelta
+from fractions import Fraction
 from itertools import accumulate
+from statistics import pvariance
 
-from tests.brute_force import decoding, labels, text
+from tests.brute_force import decoding, drain, labels, text
 from tests.brute_force.corpus_results import hour_of
 from tests.brute_force.labels import Labeller, resolved
 from tests.brute_force.tables import distinct, grouped
@@ -259,3 +262,45 @@ def stream_template_counts(tables):
 def stream_new_templates(tables):
     firsts = (rows[0] for _, rows in grouped(recall_by_template(tables), "model_template"))
     return [row for row in firsts if row["model_template"] and not row["remembered"]]
+
+
+def migrate_template_memory(tables):
+    saved = {row["model_template"]: row["label"] for row in tables.template_memory}
+    memory, witnesses = {}, Counter()
+    for row in tables.described:
+        if (old := row["model_template"]) and old in saved:
+            words = text.split_stamp(row["raw"])[1].split()
+            new = " ".join(drain.STAR if drain.has_digit(word) else word for word in words)
+            memory.setdefault(new, saved[old])
+            witnesses[old, new] += 1
+    orphans = saved.keys() - {old for old, _ in witnesses}
+    for (old, new), lines in (dict(witnesses) | {(old, ""): 0 for old in orphans}).items():
+        label = memory[new] if lines else None
+        yield {
+            "old_template": old,
+            "new_template": new,
+            "old_label": saved[old],
+            "new_label": label,
+            "lines": lines,
+            "status": "carried" if label == saved[old] else "overruled" if lines else "orphaned",
+        }
+
+
+def detect_label_bursts(tables):
+    timed = [
+        row | {"hour": hour_of(time)}
+        for row in tables.labelled["both"]
+        if (time := text.event_time(row["timestamp"]))
+    ]
+    counts = Counter((row["final_label"], row["hour"]) for row in timed)
+    for key, rows in grouped(timed, "final_label", "hour"):
+        label, hour = key.values()
+        before = [counts[label, hour - timedelta(hours=n + 1)] for n in range(24)]
+        mean, variance = Fraction(sum(before), 24), max(pvariance(map(Fraction, before)), 1)
+        if len(rows) > mean and (len(rows) - mean) ** 2 >= 9 * variance:
+            yield key | {
+                "lines": len(rows),
+                "baseline_mean": float(mean),
+                "z_score": (len(rows) - mean) / variance**0.5,
+                "example": rows[0]["raw"],
+            }

@@ -48,7 +48,8 @@ def enriched(metadata, row):
 
 
 class Labeller:
-    def __init__(self, tables):
+    def __init__(self, tables, predict=text.model_template):
+        self.predict = predict
         self.rules = tables.label_rules
         self.drain = Drain(tables.catalog)
         self.memory = {
@@ -67,7 +68,7 @@ class Labeller:
         return row
 
     def predicted(self, row):
-        described = {"model_template": text.model_template(row["raw"]), "auto_label": "unknown"}
+        described = {"model_template": self.predict(row["raw"]), "auto_label": "unknown"}
         return self.recalled(row | described | self.drain.add(row["raw"]), "saved")
 
     def learn_from(self, row, label):

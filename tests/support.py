@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,13 @@ def assert_same_rows(actual: DataFrame, expected: Iterable[Mapping]) -> None:
     )
 
 
+def assert_documented_columns(actual: DataFrame, query: str) -> None:
+    """The names, order and types of a query's columns are those of ``result_columns.txt``."""
+    entries = Path(__file__).with_name("result_columns.txt").read_text().replace("\n    ", " ")
+    documented = dict(entry.split(": ") for entry in entries.splitlines())
+    assert ", ".join(map(" ".join, actual.dtypes)) == documented[query]
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]):
     """Change session settings for the length of a ``with`` block."""

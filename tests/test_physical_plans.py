@@ -1,9 +1,15 @@
 """The properties of the plans that decide whether they hold up on large input."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from logmill.queries import labelling, parsing, template_reports, training
+from logmill.functions import text
+from logmill.operators.labelling import label_logs
+from logmill.plans import preprocess
+from logmill.plans.labelling import load_knowledge
+from logmill.queries import corpus, labelling, mining, parsing, template_reports, training
+from logmill.queries.inputs import UPLOAD_KEY, scratch_store, upload_lines
 from logmill.runtime.sizes import look_up, without_keys
 from tests.support import settings
 
@@ -52,6 +58,45 @@ def test_filtering_on_a_template_does_not_compute_it_twice(spark, folder, plan_o
     assert "ReadSchema: struct<source_file:string,line:string>" in plan
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of everything that is written while a test runs."""
+    plans = []
+
+    def recording_writer(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(recording_writer))
+    return plans
+
+
+def test_a_log_tree_is_parsed_once_and_no_line_is_shuffled(spark, tmp_path, written_plans):
+    (tmp_path / "a.log").write_text("one line")
+    preprocess.preprocess_log_tree(spark, str(tmp_path), str(tmp_path / "out"))
+    parsing_plan, *exports = written_plans
+    assert "Exchange" not in parsing_plan.partition("MapInArrow")[0]
+    assert len(exports) == 2
+    assert not any(step in plan for plan in exports for step in ("Exchange", "FileScan csv"))
+
+
+def test_clustering_a_corpus_reads_its_csv_once(spark, odd_dir, written_plans):
+    corpus.cluster_corpus_templates(spark, odd_dir)
+    assert sum(plan.count("FileScan csv") for plan in written_plans) == 1
+
+
+def test_signatures_are_computed_once_and_agree_without_a_join(spark, odd_dir, written_plans):
+    mining.mine_clusters_by_signature(spark, odd_dir).write.format("noop").mode("append").save()
+    assert sum(text.TOKEN_WITH_DIGIT in plan for plan in written_plans) == 1
+    assert [plan.count("Join") for plan in written_plans if "_values#" in plan] == [0, 0]
+
+
+def test_lines_get_their_labels_in_one_join(spark, odd_dir, plan_of):
+    knowledge = load_knowledge(scratch_store(spark, odd_dir))
+    labelled = label_logs(upload_lines(spark, odd_dir), UPLOAD_KEY, knowledge)
+    assert plan_of(labelled.lines).count("Join") == plan_of(labelled.mined).count("Join") + 1
+
+
 def test_top_templates_are_cut_before_the_shuffle(spark, folder, plan_of):
     assert "row_number(), 20, Partial" in plan_of(template_reports.top_templates(spark, folder))
 
