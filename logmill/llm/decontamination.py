@@ -5,6 +5,7 @@ typed slots. Windows of a document's template are joined by hash with those of t
 alignment counts if its slots are filled consistently. Everything is a native Spark expression.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -56,10 +57,10 @@ def find_leaks(
     ``matched_tokens``, ``coverage``, and ``reparameterised``: whether a slot holds another value.
 
     Slots are consistent if, along one alignment, equal values in the item stand for equal values in
-    the document, and different names for different names. An item shorter than the window must
-    match whole. Windows that are more than half slots match only word for word, and items with
-    less than half a window of tokens, like null and empty texts, match nothing. Rows that are equal
-    in id and text, on either side, are reported once.
+    the document, and different names for different names. Where they are not, and in windows that
+    are more than half slots, only word-for-word matches count. An item shorter than the window must
+    match whole. Items with less than half a window of tokens, like null and empty texts, match
+    nothing. Rows that are equal in id and text, on either side, are reported once.
     """
     return _leaks(docs, benchmark, id_col, text_col, window, min_tokens, min_share).select(
         F.col("doc.id").alias(id_col),
@@ -95,11 +96,9 @@ def _leaks(
     min_share: float,
 ) -> DataFrame:
     index, size = materialize_counted(_item_windows(benchmark, window))
-    widths = [row.width for row in index.select("width").distinct().collect()] or [window]
-    found = _document_windows(_templates(docs, id_col, text_col), widths, index, size)
-    hits = found.join(index, ["hash", "template"])
+    found = _document_windows(_templates(docs, id_col, text_col), window, index, size)
     return (
-        _consistent_alignments(hits)
+        _alignments(found.join(index, ["hash", "pattern"]))
         .groupBy("doc", "item", "item_tokens")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched_tokens"),
@@ -110,13 +109,15 @@ def _leaks(
     )
 
 
-def _templates(rows: DataFrame, id_col: str, text_col: str, names: bool = True) -> DataFrame:
+def _templates(
+    rows: DataFrame, id_col: str, text_col: str, recase: Callable[[str], Column] = F.col
+) -> DataFrame:
     """Each text's key, its upper-cased tokens as ``words``, and their ``template``."""
     tokens = F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(_TOKEN), 0)
     spaced = rows.select(
         document_key(id_col, text_col).alias("key"), F.array_join(tokens, " ").alias("spaced")
     )
-    named = F.regexp_replace("spaced", _CAPITALISED, NAME) if names else F.col("spaced")
+    named = F.regexp_replace(recase("spaced"), _CAPITALISED, NAME)
     marked = F.split(F.upper(F.regexp_replace(named, _NUMERAL, NUMBER)), " ")
     template = F.transform(
         marked,
@@ -133,14 +134,21 @@ def _is_slot(token: Column) -> Column:
     return token.isin(NUMBER, NAME, UNIT)
 
 
+def _pattern(template: str, words: str, window: int) -> Column:
+    """What two windows must agree in: the template, or the words if it says too little."""
+    literals = F.size(F.filter(template, lambda token: ~_is_slot(token)))
+    return F.when(2 * literals < window, F.col(words)).otherwise(F.col(template)).alias("pattern")
+
+
 def _places(last: Column) -> Column:
     """The numbers from 1 to ``last``, one row each."""
     return F.explode(F.when(last >= 1, F.sequence(F.lit(1), last)))
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of all items: as written, and as they look in a copy that is all in one case."""
-    readings = [_templates(benchmark, "item_id", "text", names) for names in (True, False)]
+    """The windows of all items: as written, and as in a copy in one case or in title case."""
+    cases = (F.col, F.upper, F.initcap)
+    readings = [_templates(benchmark, "item_id", "text", recase) for recase in cases]
     items = reduce(DataFrame.union, readings).withColumns(
         {"item_tokens": F.size("words"), "width": F.least(F.size("words"), F.lit(window))}
     )
@@ -156,46 +164,47 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
             F.slice("template", "item_place", "width").alias("template"),
         )
     )
-    literals = F.size(F.filter("template", lambda token: ~_is_slot(token)))
-    return windows.distinct().withColumns(
-        {"hash": F.xxhash64("template"), "generic": 2 * literals < window}
-    )
+    pattern = _pattern("template", "item_words", window)
+    return windows.distinct().select("*", F.xxhash64("template").alias("hash"), pattern)
 
 
 def _document_windows(
-    templates: DataFrame, widths: list[int], index: DataFrame, index_size: int
+    templates: DataFrame, window: int, index: DataFrame, index_size: int
 ) -> DataFrame:
     """The documents' windows that pass a Bloom filter of the index, so that few are shuffled."""
+    widths = [row.width for row in index.select("width").distinct().collect()] or [window]
     windows = (
         templates.select("*", F.explode(F.lit(widths)).alias("width"))
         .select("*", _places(F.size("template") - F.col("width") + 1).alias("place"))
         .withColumn("hash", F.xxhash64(F.slice("template", "place", "width")))
     )
-    return maybe_among(windows, index, "hash", index_size).select(
+    passed = maybe_among(windows, index, "hash", index_size).select(
         F.col("key").alias("doc"),
         "place",
         "hash",
         F.slice("template", "place", "width").alias("template"),
         F.slice("words", "place", "width").alias("words"),
     )
+    return passed.select("doc", "place", "hash", "words", _pattern("template", "words", window))
 
 
-def _consistent_alignments(hits: DataFrame) -> DataFrame:
+def _alignments(hits: DataFrame) -> DataFrame:
     """Per document, item and shift between the two: the item's ``places`` that match.
 
-    Only alignments with consistent slots remain. Each is at most as large as its item.
+    An alignment is at most as large as its item.
     """
     slots = F.filter(
         F.arrays_zip("template", "item_words", "words"), lambda slot: _is_slot(slot["template"])
     )
     places = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
-    alignments = (
-        hits.where(~F.col("generic") | (F.col("words") == F.col("item_words")))
-        .groupBy("doc", "item", "item_tokens", F.col("place") - F.col("item_place"))
-        .agg(
-            F.array_distinct(F.flatten(F.collect_set(places))).alias("places"),
-            F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
-        )
+    gathered = {
+        "places": places,
+        "verbatim": F.when(F.col("words") == F.col("item_words"), places),
+        "slots": slots,
+    }
+    shift = F.col("place") - F.col("item_place")
+    alignments = hits.groupBy("doc", "item", "item_tokens", shift).agg(
+        *(F.array_distinct(F.flatten(F.collect_set(each))).alias(n) for n, each in gathered.items())
     )
 
     def each_once(fillings: Column, side: str) -> Column:
@@ -205,4 +214,5 @@ def _consistent_alignments(hits: DataFrame) -> DataFrame:
     names = F.filter("slots", lambda slot: slot["template"] == NAME)
     changed = F.exists("slots", lambda slot: slot["item_words"] != slot["words"])
     consistent = each_once(F.col("slots"), "item_words") & each_once(names, "words")
-    return alignments.where(consistent).withColumn("changed", changed)
+    counted = F.when(consistent, F.col("places")).otherwise(F.col("verbatim"))
+    return alignments.withColumns({"places": counted, "changed": consistent & changed})
