@@ -7,6 +7,7 @@ region is then widened to whole elements, so that its short paragraphs and headi
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,10 @@ from logmill.llm.batches import with_computed
 from logmill.llm.pages.lines import HEADINGS, Element, Line, page_lines
 from logmill.llm.strings import Strings
 
-# Blocks of running text, and the elements that arrange blocks within an article.
+# Blocks of running text, elements that arrange blocks in an article, and those that may hold one.
 _PROSE = HEADINGS | {"p", "pre", "blockquote", "figcaption"}
 _ARRANGING = frozenset("blockquote dd dl dt figure li ol table tbody tfoot thead tr ul".split())
+_WRAPPING = frozenset("article div form section".split())
 # A line with this share of its text in links is part of a menu.
 _MOSTLY_LINKS = 0.7
 # The text that follows the headline counts this many times, so that a long comment cannot win.
@@ -79,8 +81,12 @@ def _eligible(lines: Sequence[Line], surrounding: Sequence[Element]) -> np.ndarr
     eligible = np.array(
         [line.linked < _MOSTLY_LINKS or line.element.tag in _PROSE for line in lines], bool
     )
+    text_before = [0, *accumulate(len(line.text) * (1 - line.linked) for line in lines)]
     for element in surrounding:
         inside = slice(element.first, element.stop)
+        holds_most = 2 * (text_before[element.stop] - text_before[element.first]) > text_before[-1]
+        if holds_most and _is_wrapper(element, lines[inside]):
+            continue
         if "header" in element.tag + element.classes and _enclosing_article(element):
             eligible[inside] &= np.array([n.element.tag in HEADINGS for n in lines[inside]], bool)
         else:
@@ -88,6 +94,12 @@ def _eligible(lines: Sequence[Line], surrounding: Sequence[Element]) -> np.ndarr
     return eligible
 
 
+def _is_wrapper(element: Element, lines: Sequence[Line]) -> bool:
+    """Some pages wrap everything, the headline too, in a form or in a misleading class."""
+    may_wrap = element.tag in _WRAPPING and "header" not in element.classes
+    return may_wrap and any(line.element.tag == "h1" for line in lines)
+
+
 def _enclosing_article(element: Element | None) -> Element | None:
     while element and element.tag != "article":
         element = element.parent

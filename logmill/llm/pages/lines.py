@@ -143,17 +143,10 @@ class _LineParser(HTMLParser):
         # An article within an article is a comment on it.
         is_comment = tag == "article" and self._open_tags[tag] > 0
         element.marked = named or tag in _SURROUNDING or is_comment
-        if tag == "main" or tag in ("article", "h1") and self._open_tags["form"]:
-            self._unmark_wrappers(only_forms=tag != "main")
         if element.marked:
             self.marked.append(element)
-
-    def _unmark_wrappers(self, only_forms: bool) -> None:
-        """Some pages wrap everything, the article too, in a form or in a misleading class."""
-        element = self._block
-        while element := element.parent:
-            if element.tag == "form" or not only_forms:
-                element.marked = False
+        while tag == "main" and (element := element.parent):
+            element.marked = False
 
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag``, if there is one, and all that is open within it."""
