@@ -21,10 +21,11 @@ def prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
     """
     least_overlap = F.expr(f"(size * {percent} + 99) div 100")
     prefix = F.slice("shared", 1, (F.size("shared") - least_overlap + 1).cast("int"))
-    prefixes = sets.select("member", "size", F.size("shared").alias("shared"), prefix.alias("all"))
+    prefixes = sets.withColumns({"all": prefix, "shared": F.size("shared")})
     return prefixes.select("*", F.posexplode("all").alias("place", "token")).select(
         "token",
         "member",
+        "group",
         "size",
         "shared",
         (F.col("shared") - F.col("place")).alias("remaining"),

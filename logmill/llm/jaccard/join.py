@@ -12,7 +12,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmill.llm.batches import document_key
@@ -20,7 +20,7 @@ from logmill.llm.jaccard import candidates
 from logmill.llm.jaccard.sets import ordered_sets
 from logmill.operators.spreading import connected_components
 from logmill.runtime.scratch import materialize, materialize_counted, materialize_summed
-from logmill.runtime.sizes import look_up, without_keys
+from logmill.runtime.sizes import broadcast_if_few, without_keys
 from logmill.sources.tables import no_rows
 
 # Once the full join would compare a posting with no more others than this, on average, it is run.
@@ -91,69 +91,78 @@ def similar_pairs(
     ``class_id``, the smallest id with the same set. The pairs of a group of near copies grow with
     the square of its size; ``near_duplicate_groups`` does not need them.
     """
-    sets, classes, distinct = _classes(docs, id_col, text_col, width, percent)
-    postings = candidates.prefix_postings(distinct, percent).withColumn("group", F.col("member"))
+    sets, classes, distinct, _ = _classes(docs, id_col, text_col, width, percent)
+    postings = candidates.prefix_postings(distinct.withColumn("group", F.col("member")), percent)
     contested, _ = _contested(postings, percent, 0)
     pairs = candidates.crossing_pairs(contested, percent, candidates.POSTINGS_PER_SLICE)
     links = candidates.verify(pairs, distinct, percent).dropna()
     for end in ("low", "high"):
-        links = links.join(classes.select("member", "class_id").toDF(end, f"{end}_id"), end)
+        links = links.join(classes.select("member", "first.id").toDF(end, f"{end}_id"), end)
     links = links.select(
         F.least("low_id", "high_id").alias("left_id"),
         F.greatest("low_id", "high_id").alias("right_id"),
         "similarity",
     )
     alone = sets.where(F.isnull("fingerprint")).select("doc.id", "doc.id")
-    copies = sets.join(classes, "fingerprint").select("doc.id", "class_id")
+    copies = sets.join(classes, "fingerprint").select("doc.id", "first.id")
     return links, copies.union(alone).toDF(id_col, "class_id")
 
 
 def _classes(
     docs: DataFrame, id_col: str, text_col: str, width: int, percent: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All sets; the ``member`` that stands for each fingerprint; and the sets of those members."""
+) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """All sets, the classes of equal ones, the set of one ``member`` of each, and their number."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent between 1 and 100")
     keyed = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     sets = ordered_sets(keyed, width, percent)
     linkable = sets.where(F.isnotnull("fingerprint"))
-    classes = materialize(
+    classes, number = materialize_counted(
         linkable.groupBy("fingerprint").agg(
-            F.min("member").alias("member"), F.min("doc.id").alias("class_id")
+            F.min("member").alias("member"), _first("doc"), F.count("*").alias("copies")
         )
     )
-    distinct = linkable.select("member", "size", "shared").join(classes, "member", "left_semi")
-    return sets.drop("member"), classes, materialize(distinct)
+    chosen = broadcast_if_few(classes.select("member"), number)
+    distinct = linkable.select("member", "size", "shared").join(chosen, "member", "left_semi")
+    return sets.drop("member"), classes, materialize(distinct), number
+
+
+def _first(doc: str) -> Column:
+    return F.min_by(doc, F.struct(F.isnull(f"{doc}.id"), doc)).alias("first")
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
-    """Each ``doc`` with its set's ``size``, and the ``first`` document and size of its component."""
-    sets, classes, distinct = _classes(docs, id_col, text_col, width, percent)
-    members = look_up(sets, _in_groups(classes, _connect(distinct, percent)), "fingerprint", "inner")
-    components = members.groupBy("group").agg(
-        F.min_by("doc", F.struct(F.isnull("doc.id"), "doc")).alias("first"),
-        F.count("*").alias("component_size"),
+    """Each ``doc`` with its set's ``size``, and its component's ``first`` document and size."""
+    sets, classes, distinct, number = _classes(docs, id_col, text_col, width, percent)
+    classes = _in_groups(classes, _connect(distinct, number, percent), number)
+    components = classes.groupBy("group").agg(
+        _first("first"), F.sum("copies").alias("component_size")
+    )
+    by_class = classes.select("fingerprint", "group").join(
+        broadcast_if_few(materialize(components), number), "group"
     )
-    linked = look_up(members, components, "group").select("doc", "size", "first", "component_size")
-    return linked.union(sets.where(F.isnull("fingerprint")).select("doc", "size", "doc", F.lit(1)))
+    linked = sets.join(broadcast_if_few(by_class, number), "fingerprint")
+    alone = sets.where(F.isnull("fingerprint")).select("doc", "size", "doc", F.lit(1))
+    return linked.select("doc", "size", "first", "component_size").union(alone)
 
 
-def _connect(sets: DataFrame, percent: int) -> DataFrame:
+def _connect(sets: DataFrame, number: int, percent: int) -> DataFrame:
     """The ``group`` of every ``member`` that links lead from to a lower one.
 
-    While the full join would be costly, each set is first compared with just one leader, which
-    merges crowds of near copies in linear work. The full join then covers all pairs that are still
-    in different groups. No pair is verified twice.
+    Each set is first compared with just one leader, which merges crowds of near copies in linear
+    work. That is repeated while it pays and the full join would still be costly. The full join then
+    covers all pairs that are in different groups. No pair is verified twice.
     """
     spark = sets.sparkSession
-    postings = candidates.prefix_postings(sets, percent)
     groups = no_rows(spark, "member long, group long")
     verified = no_rows(spark, "low long, high long")
     cost_before = math.inf
     for turn in count():
-        contested, totals = _contested(_in_groups(postings, groups), percent, turn)
+        postings = candidates.prefix_postings(_in_groups(sets, groups, number), percent)
+        contested, totals = _contested(postings, percent, turn)
         cost = totals["comparisons"]
-        last = cost <= _AFFORDABLE_COMPARISONS * totals["postings"] or 2 * cost > cost_before
+        affordable = cost <= _AFFORDABLE_COMPARISONS * totals["postings"]
+        last = turn > 0 and (affordable or 2 * cost > cost_before)
         if not cost:
             return groups
         if last:
@@ -171,8 +180,9 @@ def _connect(sets: DataFrame, percent: int) -> DataFrame:
         verified, cost_before = verified.union(outcomes.select("low", "high")), cost
 
 
-def _in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    return rows.join(groups, "member", "left").withColumn("group", F.coalesce("group", "member"))
+def _in_groups(rows: DataFrame, groups: DataFrame, most: int) -> DataFrame:
+    joined = rows.join(broadcast_if_few(groups, most), "member", "left")
+    return joined.withColumn("group", F.coalesce("group", "member"))
 
 
 def _contested(postings: DataFrame, percent: int, turn: int) -> tuple[DataFrame, dict[str, int]]:
