@@ -21,6 +21,7 @@ from logmill.llm.strings import Strings
 _PROSE = HEADINGS | {"p", "pre", "blockquote", "figcaption"}
 _ARRANGING = frozenset("blockquote dd dl dt figure li ol table tbody tfoot thead tr ul".split())
 _WRAPPING = frozenset("article div form section".split())
+_WHOLE_PAGE = ("", "html", "body")
 # A line with this share of its text in links is part of a menu.
 _MOSTLY_LINKS = 0.7
 # The text that follows the headline counts this many times, so that a long comment cannot win.
@@ -117,7 +118,7 @@ def _container(line: Line) -> Element:
 
 
 def _article_element(lines: Sequence[Line], dense: Sequence[int], headline: int | None) -> Element:
-    """The container with the most dense text, or the article or run of sections that it is in."""
+    """The container with the most dense text, or the larger text that it is a part of."""
     votes: Counter[Element] = Counter()
     for number in dense:
         votes[_container(lines[number])] += len(lines[number].text)
@@ -125,13 +126,17 @@ def _article_element(lines: Sequence[Line], dense: Sequence[int], headline: int
         opening = next((number for number in dense if number > headline), headline)
         votes[_container(lines[opening])] *= _HEADLINE_WEIGHT
     best = max(votes, key=votes.__getitem__)
-    alike = [
-        other
-        for other in votes
-        if (other.parent, other.tag, other.classes) == (best.parent, best.tag, best.classes)
-    ]
-    in_sections = len(alike) > 1 and (best.tag == "section" or best.classes)
-    return _enclosing_article(best) or (best.parent if in_sections else best)
+    siblings = [other for other in votes if other.parent is best.parent and other is not best]
+    in_parts = any(_are_parts(best, other) for other in siblings)
+    under_headline = headline is not None and lines[headline].element.parent is best.parent
+    if best.parent and (in_parts or under_headline and best.parent.tag not in _WHOLE_PAGE):
+        return _enclosing_article(best) or best.parent
+    return _enclosing_article(best) or best
+
+
+def _are_parts(one: Element, other: Element) -> bool:
+    """Whether two neighbouring containers look like parts of one text."""
+    return one.tag == other.tag and (one.tag == "section" or one.classes == other.classes != "")
 
 
 def _region(

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from string import digits
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -42,7 +43,7 @@ _SURROUNDING_WORDS = frozenset(
 )
 # A class that starts like this tells what an element has or is about, not what it is.
 _DESCRIBING = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits. Eight are beyond all code points already.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -171,7 +172,7 @@ def _is_named_surrounding(attributes: dict[str, str]) -> bool:
     identifier = _NAME_WORDS.findall(attributes.get("id", ""))
     names = f"{attributes.get('class', '')} {attributes.get('role', '')}"
     words = _NAME_WORDS.findall(_DESCRIBING.sub("", names)) + identifier * (len(identifier) <= 3)
-    return not _SURROUNDING_WORDS.isdisjoint(map(str.lower, words))
+    return not _SURROUNDING_WORDS.isdisjoint(word.lower().rstrip(digits) for word in words)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -39,6 +39,9 @@ LAYOUTS = {
         Short.</div><div>{NOTICE}</div>""",
     "sections": f"""{MENU}<div><h1>Title</h1><section><p>{FIRST}</p></section><section><h2>Next</h2>
         <p>{SECOND}</p></section><section><p>Short.</p></section></div><div>{NOTICE}</div>""",
+    "parts": f"""{MENU}<div class="e1ad4"><h1>Title</h1><div class="a"><p>{FIRST}</p></div>
+        <div class="b"><h2>Next</h2><p>{SECOND}</p><p>Short.</p></div>
+        <div><div><b>reader</b><p>{NOTICE}</p></div></div></div>""",
     "in a form": f"<form><div>{MENU}</div><div><h1>Title</h1>{BODY}</div></form>",
     "misleading class": f"""<div class="content-sidebar-wrap"><div><h1>Title</h1>{BODY}</div>
         <div class="sidebar"><p>{REMARK}</p></div></div>""",
