@@ -15,7 +15,7 @@ from logmill.llm.language.identifier import drop_unidentified, train_language_mo
 from logmill.llm.secrets.scan import redact_secrets, train_tagger
 from logmill.llm.tables import BENCHMARK, DOCUMENTS
 from logmill.llm.vocabulary import BPE_FILE, PIECES_FILE, read_ranked_pieces, tokenizer_file
-from logmill.runtime.scratch import materialize
+from logmill.runtime.scratch import scratch_path, short_lived_tables
 from logmill.sources.tables import read_table, use_all_cores
 
 
@@ -71,6 +71,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table, storing each result as Parquet for the next."""
     docs = use_all_cores(spark.read.parquet(DOCUMENTS.path(sf_dir)), "doc_id")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        # What a stage stores for its own use goes as soon as its result is written.
+        with short_lived_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path := scratch_path(spark, name))
+        docs = spark.read.parquet(path)
     return docs
