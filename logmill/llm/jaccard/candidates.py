@@ -84,7 +84,7 @@ def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Each pair of ``low`` and ``high`` with its ``similarity``; null if it is below ``percent``."""
+    """Each pair of ``low`` and ``high`` with its ``similarity``, or null if below ``percent``."""
     for end in ("low", "high"):
         side = sets.select("member", "size", "shared").toDF(end, f"{end}_size", f"{end}_tokens")
         pairs = pairs.join(side, end)
