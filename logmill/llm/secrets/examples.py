@@ -50,6 +50,7 @@ _CARRIERS = (
     "https://deploy:{value}@example.org/repo.git",
 )
 _BARE = ("{value}", "{value}", "{value}.", "{value},", "({value})", '"{value}"')
+_OPERATORS = (*". . . / / - ( () [ ] ) , ) \\n %s".split(), " == ", " ", ", ")
 _WORDS = """
     the a is was and of to in for with this required missing invalid expired changed reset None null
     true false default string value getter handler manager factory configuration international
@@ -88,6 +89,14 @@ def _sentence(draw: random.Random) -> str:
     return " ".join(draw.choices(_WORDS * 3 + _SECRET_NAMES, k=draw.randint(0, 12)))
 
 
+def _identifier(draw: random.Random) -> str:
+    """A name as programs have them."""
+    cases = draw.choice([*[[str]] * 4, [str.upper], [str.title], [str, str.upper, str.title]])
+    parts = (draw.choice(cases)(word) for word in draw.choices(_WORDS, k=draw.randint(1, 4)))
+    name = draw.choice(["_", "_", ""]).join(parts) + draw.choice(["", "", "", "", "2", "_64", "__"])
+    return draw.choice(["", "", "_", "__"]) + name
+
+
 def _secret_line(draw: random.Random) -> tuple[str, str, str]:
     """A frame, the name in it, and a secret. Only a telling form stands without a telling frame."""
     telling: list[Callable[[], str]] = [
@@ -136,7 +145,14 @@ def _harmless_line(draw: random.Random) -> tuple[str, str, str]:
         lambda: draw.choice([str, str.upper])(draw.choice("_-.").join(words())),
         lambda: draw.choice([str, str.upper])("".join(words())),
         lambda: draw.choice(_WORDS) + digits(0, 3),
+        lambda: draw.choice(string.punctuation) * draw.choice([2, 3, 4, 9, 40]),
+        lambda: _chars(draw, string.punctuation, 1, 6),
+        lambda: _identifier(draw),
     ]
+    if draw.random() < 0.3:
+        names = [_identifier(draw) for _ in range(draw.randint(1, 3))]
+        code = "".join(name + draw.choice(_OPERATORS) for name in names[1:]) + names[0]
+        return draw.choice(3 * _SETTINGS[:2] + _BARE), draw.choice(_WORDS), code
     if draw.random() < 0.15:
         return draw.choice(_SETTINGS), draw.choice(_SECRET_NAMES), draw.choice(_WORDS)[:7]
     return draw.choice(_SETTINGS + 2 * _BARE), draw.choice(_PLAIN_NAMES), draw.choice(forms)()

@@ -31,6 +31,8 @@ _LENGTH_STEP = np.searchsorted([2, 4, 8, 12, 16, 20, 32, 48], np.arange(64), "ri
 _CHANGE_STEP = np.searchsorted([1, 2, 3, 5, 8, 14], np.arange(64), "right")
 _SIGN_SHARES = [0.2, 0.4]
 _ASSIGNMENT_SHARE = 0.02
+# A shape holds the kinds of character, above them the changes, and above those the length.
+_CHANGE_SHIFT, _LENGTH_SHIFT = 6, 9
 
 
 class Tokens(NamedTuple):
@@ -78,6 +80,8 @@ def tokenize(texts: Strings) -> Tokens:
         np.add.reduceat(lengths, firsts),
         np.add.reduceat(changes, firsts),
     )[value]
+    # Names are made of several short words, while a key has a long stretch of mixed characters.
+    longest_parts = np.maximum.reduceat(shapes, firsts)[value]
     prefixes = (loads[starts[firsts]] & LOW_BYTES[np.minimum(lengths[firsts], 3)]).view(np.int64)
     # The cue of a value is the last word before it, and whether ":" or "=" came since.
     cue_at = np.append(-1, np.maximum.accumulate(np.where(is_sign, -1, places)))[firsts]
@@ -97,7 +101,10 @@ def tokenize(texts: Strings) -> Tokens:
         2 * value_shapes + opens_value,
         2 * value_shapes + assigned[value],
         8 * value_shapes + files,
-        prefixes[value] * (value_shapes >> 9 >= _LENGTH_STEP[16]),
+        longest_parts,
+        # Without the length, so that what is learned holds for values of lengths not yet seen.
+        2 * (value_shapes % (1 << _LENGTH_SHIFT)) + (before(words) == words),
+        prefixes[value] * (value_shapes >> _LENGTH_SHIFT >= _LENGTH_STEP[16]),
         cues,
         previous,
         previous[firsts][value],
@@ -129,4 +136,4 @@ def _changes(flags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 def _shapes(kinds: np.ndarray, lengths: np.ndarray, changes: np.ndarray) -> np.ndarray:
     steps = _LENGTH_STEP.take(lengths, mode="clip"), _CHANGE_STEP.take(changes, mode="clip")
-    return steps[0] << 9 | steps[1] << 6 | kinds
+    return steps[0] << _LENGTH_SHIFT | steps[1] << _CHANGE_SHIFT | kinds

@@ -113,7 +113,7 @@ def secret_spans(texts: Sequence[str], tagger: Tagger) -> list[list[Span]]:
 
 
 def tagged_spans(texts: Sequence[str], tagger: Tagger) -> dict[int, list[Span]]:
-    """What the tagger alone finds, by the number of the text."""
+    """What the tagger alone finds, by the number of the text. Mere signs are no secret."""
     strings = Strings.of([text.encode() for text in texts])
     tokens = tokenize(strings)
     tags = tagger.tag(tokens.features, tokens.by_chain)
@@ -126,5 +126,6 @@ def tagged_spans(texts: Sequence[str], tagger: Tagger) -> dict[int, list[Span]]:
         origins = points[strings.offsets[numbers]]
         bounds = points[[tokens.starts[firsts], tokens.ends[lasts]]] - origins
         for number, start, end in zip(numbers.tolist(), *bounds.tolist(), strict=True):
-            spans[number].append(Span(TAGGED_KIND, start, end))
+            if any(map(str.isalnum, texts[number][start:end])):
+                spans[number].append(Span(TAGGED_KIND, start, end))
     return spans

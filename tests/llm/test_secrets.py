@@ -81,6 +81,7 @@ def test_the_tagger_is_right_on_held_out_examples(tagger):
         ("Authorization: Bearer {}", "q8Zr3Lk0Pw7Xn2Vb5Mc9Ty4Hs6Jd1"),
         ('pwd = "{}"', "t9Kx2mQ7vLp4"),
         ("Call +1 (555) 010-0199 or mail a.b1@example.com about order 4000123412341234.{}", ""),
+        ("#" * 90 + "\nsock = self.context.wrap_socket(_get_main_module_details){}", ""),
         ("The password is required, see https://example.com/help/login and version 2.10.3{}", ""),
     ],
 )
