@@ -108,11 +108,11 @@ def _enclosing_article(element: Element | None) -> Element | None:
 
 
 def _container(line: Line) -> Element:
-    """The element among whose paragraphs, lists and tables a line stands."""
+    """The element among whose paragraphs, lists, tables and subsections a line stands."""
     element = line.element
     if not element.holds_blocks and element.tag not in ("article", "main"):
         element = element.parent or element
-    while element.tag in _ARRANGING:
+    while element.tag in _ARRANGING or element.tag == "section" == element.parent.tag:
         element = element.parent
     return element
 

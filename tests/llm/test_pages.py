@@ -39,6 +39,8 @@ LAYOUTS = {
         Short.</div><div>{NOTICE}</div>""",
     "sections": f"""{MENU}<div><h1>Title</h1><section><p>{FIRST}</p></section><section><h2>Next</h2>
         <p>{SECOND}</p></section><section><p>Short.</p></section></div><div>{NOTICE}</div>""",
+    "subsections": f"""{MENU}<section><h1>Title</h1><section><section><p>{FIRST}</p></section>
+        </section><section><h2>Next</h2><p>{SECOND}</p><p>Short.</p></section></section>""",
     "parts": f"""{MENU}<div class="e1ad4"><h1>Title</h1><div class="a"><p>{FIRST}</p></div>
         <div class="b"><h2>Next</h2><p>{SECOND}</p><p>Short.</p></div>
         <div><div><b>reader</b><p>{NOTICE}</p></div></div></div>""",
