@@ -26,6 +26,7 @@ QUERIES_PER_BLOCK = 8_192
 _BOUNDS_AT_ONCE = 1 << 20
 # Doubles hold every integer below this; larger sums need a margin for rounding.
 _EXACT_BELOW = 2.0**53
+_LARGEST_SCORE = 2.0**62
 
 
 def to_integers(vector: Column | str, scale: int) -> Column:
@@ -33,7 +34,7 @@ def to_integers(vector: Column | str, scale: int) -> Column:
 
     def rounded(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        return F.when(F.abs(scaled) < _LARGEST_SCORE, F.floor(scaled))
 
     return F.transform(vector, rounded)
 
@@ -100,7 +101,7 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     typed = rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<long>"))
     named = typed.toDF("id", "vector")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = named.where(F.isnotnull("id") & (square <= 2.0**62))
+    usable = named.where(F.isnotnull("id") & (square <= _LARGEST_SCORE))
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
@@ -122,14 +123,14 @@ def _matrix(column: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
 def _scan(
     queries: DataFrame, approximations: DataFrame, query_blocks: int, blocks: int, k: int
 ) -> DataFrame:
-    """For each query, the vectors of each block that their bounds do not rule out."""
+    """For each query, the vectors of each block that may be among its best, and their bounds."""
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
     def scan_tile(asked: pa.Table, block: pa.Table) -> pa.Table:
         found = _candidates(asked, block.to_pylist()[0], k) if len(asked) and len(block) else []
-        names = ("query_id", "id", "lowest", "highest")
+        names = ("query_id", "id", "highest")
         return pa.Table.from_batches(found, pa.schema([(name, pa.int64()) for name in names]))
 
     tile = ["query_block", "block"]
@@ -138,7 +139,7 @@ def _scan(
         queries.select("*", own_block.alias("query_block"), every(blocks).alias("block"))
         .groupBy(*tile)
         .cogroup(approximations.withColumn("query_block", every(query_blocks)).groupBy(*tile))
-        .applyInArrow(scan_tile, "query_id long, id long, lowest long, highest long")
+        .applyInArrow(scan_tile, "query_id long, id long, highest long")
     )
 
 
@@ -160,14 +161,9 @@ def _candidates(asked: pa.Table, block: dict[str, bytes], k: int) -> Iterator[pa
         others = query_ids[part, None] != ids
         lowest[~others] = -np.inf
         rows, columns = np.nonzero(others & _within_reach(lowest, highest, k))
-        yield pa.record_batch(
-            {
-                "query_id": query_ids[part][rows],
-                "id": ids[columns],
-                "lowest": lowest[rows, columns].astype(np.int64),
-                "highest": highest[rows, columns].astype(np.int64),
-            }
-        )
+        bounds = highest[rows, columns].clip(max=1.5 * _LARGEST_SCORE).astype(np.int64)
+        found = {"query_id": query_ids[part][rows], "id": ids[columns], "highest": bounds}
+        yield pa.record_batch(found)
 
 
 def _within_reach(lowest: np.ndarray, highest: np.ndarray, k: int) -> np.ndarray:
