@@ -12,7 +12,7 @@ from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmill.llm.batches import chunks, type_of
@@ -76,7 +76,8 @@ def repeat_groups(
     )
 
 
-def _byte_before():
+def _byte_before() -> Column:
+    """The byte before all suffixes of a group, or ``DIVERSE``."""
     alike = F.min("before") == F.max("before")
     return F.when(alike, F.min("before")).otherwise(DIVERSE).alias("before")
 

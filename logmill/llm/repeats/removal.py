@@ -32,7 +32,14 @@ def remove_repeats(
     """
     texts = as_bytes(docs, id_col, text_col)
     spans = find_spans(texts, min_length, covered_spans, per_bucket)
-    per_text = spans.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    # Spans that start this close together overlap. Joining them first keeps a periodic text, which
+    # has a span at every byte, from gathering them all.
+    per_text = (
+        spans.groupBy("key", F.expr(f"start div {min_length}"))
+        .agg(F.array(F.min("start"), F.max("end")).alias("span"))
+        .groupBy("key")
+        .agg(F.collect_list("span").alias("spans"))
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, strings in chunks(batches, "text"):
