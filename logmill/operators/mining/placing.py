@@ -11,7 +11,6 @@ Rows reach it with these working columns:
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,17 +24,20 @@ from logmill.operators.mining.leaf import FOUNDED, Leaf, Placement, split
 def place_texts(rows: DataFrame, kept: list[str], partitions: int) -> DataFrame:
     """The ``kept`` columns of the own rows, with the outcome of clustering each.
 
-    A cluster is named by its ``_saved_id`` or else by the position of its ``_founder``.
+    A cluster is named by its ``_saved_id`` or else by the position of its ``_founder``. Only
+    the working columns go to Python; all others wait for the answers in the JVM.
     """
     working = ["_task", "_text", "_threshold", "_saved_id", "_position", "_own"]
-    schema = (
-        StructType([rows.schema[name] for name in kept])
+    outcome = (
+        StructType()
         .add("_saved_id", LongType())
         .add("_founder", rows.schema["_position"].dataType)
         .add("cluster_template", StringType())
         .add("similarity", DoubleType())
         .add("change", StringType())
     )
+    # An answer depends on the rows before it, so Spark must not filter or reorder them first.
+    place = F.arrow_udf(_place_batches, outcome.toNullable()).asNondeterministic()
     # Slices are equally large and are dealt out in turn, since hashing would give some tasks two.
     partition = F.pmod(F.hash("_leaf"), F.lit(partitions)) + F.coalesce("_slice", F.lit(0))
     return (
@@ -43,7 +45,9 @@ def place_texts(rows: DataFrame, kept: list[str], partitions: int) -> DataFrame:
         .withColumn("_task", F.concat_ws("\n", "_slice", "_leaf"))
         .select(*dict.fromkeys([*kept, *working]))
         .sortWithinPartitions("_task", F.asc_nulls_last("_saved_id"), "_position")
-        .mapInArrow(partial(_place_batches, kept), schema.toNullable())
+        .withColumn("_outcome", place(F.struct(*working)))
+        .where("_own")
+        .select(*kept, "_outcome.*")
     )
 
 
@@ -56,9 +60,9 @@ def task_runs(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
         start = end
 
 
-def _place_batches(kept: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place_batches(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
     current, leaf = None, None
-    for batch in batches:
+    for batch in map(pa.RecordBatch.from_struct_array, rows):
         placements: list[Placement] = []
         for task, run in task_runs(batch):
             texts = run["_text"].fill_null("").to_numpy(zero_copy_only=False)
@@ -67,8 +71,7 @@ def _place_batches(kept: list[str], batches: Iterator[pa.RecordBatch]) -> Iterat
             saved_ids = run["_saved_id"].drop_null().to_pylist()
             placements += map(leaf.add, texts, saved_ids)
             placements += map(leaf.place, texts[len(saved_ids) :])
-        columns = {name: batch[name] for name in kept} | _as_columns(placements, batch["_position"])
-        yield pa.record_batch(columns).filter(batch["_own"])
+        yield pa.record_batch(_as_columns(placements, batch["_position"])).to_struct_array()
 
 
 def _as_columns(placements: list[Placement], positions: pa.Array) -> dict[str, pa.Array]:

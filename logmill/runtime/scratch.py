@@ -54,12 +54,18 @@ def scratch_path(spark: SparkSession, purpose: str = "table") -> str:
     return files.join(_scratch_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
-    """Compute ``rows`` now, once, and return them as a scan of a scratch table."""
-    spark = rows.sparkSession
+def table_path(spark: SparkSession) -> str:
+    """A ``scratch_path`` for a table that ``short_lived_tables`` may remove."""
     path = scratch_path(spark)
     if (short_lived := _short_lived.get()) is not None:
         short_lived.append(path)
+    return path
+
+
+def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
+    """Compute ``rows`` now, once, and return them as a scan of a scratch table."""
+    spark = rows.sparkSession
+    path = table_path(spark)
     limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
     split_hot_keys(spark)
     with freeing_shuffles(spark):

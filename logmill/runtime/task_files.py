@@ -13,7 +13,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from logmill.runtime import files
-from logmill.runtime.scratch import scratch_path
+from logmill.runtime.scratch import table_path
 
 # Hadoop's URI schemes that Arrow knows by another name.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -63,5 +63,5 @@ def side_table(rows: DataFrame, part_rows: int) -> SideTable:
     head = rows.limit(part_rows + 1).toArrow()
     if len(head) <= part_rows:
         return SideTable(head, part_rows)
-    rows.write.parquet(path := scratch_path(rows.sparkSession, "side-table"))
+    rows.write.parquet(path := table_path(rows.sparkSession))
     return SideTable(locate(rows.sparkSession, path), part_rows)
