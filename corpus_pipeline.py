@@ -8,7 +8,7 @@ null values, repeated rows or an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.llm.bpe.codec import Tokenizer, decode_documents, encode_documents
+from logmill.llm.bpe.codec import Tokenizer, encode_and_decode
 from logmill.llm.decontamination import drop_contaminated
 from logmill.llm.jaccard.join import drop_near_duplicates
 from logmill.llm.language.identifier import drop_unidentified, train_language_model
@@ -50,7 +50,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Columns of these names are replaced. A null text has no tokens and counts as empty.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file(BPE_FILE))
-    decoded = decode_documents(encode_documents(docs, tokenizer), tokenizer, text_col="round_trip")
+    decoded = encode_and_decode(docs, tokenizer, decoded_col="round_trip")
     return decoded.withColumns(
         {
             "round_trip": F.col("round_trip") == F.coalesce("text", F.lit("")),

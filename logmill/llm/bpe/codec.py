@@ -153,3 +153,19 @@ def decode_documents(
     character become U+FFFD.
     """
     return with_computed(rows, ids_col, f"`{text_col}` string", lambda ids: [tokenizer.decode(ids)])
+
+
+def encode_and_decode(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    text_col: str = "text",
+    decoded_col: str = "decoded",
+) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, in one Python process instead of two."""
+
+    def round_trip(texts: pa.Array) -> tuple[pa.Array, list[str]]:
+        ids = tokenizer.encode(Strings.of(texts).texts())
+        return ids, tokenizer.decode(ids)
+
+    added = f"token_ids array<int>, `{decoded_col}` string"
+    return with_computed(docs, text_col, added, round_trip, _CHUNK_BYTES)
