@@ -1,5 +1,6 @@
 """Running NumPy code over the texts of a DataFrame, a bounded number of bytes at a time."""
 
+import ctypes
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -15,6 +16,32 @@ from logmill.llm.strings import Strings, slabs
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(
+    rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` with a small footprint outside the executor's heap.
+
+    Unless the session's owner chose a size, batches are kept far below Spark's 64 MB, of which the
+    JVM and Python each hold several copies. And since a Python worker outlives its task, it hands
+    its freed memory back when the task ends.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+    def step_and_release(batches: Batches) -> Batches:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+            trim(0)
+
+    return rows.mapInArrow(step_and_release, schema)
+
 
 def chunks(
     batches: Iterable[pa.RecordBatch], text: str | int, chunk_bytes: int = CHUNK_BYTES
@@ -56,7 +83,7 @@ def with_computed(
     schema = StructType([*(numbered.schema[place] for place in kept), *fields])
     names = schema.names
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extend(batches: Batches) -> Batches:
         for batch in batches:
             values = batch.column(read)
             measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -67,7 +94,7 @@ def with_computed(
                 yield pa.record_batch(columns, names)
 
     result_names = [*(rows.columns[place] for place in kept), *(field.name for field in fields)]
-    return numbered.mapInArrow(extend, schema).toDF(*result_names)
+    return map_batches(numbered, extend, schema).toDF(*result_names)
 
 
 def document_key(id_col: str, text_col: str) -> Column:

@@ -22,7 +22,7 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # A longer word is merged without a proposal, as one of its many pairs nearly always fails.
 _LONGEST_SPECULATED = 64
 # Each distinct word of so many bytes of text is encoded once.
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 3 << 19
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logmill.llm.batches import map_batches
+
 # A token with more postings than this is joined in slices.
 POSTINGS_PER_SLICE = 1_000
 # The suffix filter cuts a pair of sets at this many tokens.
@@ -98,7 +100,7 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             similarity = pa.array(overlap / (together - overlap), mask=overlap < needed)
             yield batch.select(["low", "high"]).append_column("similarity", similarity)
 
-    return pairs.mapInArrow(compare, "low long, high long, similarity double")
+    return map_batches(pairs, compare, "low long, high long, similarity double")
 
 
 def _arrays(lists: pa.ListArray) -> list[np.ndarray]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmill.llm.batches import document_key
+from logmill.llm.batches import document_key, map_batches
 from logmill.llm.jaccard import candidates
 from logmill.llm.jaccard.sets import ordered_sets
 from logmill.operators.spreading import connected_components
@@ -222,7 +222,7 @@ def _merge(links: DataFrame) -> DataFrame:
             yield pa.record_batch(list(_stars(np.hstack(ends))), ["member", "group"])
 
     tasks = math.ceil(links.count() / _LINKS_PER_TASK)
-    stars = links.repartition(tasks).mapInArrow(contract, "member long, group long")
+    stars = links.repartition(tasks).transform(map_batches, contract, "member long, group long")
     return connected_components(stars).toDF("member", "group")
 
 

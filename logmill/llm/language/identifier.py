@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmill.llm.batches import by_position, chunks, with_computed
+from logmill.llm.batches import by_position, chunks, map_batches, with_computed
 from logmill.llm.language.lattice import Lattice, distinct_words, in_parts
 from logmill.llm.strings import Strings, ranges, sums
 from logmill.llm.vocabulary import Trie
@@ -18,7 +18,7 @@ UNDETERMINED = "und"
 # This share of each language's probability is spread evenly, so that no piece is impossible.
 _EVEN_SHARE = 1e-3
 # Each distinct word of so many bytes of text is handled once.
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ def train_language_model(
     number = F.array_position(F.lit(languages), F.col("lang")) - 1
     numbered = labelled.select(number.alias("language"), "text").where("language >= 0")
     counts = materialize(
-        numbered.mapInArrow(_count_words, "language long, word binary, count long")
+        map_batches(numbered, _count_words, "language long, word binary, count long")
         .groupBy("language", "word")
         .agg(F.sum("count").alias("count"))
     )
@@ -149,7 +149,7 @@ def _expected_counts(word_counts: DataFrame, model: LanguageModel) -> np.ndarray
         cells = np.flatnonzero(used)
         yield pa.record_batch({"cell": cells, "used": used.flat[cells]})
 
-    partial = word_counts.mapInArrow(expect, "cell long, used double")
+    partial = map_batches(word_counts, expect, "cell long, used double")
     summed = partial.groupBy("cell").agg(F.sum("used").alias("used")).toArrow()
     used = np.zeros_like(model.probabilities)
     used.flat[summed["cell"].to_numpy()] = summed["used"].to_numpy()

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmill.llm.batches import part_count, with_computed
+from logmill.llm.batches import map_batches, part_count, with_computed
 from logmill.llm.quality.statistics import NAMES, text_statistics
 from logmill.llm.strings import Strings, list_array
 from logmill.runtime.scratch import materialize_counted
@@ -159,7 +159,7 @@ def _normal_equations(labelled: DataFrame, features: FourierFeatures) -> np.ndar
         entries = products[:, *upper].ravel()
         yield pa.record_batch({"entry": np.arange(len(entries)), "value": entries})
 
-    partial = labelled.mapInArrow(add_up, "entry long, value double")
+    partial = map_batches(labelled, add_up, "entry long, value double")
     summed = partial.groupBy("entry").agg(F.sum("value").alias("value")).toArrow().sort_by("entry")
     products = np.zeros((FOLDS, width, width))
     products[:, *upper] = products[:, *upper[::-1]] = summed["value"].to_numpy().reshape(FOLDS, -1)
@@ -183,7 +183,7 @@ def _score_histogram(
             yield pa.record_batch({"raw": terms.sum(axis=1).clip(0, 1), "label": batch["label"]})
 
     bins = (
-        labelled.mapInArrow(score, "raw double, label double")
+        map_batches(labelled, score, "raw double, label double")
         .groupBy(F.round(F.col("raw") * _CALIBRATION_STEPS))
         .agg(F.count("*"), F.sum("raw"), F.sum("label"))
     )

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmill.llm.batches import chunks, type_of
+from logmill.llm.batches import chunks, map_batches, type_of
 from logmill.llm.repeats.intervals import (
     DIVERSE,
     Repeats,
@@ -122,7 +122,7 @@ def _starts(texts: DataFrame, min_length: int, per_bucket: int) -> DataFrame:
         f"key {type_of(texts, 'key')}, "
         "starts array<struct<window: binary, before: int, start: int, end: int>>"
     )
-    found = texts.join(per_text, "key").mapInArrow(describe, schema)
+    found = texts.join(per_text, "key").transform(map_batches, describe, schema)
     return found.select("key", F.inline("starts"))
 
 
@@ -151,5 +151,5 @@ def _intervals(suffixes: DataFrame, min_length: int) -> DataFrame:
         suffixes.repartition("window")
         .sortWithinPartitions("window", "place")
         .select("window", "suffix", "before", "copies")
-        .mapInArrow(scan, "window binary, length int, first int, stop int")
+        .transform(map_batches, scan, "window binary, length int, first int, stop int")
     )

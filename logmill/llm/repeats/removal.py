@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmill.llm.batches import chunks, type_of
+from logmill.llm.batches import chunks, map_batches, type_of
 from logmill.llm.repeats.intervals import Repeats, Segment
 from logmill.llm.repeats.search import SEGMENTS_PER_BUCKET, as_bytes, find_spans
 
@@ -57,7 +57,7 @@ def remove_repeats(
         f"key {type_of(texts, 'key')}, n_bytes long, "
         "removed array<struct<start: int, end: int>>, kept binary"
     )
-    result = texts.join(per_text, "key", "left").mapInArrow(cut, schema)
+    result = texts.join(per_text, "key", "left").transform(map_batches, cut, schema)
     return result.select(F.col("key.id").alias(id_col), "n_bytes", "removed", "kept")
 
 

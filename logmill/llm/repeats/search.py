@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmill.llm.batches import chunks, document_key, type_of
+from logmill.llm.batches import chunks, document_key, map_batches, type_of
 from logmill.llm.hashing import hash_spans
 from logmill.llm.repeats.intervals import Repeats, Segment, bucket_repeats
 from logmill.llm.repeats.segments import cut_segments
@@ -90,7 +90,8 @@ def _place_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
                 }
             )
 
-    return texts.select("key", "copies", "text").mapInArrow(
+    return map_batches(
+        texts.select("key", "copies", "text"),
         place,
         f"key {type_of(texts, 'key')}, copies long, start int, anchor int, size int, "
         "bucket long, content long",
@@ -112,12 +113,9 @@ def _fetch(distinct: DataFrame, texts: DataFrame) -> DataFrame:
 
     request = F.struct(*_SEGMENT, "copies", "source.start", "source.anchor", "source.size")
     requests = distinct.groupBy("source.key").agg(F.collect_list(request).alias("wanted"))
-    return (
-        texts.select("key", "text")
-        .join(requests, "key")
-        .select("text", "wanted")
-        .mapInArrow(cut, "bucket long, content long, anchor int, copies long, text binary")
-    )
+    sources = texts.select("key", "text").join(requests, "key").select("text", "wanted")
+    schema = "bucket long, content long, anchor int, copies long, text binary"
+    return map_batches(sources, cut, schema)
 
 
 def _scan(segments: DataFrame, min_length: int, report: Report) -> DataFrame:
@@ -142,5 +140,5 @@ def _scan(segments: DataFrame, min_length: int, report: Report) -> DataFrame:
         segments.select(*_SEGMENT, *Segment._fields)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(scan, "bucket long, content long, first int, stop int")
+        .transform(map_batches, scan, "bucket long, content long, first int, stop int")
     )

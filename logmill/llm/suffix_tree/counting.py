@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logmill.llm.batches import chunks, packed, unpacked
+from logmill.llm.batches import chunks, map_batches, packed, unpacked
 from logmill.llm.bloom import BloomFilter
 from logmill.llm.hashing import GOLDEN, combine, shard_bounds, word_hashes
 from logmill.llm.strings import Strings, ranges
@@ -75,7 +75,7 @@ def count_grams(
         return pa.table([*columns, counts[counts >= min_count]], names)
 
     return (
-        texts.mapInArrow(report, "shard long, contexts binary, parents binary, counts binary")
+        map_batches(texts, report, "shard long, contexts binary, parents binary, counts binary")
         .groupBy("shard")
         .applyInArrow(add_up, "key long, context long, parent long, count long")
     )

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmill.llm.batches import chunks, type_of
+from logmill.llm.batches import chunks, map_batches, type_of
 from logmill.llm.bloom import BloomFilter
 from logmill.llm.strings import Strings, list_array, offsets_of, sums
 from logmill.llm.suffix_tree.counting import Tokens
@@ -60,7 +60,7 @@ def score_texts(
         "open array<long>"
     )
     walked = materialize(
-        texts.mapInArrow(walk, schema).withColumn("row", F.monotonically_increasing_id())
+        map_batches(texts, walk, schema).withColumn("row", F.monotonically_increasing_id())
     )
     looked_up = (
         walked.select("row", F.explode("open").alias("key"))
