@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.llm.batches import with_computed
-from logmill.llm.bpe.codec import Tokenizer, decode_documents, encode_documents
+from logmill.llm.bpe.codec import Tokenizer, encode_and_decode
 from logmill.llm.decontamination import find_leaks
 from logmill.llm.jaccard.join import near_duplicate_groups
 from logmill.llm.language.identifier import identify_languages, train_language_model
@@ -115,13 +115,13 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's BPE token ids, and of the text that they decode to."""
     tokenizer = Tokenizer.from_file(tokenizer_file(BPE_FILE))
-    encoded = encode_documents(_texts(spark, sf_dir), tokenizer).drop("text")
-    decoded = decode_documents(encoded, tokenizer).withColumn("decoded", F.sha2("decoded", 256))
+    encoded = encode_and_decode(_texts(spark, sf_dir), tokenizer, decoded_col="text")
+    decoded = encoded.select("doc_id", "token_ids", F.sha2("text", 256).alias("decoded_sha256"))
     return with_computed(decoded, "token_ids", "ids_sha256 string", _digest_ids).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "ids_sha256",
-        F.col("decoded").alias("decoded_sha256"),
+        "decoded_sha256",
     )
 
 
