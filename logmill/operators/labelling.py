@@ -45,7 +45,12 @@ from logmill.operators.memory import Memory
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings, mine_clusters
 from logmill.operators.rules import MODEL_FIELDS, Fields, RuleSet, apply_rules, rule_columns
 from logmill.operators.templates import AnyPredictor, generate_templates
-from logmill.runtime.scratch import materialize, materialize_counted, run_together
+from logmill.runtime.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    run_together,
+)
 from logmill.runtime.sizes import look_up
 from logmill.sources.inbox import EXTRA_FIELDS
 
@@ -261,50 +266,52 @@ def _learn_in_turns(groups: DataFrame, knowledge: Knowledge) -> dict[str, Lesson
     settled = None
     for turn, kind in enumerate(cycle((CLUSTER, TEMPLATE)), 1):
         before = lessons.pop(kind, None)
-        if settled is None:
-            entries = _new_entries(kind, groups, _entries(lessons), knowledge)
-        else:
-            final = before.entries.where(F.col("batch") <= settled)
-            still_open = groups.where(F.col("batch") > settled)
-            known = _entries(lessons) | {kind: final}
-            entries = final.union(_new_entries(kind, still_open, known, knowledge))
-        lessons[kind] = Lessons(*materialize_counted(entries))
-        if before and (settled := _first_difference(before, lessons[kind])) is None:
+        still_open = groups.where(F.col("batch") > settled) if before else groups
+        ruled = _recall_and_rule(memory.with_entries(still_open, _entries(lessons)), knowledge)
+        lessons[kind], settled = _learn_again(kind, ruled, before, settled)
+        if turn > 1 and settled is None:
             logger.info("learning settled after %d turns", turn)
             break
-    described = _new_entries(METADATA, groups, _entries(lessons), knowledge)
-    return lessons | {METADATA: Lessons(*materialize_counted(described))}
-
-
-def _new_entries(
-    kind: str, groups: DataFrame, known: Mapping[str, DataFrame], knowledge: Knowledge
-) -> DataFrame:
-    ruled = _recall_and_rule(memory.with_entries(groups, known), knowledge)
-    return _taught(kind, ruled, knowledge)
+    ruled = _recall_and_rule(memory.with_entries(groups, _entries(lessons)), knowledge)
+    return lessons | {METADATA: _learn(METADATA, ruled, knowledge)}
+
+
+def _learn_again(
+    kind: str, ruled: DataFrame, before: Lessons | None, settled: int | None
+) -> tuple[Lessons, int | None]:
+    """The ``settled`` lessons and those of ``ruled``, and the first batch where they are new."""
+    key, offers = memory.offered_labels(ruled, kind)
+    entry = F.struct(*_GROUP_ORDER, "label")
+    rivals = offers.select(key, F.when(F.isnotnull("label"), entry), F.when(F.lit(False), entry))
+    if before:
+        final = F.when(F.col("batch") <= settled, entry)
+        rivals = rivals.union(before.entries.select(key, final, entry))
+    firsts = (F.min(name).alias(name) for name in ("new", "old"))
+    stored, found = materialize_measured(
+        rivals.toDF(key, "new", "old").groupBy(key).agg(*firsts),
+        {
+            "count": F.count("new"),
+            "differs": F.expr("min(if(new <=> old, NULL, least(new.batch, old.batch)))"),
+        },
+    )
+    entries = stored.where("new IS NOT NULL").select(key, "new.*")
+    return Lessons(entries, found["count"]), found["differs"]
 
 
 def _learn(kind: str, ruled: DataFrame, knowledge: Knowledge) -> Lessons:
-    return Lessons(*materialize_counted(_taught(kind, ruled, knowledge)))
-
-
-def _taught(kind: str, ruled: DataFrame, knowledge: Knowledge) -> DataFrame:
     if kind == TEMPLATE:
-        return memory.learn_template_labels(ruled, _GROUP_ORDER)
-    if kind == CLUSTER:
-        return memory.learn_cluster_labels(ruled, _GROUP_ORDER)
-    return memory.learn_label_metadata(ruled, knowledge.memory.metadata, _GROUP_ORDER)
+        entries = memory.learn_template_labels(ruled, _GROUP_ORDER)
+    elif kind == CLUSTER:
+        entries = memory.learn_cluster_labels(ruled, _GROUP_ORDER)
+    else:
+        entries = memory.learn_label_metadata(ruled, knowledge.memory.metadata, _GROUP_ORDER)
+    return Lessons(*materialize_counted(entries))
 
 
 def _entries(lessons: Mapping[str, Lessons]) -> dict[str, DataFrame]:
     return {kind: taught.entries for kind, taught in lessons.items()}
 
 
-def _first_difference(one: Lessons, other: Lessons) -> int | None:
-    """The first batch that has an entry in only one of the two."""
-    both = one.entries.union(other.entries)
-    return both.groupBy(both.columns).count().where("count = 1").agg(F.min("batch")).first()[0]
-
-
 def _recall(rows: DataFrame, knowledge: Knowledge, from_own_batch: bool) -> DataFrame:
     """Fill ``auto_label`` from a row's entries, but not from those that are taught too late."""
     too_late = ">" if from_own_batch else ">="

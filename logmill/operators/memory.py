@@ -186,19 +186,27 @@ def described_metadata() -> dict[str, Column]:
 def learn_label_metadata(rows: DataFrame, metadata: DataFrame, order: Sequence[str]) -> DataFrame:
     """Entries for the effective labels that ``metadata`` lacks, each from the label's first row."""
     described = described_metadata()
-    firsts = _first_labelled(rows, "label", [*order, *described])
+    labelled = rows.withColumn("label", effective_label(rows))
+    firsts = _first_labelled(labelled, "label", [*order, *described])
     return without_keys(firsts, metadata, ["label"]).withColumns(described)
 
 
-def _learn_labels(rows: DataFrame, kind: str, order: Sequence[str]) -> DataFrame:
+def offered_labels(rows: DataFrame, kind: str) -> tuple[str, DataFrame]:
+    """A memory's key, and the rows that have no entry in it, with their effective ``label``."""
     key, is_real = _KEYS[kind]
-    return _first_labelled(rows.where(f"{is_real} AND by_{kind} IS NULL"), key, [*order, "label"])
+    untaught = rows.where(f"{is_real} AND by_{kind} IS NULL")
+    return key, untaught.withColumn("label", effective_label(rows))
+
+
+def _learn_labels(rows: DataFrame, kind: str, order: Sequence[str]) -> DataFrame:
+    key, offers = offered_labels(rows, kind)
+    return _first_labelled(offers, key, [*order, "label"])
 
 
 def _first_labelled(rows: DataFrame, key: str, kept: Sequence[str]) -> DataFrame:
     """For each ``key``: the ``kept`` columns of its labelled row that is lowest in them."""
     teacher = F.min(F.when(F.isnotnull("label"), F.struct(*kept))).alias("teacher")
-    firsts = rows.withColumn("label", effective_label(rows)).groupBy(key).agg(teacher)
+    firsts = rows.groupBy(key).agg(teacher)
     return firsts.where("teacher IS NOT NULL").select(key, "teacher.*")
 
 

@@ -133,8 +133,9 @@ def model_answer(message: Column | str, factory: PredictorFactory) -> Column:
 
     @F.pandas_udf("string")
     def predict(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        predictor = factory()
+        predictor = None
         for messages in columns:
+            predictor = predictor or factory()
             answers = {}
             for batch in batched(filter(None, messages.dropna().unique()), PREDICTION_BATCH):
                 answers.update(_answer(predictor, list(batch)))

@@ -77,11 +77,19 @@ def materialize_summed(
     rows: DataFrame, weights: Mapping[str, Column], rows_per_file: int | None = None
 ) -> tuple[DataFrame, dict[str, int]]:
     """``materialize``, and in the same pass sum each of ``weights``. True weighs 1."""
+    totals = {name: F.sum(weight.cast("long")) for name, weight in weights.items()}
+    stored, sums = materialize_measured(rows, totals, rows_per_file)
+    return stored, {name: total or 0 for name, total in sums.items()}
+
+
+def materialize_measured(
+    rows: DataFrame, aggregates: Mapping[str, Column], rows_per_file: int | None = None
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and in the same pass compute some ``aggregates`` of all rows."""
     observation = Observation()
-    totals = [F.sum(weight.cast("long")).alias(name) for name, weight in weights.items()]
-    stored = materialize(rows.observe(observation, *totals), rows_per_file)
-    sums = _observed(observation) or stored.agg(*totals).first().asDict()
-    return stored, {name: sums[name] or 0 for name in weights}
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    stored = materialize(rows.observe(observation, *named), rows_per_file)
+    return stored, _observed(observation) or stored.agg(*named).first().asDict()
 
 
 def _observed(observation: Observation) -> dict[str, Any]:

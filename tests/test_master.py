@@ -136,6 +136,20 @@ def test_an_error_in_one_job_stops_no_other_and_the_job_can_be_retried(spark, st
     assert attempts[0][:4] == (1, 0, 1, "error") and "no good" in attempts[0][4]
 
 
+def test_a_cause_outside_the_lines_is_not_searched_for_among_the_jobs(spark, store, caplog):
+    def unavailable():
+        raise ConnectionError("no model")
+
+    uploads, lines = queue_of(spark, *"abcd")
+    uploads = uploads.withColumn("job_mode", F.expr("if(upload_id = 1, 'rules', 'both')"))
+    with pytest.raises(TypeError, match="no_such_option"):
+        upload_queue.process_upload_queue(uploads, lines, store, no_such_option=1)
+    upload_queue.process_upload_queue(uploads, lines, store, predictor=unavailable)
+    assert values(Master(store).result(), "raw") == ["b"]
+    assert Master(store).ledger().where("error LIKE '%no model'").count() == 3
+    assert caplog.text.count("failed:") == 2
+
+
 def test_reads_of_a_master_of_many_versions_open_only_what_they_need(spark, store):
     for number in range(100):
         version = store.begin()
