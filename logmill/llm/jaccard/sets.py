@@ -5,6 +5,7 @@ shard how often it holds that shard's shingles, and the shard answers with their
 common a shingle is, it travels once per block.
 """
 
+from collections.abc import Callable
 from hashlib import blake2b
 
 import numpy as np
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from logmill.llm.batches import packed, part_count, total_bytes, type_of, unpacked
+from logmill.llm.batches import packed, part_count, type_of, unpacked
 from logmill.llm.hashing import GOLDEN, mix, shard_bounds, word_hashes
 from logmill.llm.strings import Strings, list_array, offsets_of, owners_of, ranges, sums
-from logmill.runtime.scratch import materialize
+from logmill.runtime.scratch import materialize, materialize_summed
+from logmill.runtime.sizes import look_up
 
 BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_SHARD = 4
+# What a row weighs besides its text, so that blocks of empty texts are bounded too.
+_ROW_BYTES = 32
 # A token is a shingle's rarity above the leading bits of its hash, so tokens sort rarest first.
 _HASH_BITS = 58
 _MOST_COMMON = 31
@@ -35,8 +39,43 @@ def ordered_sets(
     come before them and can match nothing, so they are only counted. ``fingerprint`` identifies
     the set. A document with too few shared tokens to be ``percent`` similar to any other has no
     tokens and no fingerprint.
+
+    Rows with the same ``doc`` would share a block. Where they are too many for one, two of them
+    stand for all, which is enough to make their shingles shared.
     """
-    size = total_bytes(docs, "text")
+    weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+    overflows = (F.count("*") > 2) & (F.sum(weight) > block_bytes)
+    keys, totals = materialize_summed(
+        docs.groupBy("doc").agg(F.sum(weight).alias("bytes"), overflows.alias("crowded")),
+        {name: F.col(name) for name in ("bytes", "crowded")},
+    )
+
+    def sets_of(rows: DataFrame) -> DataFrame:
+        return _sets_in_blocks(rows, totals["bytes"], width, percent, block_bytes)
+
+    if totals["crowded"]:
+        sets = _with_stand_ins(docs, materialize(keys.where("crowded").select("doc")), sets_of)
+    else:
+        sets = sets_of(docs)
+    return materialize(sets.withColumn("member", F.monotonically_increasing_id()))
+
+
+def _with_stand_ins(
+    docs: DataFrame, crowded: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The sets of all ``docs``, although ``sets_of`` sees just two rows of each crowded key."""
+    copies = docs.join(crowded, "doc", "left_semi")
+    one_each = materialize(copies.distinct())
+    thinned = docs.join(crowded, "doc", "left_anti").union(one_each).union(one_each)
+    sets = materialize(sets_of(thinned))
+    of_crowds = sets.join(crowded, "doc", "left_semi").dropDuplicates(["doc"])
+    of_copies = look_up(docs.select("doc"), of_crowds, "doc", "inner")
+    return sets.join(crowded, "doc", "left_anti").unionByName(of_copies)
+
+
+def _sets_in_blocks(
+    docs: DataFrame, size: int, width: int, percent: int, block_bytes: int
+) -> DataFrame:
     blocks = part_count(docs, size, block_bytes)
     shards = part_count(docs, size, block_bytes * _BLOCKS_PER_SHARD)
     schema = f"doc {type_of(docs, 'doc')}, size long, fingerprint binary, shared array<long>"
@@ -58,8 +97,7 @@ def ordered_sets(
         .groupBy("shard")
         .applyInArrow(_answer_rarities, "block long, shard long, rarities binary")
     )
-    sets = in_blocks().cogroup(answers.groupBy("block")).applyInArrow(order, schema)
-    return materialize(sets.withColumn("member", F.monotonically_increasing_id()))
+    return in_blocks().cogroup(answers.groupBy("block")).applyInArrow(order, schema)
 
 
 def _shingles(texts: Strings, width: int) -> tuple[np.ndarray, np.ndarray]:
