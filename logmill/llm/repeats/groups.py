@@ -2,30 +2,33 @@
 
 The buckets see a long repeat only piece by piece, but they tell where one can start and how far
 repeated text reaches from there. The suffixes at those places are sorted once more, by Spark, and
-scanned as they stream by.
+scanned in slices, so a passage that many documents share and continue differently fills no task.
 """
 
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from hashlib import blake2b
 from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmill.llm.batches import chunks, map_batches, type_of
 from logmill.llm.repeats.intervals import (
     DIVERSE,
     Repeats,
+    Run,
     Segment,
     common_prefix,
-    maximal_intervals,
+    scan_runs,
+    scan_slice,
 )
 from logmill.llm.repeats.removal import longest_repeats, merged
 from logmill.llm.repeats.search import SEGMENTS_PER_BUCKET, as_bytes, find_spans
-from logmill.runtime.scratch import materialize
+from logmill.runtime.ordering import with_row_numbers
+from logmill.runtime.scratch import materialize, materialize_counted
 from logmill.runtime.sizes import look_up
 
 _ROWS_PER_BATCH = 10_000
@@ -43,7 +46,7 @@ def repeat_groups(
     A repeat is maximal if one more byte on either side would lose an occurrence. The result has
     ``repeat_id``, ``length``, the document's id, and the ``start`` in its UTF-8 bytes. Odd rows are
     treated as in ``remove_repeats``. Near copies that differ in many places have very many maximal
-    repeats; removal does not list them.
+    repeats; removal does not list them. No task scans more than ``per_bucket`` suffixes at once.
     """
     texts = as_bytes(docs, id_col, text_col)
     starts = materialize(_starts(texts, min_length, per_bucket))
@@ -60,16 +63,21 @@ def repeat_groups(
         .select("key.id", "window", "before", "start", suffix.alias("suffix"))
         .withColumn("digest", F.sha2("suffix", 256))
     )
-    place = F.row_number().over(Window.partitionBy("window").orderBy("suffix")) - 1
-    suffixes = materialize(
-        occurrences.groupBy("window", "digest", "suffix")
-        .agg(_byte_before(), F.count("*").alias("copies"))
-        .withColumn("place", place)
+    distinct, count = materialize_counted(
+        occurrences.groupBy("window", "digest", "suffix").agg(
+            _byte_before(), F.count("*").alias("copies")
+        )
     )
+    numbered = with_row_numbers(distinct, "place", ["window"], ["suffix"], count)
+    suffixes = materialize(numbered.withColumn("place", F.col("place") - 1))
+    last = F.col("stop") - 1
+    stretch = F.sequence("from", F.least(F.col("from") + per_bucket - 1, last))
     return (
-        _intervals(suffixes, min_length)
+        _intervals(suffixes, min_length, per_bucket)
         .withColumn("repeat_id", F.xxhash64("window", "first", "length"))
-        .withColumn("place", F.explode(F.sequence("first", F.col("stop") - 1)))
+        .withColumn("from", F.explode(F.sequence("first", last, F.lit(per_bucket))))
+        .repartition("repeat_id", "from")
+        .withColumn("place", F.explode(stretch))
         .join(suffixes.select("window", "place", "digest"), ["window", "place"])
         .join(occurrences.select("digest", "id", "start"), "digest")
         .select("repeat_id", "length", F.col("id").alias(id_col), "start")
@@ -126,30 +134,60 @@ def _starts(texts: DataFrame, min_length: int, per_bucket: int) -> DataFrame:
     return found.select("key", F.inline("starts"))
 
 
-def _intervals(suffixes: DataFrame, min_length: int) -> DataFrame:
-    """The maximal intervals of each window's suffix array. A task holds only the scan's stack."""
-    schema = pa.schema(
-        {"window": pa.binary(), "length": pa.int32(), "first": pa.int32(), "stop": pa.int32()}
-    )
+def _intervals(suffixes: DataFrame, min_length: int, per_slice: int) -> DataFrame:
+    """The maximal intervals of each window's suffix array: within its slices, then across them."""
 
     def enhanced(rows: Iterable[tuple]) -> Iterator[tuple[int, int, int]]:
         for (_, suffix, before, copies), following in pairwise(chain(rows, [None])):
             common = common_prefix(suffix, following[1]) if following else -1
             yield before, common, len(suffix) if copies > 1 else -1
 
+    def within(number: int, rows: Iterable[tuple]) -> Iterator[tuple]:
+        own = list(enhanced(rows))
+        entering = own.pop(0)[1] if number else -1
+        intervals, runs = scan_slice(own[:per_slice], number * per_slice, entering, min_length)
+        yield from ((*interval, None, None) for interval in intervals)
+        if number or len(own) > per_slice:
+            yield from ((None, *run) for run in runs)
+
+    def across(_: int, rows: Iterable[tuple]) -> Iterator[tuple]:
+        return scan_runs([Run(*row) for row in rows], min_length)
+
+    # A slice also gets the suffix on either side of it.
+    slices = F.array(*(F.expr(f"(place + {step}) div {per_slice}") for step in (-1, 0, 1)))
+    sliced = suffixes.withColumn("slice", F.explode(F.array_distinct(slices))).where("slice >= 0")
+    entry, interval = ["place", "suffix", "before", "copies"], ["length", "first", "stop"]
+    scanned = materialize(_per_slice(sliced, entry, within, ["length", *Run._fields]))
+    runs = scanned.where("length IS NULL").withColumn("slice", F.lit(0))
+    closed = scanned.where("length IS NOT NULL").select("window", *interval)
+    return closed.union(_per_slice(runs, Run._fields, across, interval))
+
+
+def _per_slice(
+    rows: DataFrame,
+    read: Sequence[str],
+    step: Callable[[int, Iterable[tuple]], Iterable[tuple]],
+    made: Sequence[str],
+) -> DataFrame:
+    """Stream each ``slice`` of each ``window`` through ``step``, which gives the integers ``made``.
+
+    It gets the slice's number and the columns ``read``, in the order of the first of them.
+    """
+    schema = pa.schema({"window": pa.binary(), **dict.fromkeys(made, pa.int64())})
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        given = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         found = (
-            (window, *interval)
-            for window, array in groupby(rows, itemgetter(0))
-            for interval in maximal_intervals(enhanced(array), min_length)
+            (window, *values)
+            for (window, number), own in groupby(given, itemgetter(0, 1))
+            for values in step(number, (row[2:] for row in own))
         )
-        for intervals in batched(found, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*intervals, strict=True)), schema=schema)
+        for some in batched(found, _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
 
     return (
-        suffixes.repartition("window")
-        .sortWithinPartitions("window", "place")
-        .select("window", "suffix", "before", "copies")
-        .transform(map_batches, scan, "window binary, length int, first int, stop int")
+        rows.select("window", "slice", *read)
+        .repartition("window", "slice")
+        .sortWithinPartitions("window", "slice", read[0])
+        .transform(map_batches, scan, ", ".join(["window binary", *(f"{n} long" for n in made)]))
     )

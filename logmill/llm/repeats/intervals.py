@@ -5,7 +5,9 @@ extended to the right. It is a maximal repeat if the bytes before its occurrence
 (Abouelhoda, Kurtz and Ohlebusch, "Replacing Suffix Trees with Enhanced Suffix Arrays", 2004).
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 # Stands for the byte before suffixes that differ in it, or that have none.
@@ -33,6 +35,15 @@ class Repeats(NamedTuple):
     groups: list[tuple[int, int, int]]
 
 
+class Run(NamedTuple):
+    """Neighbouring suffixes that act as one: the byte before them, and what the next one shares."""
+
+    first: int
+    stop: int
+    before: int
+    common: int
+
+
 def maximal_intervals(
     suffixes: Iterable[tuple[int, int, int]], min_length: int
 ) -> Iterator[tuple[int, int, int]]:
@@ -58,6 +69,42 @@ def maximal_intervals(
             stack[-1][2] = DIVERSE
 
 
+def scan_slice(
+    suffixes: Sequence[tuple[int, int, int]], origin: int, entering: int, min_length: int
+) -> tuple[list[tuple[int, int, int]], list[Run]]:
+    """The maximal intervals that lie within a slice of a suffix array, and its runs.
+
+    The slice starts at place ``origin`` and shares ``entering`` bytes with the suffix before it. An
+    interval that leaves the slice can end in it only where the common prefix falls to a new low, as
+    seen from that edge. So ``scan_runs`` needs no more than the runs between those places.
+    """
+    commons = [entering, *(common for _, common, _ in suffixes)]
+
+    def new_lows(places: Iterable[int]) -> Iterator[int]:
+        lowest = math.inf
+        for place in places:
+            if commons[place] < lowest:
+                lowest = commons[place]
+                yield place
+
+    places = range(len(commons))
+    intervals, runs = [], []
+    for first, stop in pairwise(sorted({*new_lows(places), *new_lows(reversed(places))})):
+        own, at = suffixes[first:stop], origin + first
+        inner = maximal_intervals(own, max(min_length, commons[first] + 1, commons[stop] + 1))
+        intervals += ((length, at + low, at + high) for length, low, high in inner)
+        before, *others = {before for before, _, _ in own}
+        runs.append(Run(at, origin + stop, DIVERSE if others else before, commons[stop]))
+    return intervals, runs
+
+
+def scan_runs(runs: Sequence[Run], min_length: int) -> Iterator[tuple[int, int, int]]:
+    """The maximal intervals that ``scan_slice`` left open, from all slices' runs in order."""
+    suffixes = ((run.before, run.common, -1) for run in runs)
+    for length, first, stop in maximal_intervals(suffixes, min_length):
+        yield length, runs[first].first, runs[stop - 1].stop
+
+
 def bucket_repeats(segments: Sequence[Segment], min_length: int) -> Iterator[Repeats]:
     """The repeats of ``min_length`` bytes or more that are maximal within a bucket's segments.
 

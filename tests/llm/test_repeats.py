@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 
 from logmill.llm.repeats import search
 from logmill.llm.repeats.groups import repeat_groups
-from logmill.llm.repeats.intervals import Segment, bucket_repeats
+from logmill.llm.repeats.intervals import (
+    Segment,
+    bucket_repeats,
+    common_prefix,
+    maximal_intervals,
+    scan_runs,
+    scan_slice,
+)
 from logmill.llm.repeats.removal import covered_spans, kept_text, merged, remove_repeats
 from logmill.llm.repeats.segments import cut_segments
 from logmill.llm.strings import Strings
@@ -53,6 +60,14 @@ def maximal_repeats(rows, length):
     ]
 
 
+def assert_groups(result, rows, length):
+    groups = defaultdict(list)
+    for row in result.collect():
+        groups[row.repeat_id, row.length].append((row.doc_id, row.start))
+    found = [(size, tuples(places)) for (_, size), places in groups.items()]
+    assert tuples(found) == tuples(maximal_repeats(rows, length))
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text("ab\0", max_size=40), max_size=5), st.integers(1, 12), st.integers(1, 12))
 def test_buckets_of_segments_find_every_repeated_window(texts, window, gram):
@@ -100,11 +115,33 @@ def test_groups_are_the_maximal_repeats_with_all_occurrences(spark, length):
     passage = prose(draw, 16, "ab")
     texts = [*(edited(draw, passage, edits) for edits in (0, 0, 1, 1, 2, 3)), "xy" * 20]
     rows = [*ODD_ROWS, *enumerate(texts)]
-    groups = defaultdict(list)
-    for row in repeat_groups(documents(spark, rows), length).collect():
-        groups[row.repeat_id, row.length].append((row.doc_id, row.start))
-    found = [(size, tuples(places)) for (_, size), places in groups.items()]
-    assert tuples(found) == tuples(maximal_repeats(rows, length))
+    assert_groups(repeat_groups(documents(spark, rows), length), rows, length)
+
+
+def test_a_passage_with_many_continuations_is_scanned_in_slices(spark):
+    rows = [(number, f"a notice{number % 45:06b}") for number in range(50)]
+    assert_groups(repeat_groups(documents(spark, rows), 6, per_bucket=16), rows, 6)
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.dictionaries(st.text("ab", max_size=6), st.tuples(st.integers(-1, 1), st.booleans())),
+    st.integers(1, 7),
+    st.integers(0, 3),
+)
+def test_slices_and_their_runs_give_the_intervals_of_one_scan(traits, per_slice, length):
+    texts = sorted(text.encode() for text in traits)
+    commons = [-1, *map(common_prefix, texts, texts[1:]), -1]
+    suffixes = [
+        (before, commons[place + 1], len(text) if repeated else -1)
+        for place, (text, (before, repeated)) in enumerate(sorted(traits.items()))
+    ]
+    found, runs = [], []
+    for origin in range(0, len(suffixes), per_slice):
+        scanned = scan_slice(suffixes[origin : origin + per_slice], origin, commons[origin], length)
+        found += scanned[0]
+        runs += scanned[1]
+    assert sorted([*found, *scan_runs(runs, length)]) == sorted(maximal_intervals(suffixes, length))
 
 
 def test_a_cut_character_reads_as_a_replacement(spark):
