@@ -1,20 +1,22 @@
 """Training language models on all labelled documents, and naming the language of each document."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmill.llm.batches import by_position, chunks, map_batches, with_computed
-from logmill.llm.language.lattice import Lattice, distinct_words, in_parts
-from logmill.llm.strings import Strings, ranges, sums
+from logmill.llm.batches import Batches, by_position, chunks, map_batches, with_computed
+from logmill.llm.language.lattice import Lattice, distinct_words
+from logmill.llm.strings import Strings, sums
 from logmill.llm.vocabulary import Trie
 from logmill.runtime.scratch import materialize
+from logmill.runtime.task_files import SideTable, side_table
 
 UNDETERMINED = "und"
+LANGUAGES_AT_ONCE = 256
 # This share of each language's probability is spread evenly, so that no piece is impossible.
 _EVEN_SHARE = 1e-3
 # Each distinct word of so many bytes of text is handled once.
@@ -23,23 +25,41 @@ _CHUNK_BYTES = 3 << 20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One row of piece probabilities per language. Its size does not depend on the corpus."""
+    """A row for each ``lang``, with its ``uses`` of the ``size`` pieces that ``trie`` finds."""
 
-    languages: list[str]
-    probabilities: np.ndarray
+    table: SideTable
     trie: Trie
-
-    def log_likelihoods(self, texts: Strings) -> np.ndarray:
-        """One row per text: a column per language, and one under which all pieces are alike."""
-        words, numbers, by_text = distinct_words(texts)
-        parts, by_word = in_parts(words)
-        lattice = Lattice(self.trie, parts)
-        pieces = self.probabilities.shape[1]
-        per_word = (
-            sums(lattice.log_probabilities(probabilities), by_word)
-            for probabilities in (*self.probabilities, np.full(pieces, 1 / pieces))
-        )
-        return np.column_stack([sums(values.take(numbers), by_text) for values in per_word])
+    size: int
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether no language was learned."""
+        return self.table.is_one_part and not len(self.table.content)
+
+    def probabilities(self) -> Iterator[tuple[str, np.ndarray]]:
+        """Each language with the probabilities of all pieces; even ones if it has used none."""
+        for part in self.table.parts():
+            for language, uses in zip(part["lang"].to_pylist(), part["uses"], strict=True):
+                pieces, used = (field.to_numpy() for field in uses.values.flatten())
+                shares = np.full(self.size, _EVEN_SHARE / self.size)
+                shares[pieces] += (1 - _EVEN_SHARE) * used / used.sum()
+                yield language, shares / shares.sum()
+
+    def likeliest(self, texts: Strings) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's best language, and its posterior among all and one with even pieces."""
+        words, numbers, by_text = distinct_words(self.trie, texts)
+        lattice = Lattice(self.trie, words)
+
+        def log_likelihoods(probabilities: np.ndarray) -> np.ndarray:
+            return sums(lattice.log_probabilities(probabilities).take(numbers), by_text)
+
+        total = log_likelihoods(np.full(self.size, 1 / self.size))
+        best, names = np.full(len(texts), -np.inf), np.full(len(texts), UNDETERMINED, object)
+        for language, probabilities in self.probabilities():
+            own = log_likelihoods(probabilities)
+            names[(own > best) | (own == best) & (names > language)] = language
+            best, total = np.maximum(best, own), np.logaddexp(total, own)
+        return names, np.exp(best - total)
 
 
 def train_language_model(
@@ -48,37 +68,28 @@ def train_language_model(
     text_col: str = "text",
     lang_col: str = "lang",
     iterations: int = 2,
-    max_languages: int = 256,
+    languages_at_once: int = LANGUAGES_AT_ONCE,
 ) -> LanguageModel:
     """Fit piece probabilities by expectation maximisation on the word counts of each language.
 
-    Rows with a null or undetermined language, or without a letter, teach nothing. The model holds
-    the ``max_languages`` languages with the most rows, which bounds what every task is sent. Single
-    bytes that ``pieces`` lacks are added to it.
+    Rows with a null or undetermined language, or without a letter, teach nothing. All other
+    languages are learned. Up to ``languages_at_once`` travel with the tasks; more stay in a table,
+    which tasks read that many at a time. Single bytes that ``pieces`` lacks are added to it.
     """
     vocabulary = dict.fromkeys([*pieces, *(bytes([byte]) for byte in range(256))])
     trie = Trie.of({piece: number for number, piece in enumerate(vocabulary)})
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         (F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}")
     )
-    commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = sorted(row.lang for row in commonest.take(max_languages))
-    even = np.full((len(languages), len(vocabulary)), 1 / len(vocabulary))
-    model = LanguageModel(languages, even, trie)
-    if not languages:
-        return model
-
-    number = F.array_position(F.lit(languages), F.col("lang")) - 1
-    numbered = labelled.select(number.alias("language"), "text").where("language >= 0")
-    counts = materialize(
-        map_batches(numbered, _count_words, "language long, word binary, count long")
-        .groupBy("language", "word")
-        .agg(F.sum("count").alias("count"))
-    )
+    counts = materialize(_word_counts(labelled, trie))
+
+    def model_of(uses: DataFrame) -> LanguageModel:
+        return LanguageModel(side_table(uses, languages_at_once), trie, len(vocabulary))
+
+    nothing = F.array().cast("array<struct<piece: long, used: double>>")
+    model = model_of(counts.select("lang").distinct().withColumn("uses", nothing))
     for _ in range(iterations):
-        used = _expected_counts(counts, model)
-        learned = used / np.maximum(used.sum(axis=1, keepdims=True), 1e-300)
-        model = replace(model, probabilities=(1 - _EVEN_SHARE) * learned + _EVEN_SHARE * even)
+        model = model_of(_expected_uses(counts, model))
     return model
 
 
@@ -89,16 +100,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     text in a foreign script scores near 0. Ties go to the first language by name. A text that is
     null or has no letter is ``und`` with score 0, as is every text if no language was learned.
     """
-    names = np.array([*model.languages, UNDETERMINED], object)
 
     def identify(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = Strings.of(column)
-        likelihoods = model.log_likelihoods(texts)
-        weights = np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True))
-        scores = weights[:, :-1].max(axis=1, initial=0) / weights.sum(axis=1)
-        likelihoods[:, -1] = -np.inf
+        names, scores = model.likeliest(texts)
         lettered = [any(map(str.isalpha, text)) for text in texts.texts()]
-        return names[np.where(lettered, likelihoods.argmax(axis=1), -1)], scores * lettered
+        return np.where(lettered, names, UNDETERMINED), scores * lettered
 
     return with_computed(docs, text_col, "lang_pred string, score double", identify, _CHUNK_BYTES)
 
@@ -110,7 +117,7 @@ def drop_unidentified(
 
     A model without languages can judge none, so it rejects only the texts without a letter.
     """
-    if not model.languages:
+    if model.is_empty:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
     plain, source = by_position(docs, text_col)
     scored = identify_languages(plain, model, source)
@@ -118,39 +125,47 @@ def drop_unidentified(
     return kept.select(plain.columns).toDF(*docs.columns)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, texts in chunks(batches, "text", _CHUNK_BYTES):
-        words, numbers, by_text = distinct_words(texts)
-        languages = np.repeat(rows["language"].to_numpy(), np.diff(by_text))
-        pairs, counts = np.unique(languages << 32 | numbers, return_counts=True)
-        parts, by_word = in_parts(words)
-        counted = pairs & 0xFFFFFFFF
-        sizes = np.diff(by_word)[counted]
-        yield pa.record_batch(
-            {
-                "language": np.repeat(pairs >> 32, sizes),
-                "word": parts.take(ranges(by_word[counted], sizes)).arrow().cast(pa.binary()),
-                "count": np.repeat(counts, sizes),
-            }
-        )
-
-
-def _expected_counts(word_counts: DataFrame, model: LanguageModel) -> np.ndarray:
-    """How often each language uses each piece under ``model``, summed in every task first."""
-
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used = np.zeros_like(model.probabilities)
+def _word_counts(labelled: DataFrame, trie: Trie) -> DataFrame:
+    """How often each ``word`` occurs in each ``lang``, summed in every chunk first."""
+
+    def count(batches: Batches) -> Batches:
+        for rows, texts in chunks(batches, "text", _CHUNK_BYTES):
+            words, numbers, by_text = distinct_words(trie, texts)
+            languages = rows["lang"].dictionary_encode()
+            owners = np.repeat(languages.indices.to_numpy().astype(np.int64), np.diff(by_text))
+            pairs, counts = np.unique(owners << 32 | numbers, return_counts=True)
+            yield pa.record_batch(
+                {
+                    "lang": languages.dictionary.take(pairs >> 32),
+                    "word": words.arrow().take(pairs & 0xFFFFFFFF).cast(pa.binary()),
+                    "count": counts,
+                }
+            )
+
+    partial = map_batches(labelled, count, "lang string, word binary, count long")
+    return partial.groupBy("lang", "word").agg(F.sum("count").alias("count"))
+
+
+def _expected_uses(word_counts: DataFrame, model: LanguageModel) -> DataFrame:
+    """How often each language uses each piece under ``model``: at most a vocabulary per row."""
+
+    def expect(batches: Batches) -> Batches:
         for rows, words in chunks(batches, "word"):
-            languages, counts = rows["language"].to_numpy(), rows["count"].to_numpy()
-            for language in np.unique(languages):
-                own = np.flatnonzero(languages == language)
-                lattice, known = Lattice(model.trie, words.take(own)), model.probabilities[language]
-                used[language] += lattice.expected_counts(known, counts[own])
-        cells = np.flatnonzero(used)
-        yield pa.record_batch({"cell": cells, "used": used.flat[cells]})
-
-    partial = map_batches(word_counts, expect, "cell long, used double")
-    summed = partial.groupBy("cell").agg(F.sum("used").alias("used")).toArrow()
-    used = np.zeros_like(model.probabilities)
-    used.flat[summed["cell"].to_numpy()] = summed["used"].to_numpy()
-    return used
+            languages, counts = rows["lang"].dictionary_encode(), rows["count"].to_numpy()
+            present = {name: number for number, name in enumerate(languages.dictionary.to_pylist())}
+            for language, known in model.probabilities():
+                if language in present:
+                    own = np.flatnonzero(languages.indices.to_numpy() == present[language])
+                    used = Lattice(model.trie, words.take(own)).expected_counts(known, counts[own])
+                    pieces = np.flatnonzero(used)
+                    names = pa.repeat(language, len(pieces))
+                    yield pa.record_batch({"lang": names, "piece": pieces, "used": used[pieces]})
+
+    return (
+        word_counts.sortWithinPartitions("lang")
+        .transform(map_batches, expect, "lang string, piece long, used double")
+        .groupBy("lang", "piece")
+        .agg(F.sum("used").alias("used"))
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("piece", "used"))).alias("uses"))
+    )

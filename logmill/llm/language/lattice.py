@@ -1,66 +1,98 @@
 """All segmentations of many words at once, summed by the forward algorithm."""
 
 import string
+from math import exp, log1p
 
 import numpy as np
 
 from logmill.llm.strings import Strings, byte_set, offsets_of, ranges
 from logmill.llm.vocabulary import Trie, stopped
 
-# A longer run of letters is read in parts of this many bytes, so that no sum can underflow.
-LONGEST_PART = 36
+# Up to this many bytes a word's probability cannot underflow, so it is summed without logarithms.
+SHORT_WORD = 32
 _IN_WORDS = byte_set([*string.ascii_letters.encode(), *range(0x80, 0x100)])
 
 
-def distinct_words(texts: Strings) -> tuple[Strings, np.ndarray, np.ndarray]:
+def distinct_words(trie: Trie, texts: Strings) -> tuple[Strings, np.ndarray, np.ndarray]:
     """The distinct words, each word of the texts as a number among them, and their offsets by text.
 
-    Words are lower-cased and begin with a space, as pieces do. ASCII digits and signs part them.
+    Words are lower-cased and begin with a space, as pieces do. ASCII digits and signs part them. A
+    long one, such as a sentence in a script without spaces, comes as its ``independent_parts``.
     """
     starts, ends = texts.runs(_IN_WORDS)
     distinct, numbers = texts.cut(starts, ends).distinct()
     spaced = np.insert(distinct.data, distinct.offsets[:-1], ord(" "))
     data = np.frombuffer(spaced.tobytes().decode(errors="replace").lower().encode(), np.uint8)
     words = Strings(data, np.append(np.flatnonzero(data == ord(" ")), len(data)))
-    return words, numbers, texts.group(starts)
+    by_text = texts.group(starts)
+    if words.lengths.max(initial=0) <= SHORT_WORD:
+        return words, numbers, by_text
+    parts, by_word = independent_parts(trie, words)
+    parts, part_numbers = parts.distinct()
+    sizes = np.diff(by_word)[numbers]
+    return parts, part_numbers[ranges(by_word[numbers], sizes)], offsets_of(sizes)[by_text]
 
 
-def in_parts(words: Strings) -> tuple[Strings, np.ndarray]:
-    """The words cut to at most ``LONGEST_PART`` bytes, and the parts' offsets by word."""
-    counts = -(-words.lengths // LONGEST_PART)
-    starts = np.repeat(words.offsets[:-1], counts) + LONGEST_PART * ranges(0, counts)
-    return Strings(words.data, np.append(starts, len(words.data))), offsets_of(counts)
+def independent_parts(trie: Trie, words: Strings) -> tuple[Strings, np.ndarray]:
+    """The words, long ones cut wherever no piece reaches across, and the parts' offsets by word.
+
+    Every segmentation passes such a place, so a word's probability is the product of its parts'.
+    """
+    symbols, starts = stopped(words)
+    long = words.lengths > SHORT_WORD
+    places = ranges(starts[long], words.lengths[long])
+    # For each place, how far the pieces reach that begin before it.
+    reach = np.zeros(len(symbols), np.int64)
+    for found, length, _ in trie.matches(symbols, places):
+        reach[found + 1] = found + length
+    uncrossed = np.maximum.accumulate(reach)[places] <= places
+    in_data = ranges(words.offsets[:-1][long], words.lengths[long])
+    cuts = np.union1d(words.offsets, in_data[uncrossed])
+    return Strings(words.data, cuts), cuts.searchsorted(words.offsets)
 
 
 class Lattice:
     """Every occurrence of a piece in some words, as an arc between two positions.
 
-    Arcs are kept in steps by their place in the word, so no two arcs of a step share a position.
+    The arcs of short words are kept in steps by their place in the word, so no two arcs of a step
+    share a position and all words advance together. Those of long words are followed one by one.
     """
 
     def __init__(self, trie: Trie, words: Strings):
         symbols, self.starts = stopped(words)
-        self.lengths, self.positions = words.lengths, len(symbols)
-        self.ends = self.starts + self.lengths
+        lengths, self.positions = words.lengths, len(symbols)
+        self.ends = self.starts + lengths
+        self.short, self.long = lengths <= SHORT_WORD, lengths > SHORT_WORD
         self.steps = [
             step
-            for place in range(self.lengths.max(initial=0))
-            for step in trie.matches(symbols, self.starts[self.lengths > place] + place)
+            for place in range(lengths[self.short].max(initial=0))
+            for step in trie.matches(symbols, self.starts[self.short & (lengths > place)] + place)
         ]
+        found = trie.matches(symbols, ranges(self.starts[self.long], lengths[self.long]))
+        by_length = (np.array([at, at + length, pieces], np.int32) for at, length, pieces in found)
+        arcs = np.hstack([np.zeros((3, 0), np.int32), *by_length])
+        self.long_arcs = arcs[:, arcs[0].argsort(kind="stable")]
 
     def log_probabilities(self, probabilities: np.ndarray) -> np.ndarray:
         """Each word's log probability, given those of the pieces."""
-        return np.log(self._forward(probabilities)[self.ends])
+        totals = np.empty(len(self.ends))
+        totals[self.short] = np.log(self._forward(probabilities)[self.ends[self.short]])
+        if self.long.any():
+            totals[self.long] = self._log_forward(probabilities)[self.ends[self.long]]
+        return totals
 
     def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, averaged over all segmentations by their probability."""
         forward, backward = self._forward(probabilities), np.zeros(self.positions)
-        backward[self.ends] = word_counts / forward[self.ends]
+        ends = self.ends[self.short]
+        backward[ends] = word_counts[self.short] / forward[ends]
         counts = np.zeros(len(probabilities))
         for starts, length, pieces in reversed(self.steps):
             onward = backward[starts + length] * probabilities[pieces]
             backward[starts] += onward
             np.add.at(counts, pieces, forward[starts] * onward)
+        if self.long.any():
+            counts += self._long_counts(probabilities, word_counts[self.long])
         return counts
 
     def _forward(self, probabilities: np.ndarray) -> np.ndarray:
@@ -70,3 +102,29 @@ class Lattice:
         for starts, length, pieces in self.steps:
             forward[length:][starts] += forward[starts] * probabilities[pieces]
         return forward
+
+    def _log_forward(self, probabilities: np.ndarray) -> np.ndarray:
+        sources, targets, pieces = self.long_arcs
+        forward = np.full(self.positions, -np.inf)
+        forward[self.starts] = 0
+        _follow(forward, sources, targets, np.log(probabilities[pieces]))
+        return forward
+
+    def _long_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        sources, targets, pieces = self.long_arcs[:, ::-1]
+        weights, ends = np.log(probabilities[pieces]), self.ends[self.long]
+        forward, backward = self._log_forward(probabilities), np.full(self.positions, -np.inf)
+        backward[ends] = np.log(word_counts) - forward[ends]
+        _follow(backward, targets, sources, weights)
+        uses = np.exp(forward[sources] + weights + backward[targets])
+        return np.bincount(pieces, uses, len(probabilities))
+
+
+def _follow(
+    logs: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray
+) -> None:
+    """Add each arc's share to the sum at its target, in the order given, all as logarithms."""
+    totals = logs.data
+    for source, target, weight in zip(sources.data, targets.data, weights.data, strict=True):
+        new, old = totals[source] + weight, totals[target]
+        totals[target] = new + log1p(exp(old - new)) if new > old else old + log1p(exp(new - old))

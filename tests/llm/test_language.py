@@ -2,6 +2,7 @@
 
 import math
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -13,13 +14,14 @@ from logmill.llm.language.identifier import (
     identify_languages,
     train_language_model,
 )
-from logmill.llm.language.lattice import Lattice
-from logmill.llm.strings import Strings
+from logmill.llm.language.lattice import Lattice, independent_parts
+from logmill.llm.strings import Strings, sums
 from logmill.llm.vocabulary import PIECES_FILE, Trie, read_ranked_pieces, tokenizer_file
 from tests.llm.texts import ODD_ROWS, documents, prose, tuples
 
 PIECES = [b"a", b"b", b"ab", b"ba", b"aa", b"abab", b"bbb"]
 PROBABILITIES = np.arange(1, 8) / 28
+TRIE = Trie.of({piece: number for number, piece in enumerate(PIECES)})
 LABELLED = "doc_id long, text string, lang string"
 # Made-up languages, by their syllables. The first two have the same letters.
 SYLLABLES = {"aa": ["th", "er", "in"], "bb": ["ht", "re", "ni"], "cc": ["é", "ou", "ç", "in"]}
@@ -36,7 +38,7 @@ def segmentations(word):
 @settings(deadline=None)
 @given(st.lists(st.text("ab", min_size=1, max_size=9).map(str.encode), max_size=4))
 def test_the_lattice_sums_over_all_segmentations(words):
-    lattice = Lattice(Trie.of({piece: n for n, piece in enumerate(PIECES)}), Strings.of(words))
+    lattice = Lattice(TRIE, Strings.of(words))
     totals, counts = [], np.zeros(len(PIECES))
     for weight, word in enumerate(words, 1):
         ways = [(way, PROBABILITIES[way].prod()) for way in segmentations(word)]
@@ -48,6 +50,38 @@ def test_the_lattice_sums_over_all_segmentations(words):
     assert lattice.expected_counts(PROBABILITIES, weights) == pytest.approx(counts)
 
 
+def exact_sums(word):
+    """A word's log probability and expected piece counts, in fractions, which cannot underflow."""
+    totals, uses = [Fraction(1)], [np.zeros(len(PIECES), object)]
+    for end in range(1, len(word) + 1):
+        totals.append(0)
+        uses.append(np.zeros(len(PIECES), object))
+        for number, piece in enumerate(PIECES):
+            if word.endswith(piece, 0, end):
+                share, start = Fraction(number + 1, 28), end - len(piece)
+                totals[end] += share * totals[start]
+                uses[end] += uses[start] * share
+                uses[end][number] += share * totals[start]
+    total = totals[-1]
+    return math.log(total.numerator) - math.log(total.denominator), (uses[-1] / total).astype(float)
+
+
+@pytest.mark.parametrize("in_parts", [False, True], ids=["whole", "in parts"])
+def test_long_words_lose_no_segmentation(in_parts):
+    draw = random.Random(0)
+    words = [b"ab" * 1200, *(bytes(draw.choices(b"ab", k=size)) for size in (33, 5, 32, 99, 1200))]
+    parts, by_word = Strings.of(words), np.arange(len(words) + 1)
+    if in_parts:
+        parts, by_word = independent_parts(TRIE, parts)
+        assert len(parts) > len(words)
+    lattice, weights = Lattice(TRIE, parts), np.arange(1, len(words) + 1)
+    totals, uses = zip(*map(exact_sums, words), strict=True)
+    assert math.exp(min(totals)) == 0
+    assert sums(lattice.log_probabilities(PROBABILITIES), by_word) == pytest.approx(totals)
+    counts = lattice.expected_counts(PROBABILITIES, np.repeat(weights, np.diff(by_word)))
+    assert counts == pytest.approx(weights @ uses)
+
+
 def samples(seed, count):
     draw = random.Random(seed)
     return [(n, prose(draw, 8, SYLLABLES[lang]), lang) for n in range(count) for lang in SYLLABLES]
@@ -63,8 +97,8 @@ def model(spark):
 def test_held_out_texts_get_their_language(spark, model):
     rows = [*samples(1, 50), (1, "THER!! INTH!!", "aa"), (2, "ouçé" * 300_000, "cc")]
     result = identify_languages(documents(spark, rows, LABELLED), model).collect()
-    assert model.languages == list(SYLLABLES)
-    assert model.probabilities.sum(axis=1) == pytest.approx(1)
+    totals = {language: shares.sum() for language, shares in model.probabilities()}
+    assert totals == pytest.approx(dict.fromkeys(SYLLABLES, 1))
     assert all(row.lang_pred == row.lang and 0.9 < row.score <= 1 for row in result)
 
 
@@ -91,7 +125,21 @@ def test_without_labels_no_language_is_named_or_rejected(spark):
     assert identify_languages(docs.limit(0), empty).collect() == []
 
 
-def test_a_tie_goes_to_the_first_of_the_commonest_languages(spark):
-    docs = documents(spark, [(1, "abab", lang) for lang in "zzyyx"], LABELLED)
-    tied = train_language_model(docs, PIECES, iterations=1, max_languages=2)
-    assert tuples(identify_languages(docs, tied).select("lang_pred").distinct()) == [("y",)]
+@pytest.mark.parametrize("at_once", [1, 3])
+def test_a_tie_goes_to_the_first_language_by_name(spark, at_once):
+    docs = documents(spark, [(1, "abab", lang) for lang in "zxy"], LABELLED)
+    tied = train_language_model(docs, PIECES, iterations=1, languages_at_once=at_once)
+    assert tuples(identify_languages(docs, tied).select("lang_pred").distinct()) == [("x",)]
+
+
+def test_every_language_is_learned_however_many_travel_with_the_tasks(spark):
+    letters = [chr(0x4E00 + number) for number in range(300)]
+    rows = [(number, letter * 20, f"l{number}") for number, letter in enumerate(letters)]
+    docs, pieces, scores = documents(spark, rows, LABELLED), [*map(str.encode, letters)], []
+    for at_once in (70, 300):
+        many = train_language_model(docs, pieces, languages_at_once=at_once)
+        result = identify_languages(docs, many).collect()
+        assert many.table.is_one_part == (at_once == 300)
+        assert all(row.lang_pred == row.lang for row in result)
+        scores.append({row.doc_id: row.score for row in result})
+    assert scores[0] == pytest.approx(scores[1])
