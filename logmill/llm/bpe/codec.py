@@ -22,7 +22,7 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # A longer word is merged without a proposal, as one of its many pairs nearly always fails.
 _LONGEST_SPECULATED = 64
 # Each distinct word of so many bytes of text is encoded once.
-_CHUNK_BYTES = 3 << 19
+ENCODING_BYTES = 3 << 19
 
 
 @dataclass(frozen=True)
@@ -141,7 +141,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "tex
     def encode(texts: pa.Array) -> list[pa.Array]:
         return [tokenizer.encode(Strings.of(texts).texts())]
 
-    return with_computed(docs, text_col, "token_ids array<int>", encode, _CHUNK_BYTES)
+    return with_computed(docs, text_col, "token_ids array<int>", encode, ENCODING_BYTES)
 
 
 def decode_documents(
@@ -168,4 +168,4 @@ def encode_and_decode(
         return ids, tokenizer.decode(ids)
 
     added = f"token_ids array<int>, `{decoded_col}` string"
-    return with_computed(docs, text_col, added, round_trip, _CHUNK_BYTES)
+    return with_computed(docs, text_col, added, round_trip, ENCODING_BYTES)

@@ -1,6 +1,7 @@
 """Each corpus operator on a folder of tables, with its result in a form that is easy to compare."""
 
 import hashlib
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from logmill.llm.bpe.codec import Tokenizer, encode_and_decode
 from logmill.llm.decontamination import find_leaks
 from logmill.llm.jaccard.join import near_duplicate_groups
 from logmill.llm.language.identifier import identify_languages, train_language_model
+from logmill.llm.manifest import DOCUMENT_FIELDS, build_manifest, fold_proof, record_digest
+from logmill.llm.packing.sequences import cut_into_pieces, pack
 from logmill.llm.pages.extraction import extract_main_text
 from logmill.llm.quality.classifier import score_quality, train_quality_model, with_statistics
 from logmill.llm.repeats.removal import remove_repeats
@@ -19,8 +22,10 @@ from logmill.llm.secrets.scan import find_secrets, train_tagger
 from logmill.llm.suffix_tree.fitting import fit_suffix_tree
 from logmill.llm.suffix_tree.scoring import score_texts
 from logmill.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
-from logmill.llm.top_k import to_integers, top_k
+from logmill.llm.top_k import top_k
+from logmill.llm.vectors import to_integers
 from logmill.llm.vocabulary import BPE_FILE, PIECES_FILE, read_ranked_pieces, tokenizer_file
+from logmill.llm.whitening.transform import Whitening, fit_whitening, identity_error, whiten
 from logmill.runtime.scratch import materialize
 from logmill.sources.tables import read_spread, read_table
 
@@ -131,6 +136,56 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding along its 32 leading principal components, scaled to unit variance.
+
+    ``deviation`` is ``n ** 2`` times its squared distance from the mean; null if beyond a long.
+    """
+    offset = 1_000_000
+    integers = to_integers("embedding", 64, offset).alias("vector")
+    stored = materialize(read_spread(spark, sf_dir, EMBEDDINGS).select("vec_id", integers))
+    vectors = stored.where(F.isnotnull("vector"))
+    model = fit_whitening(vectors, 32, fill=offset)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        whiten(vectors.withColumn("deviation", _deviation(model)), model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "place").alias("explained"),
+            F.lit(identity_error(vectors, model)).alias("identity_error"),
+        )
+    )
+
+
+def manifest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's Merkle proof, and whether it still holds once a fifth are lower-cased."""
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    altered = record_digest(*(lowered if name == "text" else name for name in DOCUMENT_FIELDS))
+    presented = F.when(_in_fold(5, 0), altered).alias("presented")
+    manifest = build_manifest(read_spread(spark, sf_dir, DOCUMENTS), carried=[presented])
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    return manifest.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.concat_ws("", siblings), 256).alias("proof_sha256"),
+        fold_proof(F.coalesce("presented", "leaf")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies once all are packed into sequences of 2,048 tokens."""
+    tokenizer = Tokenizer.from_file(tokenizer_file(BPE_FILE))
+    pieces = cut_into_pieces(_texts(spark, sf_dir), tokenizer, 2048)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), 2048)
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_spread(spark, sf_dir, DOCUMENTS).select("doc_id", "text")
 
@@ -140,5 +195,18 @@ def _in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def _deviation(model: Whitening) -> Column:
+    """The sum of ``(n * x - S) ** 2`` over the dimensions of ``vector``, or null on overflow."""
+
+    def square(entry: Column, mean: Column) -> Column:
+        distance = F.try_subtract(F.coalesce(entry, F.lit(model.fill)), mean[0])
+        gap = F.try_subtract(F.try_multiply(distance, F.lit(model.count)), mean[1])
+        return F.try_multiply(gap, gap)
+
+    means = F.lit([list(divmod(total, model.count)) for total in model.sums])
+    squares = F.zip_with("vector", means.cast("array<array<long>>"), square)
+    return F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
+
+
 def _digest_ids(ids: pa.ListArray) -> list[list[str]]:
     return [[hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids]]

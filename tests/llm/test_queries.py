@@ -16,6 +16,8 @@ import tokenizers
 from logmill.llm import queries, queries_sql, tables
 from logmill.llm.secrets.patterns import pattern_spans
 from logmill.llm.vocabulary import BPE_FILE, tokenizer_file
+from tests.llm.test_manifest import folded, leaf_of, plain_manifest
+from tests.llm.test_packing import assert_gapless, plain_bins, plain_pieces
 from tests.llm.test_repeats import covered
 from tests.llm.texts import tuples
 from tests.odd_tables import write_tables
@@ -36,6 +38,12 @@ COLUMNS = {
     queries.token_round_trip: "doc_id:bigint n_tokens:bigint ids_sha256:string "
     "decoded_sha256:string",
     queries.page_texts: "page_id:bigint url:string text:string n_chars:bigint",
+    queries.whitened_embeddings: "vec_id:bigint component:int n:bigint deviation:bigint "
+    "whitened:double explained:double identity_error:double",
+    queries.manifest_audit: "doc_id:bigint leaf:string subroot:string root:string "
+    "proof_sha256:string folded_root:string verified:boolean",
+    queries.packed_sequences: "doc_id:bigint piece:int start:bigint length:bigint "
+    "ids_crc32:bigint sequence_id:bigint offset:bigint",
 }
 
 
@@ -159,3 +167,41 @@ def test_page_texts_are_the_articles(spark, folder):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert tuples(queries.page_texts(spark, folder)) == tuples(expected)
+
+
+def test_whitened_embeddings_equal_those_of_a_floating_point_solver(spark, folder):
+    rows = read(tables.EMBEDDINGS, folder)
+    x = np.floor(64 * np.array([rows[n]["embedding"] for n in sorted(rows)])).astype(int) + 10**6
+    values, vectors = np.linalg.eigh(np.cov(x.T, bias=True))
+    leading = values.argsort()[::-1][:32]
+    expected = (x - x.mean(axis=0)) @ vectors[:, leading] / np.sqrt(values[leading])
+
+    found = queries.whitened_embeddings(spark, folder).orderBy("vec_id", "component").toPandas()
+    table = {name: column.to_numpy().reshape(len(x), 32) for name, column in found.items()}
+    assert (table["component"] == np.arange(1, 33)).all() and (table["n"] == len(x)).all()
+    assert (table["deviation"].T == ((len(x) * x - x.sum(axis=0)) ** 2).sum(axis=1)).all()
+    signs = np.sign(table["whitened"][0] * expected[0])
+    assert np.allclose(table["whitened"], signs * expected, rtol=0, atol=1e-8)
+    assert np.allclose(table["explained"], values[leading] / values.sum(), rtol=1e-10)
+    assert found["identity_error"].nunique() == 1 and found["identity_error"][0] < 1e-12
+
+
+def test_the_audit_fails_exactly_the_altered_documents(spark, folder):
+    names = ("doc_id", "source", "lang", "n_chars", "text")
+    docs = [tuple(map(row.get, names)) for row in read(tables.DOCUMENTS, folder).values()]
+    expected = []
+    for doc, leaf, subroot, root, proof in plain_manifest(docs, 16):
+        text = doc[-1].encode().lower().decode() if in_fold(doc[0], 5, 0) else doc[-1]
+        reached = folded(leaf_of((*doc[:-1], text)), proof)
+        siblings = digest("".join(map("".join, proof)).encode())
+        expected.append((doc[0], leaf, subroot, root, siblings, reached, text == doc[-1]))
+    assert tuples(queries.manifest_audit(spark, folder)) == tuples(expected)
+
+
+def test_packed_pieces_hold_all_tokens_in_as_few_sequences_as_one_by_one(spark, folder, texts):
+    rows = queries.packed_sequences(spark, folder).collect()
+    pieces = plain_pieces(texts.items(), 2048)
+    assert tuples([row[:5] for row in rows]) == tuples([(*p[:4], zlib.crc32(p[4])) for p in pieces])
+    lengths = [row.length for row in rows]
+    assert assert_gapless(rows, 2048) == plain_bins(lengths, 2048)
+    assert len({row.sequence_id for row in rows}) <= 1.01 * math.ceil(sum(lengths) / 2048)
