@@ -37,7 +37,8 @@ def ranks_and_sizes(
         stretches.withColumn("_shift", so_far - F.col("size") - F.col("first"))
     )
     shifts = broadcast_if_few(stretches.select("_stretch", "_shift"), count)
+    rank = F.expr("_place + _shift").alias("rank")
     return (
-        ranged.join(shifts, "_stretch").select(*rows.columns, F.expr("_place + _shift").alias("rank")),
+        ranged.join(shifts, "_stretch").select(*rows.columns, rank),
         stretches.groupBy(f"_stretch.{group}").agg(F.sum("size").alias("size")),
     )

@@ -26,17 +26,15 @@ QUERIES_PER_BLOCK = 8_192
 _BOUNDS_AT_ONCE = 1 << 20
 # Doubles hold every integer below this; larger sums need a margin for rounding.
 _EXACT_BELOW = 2.0**53
-_LARGEST_SCORE = 2.0**62
+# Scores are compared as decimals of this size, in which the product of any two longs has room.
+_SCORE_TYPE, _LARGEST_BOUND = "decimal(38)", 9.9e37
+# Each wave of the scan ends so many times further into the blocks than the one before.
+_WAVE_GROWTH = 8
 
-
-def to_integers(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` for each component; null for one that is not finite or is too large."""
-
-    def rounded(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < _LARGEST_SCORE, F.floor(scaled))
-
-    return F.transform(vector, rounded)
+_BOUNDS_SCHEMA = "query_id long, id long, lowest double, highest double"
+_BOUNDS_TYPES = pa.schema(
+    {"query_id": pa.int64(), "id": pa.int64(), "lowest": pa.float64(), "highest": pa.float64()}
+)
 
 
 def top_k(
@@ -54,8 +52,9 @@ def top_k(
     Both tables hold an integer id and an array of integers. A query never finds its own id, ties
     go to the smaller id, and with fewer than ``k`` candidates it gets them all. A shorter vector
     counts as padded with zeros. Of rows with the same id the smallest vector stands. A row takes no
-    part if its id, its vector or a component is null, or if its squared length exceeds 2 ** 62,
-    beyond which a score could overflow. A component's cell number has ``bits`` bits.
+    part if its id, its vector or a component is null, and an empty table on either side gives no
+    rows. Vectors may be of any size; it is an error only if a score of the result fits no long.
+    Other columns are not read. A component's cell number has ``bits`` bits.
     """
     if k < 1 or not 1 <= bits <= 8:
         raise ValueError("k must be positive, and bits between 1 and 8")
@@ -68,9 +67,11 @@ def top_k(
     )
     blocks = part_count(stored, vector_count, vectors_per_block)
     query_blocks = max(1, math.ceil(query_count / queries_per_block))
-    bounded = _scan(asked, approximation_file(stored, blocks, bits), query_blocks, blocks, k)
-    best = _refine(bounded, asked, stored, k)
-    return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
+    approximations = materialize(approximation_file(stored, blocks, bits))
+    best = _refine(_shortlist(asked, approximations, query_blocks, blocks, k), asked, stored, k)
+    refusal = F.format_string("the score of query %s and vector %s fits no long", "query_id", "id")
+    score = F.coalesce(F.col("score").try_cast("long"), F.raise_error(refusal))
+    return best.select("query_id", "rank", F.col("id").alias(id_col), score.alias("score"))
 
 
 def approximation_file(vectors: DataFrame, blocks: int, bits: int) -> DataFrame:
@@ -100,8 +101,7 @@ def approximation_file(vectors: DataFrame, blocks: int, bits: int) -> DataFrame:
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     typed = rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<long>"))
     named = typed.toDF("id", "vector")
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = named.where(F.isnotnull("id") & (square <= _LARGEST_SCORE))
+    usable = named.where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
@@ -120,26 +120,48 @@ def _matrix(column: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _scan(
+def _shortlist(
     queries: DataFrame, approximations: DataFrame, query_blocks: int, blocks: int, k: int
 ) -> DataFrame:
-    """For each query, the vectors of each block that may be among its best, and their bounds."""
+    """For each query, the vectors that may be among its best, and the bounds of their scores.
+
+    The blocks are scanned in growing waves. Each query takes along the ``bar`` that ``k`` vectors
+    of earlier waves are certain to reach, so a wave adds about as many rows whatever its size.
+    """
+    kept = no_rows(queries.sparkSession, _BOUNDS_SCHEMA)
+    bars, first = no_rows(queries.sparkSession, "query_id long, bar double, kth long"), 0
+    while first < blocks:
+        wave = range(first, min(max(first, 1) * _WAVE_GROWTH, blocks))
+        found = _scan(queries.join(bars, "query_id", "left"), approximations, query_blocks, wave, k)
+        pool = materialize(kept.union(found))
+        surest = _first(pool, k, "query_id", F.desc("lowest"), "id").where(F.col("rank") == k)
+        bars = materialize(surest.selectExpr("query_id", "lowest AS bar", "id AS kth"))
+        in_reach = "bar IS NULL OR highest > bar OR highest = bar AND id <= kth"
+        kept = pool.join(bars, "query_id", "left").where(in_reach).select(pool.columns)
+        first = wave.stop
+    return kept
+
+
+def _scan(
+    queries: DataFrame, approximations: DataFrame, query_blocks: int, wave: range, k: int
+) -> DataFrame:
+    """The vectors of some blocks that neither a query's bar nor their own block rules out."""
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+    def every(numbers: range) -> Column:
+        return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
 
     def scan_tile(asked: pa.Table, block: pa.Table) -> pa.Table:
         found = _candidates(asked, block.to_pylist()[0], k) if len(asked) and len(block) else []
-        names = ("query_id", "id", "highest")
-        return pa.Table.from_batches(found, pa.schema([(name, pa.int64()) for name in names]))
+        return pa.Table.from_batches(found, _BOUNDS_TYPES)
 
     tile = ["query_block", "block"]
     own_block = F.pmod(F.xxhash64("query_id"), F.lit(query_blocks))
+    scanned = approximations.where(F.col("block").between(wave[0], wave[-1]))
     return (
-        queries.select("*", own_block.alias("query_block"), every(blocks).alias("block"))
+        queries.select("*", own_block.alias("query_block"), every(wave).alias("block"))
         .groupBy(*tile)
-        .cogroup(approximations.withColumn("query_block", every(query_blocks)).groupBy(*tile))
-        .applyInArrow(scan_tile, "query_id long, id long, highest long")
+        .cogroup(scanned.withColumn("query_block", every(range(query_blocks))).groupBy(*tile))
+        .applyInArrow(scan_tile, _BOUNDS_SCHEMA)
     )
 
 
@@ -153,6 +175,7 @@ def _candidates(asked: pa.Table, block: dict[str, bytes], k: int) -> Iterator[pa
     extent = np.maximum(-lows.min(axis=1), highs.max(axis=1))
     centres, radii = (highs + lows) / 2, (highs - lows) / 2
     query_ids, queries = asked["query_id"].to_numpy(), _matrix(asked["query"], len(cells))
+    bars, kths = asked["bar"].fill_null(-np.inf).to_numpy(), asked["kth"].fill_null(0).to_numpy()
     for part in slabs(np.full(len(queries), len(ids)), _BOUNDS_AT_ONCE):
         middle, spread = queries[part] @ centres, np.abs(queries[part]) @ radii
         largest = 4 * np.abs(queries[part]) @ extent
@@ -160,10 +183,11 @@ def _candidates(asked: pa.Table, block: dict[str, bytes], k: int) -> Iterator[pa
         lowest, highest = middle - spread, middle + spread
         others = query_ids[part, None] != ids
         lowest[~others] = -np.inf
-        rows, columns = np.nonzero(others & _within_reach(lowest, highest, k))
-        bounds = highest[rows, columns].clip(max=1.5 * _LARGEST_SCORE).astype(np.int64)
-        found = {"query_id": query_ids[part][rows], "id": ids[columns], "highest": bounds}
-        yield pa.record_batch(found)
+        bar, kth = bars[part, None], kths[part, None]
+        beaten = (highest < bar) | ((highest == bar) & (ids > kth))
+        chosen = rows, columns = np.nonzero(others & ~beaten & _within_reach(lowest, highest, k))
+        found = [query_ids[part][rows], ids[columns], lowest[chosen], highest[chosen]]
+        yield pa.record_batch(found, schema=_BOUNDS_TYPES)
 
 
 def _within_reach(lowest: np.ndarray, highest: np.ndarray, k: int) -> np.ndarray:
@@ -177,10 +201,12 @@ def _within_reach(lowest: np.ndarray, highest: np.ndarray, k: int) -> np.ndarray
 
 def _refine(bounded: DataFrame, queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """Read exact vectors in order of their bounds, in growing steps, until each top is certain."""
-    products = F.zip_with("query", "vector", lambda x, y: F.coalesce(x * y, F.lit(0)))
-    score = F.aggregate(products, F.lit(0).cast("long"), lambda total, product: total + product)
-    best = no_rows(queries.sparkSession, "query_id long, id long, score long, rank int")
-    unread, left = materialize_counted(bounded)
+    # A score beyond even the decimals is far beyond a long, and its bound tells on which side.
+    score = F.coalesce(_inner_product("long"), _inner_product(_SCORE_TYPE), "highest")
+    best = no_rows(queries.sparkSession, f"query_id long, id long, score {_SCORE_TYPE}, rank int")
+    clipped = F.greatest(F.least("highest", F.lit(_LARGEST_BOUND)), F.lit(-_LARGEST_BOUND))
+    highest = clipped.cast(_SCORE_TYPE).alias("highest")
+    unread, left = materialize_counted(bounded.select("query_id", "id", highest))
     step = 4 * k
     while left:
         turn = materialize(_first(unread, step, "query_id", F.desc("highest"), "id"))
@@ -196,3 +222,13 @@ def _refine(bounded: DataFrame, queries: DataFrame, vectors: DataFrame, k: int)
         )
         step *= 8
     return best
+
+
+def _inner_product(kind: str) -> Column:
+    """That of ``query`` and ``vector``, in numbers of some ``kind``; null if these overflow."""
+    zero = F.lit(0).cast(kind)
+
+    def product(x: Column, y: Column) -> Column:
+        return F.try_multiply(F.coalesce(x.cast(kind), zero), F.coalesce(y.cast(kind), zero))
+
+    return F.aggregate(F.zip_with("query", "vector", product), zero, F.try_add)
