@@ -1,7 +1,7 @@
 """A linear-chain conditional random field with the tags outside, begin and inside.
 
-White space is always outside, so it cuts a text into independent chains. All chains advance
-together, one place per step (Lafferty, McCallum and Pereira, "Conditional Random Fields", 2001).
+White space is always outside, so it cuts a text into independent chains, which are all worked on
+together (Lafferty, McCallum and Pereira, "Conditional Random Fields", 2001).
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,8 @@ from logmill.llm.strings import offsets_of, ranges
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 _IMPOSSIBLE = -1e4
+# Paths are scored in whole multiples of the inverse of this, so that no sum depends on its order.
+_SCORE_SCALE = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -46,17 +48,25 @@ class Tagger:
 
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, by_chain: np.ndarray) -> np.ndarray:
-    """The tags with the highest total score in each chain."""
-    steps = _steps(by_chain)
-    best = emissions + transitions[OUTSIDE].astype(float)
-    came_from = np.zeros(emissions.shape, np.int8)
-    for tokens in steps:
-        ways = best[tokens - 1, :, None] + transitions
-        came_from[tokens] = ways.argmax(axis=1)
-        best[tokens] = ways.max(axis=1) + emissions[tokens]
-    tags = best.argmax(axis=1)
-    for tokens in reversed(steps):
-        tags[tokens - 1] = came_from[tokens, tags[tokens]]
+    """The tags with the highest total score in each chain. Of equal ones, the lower tags win.
+
+    The recurrence is a product of matrices in which sums are maxima, so it can be bracketed at
+    will. Neighbouring stretches are joined in pairs, noting the best tag between them, and the tags
+    are then filled in from the top. The number of steps is the logarithm of the number of tokens.
+    """
+    exact = np.rint((transitions[:, :, None] + emissions.T.astype(float)) * _SCORE_SCALE)
+    scores = exact.astype(np.int64) - np.arange(3)[:, None]
+    scores[:, :, by_chain[:-1]] = scores[OUTSIDE][:, by_chain[:-1]]
+    levels = []
+    while pairs := scores.shape[2] // 2:
+        ways = scores[:, :, None, : 2 * pairs : 2] + scores[:, :, 1::2]
+        best = ways.max(axis=1)
+        levels.append((ways[:, OUTSIDE] < best) * (np.int8(1) + (ways[:, BEGIN] < best)))
+        scores = np.concatenate([best, scores[:, :, 2 * pairs :]], axis=2)
+    tags = scores[OUTSIDE].argmax(axis=0)
+    for middles in reversed(levels):
+        pairs = np.arange(middles.shape[2])
+        tags = np.insert(tags, pairs, middles[np.append(OUTSIDE, tags)[pairs], tags[pairs], pairs])
     return tags
 
 

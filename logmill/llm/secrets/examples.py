@@ -6,8 +6,10 @@ a seeded random generator; none is real.
 """
 
 import random
+import re
 import string
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 from logmill.llm.secrets.patterns import pattern_spans
 
@@ -59,12 +61,16 @@ _WORDS = """
 
 
 def labelled_examples(
-    excerpts: Sequence[str], count: int, seed: int
+    texts: Sequence[str], count: int, seed: int
 ) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """``count`` texts, each with the spans of its secrets in code points."""
+    """``count`` examples, each with the spans of its secrets in code points.
+
+    Three in four are built on an excerpt, and those excerpts together are all of ``texts``.
+    """
     draw = random.Random(seed)
+    excerpts = _excerpts(texts, count * 3 // 4)
     for number in range(count):
-        own = excerpts[number % len(excerpts)] if excerpts and number % 4 else _sentence(draw)
+        own = next(excerpts) if texts and number % 4 else _sentence(draw)
         cut = own.find(" ", draw.randrange(len(own) + 1)) + 1
         gap = draw.choice(" \n")
         text, spans = own[:cut], []
@@ -81,6 +87,13 @@ def labelled_examples(
         yield text, apart + spans
 
 
+def _excerpts(texts: Sequence[str], count: int) -> Iterator[str]:
+    """The texts cut at white space into ``count`` runs of about equally many words."""
+    words = re.findall(r"\S+\s*", "\n".join(texts))
+    bounds = (number * len(words) // count for number in range(count + 1))
+    return ("".join(words[first:stop]) for first, stop in pairwise(bounds))
+
+
 def _chars(draw: random.Random, alphabet: str, least: int, most: int | None = None) -> str:
     return "".join(draw.choices(alphabet, k=draw.randint(least, most or least)))
 

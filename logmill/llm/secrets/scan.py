@@ -18,28 +18,29 @@ from logmill.llm.secrets.patterns import Span, pattern_spans
 from logmill.llm.strings import Strings, offsets_of
 
 TAGGED_KIND = "tagged"
-_EXCERPT_CHARS = 120
 # The features of so many bytes of text stay within a processor's cache.
 _CHUNK_BYTES = 1 << 17
 
 
 def train_tagger(
-    docs: DataFrame, text_col: str = "text", max_examples: int = 2_000, seed: int = 0
+    docs: DataFrame,
+    text_col: str = "text",
+    max_examples: int = 2_000,
+    max_texts: int = 200,
+    seed: int = 0,
 ) -> Tagger:
-    """Fit the tagger on ``max_examples`` examples, built on as many short excerpts of ``docs``.
+    """Fit the tagger on ``max_examples`` examples, built on at most ``max_texts`` whole texts.
 
-    Excerpts are chosen by a hash of the text, so the tagger does not depend on how the rows are
-    partitioned. Without any text it learns from invented lines alone.
+    The texts are chosen by their hash, so the tagger does not depend on how the rows are
+    partitioned, and a repeated text counts once. Without any it learns from invented lines alone.
     """
-    text = F.make_valid_utf8(F.col(text_col))
     lot = F.shiftrightunsigned(F.xxhash64(text_col, F.lit(seed)), 1)
-    start = lot % F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(1)) + 1
-    share = min(1.0, 2 * max_examples / max(docs.count(), 1))
-    drawn = docs.where(F.isnotnull(text_col) & (lot <= share * 2.0**63)).select(
-        lot.alias("lot"), F.substring(text, start.cast("int"), _EXCERPT_CHARS).alias("excerpt")
+    share = min(1.0, 2 * max_texts / max(docs.count(), 1))
+    drawn = docs.where((F.col(text_col) != "") & (lot <= share * 2.0**63)).select(
+        lot.alias("lot"), F.make_valid_utf8(F.col(text_col)).alias("text")
     )
-    excerpts = [row.excerpt for row in drawn.distinct().orderBy("lot").take(max_examples)]
-    return fit_on_examples(list(labelled_examples(excerpts, max_examples, seed)))
+    texts = [row.text for row in drawn.distinct().orderBy("lot").take(max_texts)]
+    return fit_on_examples(list(labelled_examples(texts, max_examples, seed)))
 
 
 def fit_on_examples(examples: Sequence[tuple[str, Sequence[tuple[int, int]]]]) -> Tagger:
@@ -63,7 +64,10 @@ def find_secrets(docs: DataFrame, tagger: Tagger, text_col: str = "text") -> Dat
 
     It holds every match of the patterns (``assign``, ``access``, ``hex``), and as ``tagged`` each
     span of the tagger that no match contains. Spans are ordered by start, and then by kind as named
-    here. A null or empty text has none.
+    here. Of two taggings that score alike, the one that tags less wins.
+
+    A null or empty text has none, and a long one is scanned whole. Each row is scanned on its own,
+    repeated or not, and an empty table stays empty. A column called ``secrets`` is replaced.
     """
 
     def find(column: pa.Array) -> list[list[list[Span]]]:
@@ -78,7 +82,8 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with ``placeholder`` for each stretch of text that is secret.
 
-    A text without secrets, also a null one, stays as it is.
+    A text without secrets, also a null or empty one, stays as it is, and a long one is scanned
+    whole. Repeated rows all stay, an empty table stays empty, and no other column is touched.
     """
 
     def redact(column: pa.Array) -> list[list[str | None]]:

@@ -1,7 +1,7 @@
 """Secret scanning. Every credential here is made up for the tests."""
 
 import random
-from itertools import pairwise, product
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pytest
@@ -63,6 +63,24 @@ def test_viterbi_and_marginals_agree_with_a_list_of_all_paths():
     assert found[0] == pytest.approx(shares) and found[1] == pytest.approx(moves)
 
 
+def test_viterbi_on_one_long_chain_agrees_with_a_walk_along_it_and_ties_stay_outside():
+    draw = np.random.default_rng(1)
+    emissions, transitions = draw.normal(size=(5001, 3)), draw.normal(size=(3, 3))
+    best, trail = emissions[0] + transitions[crf.OUTSIDE], []
+    for emission in emissions[1:]:
+        trail.append((best[:, None] + transitions).argmax(axis=0))
+        best = (best[:, None] + transitions).max(axis=0) + emission
+    backwards = list(accumulate(trail[::-1], lambda tag, came: came[tag], initial=best.argmax()))
+    assert list(crf.viterbi(emissions, transitions, np.array([0, 5001]))) == backwards[::-1]
+    assert not crf.viterbi(0 * emissions, 0 * transitions, np.array([0, 5001])).any()
+
+
+def test_examples_hold_every_word_of_the_sampled_texts():
+    words = [f"w{number}" for number in range(5000)]
+    examples = labelled_examples([" ".join(words[:10]), " ".join(words[10:])], 43, seed=0)
+    assert set(words) <= {word for text, _ in examples for word in text.split()}
+
+
 def test_the_tagger_is_right_on_held_out_examples(tagger):
     texts, marked = zip(*labelled_examples(PROSE[::-1], 1500, seed=99), strict=True)
     wanted = {(number, *span) for number, spans in enumerate(marked) for span in spans}
