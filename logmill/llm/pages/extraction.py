@@ -1,8 +1,9 @@
 """Picking a page's article by the ratio of text to tags.
 
-Ratios are smoothed along the page and split into a high and a low cluster (Weninger, Hsu and Han,
-"CETR: Content Extraction via Tag Ratios", 2010). The high lines tell where the article is. Its
-region is then widened to whole elements, so that its short paragraphs and headings stay.
+Each line's ratio is smoothed along the page, and a threshold splits the lines into a dense and a
+sparse cluster (Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios", 2010). Markup that
+calls a part of the page a menu, an advert or a comment lowers the weight of its lines. The article
+runs from the first to the last dense line of the container that has the most dense text.
 """
 
 from collections import Counter
@@ -14,26 +15,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from logmill.llm.batches import with_computed
-from logmill.llm.pages.lines import HEADINGS, Element, Line, page_lines
+from logmill.llm.pages.lines import HEADINGS, MARKED, UNMARKED, Element, Line, page_lines
 from logmill.llm.strings import Strings
 
+SIGMA = 0.75
+
 # Blocks of running text, elements that arrange blocks in an article, and those that may hold one.
 _PROSE = HEADINGS | {"p", "pre", "blockquote", "figcaption"}
 _ARRANGING = frozenset("blockquote dd dl dt figure li ol table tbody tfoot thead tr ul".split())
 _WRAPPING = frozenset("article div form section".split())
 _WHOLE_PAGE = ("", "html", "body")
-# A line with this share of its text in links is part of a menu.
-_MOSTLY_LINKS = 0.7
+# A line with so many characters for each tag is halfway between markup and text.
+_CHARS_PER_TAG = 20
+# Even a short paragraph may have so many tags for emphasis, code or a picture.
+_TAGS_OF_PROSE = 2
+# Its neighbours raise a line's ratio by this factor at most, so a menu between texts stays sparse.
+_MOST_LIFT = 4
+# The weight of a line by the strongest mark around it.
+_WEIGHTS = np.array([1.0, 0.75, 0.02])
 # The text that follows the headline counts this many times, so that a long comment cannot win.
 _HEADLINE_WEIGHT = 4
 
 
-def extract_main_text(pages: DataFrame, html_col: str = "html", sigma: float = 1.0) -> DataFrame:
+def extract_main_text(pages: DataFrame, html_col: str = "html", sigma: float = SIGMA) -> DataFrame:
     """Add ``text``: each page's article, without the menus, notices and comments around it.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by one space. Broken markup is read as far as it goes. A null or empty page, or one with
-    no article, gives the empty text. ``sigma`` is the width of the smoothing, in lines.
+    joined by one space. Broken markup is read as far as it goes, and a long page is read whole. A
+    null or empty page, or one with no article, gives the empty text. Each row stands alone, also a
+    repeated one, and an empty table stays empty. A column called ``text`` is replaced. ``sigma`` is
+    the width of the smoothing, in lines.
     """
 
     def extract(column: pa.Array) -> list[list[str]]:
@@ -42,29 +53,47 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", sigma: float = 1
     return with_computed(pages, html_col, "text string", extract)
 
 
-def main_text(html: str, sigma: float = 1.0) -> str:
-    """The article of one page. Of two equally good candidates, the first is taken."""
-    lines, surrounding = page_lines(html)
-    eligible = _eligible(lines, surrounding)
-    ratios = eligible * [len(line.text) * (1 - line.linked) / max(line.tags, 1) for line in lines]
-    if not ratios.any():
+def main_text(html: str, sigma: float = SIGMA) -> str:
+    """The article of one page. Of two equally good candidates, the first is taken.
+
+    A sparse line between dense ones stays only if it is a paragraph, heading, list item or cell.
+    """
+    lines, marked = page_lines(html)
+    if not lines:
         return ""
-    smoothed = smooth(np.log1p(ratios), sigma)
-    threshold = min(cluster_threshold(smoothed), smoothed[ratios > 0].max())
-    dense = np.flatnonzero((smoothed >= threshold) & (ratios > 0)).tolist()
-    headline = next((n for n in np.flatnonzero(eligible) if lines[n].element.tag == "h1"), None)
-    first, stop = _region(lines, eligible, dense, _article_element(lines, dense, headline))
-    chosen = [number for number in range(first, stop) if eligible[number]]
-    if headline is not None and 0 < eligible[headline:first].sum() <= 3:
+    marks = _line_marks(lines, marked)
+    ratios, weights = np.array(list(map(text_ratio, lines, marks))), _WEIGHTS[marks]
+    scores = weights * np.minimum(smooth(ratios, sigma, weights), _MOST_LIFT * ratios)
+    # A page on which no line rises above its menus has no dense cluster.
+    is_dense = (scores >= cluster_threshold(scores)) & (scores.max() > 2 * _WEIGHTS[MARKED])
+    if not (dense := np.flatnonzero(is_dense).tolist()):
+        return ""
+    headline = next((number for number in dense if lines[number].element.tag == "h1"), None)
+    region = _region(lines, dense, _article_element(lines, dense, headline))
+    is_prose = (marks < MARKED) & list(map(_is_running_text, lines))
+    chosen = [number for number in region if is_dense[number] or is_prose[number]]
+    if headline is not None and 0 < is_dense[headline : region.start].sum() <= 3:
         chosen.insert(0, headline)
     return " ".join(lines[number].text for number in chosen)
 
 
-def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
-    """Each value as the Gaussian-weighted mean of those around it."""
-    radius = int(np.ceil(3 * sigma))
+def text_ratio(line: Line, mark: int) -> float:
+    """The ratio of a line's text to its tags, on a scale from 0 (all tags) to 1 (all text).
+
+    A link is a tag and its words are no text, except in the headline or in an article's own prose.
+    """
+    is_prose = not mark and _is_running_text(line)
+    chars, tags = len(line.text), max(line.tags - _TAGS_OF_PROSE * is_prose, 0)
+    if not (is_prose and line.element.article) and line.element.tag != "h1":
+        chars, tags = chars - line.linked, tags + line.links
+    return chars / (chars + _CHARS_PER_TAG * tags) if chars else 0.0
+
+
+def smooth(values: np.ndarray, sigma: float, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    """Each value as the mean of those around it, weighted by a Gaussian and by ``weights``."""
+    radius, weights = int(np.ceil(3 * sigma)), np.broadcast_to(weights, len(values))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
-    means = np.convolve(values, kernel) / np.convolve(np.ones(len(values)), kernel)
+    means = np.convolve(values * weights, kernel) / np.convolve(weights, kernel)
     return means[radius:-radius]
 
 
@@ -77,34 +106,35 @@ def cluster_threshold(values: np.ndarray) -> float:
     return falling[np.argmax(np.cumsum(falling) ** 2 / np.arange(1, len(values) + 1))]
 
 
-def _eligible(lines: Sequence[Line], surrounding: Sequence[Element]) -> np.ndarray:
-    """Whether each line could be part of an article at all."""
-    eligible = np.array(
-        [line.linked < _MOSTLY_LINKS or line.element.tag in _PROSE for line in lines], bool
-    )
-    text_before = [0, *accumulate(len(line.text) * (1 - line.linked) for line in lines)]
-    for element in surrounding:
-        inside = slice(element.first, element.stop)
+def _line_marks(lines: Sequence[Line], marked: Sequence[Element]) -> np.ndarray:
+    """For each line, the strongest mark of the elements around it."""
+    marks = np.zeros(len(lines), int)
+    tags = np.array([line.element.tag for line in lines])
+    text_before = [0, *accumulate(len(line.text) - line.linked for line in lines)]
+    for element in sorted(marked, key=lambda element: element.tag == "form"):
+        inside, mark = slice(element.first, element.stop), element.mark
         holds_most = 2 * (text_before[element.stop] - text_before[element.first]) > text_before[-1]
-        if holds_most and _is_wrapper(element, lines[inside]):
+        if holds_most and _is_wrapper(element, tags, marks):
             continue
-        if "header" in element.tag + element.classes and _enclosing_article(element):
-            eligible[inside] &= np.array([n.element.tag in HEADINGS for n in lines[inside]], bool)
-        else:
-            eligible[inside] = False
-    return eligible
+        if element.article and "header" in element.tag + element.classes:
+            mark = np.where(np.isin(tags[inside], list(_PROSE)), UNMARKED, mark)
+        marks[inside] = np.maximum(marks[inside], mark)
+    return marks
 
 
-def _is_wrapper(element: Element, lines: Sequence[Line]) -> bool:
+def _is_wrapper(element: Element, tags: np.ndarray, marks: np.ndarray) -> bool:
     """Some pages wrap everything, the headline too, in a form or in a misleading class."""
-    may_wrap = element.tag in _WRAPPING and "header" not in element.classes
-    return may_wrap and any(line.element.tag == "h1" for line in lines)
+    inside = slice(element.first, element.stop)
+    if element.tag == "form":
+        headings = np.isin(tags, list(HEADINGS)) & (marks < MARKED)
+        if len(tags[inside]) > 1 and headings.sum() == headings[inside].sum():
+            return True
+    return element.tag in _WRAPPING and "header" not in element.classes and "h1" in tags[inside]
 
 
-def _enclosing_article(element: Element | None) -> Element | None:
-    while element and element.tag != "article":
-        element = element.parent
-    return element
+def _is_running_text(line: Line) -> bool:
+    element = line.element
+    return element.tag in _PROSE or bool(element.parent and element.parent.tag in _ARRANGING)
 
 
 def _container(line: Line) -> Element:
@@ -130,8 +160,8 @@ def _article_element(lines: Sequence[Line], dense: Sequence[int], headline: int
     in_parts = any(_are_parts(best, other) for other in siblings)
     under_headline = headline is not None and lines[headline].element.parent is best.parent
     if best.parent and (in_parts or under_headline and best.parent.tag not in _WHOLE_PAGE):
-        return _enclosing_article(best) or best.parent
-    return _enclosing_article(best) or best
+        return best.article or best.parent
+    return best.article or best
 
 
 def _are_parts(one: Element, other: Element) -> bool:
@@ -139,26 +169,18 @@ def _are_parts(one: Element, other: Element) -> bool:
     return one.tag == other.tag and (one.tag == "section" or one.classes == other.classes != "")
 
 
-def _region(
-    lines: Sequence[Line], eligible: np.ndarray, dense: Sequence[int], article: Element
-) -> tuple[int, int]:
-    """The lines of ``article``, less those at either end that are unlike its dense text."""
-    if article.tag == "article":
-        return article.first, article.stop
+def _region(lines: Sequence[Line], dense: Sequence[int], article: Element) -> range:
+    """From the first dense line of ``article`` to the last that is like the bulk of its text."""
+    own = [number for number in dense if article.first <= number < article.stop]
     kinds: Counter[tuple[str, str]] = Counter()
-    for number in dense:
-        if article.first <= number < article.stop:
-            text, _, _, element = lines[number]
-            kinds[element.tag, element.classes] += len(text)
+    for line in map(lines.__getitem__, own):
+        kinds[line.element.tag, line.element.classes] += len(line.text)
     usual = max(kinds, key=kinds.__getitem__)
-    holders = {_container(lines[n]) for n in dense} | {article}
 
     def belongs(line: Line) -> bool:
         element, holder = line.element, _container(line)
-        textual = element.tag in _PROSE or element.parent and element.parent.tag in _ARRANGING
-        close = holder in holders and article in (holder, holder.parent)
-        alike = textual or element is article or (element.tag, element.classes) == usual
-        return close and alike and line.linked < _MOSTLY_LINKS
+        alike = element is article or (element.tag, element.classes) == usual
+        return article in (holder, holder.parent) and (alike or _is_running_text(line))
 
-    own = [n for n in range(article.first, article.stop) if eligible[n] and belongs(lines[n])]
-    return (own[0], own[-1] + 1) if own else (0, 0)
+    own = [number for number in own if article.tag == "article" or belongs(lines[number])] or own
+    return range(own[0], own[-1] + 1)

@@ -8,7 +8,6 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from string import digits
-from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # HTML elements: those that start a new block, that have no content, that show no text of the page,
@@ -33,13 +32,17 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in a class, id or role that mark what surrounds an article.
+# Words in a class, id or role that mark what surrounds an article. Those of the second list do so
+# only by themselves, since in a longer name they may as well be the subject of a section.
 _SURROUNDING_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal
+    nav navbar newsletter pager pagination popup promo sidebar sponsored subscribe toolbar topbar
+    widget""".split()
+)
+_AMBIGUOUS_WORDS = frozenset(
+    """advertising alert banner copyright dialog navigation notice related replies reply share
+    sharing social sponsor""".split()
 )
 # A class that starts like this tells what an element has or is about, not what it is.
 _DESCRIBING = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
@@ -48,35 +51,44 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # Python refuses to read a number of thousands of digits. Eight are beyond all code points already.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+# How strongly an element's tag or names suggest that it surrounds an article.
+UNMARKED, DOUBTFUL, MARKED = range(3)
+
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, and the lines from ``first`` to before ``stop`` that lie within it."""
+    """An element, the ``article`` that it is in, and its lines: ``first`` up to ``stop``."""
 
     tag: str
     classes: str = ""
     parent: "Element | None" = None
-    marked: bool = False
+    article: "Element | None" = None
+    mark: int = UNMARKED
     holds_blocks: bool = False
     first: int = 0
     stop: int = 0
 
 
-class Line(NamedTuple):
-    """A block's text, its share within links, the tags since the line before, and its element."""
+@dataclass(slots=True)
+class Line:
+    """A block's text, how much of it is ``linked``, its ``links``, and its other ``tags``.
+
+    Those are the start tags within the block, and the divisions that wrap nothing else.
+    """
 
     text: str
-    linked: float
+    linked: int
+    links: int
     tags: int
     element: Element
 
 
 def page_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """The lines of a page, and the elements that are marked as surrounding an article."""
+    """The lines of a page, and the elements that have a mark."""
     parser = _LineParser()
     parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
-    return parser.lines, [element for element in parser.marked if element.marked]
+    return parser.lines, [element for element in parser.marked if element.mark]
 
 
 class _LineParser(HTMLParser):
@@ -91,7 +103,7 @@ class _LineParser(HTMLParser):
         self._open: list[tuple[str, bool]] = []
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._muted = self._linked = self._tags = 0
+        self._muted = self._linked = self._links = self._tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -100,24 +112,25 @@ class _LineParser(HTMLParser):
             self._end_line()
         elif tag == "a":
             self._close(tag)
+            self._links += 1
         elif tag == "br":
             self.handle_data(" ")
-        self._tags += 1
+        else:
+            self._tags += 1
         if tag in _VOID:
             return
         attributes = {name: value or "" for name, value in attrs}
-        named = tag not in ("html", "body", "main") and _is_named_surrounding(attributes)
+        mark = _mark_by_name(tag, attributes)
         muted = tag in _UNSEEN or _is_hidden(attributes)
         if tag in _BLOCKS:
-            self._open_block(tag, attributes.get("class", ""), named)
+            self._open_block(tag, attributes.get("class", ""), mark)
         elif not self._open_tags["pre"] and not self._open_tags["code"]:
-            muted |= named
+            muted |= mark == MARKED
         self._open.append((tag, muted))
         self._open_tags[tag] += 1
         self._muted += muted
 
     def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
         if tag in _BLOCKS:
             self._end_line()
         self._close(tag)
@@ -138,16 +151,19 @@ class _LineParser(HTMLParser):
         self._end_line()
         self._block.stop = len(self.lines)
 
-    def _open_block(self, tag: str, classes: str, named: bool) -> None:
-        self._block.holds_blocks = True
-        self._block = element = Element(tag, classes, self._block, first=len(self.lines))
+    def _open_block(self, tag: str, classes: str, mark: int) -> None:
+        parent = self._block
+        parent.holds_blocks = True
+        self._block = element = Element(tag, classes, parent, parent.article, first=len(self.lines))
         # An article within an article is a comment on it.
-        is_comment = tag == "article" and self._open_tags[tag] > 0
-        element.marked = named or tag in _SURROUNDING or is_comment
-        if element.marked:
+        is_comment = tag == "article" and parent.article
+        element.mark = MARKED if tag in _SURROUNDING or is_comment else mark
+        if tag == "article":
+            element.article = element
+        if element.mark:
             self.marked.append(element)
         while tag == "main" and (element := element.parent):
-            element.marked = False
+            element.mark = UNMARKED
 
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag``, if there is one, and all that is open within it."""
@@ -158,21 +174,34 @@ class _LineParser(HTMLParser):
             self._muted -= muted
             if closed in _BLOCKS:
                 self._end_line()
-                self._block.stop, self._block = len(self.lines), self._block.parent
+                element, self._block = self._block, self._block.parent
+                element.stop = len(self.lines)
+                if closed == "div" and element.stop - element.first == 1:
+                    self.lines[-1].tags += self.lines[-1].element is not element
 
     def _end_line(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.lines.append(Line(text, min(self._linked / len(text), 1), self._tags, self._block))
-            self._tags = 0
-        self._pieces, self._linked = [], 0
-
-
-def _is_named_surrounding(attributes: dict[str, str]) -> bool:
-    # A long id is more likely made from a heading's words than chosen to name a part of the page.
-    identifier = _NAME_WORDS.findall(attributes.get("id", ""))
-    names = f"{attributes.get('class', '')} {attributes.get('role', '')}"
-    words = _NAME_WORDS.findall(_DESCRIBING.sub("", names)) + identifier * (len(identifier) <= 3)
-    return not _SURROUNDING_WORDS.isdisjoint(word.lower().rstrip(digits) for word in words)
+            linked = min(self._linked, len(text))
+            self.lines.append(Line(text, linked, self._links, self._tags, self._block))
+        self._pieces = []
+        self._linked = self._links = self._tags = 0
+
+
+def _mark_by_name(tag: str, attributes: dict[str, str]) -> int:
+    def mark(name: str, may_be_a_title: bool = False) -> int:
+        words = [word.lower().rstrip(digits) for word in _NAME_WORDS.findall(name)]
+        plain, ambiguous = _SURROUNDING_WORDS & {*words}, _AMBIGUOUS_WORDS & {*words}
+        if not plain and not ambiguous:
+            return UNMARKED
+        is_title = may_be_a_title and (len(words) > 3 or tag == "section" or tag in HEADINGS)
+        is_certain = len(plain | ambiguous) == len(words) or (plain and not is_title)
+        return MARKED if is_certain else DOUBTFUL
+
+    if not attributes or tag in ("html", "body", "main"):
+        return UNMARKED
+    names = _DESCRIBING.sub("", f"{attributes.get('class', '')} {attributes.get('role', '')}")
+    # An id is often made from the words of a heading.
+    return max([mark(attributes.get("id", ""), may_be_a_title=True), *map(mark, names.split())])
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

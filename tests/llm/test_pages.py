@@ -1,5 +1,6 @@
 """Article extraction on pages of several layouts. All pages are made up."""
 
+import math
 import random
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from logmill.llm.pages import extraction
 from logmill.llm.pages.extraction import cluster_threshold, extract_main_text, main_text, smooth
 from tests.llm.texts import documents, prose, tuples
 
@@ -16,6 +18,8 @@ BODY = f"<p>{FIRST}</p><h2>Next</h2><p>{SECOND}</p><p>Short.</p>"
 ARTICLE = f"Title {FIRST} Next {SECOND} Short."
 LINKS = "".join(f'<a href="/{n}">Section {n}</a> ' for n in range(6))
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
+BUY = '<div><div><a href="/buy"><img src="a.png"><span>Buy</span></a></div></div>'
+LIKE = "<div><span><b><i>Like</i></b></span></div>"
 
 LAYOUTS = {
     "semantic": f"""<!DOCTYPE html><html><head><title>Site</title><style>p{{x:1}}</style>
@@ -51,6 +55,19 @@ LAYOUTS = {
         <ul><li>Next<li>{SECOND}</ul><table><tr><td>Short.</table></div>""",
     "divisions": f"""{MENU}<div><h1>Title</h1><div>{FIRST}</div><div>Next</div><div>{SECOND}</div>
         <div>Short.</div></div><div>{NOTICE}</div>""",
+    "sections named by subject": f"""<article><h1>Title</h1><section id="related-work">
+        <p>{FIRST}</p></section><div id="market-share"><h2>Next</h2><p>{SECOND}</p></div>
+        <p>Short.</p><div class="related-posts">{MENU}</div></article>""",
+    "lead in the header": f"""<article><header><h1>Title</h1><p>{FIRST}</p></header><h2>Next</h2>
+        <p>{SECOND}</p><p>Short.</p></article>""",
+    "linked items and cells": f"""{MENU}<article><h1>Title</h1><p>{FIRST}</p>
+        <ul><li><a href="/n">Next</a></ul><p>{SECOND}</p>
+        <table><tr><td><a href="/s">Short.</a></table></article>""",
+    "lesser headline in a form": f"<form>{MENU}<article><h2>Title</h2>{BODY}</article></form>",
+    "unnamed adverts at the end": f"<article><h1>Title</h1>{BODY}{BUY}{LIKE}</article>",
+    "one unnamed advert at the end": f"<article><h1>Title</h1>{BODY}{BUY}</article>",
+    "unnamed adverts in between": f"""<article><h1>Title</h1><p>{FIRST}</p>{BUY}{LIKE}
+        <h2>Next</h2><p>{SECOND}</p><p>Short.</p></article>""",
 }
 
 
@@ -86,6 +103,46 @@ def test_smoothing_lifts_a_short_line_among_long_ones_above_the_threshold():
     assert np.flatnonzero(smoothed >= cluster_threshold(smoothed)).tolist() == [6, 7, 8, 9, 10]
 
 
+def test_the_result_needs_both_the_smoothing_and_the_threshold(monkeypatch):
+    html = f"<div><h1>Title</h1>{BODY}<p>It is <a href=x>the</a> end.</p></div>"
+    assert main_text(html) == f"{ARTICLE} It is the end."
+    with monkeypatch.context() as patch:
+        patch.setattr(extraction, "smooth", lambda values, *_: values)
+        assert main_text(html) == ARTICLE
+    monkeypatch.setattr(extraction, "cluster_threshold", lambda _: 0)
+    assert main_text(LAYOUTS["unnamed adverts at the end"]) == f"{ARTICLE} Buy Like"
+    assert REMARK in main_text(LAYOUTS["semantic"])
+
+
+def plain_selection(blocks):
+    """The texts of the dense cluster, from each block's text and its number of tags."""
+    ratios = [len(text) / (len(text) + 20 * tags) for text, tags in blocks]
+    scores = []
+    for place in range(len(blocks)):
+        near = range(max(place - 3, 0), min(place + 4, len(blocks)))
+        weights = [math.exp(-0.5 * ((other - place) / 0.75) ** 2) for other in near]
+        mean = math.sumprod(weights, ratios[near.start : near.stop]) / sum(weights)
+        scores.append(min(mean, 4 * ratios[place]))
+
+    def scatter(threshold):
+        high = [score for score in scores if score >= threshold]
+        centre = sum(high) / len(high)
+        return sum((score - centre * (score >= threshold)) ** 2 for score in scores)
+
+    threshold = min(scores, key=scatter)
+    return [text for (text, _), score in zip(blocks, scores, strict=True) if score >= threshold]
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_unnamed_blocks_are_chosen_as_by_the_plain_method(container):
+    draw = random.Random(1)
+    for _ in range(300):
+        blocks = [(prose(draw, draw.choice([1, 3, 40])), draw.randint(1, 9)) for _ in range(12)]
+        blocks.insert(draw.randrange(13), (FIRST, 1))
+        html = "".join(f"<div>{'<img>' * tags}{text}</div>" for text, tags in blocks)
+        assert main_text(f"<{container}>{html}</{container}>") == " ".join(plain_selection(blocks))
+
+
 def test_pages_as_a_table(spark):
     long = "<div>" * 3000 + f"<p><b>{FIRST}" * 5000
     rows = [(1, None), (2, ""), *[(None, LAYOUTS["named"])] * 2, (3, long)]
