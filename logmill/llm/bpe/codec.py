@@ -2,8 +2,9 @@
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,28 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _LONGEST_SPECULATED = 64
 # Each distinct word of so many bytes of text is encoded once.
 ENCODING_BYTES = 3 << 19
+_MEMO_BYTES = 24 << 20
+
+
+class WordMemo:
+    """The encodings of the first words that a task meets, among which are all frequent ones."""
+
+    def __init__(self):
+        self._words = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def recall(self, encode: Callable[[Strings], pa.ListArray], words: Strings) -> pa.ListArray:
+        """The ids of distinct ``words``. Only those that are not known yet go to ``encode``."""
+        wanted = pc.index_in(self._words, words.arrow()).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._ids) + np.arange(len(unknown))
+        new = words.take(unknown)
+        ids = pa.concat_arrays([self._ids, encode(new)])
+        if self._words.nbytes + ids.nbytes < _MEMO_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new.arrow()]), ids
+        return ids.take(places)
 
 
 @dataclass(frozen=True)
@@ -63,13 +86,14 @@ class Tokenizer:
         trie = Trie.of({piece: number for (piece, number), outcome in reached if outcome == number})
         return cls(pieces, of_byte, merges, trie, special, character_classes())
 
-    def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        """The token ids of each text."""
+    def encode(self, texts: Sequence[str], memo: WordMemo | None = None) -> pa.ListArray:
+        """The token ids of each text. Calls that share a ``memo`` spare each other work."""
         longest_first = sorted(self.special, key=len, reverse=True)
         special = re.compile("|".join(map(re.escape, longest_first))) if self.special else None
         words, by_text = split_words(texts, self.classes, special)
         distinct, numbers = words.distinct()
-        encoded = self._encode_words(distinct).take(numbers)
+        encode_words = partial(memo.recall, self._encode_words) if memo else self._encode_words
+        encoded = encode_words(distinct).take(numbers)
         return list_array(encoded.values, encoded.offsets.to_numpy()[by_text])
 
     def decode(self, ids: pa.ListArray) -> list[str]:

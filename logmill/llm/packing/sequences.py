@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.llm.batches import Batches, chunks, map_batches, packed, type_of
-from logmill.llm.bpe.codec import ENCODING_BYTES, Tokenizer
+from logmill.llm.bpe.codec import ENCODING_BYTES, Tokenizer, WordMemo
 from logmill.llm.packing.layout import Run, lay_out
 from logmill.llm.ranks import ranks_and_sizes
 from logmill.llm.strings import offsets_of, owners_of
@@ -41,8 +41,9 @@ def cut_into_pieces(
         raise ValueError("the capacity must be positive")
 
     def cut(batches: Batches) -> Batches:
+        memo = WordMemo()
         for rows, texts in chunks(batches, "text", ENCODING_BYTES):
-            encoded = tokenizer.encode(texts.texts())
+            encoded = tokenizer.encode(texts.texts(), memo)
             sizes = encoded.value_lengths().to_numpy().astype(np.int64)
             ids = np.insert(encoded.flatten().to_numpy().astype("<u4"), sizes.cumsum(), end_id)
             by_document = offsets_of(sizes // capacity + 1)
