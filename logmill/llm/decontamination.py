@@ -1,25 +1,21 @@
 """Finding benchmark items in documents, even with other numbers, names or units filled in.
 
-Texts become templates: punctuation and case are dropped, and numbers, names and units turn into
-typed slots. Windows of a document's template are joined by hash with those of the items, and an
-alignment counts if its slots are filled consistently. Everything is a native Spark expression.
-"""
+Every text is read twice, without punctuation and case: word for word, and as a template in which
+numbers, names and units are typed slots. Windows of a document are joined by hash with those of the
+items, and an alignment counts if its slots are filled consistently.
 
-from collections.abc import Callable
-from functools import reduce
+Each distinct window is indexed once, for the shortest item that holds it, so a phrase that many
+items share costs no more than any other. It also says less about any one of them: a token in a
+window of n items weighs 1 / n. Everything is a native Spark expression.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmill.llm.batches import document_key
 from logmill.llm.bloom import maybe_among
-from logmill.runtime.scratch import materialize, materialize_counted
-
-# A numeral, a word, or a sign that serves as a unit.
-_TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[%°\p{Sc}]"
-# A capitalised word is taken for a name wherever it stands, since many questions open with one.
-_CAPITALISED = r"(?<![^ ])\p{Lu}\p{M}*+\p{Ll}[^ ]*+"
-_NUMERAL = r"\p{N}[^ ]*+"
+from logmill.runtime.scratch import materialize, materialize_measured
+from logmill.runtime.sizes import look_up
 
 NUMBER, NAME, UNIT = "<NUMBER>", "<NAME>", "<UNIT>"
 # English numbers that are written out.
@@ -40,6 +36,21 @@ _OTHER_UNITS = """
 """.upper().split()
 UNITS = [*_COUNTED_UNITS, *(f"{unit}S" for unit in _COUNTED_UNITS), *_OTHER_UNITS]
 
+_LETTER = r"[\p{L}\p{M}]"
+_NUMERAL = r"\p{N}++(?:[.,]\p{N}++)*+"
+_SIGN = r"[%°\p{Sc}]"
+_TOKEN = rf"{_LETTER}++|{_NUMERAL}|{_SIGN}"
+_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+_UNIT = rf"(?:(?i:{'|'.join(filter(str.isalpha, UNITS))})(?!{_LETTER})|{_SIGN}(?!\p{{N}}))"
+# One slot takes a number of several words with its unit, or a name of several words. A capitalised
+# word is taken for a name wherever it stands, since many questions open with one.
+_AMOUNT = rf"(?:\p{{Sc}} ?)?(?:{_NUMERAL}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD})*+(?: ?{_UNIT})?"
+_CAPITALISED = rf"(?=\p{{Lu}}\p{{M}}*+\p{{Ll}})(?!{_NUMBER_WORD}){_LETTER}++"
+_PIECE = rf"{_AMOUNT}|{_CAPITALISED}(?:[ -]{_CAPITALISED})*+|{_TOKEN}"
+
+# The ways to read an item. A document without a capitalised word is compared in the last way.
+_WORDS, _TEMPLATE, _CASELESS_TEMPLATE = range(3)
+
 
 def find_leaks(
     docs: DataFrame,
@@ -52,22 +63,28 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that it gives away.
 
-    A document gives an item away if consistent matches of ``window`` tokens cover ``min_tokens`` of
-    the item's tokens, or ``min_share`` of them. The result has the id, ``item_id``,
-    ``matched_tokens``, ``coverage``, and ``reparameterised``: whether a slot holds another value.
+    A document gives an item away if consistent matches of ``window`` tokens cover tokens of the
+    item that weigh ``min_tokens``, or ``min_share`` of all that is indexed for it. So a whole copy
+    is always found, while a stem that many items share gives none away. The result has the id,
+    ``item_id``, ``matched_tokens``, that share as ``coverage``, and ``reparameterised``: whether
+    the item was found better with other values in its slots than word for word.
 
     Slots are consistent if, along one alignment, equal values in the item stand for equal values in
-    the document, and different names for different names. Where they are not, and in windows that
-    are more than half slots, only word-for-word matches count. An item shorter than the window must
-    match whole. Items with less than half a window of tokens, like null and empty texts, match
-    nothing. Rows that are equal in id and text, on either side, are reported once.
+    the document, and different names for different names. A template window with less than half a
+    window of fixed words does not count. An item shorter than the window, however short, must match
+    whole. Items with the same words are one, under the smallest id.
+
+    Null and empty texts match nothing, long ones are searched whole, and an empty table on either
+    side gives no rows. Documents that are equal in id and text are reported once. Other columns are
+    not read.
     """
-    return _leaks(docs, benchmark, id_col, text_col, window, min_tokens, min_share).select(
+    leaks = _leaks(docs, benchmark, id_col, text_col, window, min_tokens, min_share)
+    return leaks.select(
         F.col("doc.id").alias(id_col),
         F.col("item.id").alias("item_id"),
-        "matched_tokens",
-        "coverage",
-        "reparameterised",
+        "best.matched_tokens",
+        "best.coverage",
+        (~F.col("best.unchanged")).alias("reparameterised"),
     )
 
 
@@ -80,7 +97,10 @@ def drop_contaminated(
     min_tokens: int = 13,
     min_share: float = 0.7,
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds nothing."""
+    """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds nothing.
+
+    Null and empty texts stay, and so does each copy of a clean repeated row.
+    """
     leaks = _leaks(docs, benchmark, id_col, text_col, window, min_tokens, min_share)
     keyed = docs.select(document_key(id_col, text_col).alias("doc"), F.struct("*").alias("row"))
     return keyed.join(materialize(leaks.select("doc")), "doc", "left_anti").select("row.*")
@@ -95,124 +115,169 @@ def _leaks(
     min_tokens: int,
     min_share: float,
 ) -> DataFrame:
-    index, size = materialize_counted(_item_windows(benchmark, window))
-    found = _document_windows(_templates(docs, id_col, text_col), window, index, size)
+    """Each ``doc`` and ``item`` with the ``best`` of the readings in which they match."""
+    index, measured = materialize_measured(
+        _index(benchmark, window), {"size": F.count("*"), "widths": F.collect_set("width")}
+    )
+    texts = docs.select(document_key(id_col, text_col), text_col).toDF("doc", "text")
+    caseless = (F.col("reading") == _TEMPLATE) & ~F.array_contains("tokens", NAME)
+    reading = F.when(caseless, _CASELESS_TEMPLATE).otherwise(F.col("reading"))
+    readings = _readings(texts, _WORDS, _TEMPLATE).withColumn("reading", reading)
+    found = _document_windows(readings, window, index, **measured)
+    unchanged = F.bool_and("unchanged").alias("unchanged")
+    matches = _alignments(found.join(index, ["hash", "pattern"])).groupBy(
+        "doc", "item", "reading", "item_weight"
+    )
     return (
-        _alignments(found.join(index, ["hash", "pattern"]))
-        .groupBy("doc", "item", "item_tokens")
-        .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched_tokens"),
-            F.bool_or("changed").alias("reparameterised"),
-        )
-        .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
-        .where((F.col("matched_tokens") >= min_tokens) | (F.col("coverage") >= min_share))
+        _weighed(matches.agg(_gathered("marks"), unchanged))
+        .withColumn("coverage", F.col("weight") / F.col("item_weight"))
+        .where((F.col("weight") >= min_tokens) | (F.col("coverage") >= min_share))
+        .groupBy("doc", "item")
+        .agg(F.max(F.struct("coverage", "unchanged", "matched_tokens")).alias("best"))
     )
 
 
-def _templates(
-    rows: DataFrame, id_col: str, text_col: str, recase: Callable[[str], Column] = F.col
-) -> DataFrame:
-    """Each text's key, its upper-cased tokens as ``words``, and their ``template``."""
-    tokens = F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(_TOKEN), 0)
-    spaced = rows.select(
-        document_key(id_col, text_col).alias("key"), F.array_join(tokens, " ").alias("spaced")
-    )
-    named = F.regexp_replace(recase("spaced"), _CAPITALISED, NAME)
-    marked = F.split(F.upper(F.regexp_replace(named, _NUMERAL, NUMBER)), " ")
-    template = F.transform(
-        marked,
-        lambda word: F.when(word.isin(NUMBER_WORDS), NUMBER)
-        .when(word.isin(UNITS), UNIT)
-        .otherwise(word),
-    )
-    return spaced.select(
-        "key", F.split(F.upper("spaced"), " ").alias("words"), template.alias("template")
-    )
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.upper(text), F.lit(_TOKEN), 0)
+
+
+def _readings(texts: DataFrame, *readings: int) -> DataFrame:
+    """In place of ``text``, a row per ``reading`` with its ``tokens`` and their ``values``."""
+
+    def template(pieces: Column) -> Column:
+        lines = F.concat(F.lit("\n"), F.array_join(pieces, "\n"))
+        named = F.regexp_replace(lines, rf"\n{_CAPITALISED}.*+", f"\n{NAME}")
+        counted = F.regexp_replace(named, r"\n[^\n \p{N}-]*+[ \p{N}-].*+", f"\n{NUMBER}")
+        return F.transform(
+            F.slice(F.split(F.upper(counted), "\n"), 2, F.size(pieces)),
+            lambda word: F.when(word.isin(NUMBER_WORDS), NUMBER)
+            .when(word.isin(UNITS), UNIT)
+            .otherwise(word),
+        )
+
+    def read(reading: int) -> Column:
+        own = F.col(f"pieces{reading}")
+        tokens, values = (own, F.array()) if reading == _WORDS else (template(own), own)
+        parts = {"reading": F.lit(reading), "tokens": tokens, "values": values}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    pieces = {
+        _WORDS: _words("text"),
+        _TEMPLATE: F.regexp_extract_all("text", F.lit(_PIECE), 0),
+        _CASELESS_TEMPLATE: F.regexp_extract_all(F.upper("text"), F.lit(_PIECE), 0),
+    }
+    cut = texts.withColumns({f"pieces{reading}": pieces[reading] for reading in readings})
+    return cut.select(*texts.drop("text").columns, F.inline(F.array(*map(read, readings))))
 
 
 def _is_slot(token: Column) -> Column:
     return token.isin(NUMBER, NAME, UNIT)
 
 
-def _pattern(template: str, words: str, window: int) -> Column:
-    """What two windows must agree in: the template, or the words if it says too little."""
-    literals = F.size(F.filter(template, lambda token: ~_is_slot(token)))
-    return F.when(2 * literals < window, F.col(words)).otherwise(F.col(template)).alias("pattern")
+def _at_every_place(readings: DataFrame) -> DataFrame:
+    """A row for each ``place``, from 1, at which a window of ``width`` tokens starts."""
+    last = F.size("tokens") - F.col("width") + 1
+    places = F.explode(F.when(last >= 1, F.sequence(F.lit(1), last)))
+    return readings.withColumn("place", places).withColumn("hash", _window_hash())
+
+
+def _window_hash() -> Column:
+    return F.xxhash64("reading", F.slice("tokens", "place", "width"))
 
 
-def _places(last: Column) -> Column:
-    """The numbers from 1 to ``last``, one row each."""
-    return F.explode(F.when(last >= 1, F.sequence(F.lit(1), last)))
+def _cut_to_window(rows: DataFrame) -> DataFrame:
+    cuts = {name: F.slice(name, "place", "width") for name in ("tokens", "values")}
+    return rows.withColumns(cuts).withColumnRenamed("tokens", "pattern")
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of all items: as written, and as in a copy in one case or in title case."""
-    cases = (F.col, F.upper, F.initcap)
-    readings = [_templates(benchmark, "item_id", "text", recase) for recase in cases]
-    items = reduce(DataFrame.union, readings).withColumns(
-        {"item_tokens": F.size("words"), "width": F.least(F.size("words"), F.lit(window))}
+def _index(benchmark: DataFrame, window: int) -> DataFrame:
+    """The windows that stand for each item. An item that is left with none is indexed whole."""
+    first = F.min(F.struct("item_id", "text")).alias("first")
+    distinct = benchmark.groupBy(_words("text")).agg(first).select("first.*")
+    texts = distinct.select(document_key("item_id", "text").alias("item"), "text")
+    items = materialize(_readings(texts, _WORDS, _TEMPLATE, _CASELESS_TEMPLATE))
+    items = items.withColumn("width", F.size("tokens")).where("width > 0")
+    # Of items with one template, the one with the most varied values rules out the fewest copies.
+    claim = F.struct("width", -F.size(F.array_distinct("values")), "item")
+    narrowed = items.withColumns({"claim": claim, "width": F.least("width", F.lit(window))})
+    windows = _cut_to_window(_at_every_place(narrowed))
+    classes = windows.groupBy("hash", "pattern").agg(
+        F.min("claim")["item"].alias("item"), F.count_distinct("item").alias("holders")
     )
-    windows = (
-        items.where(2 * F.col("item_tokens") >= max(window, 3))
-        .select("*", _places(F.col("item_tokens") - F.col("width") + 1).alias("item_place"))
-        .select(
-            F.col("key").alias("item"),
-            "item_tokens",
-            "item_place",
-            "width",
-            F.slice("words", "item_place", "width").alias("item_words"),
-            F.slice("template", "item_place", "width").alias("template"),
-        )
+    owned = materialize(look_up(windows, classes, ["hash", "pattern", "item"], "inner"))
+    unrepresented = items.where(F.col("reading") == _WORDS).join(owned, ["item", "reading"], "anti")
+    whole = _cut_to_window(_at_every_place(unrepresented)).withColumn("holders", F.lit(1))
+
+    places = F.sequence("place", F.col("place") + F.col("width") - 1)
+    marks = F.transform(places, lambda place: F.struct(place.alias("place"), "holders"))
+    marked = owned.drop("claim").unionByName(whole).withColumn("marks", marks)
+    totals = _weighed(marked.groupBy("item", "reading").agg(_gathered("marks")))
+    fixed_words = F.size(F.filter("pattern", lambda token: ~_is_slot(token)))
+    return (
+        marked.where((F.col("reading") == _WORDS) | (2 * fixed_words >= window))
+        .join(totals.select("item", "reading", "weight"), ["item", "reading"])
+        .withColumnsRenamed({name: f"item_{name}" for name in ("place", "values", "weight")})
     )
-    pattern = _pattern("template", "item_words", window)
-    return windows.distinct().select("*", F.xxhash64("template").alias("hash"), pattern)
 
 
 def _document_windows(
-    templates: DataFrame, window: int, index: DataFrame, index_size: int
+    readings: DataFrame, window: int, index: DataFrame, size: int, widths: list[int]
 ) -> DataFrame:
     """The documents' windows that pass a Bloom filter of the index, so that few are shuffled."""
-    widths = [row.width for row in index.select("width").distinct().collect()] or [window]
-    windows = (
-        templates.select("*", F.explode(F.lit(widths)).alias("width"))
-        .select("*", _places(F.size("template") - F.col("width") + 1).alias("place"))
-        .withColumn("hash", F.xxhash64(F.slice("template", "place", "width")))
-    )
-    passed = maybe_among(windows, index, "hash", index_size).select(
-        F.col("key").alias("doc"),
-        "place",
-        "hash",
-        F.slice("template", "place", "width").alias("template"),
-        F.slice("words", "place", "width").alias("words"),
-    )
-    return passed.select("doc", "place", "hash", "words", _pattern("template", "words", window))
+    narrow = [width for width in widths if width <= window] or [window]
+    windows = _at_every_place(readings.withColumn("width", F.explode(F.lit(narrow))))
+    passed = maybe_among(windows, index, "hash", size)
+    if wide := [width for width in widths if width > window]:
+        # An item that is indexed whole can start only where an ordinary window has passed.
+        opens = (F.col("reading") == _WORDS) & (F.col("width") == window)
+        tried = F.explode(F.when(opens, F.lit([window, *wide])).otherwise(F.array("width")))
+        widened = passed.withColumn("width", tried).withColumn("hash", _window_hash())
+        fitting = widened.where(F.col("place") + F.col("width") - 1 <= F.size("tokens"))
+        passed = maybe_among(fitting, index, "hash", size)
+    return _cut_to_window(passed).select("doc", "place", "hash", "pattern", "values")
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """Per document, item and shift between the two: the item's ``places`` that match.
+    """The ``marks`` of each consistent shift between a document and an item.
 
     An alignment is at most as large as its item.
     """
-    slots = F.filter(
-        F.arrays_zip("template", "item_words", "words"), lambda slot: _is_slot(slot["template"])
-    )
-    places = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
-    gathered = {
-        "places": places,
-        "verbatim": F.when(F.col("words") == F.col("item_words"), places),
-        "slots": slots,
-    }
+    paired = F.arrays_zip("pattern", "item_values", "values")
+    slotted = hits.withColumn("slots", F.filter(paired, lambda slot: _is_slot(slot["pattern"])))
     shift = F.col("place") - F.col("item_place")
-    alignments = hits.groupBy("doc", "item", "item_tokens", shift).agg(
-        *(F.array_distinct(F.flatten(F.collect_set(each))).alias(n) for n, each in gathered.items())
+    alignments = slotted.groupBy("doc", "item", "reading", "item_weight", shift).agg(
+        _gathered("marks"), _gathered("slots")
     )
 
-    def each_once(fillings: Column, side: str) -> Column:
-        values = F.transform(fillings, lambda slot: F.struct(slot["template"], slot[side]))
-        return F.size(F.array_distinct(values)) == F.size(fillings)
+    def consistent(part: int | None) -> Column:
+        """Names are compared whole, or by the first or last of their words."""
+
+        def count(slots: Column, *sides: str) -> Column:
+            return F.size(F.array_distinct(F.transform(slots, lambda slot: filling(slot, sides))))
+
+        def filling(slot: Column, sides: tuple[str, ...]) -> Column:
+            return F.array(slot.pattern, *(compared(slot.pattern, slot[side]) for side in sides))
+
+        def compared(kind: Column, value: Column) -> Column:
+            name = F.substring_index(value, " ", part) if part else value
+            return F.upper(F.when(kind == NAME, name).otherwise(value))
+
+        slots, names = F.col("slots"), F.filter("slots", lambda slot: slot["pattern"] == NAME)
+        both = ("item_values", "values")
+        single_valued = count(slots, *both) == count(slots, "item_values")
+        return single_valued & (count(names, *both) == count(names, "values"))
+
+    unchanged = F.forall("slots", lambda slot: F.upper(slot.item_values) == F.upper(slot.values))
+    sound = alignments.where(consistent(None) | consistent(1) | consistent(-1))
+    return sound.withColumn("unchanged", unchanged)
+
+
+def _gathered(lists: str) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists)))).alias(lists)
+
 
-    names = F.filter("slots", lambda slot: slot["template"] == NAME)
-    changed = F.exists("slots", lambda slot: slot["item_words"] != slot["words"])
-    consistent = each_once(F.col("slots"), "item_words") & each_once(names, "words")
-    counted = F.when(consistent, F.col("places")).otherwise(F.col("verbatim"))
-    return alignments.withColumns({"places": counted, "changed": consistent & changed})
+def _weighed(rows: DataFrame) -> DataFrame:
+    """Add how many tokens the sorted ``marks`` cover, and their ``weight``, each by its rarest."""
+    rarest = F.expr("filter(marks, (mark, at) -> at = 0 OR mark.place != marks[at - 1].place)")
+    weight = F.aggregate(rarest, F.lit(0.0), lambda total, mark: total + 1 / mark.holders)
+    return rows.withColumns({"matched_tokens": F.size(rarest), "weight": weight})

@@ -1,6 +1,7 @@
 """Benchmark items are found under other values and in other case. All items are made up."""
 
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -15,9 +16,12 @@ STORY = (
 ORIGINAL = {"a": "Nadia", "b": "Omar", "x": "3.5", "y": "4", "unit": "km"}
 QUESTION = STORY.format(**ORIGINAL)
 OTHER = {"a": "Li", "b": "Émile", "x": "ten", "y": "1,000", "unit": "miles"}
+LONGER = {"a": "Mary Ann", "b": "Jean-Luc", "x": "twenty-one", "y": "two hundred", "unit": "m"}
+SHOP = "{} buys a pen for {} and gives it to {}. How much money was spent on that pen?"
 SHORT = "why is the straße wet at dawn?"
 NUMBERS = "1 2 3 4 5 6 7"
 ITEMS = [(1, QUESTION), (2, SHORT), (2, SHORT), (3, None), (4, ""), (5, "yes"), (6, NUMBERS)]
+ITEMS += [(7, SHOP.format("Tom", "$3", "Sara")), (8, SHORT.upper())]
 CASES = {
     "verbatim": (QUESTION, (1, False)),
     "upper case": (QUESTION.upper(), (1, False)),
@@ -35,7 +39,11 @@ CASES = {
     "one number becomes two": (STORY.format(**OTHER).replace("ten", "9", 1), None),
     "inconsistent, but mostly word for word": (QUESTION.replace("Nadia", "Li", 1), (1, False)),
     "a common phrase": ("before the rain, so how far does Ana walk", None),
-    "clean": ("yes", None),
+    "an item of one word": ("Yes!", (5, False)),
+    "clean": ("yesterday", None),
+    "values of several words": (STORY.format(**LONGER), (1, True)),
+    "a surname only at first": (STORY.format(**OTHER).replace("Li", "Li Wei", 1), (1, True)),
+    "a sign becomes a word": (SHOP.format("Mary Ann", "9 dollars", "John Smith"), (7, True)),
 }
 
 
@@ -56,6 +64,107 @@ def test_each_way_of_copying(spark, benchmark):
     assert {row.coverage for row in leaks if row.doc_id < 5} == {1.0}
 
 
+def test_a_stem_that_many_items_share_gives_none_away(spark):
+    draw = random.Random(0)
+    stem = "which of the following statements is the best account of the passage above"
+    items = [(number, f"{stem} {prose(draw, 4)}") for number in range(300)]
+    docs = [(number, f"{stem} {prose(draw, 9, 'xyz')}") for number in range(300)]
+    docs += [(300 + number, text) for number, text in items]
+    leaks = find_leaks(documents(spark, docs), documents(spark, items, "item_id long, text string"))
+    assert tuples(leaks.select("doc_id", "item_id")) == tuples([(300 + n, n) for n in range(300)])
+
+
+VALUES = {
+    "<NAME>": ["Ana", "Bo", "Mary Jo"],
+    "<NUMBER>": ["3", "$4", "forty-two", "7.5 km"],
+    "<UNIT>": ["miles", "kg"],
+}
+KINDS = {value: kind for kind, values in VALUES.items() for value in values}
+
+
+def plain_readings(pieces):
+    """A text as tokens with their values: word for word, as a template, and without capitals."""
+
+    def words(piece):
+        return [(word, None) for word in piece.upper().replace("$", "$-").replace("-", " ").split()]
+
+    def template(*kinds):
+        read = ([(KINDS[p], p)] if KINDS.get(p) in kinds else words(p) for p in pieces)
+        return [token for tokens in read for token in tokens]
+
+    return [template(), template(*VALUES), template("<NUMBER>", "<UNIT>")]
+
+
+def plain_index(items, window):
+    """For each item and reading, the place, tokens and number of holders of its own windows."""
+    claims, index = defaultdict(list), defaultdict(list)
+    for item, pieces in enumerate(items):
+        for reading, tokens in enumerate(plain_readings(pieces)):
+            variety = len({value or token for token, value in tokens}) if reading else 0
+            for place in range(max(len(tokens) - window, 0) + 1):
+                own = tokens[place : place + window]
+                claim = ((len(tokens), -variety, item), reading, place, own)
+                claims[reading, *(token for token, _ in own)].append(claim)
+    for rivals in claims.values():
+        holders = len({claim[-1] for claim, *_ in rivals})
+        for claim, reading, place, own in rivals:
+            if claim[-1] == min(rivals)[0][-1]:
+                index[claim[-1], reading].append((place, own, holders))
+    for item, pieces in enumerate(items):
+        index.setdefault((item, 0), [(0, plain_readings(pieces)[0], 1)])
+    return index
+
+
+def plain_leaks(docs, items, window, min_tokens, min_share):
+    def weight(windows):
+        marks = sorted((-n, place + at) for place, own, n in windows for at in range(len(own)))
+        return sum(-1 / holders for _, holders in sorted({at: n for n, at in marks}.items()))
+
+    def consistent(pairs):
+        names = {pair for pair in pairs if KINDS[pair[0]] == "<NAME>"}
+        return len(pairs) == len(dict(pairs)) and len(names) == len({new for _, new in names})
+
+    for (item, reading), windows in plain_index(items, window).items():
+        for doc, tokens in enumerate(plain_readings(pieces)[reading > 0] for pieces in docs):
+            hits, fillings = defaultdict(list), defaultdict(set)
+            comparable = reading in (0, 1 if "<NAME>" in dict(tokens) else 2)
+            for place, own, holders in windows * comparable:
+                telling = not reading or 2 * sum(value is None for _, value in own) >= window
+                for at in range(len(tokens) - len(own) + 1 if telling else 0):
+                    pairs = list(zip(own, tokens[at:], strict=False))
+                    if all(old[0] == new[0] for old, new in pairs):
+                        hits[at - place].append((place, own, holders))
+                        fillings[at - place] |= {(old[1], new[1]) for old, new in pairs if old[1]}
+            found = weight(hit for by in hits if consistent(fillings[by]) for hit in hits[by])
+            if found >= min_tokens or found / weight(windows) >= min_share:
+                yield doc, item
+
+
+def test_random_templates_and_slots_as_in_plain_python(spark):
+    draw = random.Random(4)
+
+    def pieces(count):
+        return draw.choices([*KINDS, *"of to in by at on up as if so".split() * 2], k=count)
+
+    def refilled(item):
+        new = {value: draw.choice(VALUES[kind]) for value, kind in KINDS.items()}
+        return [new.get(piece, piece) if draw.random() < 0.9 else piece for piece in item]
+
+    middle, starts, ends = pieces(5), [pieces(3), pieces(3)], [pieces(3), pieces(3)]
+    items = [pieces(draw.randint(2, 14)) for _ in range(25)]
+    items += [start + middle + end for start in starts for end in ends]
+    items += [["x", *refilled(item)] for item in items[:5]]
+    copies = (draw.choice([list, refilled])(draw.choice(items)) for _ in range(300))
+    docs = [pieces(3) + copy[draw.choice([0, 0, 3]) :] + pieces(3) for copy in copies]
+    tables = (
+        documents(spark, enumerate(map(", ".join, rows)), f"{key} long, text string")
+        for key, rows in (("doc_id", docs), ("item_id", items))
+    )
+    leaks = find_leaks(*tables, window=4, min_tokens=9).collect()
+    assert sorted(row[:2] for row in leaks) == sorted(set(plain_leaks(docs, items, 4, 9, 0.7)))
+    assert 20 < sum(row.reparameterised for row in leaks) < len(leaks) - 20
+
+
 def test_only_contaminated_rows_go_and_columns_stay(spark, benchmark):
     docs = documents(spark, [*ODD_ROWS, (None, QUESTION), (-5, QUESTION), (-5, QUESTION)])
     kept = drop_contaminated(docs, benchmark)
