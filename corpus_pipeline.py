@@ -1,8 +1,8 @@
 """From raw documents to token ids that a language model can be trained on.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given, extra ones included. No stage fails on
-null values, repeated rows or an empty table.
+All but the last return the columns that they were given, extra ones included, whatever their names.
+Every stage reads texts of any length whole, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,24 +22,35 @@ from logmill.sources.tables import read_table, use_all_cores
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the texts that are in none of them.
 
-    Null, empty and letterless texts go. A document is judged by its text, also if ``lang`` is null.
+    Null, empty and letterless texts go. A document is judged by its whole text, also if ``lang``
+    is null. Copies of a row stay or go alike, and a tie between languages goes to the first name.
     """
     model = train_language_model(docs, read_ranked_pieces(tokenizer_file(PIECES_FILE)))
     return drop_unidentified(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Texts are compared whole. Null ids come last, of a repeated row one copy stays, and null and
+    empty texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_benchmark_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that give away an item of the ``benchmark`` table."""
+    """Drop the documents that give away an item of the ``benchmark`` table, wherever in the text.
+
+    Null and empty texts stay, and copies of a row stay or go alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, BENCHMARK))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, but replace its credentials, and bring ``n_chars`` up to date."""
+    """Keep every document, but replace its credentials, and bring ``n_chars`` up to date.
+
+    Texts are scanned whole. Null and empty ones stay as they are, and repeated rows all stay.
+    """
     redacted = redact_secrets(docs, train_tagger(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
