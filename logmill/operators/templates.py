@@ -1,17 +1,19 @@
 """Model templates: the key under which a line's label is remembered.
 
 A *predictor* turns a list of messages into as many templates. Callers hand over a factory, which
-is called once in each task, so a model is loaded on the executors and never serialised; or a
+is called once in each Python worker, so a model is loaded on the executors and never sent; or a
 ``TemplateModel``, such as a loaded checkpoint. Without either, the weak template is used: it is
 what a template model is trained to answer.
 """
 
 import logging
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
 import pandas as pd
+from pyspark.ml.model_cache import ModelCache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from logmill.functions import masks
 from logmill.functions.headers import without_stamp
 from logmill.functions.text import signature, single_spaced, strip
 from logmill.operators.parsing import with_template
+from logmill.runtime.fingerprints import fingerprint
 from logmill.runtime.sizes import look_up
 
 logger = logging.getLogger(__name__)
@@ -41,11 +44,14 @@ TEMPLATED_SCHEMA = (
 class TemplateModel:
     """A predictor as a step on tables: ``answer`` adds ``_answer`` for the column ``_message``.
 
-    Two models with the same ``identity`` must give the same answers.
+    Two models with the same ``identity`` must give the same answers. A model that can be out of
+    service has ``prepare``. A task calls it with the ledger entry of each job that is to use the
+    model, and what it raises fails that job alone.
     """
 
     identity: str
     answer: Callable[[DataFrame], DataFrame]
+    prepare: Callable[[dict], object] | None = None
 
     @classmethod
     def native(cls, identity: str, steps: Sequence[Callable[[Column], Column]]) -> "TemplateModel":
@@ -57,17 +63,24 @@ class TemplateModel:
         """The model that asks a predictor in each task.
 
         That costs far more than a shuffle, so outside streams it sees each distinct message once.
+        A worker keeps the loaded predictor under its identity, for all later tasks and jobs.
         """
+        key = uuid.uuid5(uuid.NAMESPACE_OID, identity)
+
+        def loaded() -> Predictor:
+            if (predictor := ModelCache.get(key)) is None:
+                ModelCache.add(key, predictor := factory())
+            return predictor
 
         def answer(rows: DataFrame) -> DataFrame:
-            asked = {"_answer": model_answer("_message", factory)}
+            asked = {"_answer": model_answer("_message", loaded)}
             if rows.isStreaming:
                 return rows.withColumns(asked)
             tasks = rows.sparkSession.sparkContext.defaultParallelism
             distinct = rows.select("_message").distinct().repartition(tasks)
             return look_up(rows, distinct.withColumns(asked), "_message")
 
-        return cls(identity, answer)
+        return cls(identity, answer, lambda _job: loaded())
 
 
 AnyPredictor = TemplateModel | PredictorFactory | None
@@ -77,12 +90,13 @@ SIGNATURES = TemplateModel.native("signature", (single_spaced, signature))
 
 
 def as_model(predictor: AnyPredictor) -> TemplateModel:
-    """Any kind of predictor as a model. A factory is known by its module and name."""
+    """Any kind of predictor as a model. A factory is known by its name and what is bound to it."""
     if predictor is None or isinstance(predictor, TemplateModel):
         return predictor or WEAK_TEMPLATES
-    named = getattr(predictor, "func", predictor)
-    name = getattr(named, "__qualname__", type(named).__qualname__)
-    return TemplateModel.in_tasks(f"{named.__module__}:{name}", predictor)
+    try:
+        return TemplateModel.in_tasks(fingerprint(predictor), predictor)
+    except (TypeError, RuntimeError) as error:
+        raise TypeError("give this predictor an identity with TemplateModel.in_tasks") from error
 
 
 def with_prediction(
