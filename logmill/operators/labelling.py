@@ -15,8 +15,8 @@ depend on labels, so it runs once over all of them. Lines that agree in batch, t
 and matching rule cannot be told apart after that, so learning works on one row per such group.
 Each lesson carries the batch that taught it and is hidden from earlier ones. What the clusters
 learn depends only on what the templates learned, and the other way about, so the two are worked
-out in turns until neither changes. That takes as many turns as the longest chain of one lesson
-leading to another, rather than one pass per batch.
+out in turns until neither changes. A turn follows each chain of lessons by one link. If a few turns
+are not enough, ``chains`` leaps to the ends of the chains, and the next turns only confirm that.
 """
 
 import logging
@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.headers import bracket_stamp
@@ -41,6 +41,7 @@ from logmill.functions.labels import (
     is_resolved,
 )
 from logmill.operators import memory
+from logmill.operators.chains import follow_chains
 from logmill.operators.memory import Memory
 from logmill.operators.mining.clusters import DEFAULT_SETTINGS, MiningSettings, mine_clusters
 from logmill.operators.rules import MODEL_FIELDS, Fields, RuleSet, apply_rules, rule_columns
@@ -68,6 +69,8 @@ LABELLED_COLUMNS = [column.split()[0] for column in LABELLED_SCHEMA.split(",")]
 
 _GROUP_KEY = ["batch", "job_mode", "model_template", "cluster_id", "rule_priority"]
 _GROUP_ORDER = ["batch", "first"]
+# Most runs settle within so many turns, which together cost less than one leap.
+_TURNS_PER_LEAP = 6
 
 
 @dataclass(frozen=True)
@@ -115,12 +118,13 @@ class Labelling:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The input lines with their ``job_mode`` and ``LABELLED_COLUMNS``."""
-        key = F.struct(*_GROUP_KEY).alias("_group")
-        labels = self.groups.select(key, "final_label", "auto_label", *METADATA_DEFAULTS)
-        labelled = look_up(self._lines.select("*", key), labels, "_group")
-        added = {*LABELLED_COLUMNS, "batch", "rule_priority"}
-        own = (name for name in self._lines.columns if name not in added)
+        """The input lines with their ``job_mode``, ``rule_priority`` and ``LABELLED_COLUMNS``."""
+        # Within a struct, null equals null.
+        rule = F.struct("rule_priority").alias("_rule")
+        key = [name for name in _GROUP_KEY if name != "rule_priority"]
+        labels = self.groups.select(*key, rule, "final_label", "auto_label", *METADATA_DEFAULTS)
+        labelled = look_up(self._lines.select("*", rule), labels, [*key, "_rule"])
+        own = (name for name in self._lines.columns if name not in {*LABELLED_COLUMNS, "batch"})
         stamped = labelled.withColumn("timestamp", bracket_stamp("raw"))
         return stamped.select(*own, *LABELLED_COLUMNS)
 
@@ -178,6 +182,19 @@ def label_batches(lines: DataFrame, order: Sequence[str], knowledge: Knowledge)
     return Labelling(knowledge, order, mined, lessons, described, groups)
 
 
+def relabel_batches(stored: DataFrame, order: Sequence[str], knowledge: Knowledge) -> Labelling:
+    """``label_batches`` for lines that have their templates and clusters already, and keep them.
+
+    A line's ``rule_priority``, unless null, is a rule known to match, maybe on a field now gone.
+    """
+    rules, batches = knowledge.rules, stored.withColumn("batch", F.col(order[0]))
+    modelled = F.col("job_mode") != RULES
+    derived = {name: F.when(modelled, F.col(name)) for name in MODEL_FIELDS if name != "auto_label"}
+    described = rules.match_first(batches, Fields({**Fields.of_line(batches).named, **derived}))
+    groups = _group_alike(described, order, knowledge)
+    return Labelling(knowledge, order, None, _learn_in_turns(groups, knowledge), described, groups)
+
+
 def compare_modes(lines: DataFrame, order: Sequence[str], knowledge: Knowledge) -> DataFrame:
     """Label one batch in all three modes, which do not share what they learn.
 
@@ -263,19 +280,45 @@ def _learn_in_turns(groups: DataFrame, knowledge: Knowledge) -> dict[str, Lesson
     turn changed anything, the next turn's lessons stand, and it reads only the groups after it.
     """
     lessons: dict[str, Lessons] = {}
-    settled = None
+    settled, guessed = None, False
     for turn, kind in enumerate(cycle((CLUSTER, TEMPLATE)), 1):
         before = lessons.pop(kind, None)
         still_open = groups.where(F.col("batch") > settled) if before else groups
         ruled = _recall_and_rule(memory.with_entries(still_open, _entries(lessons)), knowledge)
-        lessons[kind], settled = _learn_again(kind, ruled, before, settled)
+        lessons[kind], first_change = _learn_again(kind, ruled, before, settled)
+        # What follows from a guess settles nothing until the next turn has confirmed the guess.
+        settled = settled if guessed else first_change
         if turn > 1 and settled is None:
             logger.info("learning settled after %d turns", turn)
             break
+        if guessed := turn % _TURNS_PER_LEAP == 0:
+            lessons[kind] = _leap(kind, groups, lessons, settled, knowledge)
     ruled = _recall_and_rule(memory.with_entries(groups, _entries(lessons)), knowledge)
     return lessons | {METADATA: _learn(METADATA, ruled, knowledge)}
 
 
+def _leap(
+    kind: str, groups: DataFrame, lessons: Mapping[str, Lessons], settled: int, knowledge: Knowledge
+) -> Lessons:
+    """A guess at the final lessons of one kind. Only a rule on ``auto_label`` can make it wrong."""
+
+    def open_key(own: str) -> Column:
+        key, is_open = memory.open_key(own)
+        named = F.struct(F.lit(own).alias("kind"), F.col(key).cast("string").alias("name"))
+        return F.when(is_open, named)
+
+    is_final = F.col("batch") <= settled
+    final = {own: entries.where(is_final) for own, entries in _entries(lessons).items()}
+    ruled = _recall_and_rule(memory.with_entries(groups.where(~is_final), final), knowledge)
+    template, cluster = open_key(TEMPLATE), open_key(CLUSTER)
+    both_ways = F.stack(F.lit(2), template, cluster, cluster, template).alias("key", "source")
+    offers = ruled.select(both_ways, *_GROUP_ORDER, memory.effective_label(ruled).alias("label"))
+    reached = follow_chains(offers.where(F.isnotnull("key"))).where(F.col("key.kind") == kind)
+    key = F.col("key.name").try_cast(final[kind].schema[0].dataType)
+    entries = final[kind].union(reached.select(key, *_GROUP_ORDER, "label"))
+    return Lessons(*materialize_counted(entries))
+
+
 def _learn_again(
     kind: str, ruled: DataFrame, before: Lessons | None, settled: int | None
 ) -> tuple[Lessons, int | None]:

@@ -191,11 +191,16 @@ def learn_label_metadata(rows: DataFrame, metadata: DataFrame, order: Sequence[s
     return without_keys(firsts, metadata, ["label"]).withColumns(described)
 
 
+def open_key(kind: str) -> tuple[str, Column]:
+    """A memory's key, and whether a row has a real one for which ``with_entries`` found nothing."""
+    key, is_real = _KEYS[kind]
+    return key, F.expr(f"{is_real} AND by_{kind} IS NULL")
+
+
 def offered_labels(rows: DataFrame, kind: str) -> tuple[str, DataFrame]:
     """A memory's key, and the rows that have no entry in it, with their effective ``label``."""
-    key, is_real = _KEYS[kind]
-    untaught = rows.where(f"{is_real} AND by_{kind} IS NULL")
-    return key, untaught.withColumn("label", effective_label(rows))
+    key, is_open = open_key(kind)
+    return key, rows.where(is_open).withColumn("label", effective_label(rows))
 
 
 def _learn_labels(rows: DataFrame, kind: str, order: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Matching very many substring conditions at once, in time that does not grow with their number."""
+"""Matching very many substring conditions on a stream, where each line must be settled in place."""
 
 from collections import defaultdict
 from collections.abc import Iterator

@@ -6,8 +6,8 @@ literally in the named field, whatever the case. Only the first matching rule ap
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from itertools import groupby
 from operator import or_
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logmill.functions.headers import bracket_stamp
 from logmill.functions.labels import METADATA_DEFAULTS, UNKNOWN
+from logmill.operators.gram_index import BYTES_PER_PART, GramIndex
 from logmill.operators.needles import matching_priorities
 from logmill.operators.parsing import where_computed
 from logmill.runtime.task_files import side_table
@@ -25,7 +26,8 @@ from logmill.sources.inbox import EXTRA_FIELDS
 MOST_INLINE = 128
 CONDITIONS_PER_PART = 200_000
 
-# The fields that exist only once a line has been through templating and clustering.
+# The fields of every line, and those that it has only after templating and clustering.
+LINE_FIELDS = ("raw", "timestamp")
 MODEL_FIELDS = ("model_template", "cluster_id", "cluster_template", "auto_label")
 
 _OUTCOME_SCHEMA = (
@@ -52,8 +54,8 @@ class Fields:
         named = {"timestamp": bracket_stamp("raw"), **cls.of_columns("raw", *further).named}
         return cls(named, EXTRA_FIELDS if EXTRA_FIELDS in lines.columns else None, hidden)
 
-    def offers(self, name: str) -> bool:
-        """Whether a row can have the field."""
+    def offers(self, name: str | None) -> bool:
+        """Whether a row can have the field. None stands for one of an unusual name."""
         return name in self.named or (self.extra is not None and name not in self.hidden)
 
     def text(self, name: str) -> Column:
@@ -72,19 +74,18 @@ class Fields:
 
 
 class RuleSet:
-    """A rule table of any size, ready to be matched without a shuffle, also on streams.
+    """A rule table of any size, ready to be matched.
 
-    A table of a few rules becomes native expressions. The conditions of a larger one stay data: an
-    automaton finds them and a join gives the outcomes, so the plan does not grow with the table.
+    A table of a few rules becomes native expressions, which need no shuffle. The conditions of a
+    larger one stay data, so the plan does not grow with the table: a join on q-grams finds them,
+    and another gives the outcomes. A stream cannot gather a line's hits, so it uses an automaton.
     """
 
     def __init__(
-        self,
-        table: DataFrame,
-        most_inline: int = MOST_INLINE,
-        conditions_per_part: int = CONDITIONS_PER_PART,
+        self, table: DataFrame, most_inline: int = MOST_INLINE, bytes_per_part: int = BYTES_PER_PART
     ):
         self.table = table
+        self._bytes_per_part = bytes_per_part
         self._outcomes = table.select("priority", F.struct("priority", "outcome.*"))
         tests = F.expr("explode_outer(filter(match_any, c -> c.needle != ''))").alias("test")
         conditions = table.select("priority", "outcome", tests).selectExpr(
@@ -93,11 +94,9 @@ class RuleSet:
             "lower(test.needle) AS needle",
             "struct(priority, outcome.*) AS outcome",
         )
+        self._needles = conditions.where(F.isnotnull("needle")).drop("outcome")
         self._inline = sorted(conditions.take(most_inline + 1), key=lambda row: row.priority)
-        self._as_data = None
-        if len(self._inline) > most_inline:
-            needles = conditions.where(F.isnotnull("needle")).drop("outcome")
-            self._as_data = side_table(needles, conditions_per_part)
+        self._as_data = len(self._inline) > most_inline
 
     def match_first(
         self, rows: DataFrame, fields: Fields, into: str = "rule_priority"
@@ -108,24 +107,24 @@ class RuleSet:
         whenever they become known.
         """
         if self._as_data:
-            lowered, first = rows, F.get(matching_priorities(self._as_data, fields.as_map()), 0)
+            tested, first = self._looked_up(rows, fields), F.get("_found", 0)
         else:
-            lowered, tests = self._tests(rows, fields)
+            tested, tests = self._tests(rows, fields)
             first = F.when(F.lit(False), F.lit(0).cast("long"))
             for priority, test in tests.items():
                 first = first.when(test, priority)
         winner = F.least("rule_priority", first) if "rule_priority" in rows.columns else first
-        return lowered.select(*(name for name in rows.columns if name != into), winner.alias(into))
+        return tested.select(*(name for name in rows.columns if name != into), winner.alias(into))
 
     def match_all(self, rows: DataFrame, fields: Fields) -> DataFrame:
         """Add ``rule_priorities``: those of all rules that match, the winner's first."""
         if self._as_data:
-            lowered, found = rows, matching_priorities(self._as_data, fields.as_map())
+            tested, found = self._looked_up(rows, fields), F.col("_found")
         else:
-            lowered, tests = self._tests(rows, fields)
+            tested, tests = self._tests(rows, fields)
             each = F.array(*(F.when(test, priority) for priority, test in tests.items()))
             found = F.array_compact(each.cast("array<long>"))
-        return lowered.select(*rows.columns, found.alias("rule_priorities"))
+        return tested.select(*rows.columns, found.alias("rule_priorities"))
 
     def with_outcome(self, rows: DataFrame, name: str, priority: Column) -> DataFrame:
         """Set the column ``name`` to a rule's ``priority`` and the four values that it sets."""
@@ -138,6 +137,21 @@ class RuleSet:
         by_priority = by_priority.cast(f"map<long, struct<{_OUTCOME_SCHEMA}>>")
         return rows.withColumn(name, by_priority[priority])
 
+    @cached_property
+    def _index(self) -> GramIndex:
+        return GramIndex(self._needles, (*LINE_FIELDS, *MODEL_FIELDS), self._bytes_per_part)
+
+    def _looked_up(self, rows: DataFrame, fields: Fields) -> DataFrame:
+        """``rows`` with the priorities of all matching conditions of the table as ``_found``."""
+        if rows.isStreaming:
+            conditions = side_table(self._needles, CONDITIONS_PER_PART)
+            return rows.withColumn("_found", matching_priorities(conditions, fields.as_map()))
+        if not any(map(fields.offers, self._index.fields)):
+            return rows.withColumn("_found", F.array().cast("array<long>"))
+        tested = {name: text for name, text in fields.named.items() if name in self._index.fields}
+        narrowed = replace(fields, named=tested) if tested else fields
+        return self._index.with_matches(rows, narrowed.as_map(), "_found")
+
     def _tests(self, rows: DataFrame, fields: Fields) -> tuple[DataFrame, dict[int, Column]]:
         """``rows`` with each tested field lower-cased once, and the test of each rule on them."""
         usable = [row for row in self._inline if row.needle and fields.offers(row.field)]
