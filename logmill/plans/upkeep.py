@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions.labels import KINDS
@@ -16,7 +16,7 @@ from logmill.operators.templates import AnyPredictor, as_model
 from logmill.plans.labelling import MEMORY_TABLES, PREDICTOR, load_memory
 from logmill.runtime.scratch import materialize_counted, materialize_summed
 from logmill.sources.config import memory_entries, parse_memory_files, read_rules
-from logmill.sources.stage_files import MissingColumnsError, in_file_order, read_csv
+from logmill.sources.stage_files import MissingColumnsError, read_in_file_order
 from logmill.sources.store import Store
 from logmill.sources.tables import (
     LABEL_RULES,
@@ -60,27 +60,36 @@ def load_catalog(saved: DataFrame, store: Store) -> None:
     store.commit(snapshot={SAVED_CLUSTERS: saved})
 
 
+def memory_from_examples(
+    spark: SparkSession, examples_csv: str, predictor: AnyPredictor = None
+) -> DataFrame:
+    """The template memory that a CSV of hand-labelled ``raw`` lines and ``final_label`` teaches.
+
+    Examples count in the order of ``example_id`` if there is one, else in file order.
+    """
+    numbered, _ = read_in_file_order(
+        spark, examples_csv, LABELLED_EXAMPLES.schema, "place", required=["raw", "final_label"]
+    )
+    ordered = numbered.withColumn("example_id", F.struct("example_id", "place"))
+    return bootstrap_memory(ordered, predictor)
+
+
 def bootstrap_template_memory(
     examples_csv: str, store: Store, predictor: AnyPredictor = None
 ) -> DataFrame:
-    """Build a store's first template memory from hand-labelled examples, and return it.
+    """Build a store's first template memory by ``memory_from_examples``, and return it.
 
-    The CSV needs ``raw`` and ``final_label``. Examples count in the order of ``example_id`` if
-    there is one, else in file order. A store that has a template memory keeps it.
+    A store that has a template memory keeps it.
     """
     if store.holds(TEMPLATE_MEMORY):
         return store.read(BOOTSTRAPPED_MEMORY)
     try:
-        examples = read_csv(
-            store.spark, examples_csv, LABELLED_EXAMPLES.schema, required=["raw", "final_label"]
-        )
+        entries = memory_from_examples(store.spark, examples_csv, predictor)
     except (FileNotFoundError, MissingColumnsError) as error:
         logger.warning("no template memory built: %s", error)
         return store.read(BOOTSTRAPPED_MEMORY)
-    numbered, _ = in_file_order(examples, "place")
-    ordered = numbered.withColumn("example_id", F.struct("example_id", "place"))
     memory, totals = materialize_summed(
-        bootstrap_memory(ordered, predictor).withColumn("origin", F.lit("examples")),
+        entries.withColumn("origin", F.lit("examples")),
         {"templates": F.lit(1), "conflicts": F.col("conflicts")},
     )
     logger.info("template memory built: %(templates)d templates, %(conflicts)d conflicts", totals)
@@ -103,9 +112,9 @@ def import_label_memory(config_files: DataFrame, store: Store) -> DataFrame:
     by_kind = Memory.from_entries(entries).by_kind()
     additions = {MEMORY_TABLES[kind]: by_kind[kind] for kind in KINDS if counts[kind]}
     if failures:
-        skipped = parsed.where(unreadable).select("file_name")
-        first = skipped.agg(F.min("file_name")).first()[0]
-        logger.warning("skipping %s and %d more files without a JSON object", first, failures - 1)
+        skipped = parsed.where(unreadable).select("file_name").distinct()
+        first, count = skipped.agg(F.min("file_name"), F.count("*")).first()
+        logger.warning("skipping %s and %d more files without a JSON object", first, count - 1)
         if not (unlisted := skipped.subtract(store.read(SKIPPED_FILES))).isEmpty():
             additions[SKIPPED_FILES] = unlisted
     if additions:

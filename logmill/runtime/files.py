@@ -4,6 +4,7 @@ They go through Hadoop's ``FileSystem``, so they reach every store that the sess
 """
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -37,6 +38,12 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"input is missing: {path}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """``path`` as a full, percent-encoded URI."""
     system, location = resolve(spark, path)
@@ -88,6 +95,29 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def total_length(spark: SparkSession, path: str) -> int:
+    """The number of bytes at or below ``path``."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def concatenate(
+    spark: SparkSession, folder: str, path: str, head: str, tail: str, skip: int = 0
+) -> None:
+    """Stream the parts in ``folder``, less ``skip`` bytes, into a new file between two texts."""
+    (source, parts), (system, location) = resolve(spark, folder), resolve(spark, path)
+    filled = (entry for entry in source.listStatus(parts) if entry.getLen())
+    with closing(system.create(location, False)) as target:
+        target.write(head.encode())
+        for name in sorted(entry.getPath().getName() for entry in filled):
+            if name.startswith("part-"):
+                with closing(source.open(resolve(spark, join(folder, name))[1])) as part:
+                    part.seek(skip)
+                    part.transferTo(target)
+                skip = 0
+        target.write(tail.encode())
+
+
 def rename_to_new(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a name that is not taken yet; raise ``FileExistsError`` if it is."""
     system, destination = resolve(spark, target)

@@ -73,6 +73,14 @@ def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """``materialize`` in a partition per value of ``column``, so that each can be read alone."""
+    spark = rows.sparkSession
+    with freeing_shuffles(spark):
+        rows.write.partitionBy(column).parquet(path := table_path(spark))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_summed(
     rows: DataFrame, weights: Mapping[str, Column], rows_per_file: int | None = None
 ) -> tuple[DataFrame, dict[str, int]]:

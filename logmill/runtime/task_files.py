@@ -4,12 +4,19 @@ Spark's own readers pass over empty files and names that start with ``_`` or ``.
 a colon in a name. Arrow reaches local and mounted folders, HDFS, S3, GCS and Azure.
 """
 
+import errno
+import os
+import posixpath
+import re
+import stat
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.dataset as ds
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from logmill.runtime import files
@@ -17,19 +24,89 @@ from logmill.runtime.scratch import table_path
 
 # Hadoop's URI schemes that Arrow knows by another name.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# How a name spells a byte that is not UTF-8, or a backslash that would look like such a byte.
+_ESCAPE = re.compile(rb"\\x([89a-f][0-9a-f]|5c)")
+
+
+def name_as_text(name: bytes) -> str:
+    """A file name of any bytes as text, from which ``name_as_bytes`` gives it back."""
+    return _ESCAPE.sub(rb"\\x5cx\1", name).decode(errors="backslashreplace")
+
+
+def name_as_bytes(name: str) -> bytes:
+    """The bytes that ``name_as_text`` was given."""
+    return _ESCAPE.sub(lambda escape: bytes([int(escape[1], 16)]), name.encode())
+
+
+class Entry(NamedTuple):
+    """A file with its last change in microseconds, or without these a path not yet looked at."""
+
+    path: str
+    changed: int | None = None
+    length: int | None = None
+
+
+class _RawPath(bytes):
+    """A path that Arrow passes on without reading it as text."""
+
+    def __fspath__(self) -> bytes:
+        return bytes(self)
 
 
-@dataclass(frozen=True)
 class Folder:
-    """A folder's address, which can travel with a task."""
+    """A folder's address, which can travel with a task. Its paths are those of ``name_as_text``."""
+
+    def __init__(self, uri: str):
+        self.uri = uri
+        self._opened: tuple[FileSystem, str] | None = None
 
-    uri: str
+    def __reduce__(self) -> tuple:
+        return Folder, (self.uri,)
 
     def open(self) -> tuple[FileSystem, str]:
         """The file system, and the folder's path on it."""
-        system, root = FileSystem.from_uri(self.uri)
+        system, root = self._opened = self._opened or FileSystem.from_uri(self.uri)
         return system, root.rstrip("/")
 
+    def read(self, path: str) -> pa.NativeFile:
+        """A file, opened for reading at any place."""
+        return self.open()[0].open_input_file(self._full(path))
+
+    def holds(self, path: str) -> bool:
+        """Whether there is anything at ``path``."""
+        return self.open()[0].get_file_info([self._full(path)])[0].type != FileType.NotFound
+
+    def move(self, path: str, target: "Folder") -> None:
+        """Move a file to the same path below another folder of the same file system."""
+        self.open()[0].move(self._full(path), target._full(path))
+
+    def look_at(self, path: str, into_folders: bool) -> Iterator[Entry]:
+        """The file at ``path``, or the entries of the folder there. Links to folders are not taken.
+
+        A local or mounted folder is streamed, and its names may be any bytes.
+        """
+        (system, root), full = self.open(), bytes(self._full(path))
+        if not isinstance(system, LocalFileSystem):
+            selector = FileSelector(full.decode(), allow_not_found=True)
+            for info in system.get_file_info(selector) if into_folders else ():
+                known = ((info.mtime_ns or 0) // 1000, info.size) if info.is_file else ()
+                yield Entry(name_as_text(info.path[len(root) :].lstrip("/").encode()), *known)
+            return
+        try:
+            status = os.stat(full)
+        except OSError as error:
+            if error.errno in (errno.ENOENT, errno.ELOOP):
+                return
+            raise
+        if stat.S_ISREG(status.st_mode):
+            yield Entry(path, status.st_mtime_ns // 1000, status.st_size)
+        elif into_folders and stat.S_ISDIR(status.st_mode) and not os.path.islink(full):
+            with suppress(FileNotFoundError), os.scandir(full) as found:
+                yield from (Entry(posixpath.join(path, name_as_text(each.name))) for each in found)
+
+    def _full(self, path: str) -> _RawPath:
+        return _RawPath(f"{self.open()[1]}/".encode() + name_as_bytes(path))
+
 
 @dataclass(frozen=True)
 class SideTable:

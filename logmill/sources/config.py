@@ -2,20 +2,24 @@
 
 Such files are loosely typed. An entry of the wrong type is skipped while its neighbours count,
 and of a repeated key the last value wins. ``from_json`` would turn numbers into strings and a
-variant rejects repeated keys, so each document goes through ``json.loads`` in its task.
+variant rejects repeated keys, so each text goes through ``json.loads`` in its task. A file may come
+as several texts, each with the number of its ``piece``, so no task needs to hold a large one whole.
 """
 
 import json
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import starmap
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmill.functions.labels import CLUSTER, KINDS, METADATA, METADATA_DEFAULTS
 from logmill.runtime import files
+from logmill.runtime.scratch import materialize_counted
+from logmill.sources.json_documents import ARRAY, OBJECT, read_pieces, write_document
 from logmill.sources.tables import CONFIG_FILES, LABEL_RULES, no_rows
 
 logger = logging.getLogger(__name__)
@@ -29,48 +33,107 @@ _ENTRY_SCHEMA = "entry_key string, label string, severity string, owner_team str
 
 
 def read_config_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """A JSON file, or each in a folder, as a row of ``file_name, kind, json_text``.
+    """A JSON file, or each in a folder, as rows of ``file_name, piece, json_text, kind``.
 
     A missing path gives a warning and no rows.
     """
     if not files.exists(spark, path):
         logger.warning("no %s file at %s; going on without it", kind, path)
         return no_rows(spark, CONFIG_FILES.schema)
-    return spark.read.text(files.literal(path), wholetext=True).select(
-        "_metadata.file_name",
-        F.lit(kind).alias("kind"),
-        F.make_valid_utf8("value").alias("json_text"),
-    )
+    pieces = read_pieces(spark, path, ARRAY if kind == RULES_KIND else OBJECT)
+    return pieces.withColumn("kind", F.lit(kind))
 
 
-def parse_rules(config_files: DataFrame) -> DataFrame:
+def parse_rules(config_files: DataFrame, strict: bool = False) -> DataFrame:
     """The rules of each rule file, as ``file_name`` and the columns of a rule table.
 
-    A rule's priority is its position in the file. An unreadable file has no rules.
+    A rule's priority is its position in the file. An unreadable file has no rules, or if ``strict``
+    is an error.
     """
-    rules = _parse(_rules, LABEL_RULES.schema)
-    return config_files.where(F.col("kind") == RULES_KIND).select("file_name", F.inline(rules))
+    rule_files = config_files.where(F.col("kind") == RULES_KIND)
+    parsed = _stored(_parse_pieces(rule_files, _rules, LABEL_RULES.schema), strict)
+    sizes = parsed.select("file_name", "piece", F.size("entries").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("file_name").orderBy("piece")) - F.col("size")
+    return (
+        _of_readable_files(parsed)
+        .join(sizes.withColumn("before", before), ["file_name", "piece"])
+        .select("file_name", "before", F.inline(F.array_compact("entries")))
+        .withColumn("priority", F.col("priority") + F.col("before"))
+        .drop("before")
+    )
 
 
-def read_rules(spark: SparkSession, path: str) -> DataFrame:
+def read_rules(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """The rule table of one JSON file."""
-    return parse_rules(read_config_files(spark, path, RULES_KIND)).drop("file_name")
+    return parse_rules(read_config_files(spark, path, RULES_KIND), strict).drop("file_name")
+
+
+def write_rules(rules: DataFrame, path: str, order: Sequence[str] = ("priority",)) -> None:
+    """Write a rule table as one new JSON array, a rule to a line. Null values are left out."""
+
+    def as_written(condition: Column) -> Column:
+        field = condition.field_name
+        for older, name in FIELD_ALIASES.items():
+            field = F.when(field == name, older).otherwise(field)
+        return F.struct(field.alias("field"), condition.needle.alias("contains"))
+
+    conditions = F.transform(F.array_compact("match_any"), as_written).alias("match_any")
+    rule = F.struct(F.expr("rule_id AS id"), "description", conditions, F.expr("outcome AS set"))
+    write_document(rules.orderBy(*order).select(F.to_json(rule)), path, ARRAY)
 
 
 def parse_memory_files(config_files: DataFrame) -> DataFrame:
-    """Each template, cluster and metadata file with its ``entries``, or null if unreadable."""
-    entries = _parse(_entries, _ENTRY_SCHEMA).alias("entries")
-    return config_files.where(F.col("kind").isin(*KINDS)).select("file_name", "kind", entries)
+    """Each piece of a template, cluster or metadata file with its ``entries``; null if damaged."""
+    return _parse_pieces(config_files.where(F.col("kind").isin(*KINDS)), _entries, _ENTRY_SCHEMA)
 
 
 def memory_entries(parsed_files: DataFrame) -> DataFrame:
-    """The entries of ``parse_memory_files``, with their file as ``origin``.
+    """The entries of the readable files of ``parse_memory_files``, with the file as ``origin``.
 
     A cluster key counts only if it is a 64-bit integer in its plain decimal form.
     """
     key = F.col("entry_key")
-    entries = parsed_files.select("kind", F.inline("entries"), F.col("file_name").alias("origin"))
-    return entries.where((F.col("kind") != CLUSTER) | (key.try_cast("long").cast("string") == key))
+    last = F.max_by(F.struct("label", *METADATA_DEFAULTS), "piece").alias("last")
+    return (
+        _of_readable_files(parsed_files)
+        .select("kind", "piece", F.inline("entries"), F.col("file_name").alias("origin"))
+        .where((F.col("kind") != CLUSTER) | (key.try_cast("long").cast("string") == key))
+        .groupBy("kind", "entry_key", "origin")
+        .agg(last)
+        .select("kind", "entry_key", "last.*", "origin")
+        .where(F.isnotnull("label"))
+    )
+
+
+def read_map(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The ``memory_entries`` of one label map of any size, which must be readable."""
+    parsed = parse_memory_files(read_config_files(spark, path, kind))
+    return memory_entries(_stored(parsed, strict=True))
+
+
+def write_map(memory: DataFrame, kind: str, path: str) -> None:
+    """Write a memory, whose first column is its key, as one new JSON object in key order."""
+    key = F.col(memory.columns[0])
+    value = F.struct(*METADATA_DEFAULTS) if kind == METADATA else F.col("label")
+    entries = memory.orderBy(key).select(F.to_json(F.create_map(key, value)).alias("entry"))
+    write_document(entries.selectExpr("substring(entry, 2, length(entry) - 2)"), path, OBJECT)
+
+
+def _parse_pieces(config_files: DataFrame, records: Callable, schema: str) -> DataFrame:
+    piece = F.col("piece") if "piece" in config_files.columns else F.lit(0)
+    entries = _parse(records, schema).alias("entries")
+    return config_files.select("file_name", piece.alias("piece"), "kind", entries)
+
+
+def _stored(parsed: DataFrame, strict: bool) -> DataFrame:
+    stored, failures = materialize_counted(parsed, F.isnull("entries"))
+    if failures and strict:
+        raise ValueError(f"{stored.where(F.isnull('entries')).first().file_name} is damaged")
+    return stored
+
+
+def _of_readable_files(parsed: DataFrame) -> DataFrame:
+    return parsed.join(parsed.where(F.isnull("entries")), "file_name", "left_anti")
 
 
 def _parse(records: Callable[[Any, str], Iterator[dict] | None], schema: str) -> Column:
@@ -90,20 +153,20 @@ def _parse(records: Callable[[Any, str], Iterator[dict] | None], schema: str) ->
     return F.from_json(well_typed("json_text", "kind"), f"array<struct<{schema}>>")
 
 
-def _rules(document: Any, _kind: str) -> Iterator[dict] | None:
-    if not isinstance(document, list):
+def _rules(document: Any, _kind: str) -> Iterator[dict | None] | None:
+    return starmap(_rule, enumerate(document)) if isinstance(document, list) else None
+
+
+def _rule(position: int, rule: Any) -> dict | None:
+    if not isinstance(rule, dict):
         return None
-    return (
-        {
-            "priority": position,
-            "rule_id": _member(rule, "id", str),
-            "description": _member(rule, "description", str),
-            "match_any": list(_conditions(_member(rule, "match_any", list) or [])),
-            "outcome": _texts(rule.get("set"), "final_label", *METADATA_DEFAULTS),
-        }
-        for position, rule in enumerate(document)
-        if isinstance(rule, dict)
-    )
+    return {
+        "priority": position,
+        "rule_id": _member(rule, "id", str),
+        "description": _member(rule, "description", str),
+        "match_any": list(_conditions(_member(rule, "match_any", list) or [])),
+        "outcome": _texts(rule.get("set"), "final_label", *METADATA_DEFAULTS),
+    }
 
 
 def _conditions(conditions: list) -> Iterator[dict]:
@@ -117,13 +180,14 @@ def _conditions(conditions: list) -> Iterator[dict]:
 def _entries(document: Any, kind: str) -> Iterator[dict] | None:
     if not isinstance(document, dict):
         return None
+    # An entry of the wrong type stays without a label, as it overrides one of an earlier piece.
     if kind == METADATA:
         return (
-            {"entry_key": label, "label": label, **_texts(value, *METADATA_DEFAULTS)}
+            {"entry_key": label, "label": label if isinstance(value, dict) else None}
+            | _texts(value, *METADATA_DEFAULTS)
             for label, value in document.items()
-            if isinstance(value, dict)
         )
-    return ({"entry_key": k, "label": v} for k, v in document.items() if isinstance(v, str))
+    return ({"entry_key": key, "label": _member(document, key, str)} for key in document)
 
 
 def _texts(value: Any, *names: str) -> dict[str, str | None]:

@@ -4,15 +4,16 @@ import math
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.runtime import files
-from logmill.runtime.scratch import materialize
-from logmill.runtime.task_files import locate
+from logmill.runtime.scratch import materialize_counted
+from logmill.runtime.task_files import Entry, Folder, locate
 
 LISTING_SCHEMA = "file_path string, arrived_at timestamp_ntz, length long"
 _LISTING_TYPES = pa.schema(
@@ -24,40 +25,52 @@ RANGE_BYTES = 4 << 20
 _TASK_BYTES = 128 << 20
 # Opening a file takes about as long as reading so many bytes.
 _OPENING_BYTES = 1 << 16
-# Once this many entries are known, tasks list the folders that remain.
-_ENTRIES_BEFORE_TASKS = 10_000
+# A task looks at so many of the names that it finds, and leaves the rest to other tasks.
+ENTRIES_PER_TASK = 10_000
 _SEARCH_BYTES = 1 << 16
 
 LINE_FEED = re.compile(rb"\n")
 ANY_LINE_END = re.compile(rb"\n|\r(?=[^\n])")
 
 
-def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+def list_files(
+    spark: SparkSession,
+    folder: str,
+    recursive: bool = False,
+    entries_per_task: int = ENTRIES_PER_TASK,
+) -> DataFrame:
     """Every file of ``folder``, whatever its name or size, as ``LISTING_SCHEMA``.
 
-    ``file_path`` is the path below the folder, and ``arrived_at`` the last change, in UTC.
+    ``file_path`` is the path below the folder, with ``\\xNN`` for a byte that is not UTF-8, and
+    ``arrived_at`` is the last change, in UTC. What vanishes during the listing is left out.
+
+    Tasks do the listing and stream it into a table. A task that finds more names than it should
+    look at hands them on, and the next pass shares them among all tasks. So neither a flat folder
+    of millions of files nor a wide tree is ever held in memory.
     """
     files.require(spark, folder)
-    address = locate(spark, folder)
-    system, root = address.open()
-    entries, waiting = [], deque([root])
-    while waiting and len(entries) < _ENTRIES_BEFORE_TASKS:
-        found = system.get_file_info(FileSelector(waiting.popleft()))
-        entries += found
-        waiting += (entry.path for entry in found if recursive and entry.type == FileType.Directory)
-    listing = spark.createDataFrame(_as_listing(entries, root), LISTING_SCHEMA)
-    if not waiting:
-        return listing
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = address.open()
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            below = system.get_file_info(FileSelector(path, recursive=True))
-            yield from _as_listing(below, root).to_batches()
-
-    folders = spark.createDataFrame(pa.table({"path": list(waiting)}))
-    spread = folders.repartition(spark.sparkContext.defaultParallelism)
-    return materialize(listing.union(spread.mapInArrow(descend, LISTING_SCHEMA)))
+    explore = partial(_explore, locate(spark, folder), recursive, entries_per_task)
+    unexplored = F.isnull("length")
+    waiting, passes = spark.range(1, numPartitions=1).selectExpr("'' AS file_path"), []
+    while True:
+        found, left = materialize_counted(waiting.mapInArrow(explore, LISTING_SCHEMA), unexplored)
+        passes.append(found.where(~unexplored))
+        if not left:
+            return reduce(DataFrame.union, passes)
+        tasks = max(spark.sparkContext.defaultParallelism, left // ENTRIES_PER_TASK)
+        waiting = found.where(unexplored).select("file_path").repartition(tasks)
+
+
+def list_data_files(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    """The file ``path``, or those below it that Spark's readers would see, and their folder."""
+    system, location = files.resolve(spark, path)
+    status = system.getFileStatus(location)
+    if status.isDirectory():
+        listing = list_files(spark, path, recursive=True).select("file_path", "length")
+        return listing.where(~F.col("file_path").rlike("(^|/)[_.]")), path
+    name, length = F.lit(location.getName()), F.lit(status.getLen()).cast("long")
+    alone = spark.range(1, numPartitions=1).select(name.alias("file_path"), length.alias("length"))
+    return alone, status.getPath().getParent().toString()
 
 
 def byte_ranges(listing: DataFrame, range_bytes: int) -> DataFrame:
@@ -75,6 +88,29 @@ def reading_tasks(listing: DataFrame) -> tuple[int, int]:
     return max(cores, math.ceil((work or 0) / _TASK_BYTES)), longest or 0
 
 
+def opened(
+    folder: Folder, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[pa.NativeFile, dict]]:
+    """Within a task: each row, with the file at its ``file_path`` open until the next row."""
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        with folder.read(part["file_path"]) as file:
+            yield file, part
+
+
+def read_blocks(listing: DataFrame, root: str, range_bytes: int) -> DataFrame:
+    """The listed files as blocks of whole lines: ``file_path``, ``start`` and ``file_bytes``."""
+    folder = locate(listing.sparkSession, root)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, part in opened(folder, batches):
+            content = whole_lines(file, part["start"], part.pop("stop"), LINE_FEED)
+            yield pa.RecordBatch.from_pylist([part | {"file_bytes": content}])
+
+    ranges = byte_ranges(listing, range_bytes).select("file_path", "start", "stop")
+    spread = ranges.repartition(reading_tasks(listing)[0])
+    return spread.mapInArrow(fetch, "file_path string, start long, file_bytes binary")
+
+
 def whole_lines(file: pa.NativeFile, start: int, stop: int, line_end: re.Pattern) -> bytes:
     """The lines that begin within a range of a file. Each line begins in exactly one range."""
     first, last = (_next_line_start(file, at, line_end) for at in (start, stop))
@@ -90,11 +126,21 @@ def _next_line_start(file: pa.NativeFile, at: int, line_end: re.Pattern) -> int:
     return file.size()
 
 
-def _as_listing(entries: Iterable[FileInfo], root: str) -> pa.Table:
-    found = [entry for entry in entries if entry.type == FileType.File]
-    columns = [
-        [entry.path[len(root) + 1 :] for entry in found],
-        [(entry.mtime_ns or 0) // 1000 for entry in found],
-        [entry.size for entry in found],
-    ]
-    return pa.table(columns, schema=_LISTING_TYPES)
+def _explore(
+    folder: Folder, recursive: bool, budget: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The files at and below some paths. A row without a length is a path that was not explored."""
+
+    def entries(budget: int) -> Iterator[Entry]:
+        for batch in batches:
+            waiting = deque(batch["file_path"].to_pylist())
+            while waiting:
+                path = waiting.popleft()
+                for entry in folder.look_at(path, into_folders=recursive or not path):
+                    if entry.length is None and (budget := budget - 1) >= 0:
+                        waiting.append(entry.path)
+                    else:
+                        yield entry
+
+    for some in batched(entries(budget), ENTRIES_PER_TASK):
+        yield pa.record_batch(list(zip(*some, strict=True)), schema=_LISTING_TYPES)

@@ -21,8 +21,6 @@ VANISHED = "the file has vanished"
 # The characters that end a line of a text file. CRLF leaves an empty line, which is dropped.
 LINE_BREAKS = r"[\n\r\x0b\f\x1c-\x1e\x85\x{2028}\x{2029}]"
 
-BYTE_ORDER_MARK = r"^\x{feff}"
-
 
 def is_csv(path: Column | str = "file_path") -> Column:
     """True for files that are read as CSV. All others are read as text."""
@@ -45,7 +43,7 @@ def decode_files(files: DataFrame) -> DataFrame:
     text = F.col("file_bytes").cast("string")
     contents = {
         "_csv": F.when(
-            is_csv() & F.is_valid_utf8(text), F.regexp_replace(text, BYTE_ORDER_MARK, "")
+            is_csv() & F.is_valid_utf8(text), F.regexp_replace(text, csv_text.BYTE_ORDER_MARK, "")
         ),
         "_lines": F.when(~is_csv(), text_lines(text)),
     }

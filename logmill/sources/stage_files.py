@@ -10,13 +10,18 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from logmill.functions import csv_text
 from logmill.functions.paths import folder_name
 from logmill.runtime import files
 from logmill.runtime.scratch import materialize_counted
+from logmill.sources.blocks import csv_records
+from logmill.sources.folders import RANGE_BYTES, list_data_files, read_blocks
 from logmill.sources.tables import no_rows
 
-# A CSV file whose cells may hold line breaks cannot be split, so no file is let grow large.
+# Spark cannot split a CSV file whose cells may hold line breaks, so none is let grow large. One
+# that is larger than this, and than a core's share of all, is read in blocks instead.
 MAX_ROWS_PER_CSV = 1_000_000
+SPLIT_BYTES = 128 << 20
 ROWS_PER_STRETCH = 50_000
 
 _DIALECT = {
@@ -78,17 +83,19 @@ def read_csv(
     schema: str,
     required: Iterable[str] | None = None,
     synonyms: Mapping[str, str] | None = None,
+    position: str | None = None,
 ) -> DataFrame:
     """Read a CSV file, or all below a folder, as the columns of ``schema``.
 
     Columns are found by their header, or else by the one that ``synonyms`` has for them.
     ``required`` ones, by default all, must be there; the others are null if they are not. Cells
-    that do not fit their type are null.
+    that do not fit their type are null. A column that sorts by file and record is added under the
+    name ``position``, if one is given. A very large file is parsed by many tasks.
     """
     files.require(spark, path)
     sample = files.any_data_file(spark, path)
     if sample is None:
-        return no_rows(spark, schema)
+        return no_rows(spark, f"{schema}, {position} long" if position else schema)
     wanted = StructType.fromDDL(schema)
     header = spark.read.options(**_READ_OPTIONS).csv(files.literal(sample)).columns
     found = {name: other for name, other in (synonyms or {}).items() if other in header}
@@ -96,25 +103,60 @@ def read_csv(
     missing = [name for name in required or wanted.names if name not in found]
     if missing:
         raise MissingColumnsError(f"{path} has no column {', '.join(missing)}")
-    cells = (
-        spark.read.schema(StructType([StructField(name, StringType()) for name in header]))
-        .options(**_READ_OPTIONS, recursiveFileLookup=True, enforceSchema=False)
-        .csv(files.literal(path))
-    )
+    cells = _cells(spark, path, header)
     texts = (F.col(found[name]) if name in found else F.lit(None) for name in wanted.names)
-    typed = (text.try_cast(field.dataType) for text, field in zip(texts, wanted, strict=True))
-    return cells.select(*typed).toDF(*wanted.names)
+    pairs = zip(texts, wanted, strict=True)
+    typed = [text.try_cast(field.dataType).alias(field.name) for text, field in pairs]
+    return cells.select(*typed, *([F.col("_position").alias(position)] if position else []))
 
 
-def in_file_order(records: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """The records of ``read_csv`` with their position as the column ``name``, and their number.
+def read_in_file_order(
+    spark: SparkSession, path: str, schema: str, position: str, **options
+) -> tuple[DataFrame, int]:
+    """``read_csv`` with a ``position``, stored in small files for all tasks, and the row count."""
+    records = read_csv(spark, path, schema, position=position, **options)
+    return materialize_counted(records, rows_per_file=ROWS_PER_STRETCH)
 
-    One task must parse a file whose cells may hold line breaks. It does nothing else: the records
-    are stored in small files, so that all tasks share any further work.
-    """
-    position = F.expr("struct(input_file_name() AS file, monotonically_increasing_id() AS record)")
-    placed = records.withColumn(name, position)
-    return materialize_counted(placed, rows_per_file=ROWS_PER_STRETCH)
+
+def _cells(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+    """The records of files with this header, as texts under its names, with their ``_position``."""
+    whole = (
+        spark.read.schema(StructType([StructField(name, StringType()) for name in header]))
+        .options(**_READ_OPTIONS, recursiveFileLookup=True, enforceSchema=False)
+        .csv(files.literal(path))
+    )
+    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    position = _position(file, F.monotonically_increasing_id())
+    total = files.total_length(spark, path)
+    limit = max(SPLIT_BYTES, total // max(spark.sparkContext.defaultParallelism, 2))
+    if total > limit:
+        listing, root = list_data_files(spark, path)
+        if not (large := listing.where(F.col("length") > limit)).isEmpty():
+            small = whole.where(F.col("_metadata.file_size") <= limit).select("*", position)
+            return small.union(_cells_in_blocks(large, root, header))
+    return whole.select("*", position)
+
+
+def _cells_in_blocks(listing: DataFrame, root: str, header: list[str]) -> DataFrame:
+    ends, records = csv_records(read_blocks(listing, root, min(RANGE_BYTES, SPLIT_BYTES)))
+    values = F.transform("cells", lambda cell: F.when(cell != "", csv_text.unquote(cell)))
+    records = records.withColumn("cells", values)
+    heads = records.groupBy("file_path").agg(F.min(F.struct("record", "cells")).alias("head"))
+    # Spark's reader makes up a name for a column that has none.
+    named = F.zip_with("head.cells", F.lit(header), F.nvl)
+    faulty = F.col("unclosed") | (named != F.lit(header))
+    heads, faults = materialize_counted(ends.join(heads, "file_path", "left"), faulty)
+    if faults:
+        name = heads.where(faulty).first().file_path
+        raise ValueError(f"{name} has a quote that is never closed, or another header")
+    file = F.concat(F.lit(files.join(files.qualified(listing.sparkSession, root), "")), "file_path")
+    body = records.join(heads, "file_path").where("record > head.record")
+    cells = (F.get("cells", place) for place in range(len(header)))
+    return body.select(*cells, _position(file, F.col("record")))
+
+
+def _position(file: Column, record: Column) -> Column:
+    return F.struct(file.alias("file"), record.alias("record")).alias("_position")
 
 
 def write_jsonl(rows: DataFrame, path: str) -> None:

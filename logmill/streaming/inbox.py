@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logmill.plans.intake import drain_folder, inbox_jobs, is_watched, label_files, record_files
+from logmill.plans.intake import (
+    drain_folder,
+    first_of_each_path,
+    inbox_jobs,
+    is_watched,
+    label_files,
+    record_files,
+)
 from logmill.runtime import files
 from logmill.runtime.scratch import scratch_path, short_lived_tables
 from logmill.runtime.sizes import without_keys
@@ -46,7 +53,7 @@ def label_inbox(
     def label(new_files: DataFrame) -> None:
         label_files(decode_arrivals(new_files), store, **options)
 
-    return _for_new_files(delivered, "file_id", store, every, label)
+    return _for_new_files(delivered, store, every, label)
 
 
 def record_inbox(delivered: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -55,21 +62,16 @@ def record_inbox(delivered: DataFrame, store: Store, every: str | None = None) -
     def record(new_files: DataFrame) -> None:
         record_files(decode_arrivals(new_files), store)
 
-    return _for_new_files(delivered, "file_id", store, every, record)
+    return _for_new_files(delivered, store, every, record)
 
 
 def _for_new_files(
-    arriving: DataFrame,
-    order: str,
-    store: Store,
-    every: str | None,
-    handle: Callable[[DataFrame], None],
+    arriving: DataFrame, store: Store, every: str | None, handle: Callable[[DataFrame], None]
 ) -> StreamingQuery:
     """Hand the files that are picked up to ``handle``. The ledger makes a replay harmless."""
 
     def pick_up(batch: DataFrame, _number: int) -> None:
-        first = F.min_by(F.struct(*batch.columns), order).alias("first")
-        firsts = batch.groupBy("file_path").agg(first).selectExpr("first.*", "true AS from_inbox")
+        firsts = first_of_each_path(batch).withColumn("from_inbox", F.lit(True))
         with short_lived_tables(store.spark):
             handle(without_keys(firsts, inbox_jobs(store), ["file_path"]))
 

@@ -74,7 +74,7 @@ def written_plans(spark, monkeypatch):
 def test_a_log_tree_is_parsed_once_and_no_line_is_shuffled(spark, tmp_path, written_plans):
     (tmp_path / "a.log").write_text("one line")
     preprocess.preprocess_log_tree(spark, str(tmp_path), str(tmp_path / "out"))
-    parsing_plan, *exports = written_plans
+    _listing, parsing_plan, *exports = written_plans
     assert "Exchange" not in parsing_plan.partition("MapInArrow")[0]
     assert len(exports) == 2
     assert not any(step in plan for plan in exports for step in ("Exchange", "FileScan csv"))
