@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmill.runtime import files
@@ -21,25 +21,23 @@ from logmill.sources.tables import Table, no_rows
 
 APPEND, UPSERT, SNAPSHOT = "append", "upsert", "snapshot"
 
-# After so many versions their manifests are copied into one file, so that opening reads few files.
-_VERSIONS_PER_INDEX = 256
+MOST_LAYERS = 32
+# Up to so many manifests are read one by one, and any more by a Spark job.
+_FEW_MANIFESTS = 64
+_PARTITION = "key_range"
 
 
 @dataclass(frozen=True)
 class Version:
     """A manifest: where a version's files lie, and how each of its tables is to be applied.
 
-    ``extents`` may give, for a table, the lowest and highest value of its first key column and its
-    number of rows. ``absorbs`` may name the earlier versions whose rows of a table this one holds
-    in their place. ``notes`` are facts about the store that hold until they are noted anew.
+    ``notes`` are facts about the store that hold until they are noted anew.
     """
 
     number: int
     folder: str
     tables: dict[str, str]
     tag: str | None = None
-    extents: dict[str, list[int]] = field(default_factory=dict)
-    absorbs: dict[str, list[int]] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
 
 
@@ -58,11 +56,10 @@ class Store:
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        while len(self._versions) % _VERSIONS_PER_INDEX == 0:
-            if not files.exists(self.spark, path := self._index(len(self._versions) + 1)):
-                break
-            manifests = json.loads(files.read_text(self.spark, path))
-            self._versions += (Version(**manifest) for manifest in manifests)
+        if files.exists(self.spark, self._manifest(len(self._versions) + _FEW_MANIFESTS)):
+            manifests = self.spark.read.text(files.literal(files.join(self.root, "versions")))
+            found = (Version(**json.loads(row.value)) for row in manifests.collect())
+            self._versions = sorted(found, key=lambda version: version.number)
         while files.exists(self.spark, path := self._manifest(len(self._versions) + 1)):
             self._versions.append(Version(**json.loads(files.read_text(self.spark, path))))
         return list(self._versions)
@@ -82,47 +79,23 @@ class Store:
 
     def read(self, table: Table, as_of: int | None = None) -> DataFrame:
         """The rows of ``table`` now, or just after version ``as_of``."""
-        layers = self._layers(table, as_of)
-        if not layers:
-            return no_rows(self.spark, table.schema)
-        paths = list(layers)
-        upserts = [index for index, path in enumerate(paths) if index and layers[path] == UPSERT]
-        settled = min(upserts, default=len(paths))
-        older = self.spark.read.schema(table.schema).parquet(*paths[:settled])
-        if not upserts:
-            return older
-        # Only the layers from the first upsert on are shuffled; usually they are the small part.
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
-        newer = self.spark.read.schema(f"{table.schema}, _version int").parquet(*paths[settled:])
-        latest = newer.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        kept = older.join(newer, list(table.key), "left_anti")
-        return latest.select(older.columns).unionByName(kept)
+        return self._merged(table, self._layers(table, as_of))
 
-    def read_range(self, table: Table, lowest: int | None, highest: int) -> DataFrame:
-        """The rows of an append-only table whose first key column lies within these bounds.
-
-        No file of a version whose extent lies outside them is listed or opened.
-        """
-        lowest = -(2**63) if lowest is None else lowest
-        outside = {
-            self.path(version, table.name)
-            for version, (low, high, _) in self._extents(table)
-            if high < lowest or highest < low
-        }
-        if not (paths := [path for path in self._layers(table) if path not in outside]):
-            return no_rows(self.spark, table.schema)
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
-        return rows.where(F.col(table.key[0]).between(lowest, highest))
+    def read_range(self, table: Table, lowest: int, highest: int) -> DataFrame:
+        """The rows of a partitioned table whose first key column lies within these bounds."""
+        width = table.partition_width
+        partitions = F.col(_PARTITION).between(lowest // width, highest // width)
+        within = partitions & F.col(table.key[0]).between(lowest, highest)
+        return self._merged(table, self._layers(table), within)
 
     def read_changes(self, table: Table, version: Version) -> DataFrame:
         """The rows that one version wrote to ``table``."""
-        if table.name not in version.tables:
-            return no_rows(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(self.path(version, table.name))
+        written = table.name in version.tables
+        return self._merged(table, {self.path(version, table.name): APPEND} if written else {})
 
     def path(self, version: Version, name: str) -> str:
-        """Where a version keeps the table or export called ``name``."""
-        return files.join(self.root, "data", version.folder, name)
+        """Where a version keeps its part of the table or export called ``name``."""
+        return files.join(self.root, "data", name, f"written_by={version.folder}")
 
     def begin(self, tag: str | None = None) -> Version:
         """Start the next version. Nothing written to it is seen before ``publish``."""
@@ -141,19 +114,15 @@ class Store:
         for how, changes in ((APPEND, append), (UPSERT, upsert), (SNAPSHOT, snapshot)):
             for table, rows in (changes or {}).items():
                 stamped = table.conform(rows).withColumn("_version", F.lit(version.number))
-                writes.append(partial(stamped.write.parquet, self.path(version, table.name)))
+                writes.append(partial(_save, stamped, table, self.path(version, table.name)))
                 version.tables[table.name] = how
         run_together(self.spark, *writes)
 
     def publish(self, version: Version) -> None:
         """Make a version visible. Fails if another writer published one since it was begun."""
-        draft = self.path(version, "manifest.json")
+        draft = self.path(version, "manifests")
         files.create_text(self.spark, draft, json.dumps(asdict(version)))
         files.rename_to_new(self.spark, draft, self._manifest(version.number))
-        if version.number % _VERSIONS_PER_INDEX == 0:
-            indexed = self.versions()[version.number - _VERSIONS_PER_INDEX : version.number]
-            files.create_text(self.spark, draft, json.dumps(list(map(asdict, indexed))))
-            files.rename_to_new(self.spark, draft, self._index(indexed[0].number))
 
     def commit(
         self,
@@ -168,39 +137,35 @@ class Store:
         self.publish(version)
         return version
 
-    def compact(self, *tables: Table, max_layers: int = 32) -> None:
+    def compact(self, *tables: Table, max_layers: int = MOST_LAYERS) -> None:
         """Write a fresh snapshot of each table that is read from more than ``max_layers`` parts."""
         scattered = [table for table in tables if len(self._layers(table)) > max_layers]
         if scattered:
             self.commit(snapshot={table: self.read(table) for table in scattered})
 
-    def gather(self, table: Table, max_layers: int = 32, small_rows: int = 1_000_000) -> None:
-        """Rewrite the small versions of an append-only table as one, once there are too many."""
-        small = [(each, extent) for each, extent in self._extents(table) if extent[2] < small_rows]
-        if len(small) <= max_layers:
-            return
-        versions, extents = zip(*small, strict=True)
-        lows, highs, counts = zip(*extents, strict=True)
-        paths = (self.path(version, table.name) for version in versions)
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
-        in_order = rows.repartitionByRange(sum(counts) // small_rows + 1, *table.key)
-        merged = self.begin()
-        merged.extents[table.name] = [min(lows), max(highs), sum(counts)]
-        merged.absorbs[table.name] = [version.number for version in versions]
-        self.write(merged, append={table: in_order.sortWithinPartitions(*table.key)})
-        self.publish(merged)
-
-    def _extents(self, table: Table) -> list[tuple[Version, list[int]]]:
-        """The versions that ``table`` is now read from and whose extent is known."""
-        layers = self._layers(table)
-        return [
-            (version, version.extents[table.name])
-            for version in self.versions()
-            if table.name in version.extents and self.path(version, table.name) in layers
-        ]
-
-    def _index(self, first: int) -> str:
-        return files.join(self.root, "versions", f"from-{first:08d}.json")
+    def _merged(
+        self, table: Table, layers: Mapping[str, str], within: Column | str = "true"
+    ) -> DataFrame:
+        def scan(paths: list[str], schema: str) -> DataFrame:
+            if not table.partition_width:
+                return self.spark.read.schema(schema).parquet(*paths)
+            reader = self.spark.read.schema(f"{schema}, written_by string, {_PARTITION} long")
+            reader = reader.option("basePath", files.join(self.root, "data", table.name))
+            return reader.parquet(*paths).where(within).drop("written_by", _PARTITION)
+
+        if not (paths := list(layers)):
+            return no_rows(self.spark, table.schema)
+        upserts = [index for index, path in enumerate(paths) if index and layers[path] == UPSERT]
+        older = scan(paths[: min(upserts, default=len(paths))], table.schema)
+        if not upserts:
+            return older
+        # Only the layers from the first upsert on are shuffled; usually they are the small part.
+        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
+        versioned = table if "_version" in older.columns else table.extended("_version int")
+        newer = scan(paths[upserts[0] :], versioned.schema)
+        latest = newer.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        kept = older.join(newer, list(table.key), "left_anti")
+        return latest.select(older.columns).unionByName(kept)
 
     def _manifest(self, number: int) -> str:
         return files.join(self.root, "versions", f"{number:08d}.json")
@@ -210,12 +175,18 @@ class Store:
         layers = {}
         if self.base and files.exists(self.spark, table.path(self.base)):
             layers[table.path(self.base)] = SNAPSHOT
-        versions = self.versions()
-        for version in versions[:as_of]:
+        for version in self.versions()[:as_of]:
             if how := version.tables.get(table.name):
                 if how == SNAPSHOT:
                     layers.clear()
-                for number in version.absorbs.get(table.name, ()):
-                    del layers[self.path(versions[number - 1], table.name)]
                 layers[self.path(version, table.name)] = how
         return layers
+
+
+def _save(rows: DataFrame, table: Table, path: str) -> None:
+    if not (width := table.partition_width):
+        rows.write.parquet(path)
+        return
+    key = table.key[0]
+    ranged = rows.withColumn(_PARTITION, F.expr(f"{key} div {width} - int({key} % {width} < 0)"))
+    ranged.sortWithinPartitions(_PARTITION, *table.key).write.partitionBy(_PARTITION).parquet(path)

@@ -12,11 +12,15 @@ from logmill.runtime.session import split_hot_keys
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema, and the columns that tell its rows apart."""
+    """A table's name and schema, and the columns that tell its rows apart.
+
+    With a ``partition_width``, a store partitions it by ranges of its first key column, an integer.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...]
+    partition_width: int | None = None
 
     def path(self, folder: str) -> str:
         """Where the table lies in a folder of tables."""

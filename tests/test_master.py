@@ -1,9 +1,9 @@
 """The master table, the ledger and the upkeep jobs, across replays and interruptions."""
 
 import logging
+import re
 from datetime import datetime
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
@@ -13,7 +13,7 @@ from logmill.operators.rules import RuleSet
 from logmill.operators.templates import SIGNATURES, TemplateModel
 from logmill.plans import migration, takeover, upkeep, upload_queue
 from logmill.plans.labelling import WrongPredictorError, label_batch
-from logmill.plans.master import LEDGER, MASTER, JobNotFinishedError, Master, UnknownJobError
+from logmill.plans.master import JobNotFinishedError, Master, UnknownJobError
 from logmill.queries.inputs import UPLOAD_KEY, upload_lines
 from logmill.queries.master import as_uploads
 from logmill.sources import tables
@@ -21,7 +21,7 @@ from logmill.sources.stage_files import MissingColumnsError, read_csv
 from logmill.sources.store import Store
 from logmill.sources.tables import read_table
 from tests.brute_force.results import expected_rows
-from tests.support import arrow_table, assert_same_rows, frame, rule_table, values
+from tests.support import assert_same_rows, frame, rule_table, values
 
 
 @pytest.fixture
@@ -107,7 +107,7 @@ def test_finished_runs_survive_a_crash_with_their_own_times(spark, store, monkey
 
     monkeypatch.setattr(upload_queue, "label_run", crash_in_the_third)
     with pytest.raises(KeyboardInterrupt):
-        upload_queue.process_upload_queue(*queue_of(spark, "a", "b", "c"), store, rows_per_run=1)
+        upload_queue.process_upload_queue(*queue_of(spark, "a", "b", "c"), store, jobs_per_run=1)
     first, second, third = Master(store).ledger().orderBy("batch_seq").collect()
     assert first.started_at < first.finished_at < second.started_at < second.finished_at
     assert third.status == "running"
@@ -137,35 +137,55 @@ def test_an_error_in_one_job_stops_no_other_and_the_job_can_be_retried(spark, st
 
 
 def test_a_cause_outside_the_lines_is_not_searched_for_among_the_jobs(spark, store, caplog):
-    def unavailable():
-        raise ConnectionError("no model")
-
+    unavailable = TemplateModel.native("down", [lambda _: F.raise_error("no model").cast("string")])
     uploads, lines = queue_of(spark, *"abcd")
     uploads = uploads.withColumn("job_mode", F.expr("if(upload_id = 1, 'rules', 'both')"))
     with pytest.raises(TypeError, match="no_such_option"):
         upload_queue.process_upload_queue(uploads, lines, store, no_such_option=1)
     upload_queue.process_upload_queue(uploads, lines, store, predictor=unavailable)
     assert values(Master(store).result(), "raw") == ["b"]
-    assert Master(store).ledger().where("error LIKE '%no model'").count() == 3
+    assert Master(store).ledger().where("error LIKE '%no model%'").count() == 3
     assert caplog.text.count("failed:") == 2
 
 
-def test_reads_of_a_master_of_many_versions_open_only_what_they_need(spark, store):
-    for number in range(100):
-        version = store.begin()
-        rows = arrow_table([(number, 1, f"job {number}")], MASTER.schema)
-        pq.write_to_dataset(rows, store.path(version, MASTER.name))
-        version.tables[MASTER.name], version.extents[MASTER.name] = "append", [number, number, 1]
-        store.publish(version)
-    store.commit(upsert={LEDGER: frame(spark, [(41, "job 41", None, None, "done")], LEDGER.schema)})
+def test_reads_of_the_master_open_only_the_partitions_they_need(spark, store, tmp_path, capsys):
+    master, numbers = Master(store), range(-2500, 5000, 500)
+    jobs = frame(spark, [(n, f"job {n}") for n in numbers], "batch_seq long, batch_id string")
+    for part in ("batch_seq <= 1000", "batch_seq > 1000"):
+        master.append(jobs.where(part), jobs.selectExpr("batch_seq", "1L AS row_no"))
+    assert values(master.result(), "batch_seq") == list(numbers)
 
-    master = Master(store)
-    assert len(master.result("job 41").inputFiles()) == 1
-    assert len(master.as_of(9).inputFiles()) == 10
-    store.gather(MASTER)
-    assert len(master.result().inputFiles()) == 1
-    assert values(master.result("job 41"), "batch_seq") == [41]
-    assert values(master.as_of(9), "batch_seq") == list(range(10))
+    # The damage is made up for the test. A read that opened these files would fail.
+    for part in tmp_path.glob("store/data/master/*/key_range=[234]/*.parquet"):
+        part.write_bytes(b"damaged")
+    assert values(master.result("job -1500"), "batch_seq") == [-1500]
+    assert values(master.as_of(1500), "batch_seq") == list(numbers[:9])
+    master.as_of(1500).explain("formatted")
+    assert re.search(r"PartitionFilters: .*key_range#\w+ <= 1\)", capsys.readouterr().out)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        master.result().collect()
+
+
+def test_jobs_of_one_run_have_their_own_times_also_while_the_model_is_down(spark, store, tmp_path):
+    weights = tmp_path / "weights"
+
+    def load_model():
+        prefix = weights.read_text()
+        return lambda messages: [prefix + message for message in messages]
+
+    uploads, lines = queue_of(spark, "a", "b", " ", "d")
+    uploads = uploads.withColumn("job_mode", F.expr("if(upload_id = 1, 'rules', 'both')"))
+    upload_queue.process_upload_queue(uploads, lines, store, predictor=load_model)
+    weights.write_text("x")
+    upload_queue.retry_failed_uploads(uploads, lines, store, predictor=load_model)
+
+    attempts = Master(store).attempts().orderBy("position").collect()
+    assert [job.status for job in attempts] == ["error", "done", "error", "error", *["done"] * 3]
+    assert "weights" in attempts[2].error and len({job.run for job in attempts}) == 2
+    assert len({(job.started_at, job.finished_at) for job in attempts}) == 7
+    assert all(job.started_at < job.finished_at for job in attempts)
+    assert attempts[0].finished_at < attempts[1].finished_at < attempts[4].started_at
+    assert values(Master(store).result(), "model_template") == ["", "xa", "xd"]
 
 
 def test_a_memory_serves_only_its_predictor_until_it_is_migrated(spark, seeded, odd_dir):

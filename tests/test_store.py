@@ -66,12 +66,12 @@ def test_compaction_keeps_the_rows_and_the_past(store):
     assert sizes(store, 1) == [("a", 5), ("b", 2)]
 
 
-def test_opening_a_store_of_many_versions_reads_few_files(store, monkeypatch):
-    monkeypatch.setattr(stores, "_VERSIONS_PER_INDEX", 10)
+def test_opening_a_store_of_many_versions_reads_no_manifest_singly(store, monkeypatch):
+    monkeypatch.setattr(stores, "_FEW_MANIFESTS", 10)
     for number in range(32):
         store.commit(notes={"latest": str(number)})
     opened, read_text = [], files.read_text
     monkeypatch.setattr(files, "read_text", lambda *args: opened.append(args) or read_text(*args))
     reopened = Store(store.spark, store.root)
-    assert reopened.note("latest") == "31" and len(opened) == 3 + 2
+    assert reopened.note("latest") == "31" and not opened
     assert reopened.versions() == store.versions()
