@@ -23,12 +23,14 @@ def parse_logs(
     dataset: Column | None = None,
     normalize_levels: bool = False,
     year: int | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Structure the non-empty rows of ``source_file, line_no, line`` as ``PARSED_SCHEMA``.
 
     A line of only white space stays, with an empty message. ``dataset`` defaults to the file's
     folder and ``year``, for times that name none, to the current one. This is one projection,
-    so it also runs on streams, and columns that are not used later cost nothing.
+    so it also runs on streams, and columns that are not used later cost nothing. The ``carried``
+    columns of ``lines`` are kept.
     """
     line = F.col("line")
     prefixed = lines.where(line != "").withColumn("prefix", headers.header_prefix(line))
@@ -40,6 +42,7 @@ def parse_logs(
         headers.level(line, normalize_levels).alias("level"),
         headers.component(line).alias("component"),
         strip(line).alias("message"),
+        *carried,
     )
     return with_template(structured, "template", "message", masks.BASELINE)
 
