@@ -1,9 +1,11 @@
 """The expected rows of the queries about files and batches. Each has the name of its query."""
 
 from collections import Counter
+from copy import copy
 from datetime import datetime
 
 from tests.brute_force import decoding, labels
+from tests.brute_force.label_results import bootstrap_template_memory
 from tests.brute_force.labels import Labeller
 from tests.brute_force.tables import grouped
 
@@ -64,6 +66,32 @@ def process_upload_queue(tables):
         yield from (row | batch for row in labeller.label(rows, batch["job_mode"]))
 
 
+def run_labelling_service(tables):
+    jobs = {
+        (job["created_at"], 0, job["upload_id"]): (job | {"origin": "upload"}, rows)
+        for job, rows in batches(tables, tables.lines)
+    }
+    for file in ingest_ledger(tables):
+        job = file | {"origin": "inbox", "job_mode": "both"}
+        jobs[file["arrived_at"], 1, file["file_id"]] = job, file["rows"]
+    labeller = Labeller(tables)
+    for position, (key, (job, rows)) in enumerate(sorted(jobs.items()), 1):
+        for row in labeller.label(rows, job["job_mode"]):
+            place = {"position": position, "origin_id": key[-1], "row_no": row.get("line_no")}
+            yield place | job | row
+
+
+def correct_label_history(tables):
+    usable = (row for row in bootstrap_template_memory(tables) if labels.resolved(row["label"]))
+    corrections = {row["model_template"]: row for row in usable}
+    corrected = copy(tables)
+    corrected.template_memory = [*tables.template_memory, *corrections.values()]
+    for old, new in zip(*map(process_upload_queue, (tables, corrected)), strict=True):
+        if any(old[name] != new[name] for name in ("final_label", "auto_label", *labels.DEFAULTS)):
+            direct = new["model_template"] in corrections
+            yield new | {"old_label": old["final_label"], "direct": direct}
+
+
 def account(rows, learned):
     return {
         "master_rows": len(rows),

@@ -32,6 +32,14 @@ def preprocess_training_corpus(tables):
     return tables.training_corpus
 
 
+def refresh_log_tree(tables):
+    highest = {row["source_file"]: row["line_no"] for row in tables.corpus_lines}
+    for row in tables.training_corpus:
+        last = highest[row["source_file"]]
+        was_there = last % 4 == 3 or (last % 4 == 0 and row["line_no"] <= last // 2)
+        yield row | {"parsed_in": 1 if was_there else 2}
+
+
 def build_training_pairs(tables):
     return tables.pairs
 

@@ -1,6 +1,7 @@
 """The expected rows of the labelling queries. Each function has the name of its query."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
 from itertools import accumulate
@@ -9,6 +10,7 @@ from statistics import pvariance
 from tests.brute_force import decoding, drain, labels, text
 from tests.brute_force.corpus_results import hour_of
 from tests.brute_force.labels import Labeller, resolved
+from tests.brute_force.mining_results import update_cluster_catalog
 from tests.brute_force.tables import distinct, grouped
 
 
@@ -234,6 +236,47 @@ def import_label_memory(tables):
         yield dict.fromkeys(labels.DEFAULTS) | entry | {"kind": kind, "entry_key": key}
 
 
+def export_model_bundle(tables):
+    unset = dict.fromkeys(["template", "size", "rule_id", "field_names", "needles", "label"])
+    unset |= dict.fromkeys(labels.DEFAULTS)
+
+    def entry(kind, key, row, *names):
+        return unset | {"kind": kind, "entry_key": str(key)} | {name: row[name] for name in names}
+
+    for kind, key in (("template", "model_template"), ("cluster", "cluster_id")):
+        yield from (entry(kind, row[key], row, "label") for row in tables.grown(kind))
+    for row in tables.grown("metadata"):
+        yield entry("metadata", row["label"], row, "label", *labels.DEFAULTS)
+    for row in update_cluster_catalog(tables):
+        yield entry("catalog", row["cluster_id"], row, "template", "size")
+    for position, rule in enumerate(tables.label_rules):
+        tests = [test for test in rule["match_any"] or () if test and test["needle"]]
+        outcome = rule["outcome"] or {}
+        yield entry("rule", position, rule | outcome, "rule_id", *outcome) | {
+            "label": outcome.get("final_label"),
+            "field_names": ["raw" if t["field_name"] is None else t["field_name"] for t in tests],
+            "needles": [test["needle"] for test in tests],
+        }
+
+
+def draft_rules_from_memory(tables):
+    offered = defaultdict(set)
+    for row in tables.template_memory:
+        pieces = map(str.strip, re.split("|".join(text.ALLOWED), row["model_template"]))
+        if (needle := max(pieces, key=len).lower()) and resolved(row["label"]):
+            offered[needle].add(row["label"].strip())
+    needles = sorted((n for n in offered if len(offered[n]) == 1), key=lambda n: (-len(n), n))
+    counts = {name: Counter() for name in ("matched_lines", "won_lines", "gained_lines")}
+    for row in recall_by_template(tables):
+        counts["matched_lines"].update(found := [n for n in needles if n in row["raw"].lower()])
+        if found and row["rule_priority"] is None:
+            counts["won_lines"][found[0]] += 1
+            counts["gained_lines"][found[0]] += not resolved(row["auto_label"])
+    for position, needle in enumerate(needles, 1):
+        draft = {"needle": needle, "position": position, "label": min(offered[needle])}
+        yield draft | {name: count[needle] for name, count in counts.items()}
+
+
 def relabel_after_rule_change(tables):
     texts = [file["json_text"] for file in tables.config_files if file["kind"] == "rules"]
     rules = list(decoding.rules(texts[0])) if texts else []
