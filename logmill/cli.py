@@ -4,22 +4,45 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from logmill.functions.labels import KINDS
 from logmill.models.serving import BUILT_IN, resolve_predictor
 from logmill.operators.labelling import BOTH, MODES
-from logmill.plans import corpus, file_reports, intake, migration, preprocess, takeover, upkeep
+from logmill.plans import (
+    bundle,
+    corpus,
+    correction,
+    file_reports,
+    intake,
+    migration,
+    preprocess,
+    refresh,
+    rule_drafts,
+    takeover,
+    upkeep,
+)
 from logmill.plans.master import MASTER, Master
+from logmill.plans.upload_queue import JOBS_PER_RUN
 from logmill.runtime.session import build_session
 from logmill.sources.catalog_files import read_catalog, read_catalog_document
 from logmill.sources.config import read_config_files
 from logmill.sources.log_tree import PLAIN_AND_GZIP_LOGS, read_log_tree
 from logmill.sources.stage_files import write_csv
 from logmill.sources.store import Store
-from logmill.sources.tables import CORPUS_LINES, SUBWORD_VOCAB
+from logmill.sources.tables import (
+    CORPUS_LINES,
+    INBOX_FILES,
+    SUBWORD_VOCAB,
+    UPLOAD_LINES,
+    UPLOADS,
+    read_spread,
+)
 from logmill.streaming.inbox import watch_folder
+from logmill.streaming.running import stream_table
+from logmill.streaming.service import run_service
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -38,6 +61,7 @@ ARGUMENTS = {
     "--predictor": {"help": f"a model folder, MODULE:FACTORY, or one of {', '.join(BUILT_IN)}"},
     "--mode": {"choices": MODES, "default": BOTH},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '10 seconds'"},
+    "--jobs-per-run": {"type": int, "default": JOBS_PER_RUN, "help": "jobs published together"},
     "--archive": {"metavar": "FOLDER", "help": "move handled files here"},
     "--job": {"metavar": "BATCH_ID", "help": "only this job"},
     "--as-of": {"type": int, "metavar": "BATCH_SEQ", "help": "only up to this batch"},
@@ -50,6 +74,12 @@ def _preprocess(spark: SparkSession, args: argparse.Namespace) -> None:
     job(spark, args.input, args.output, args.year)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a store's parsed table up to date with a tree of log files."""
+    report = refresh.refresh_log_tree(args.input, Store(spark, args.store), args.year)
+    report.groupBy("status").count().show()
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the summary, top-template and anomaly reports of parsed logs."""
     file_reports.report_parsed_logs(spark, args.input, args.output).summary.show(truncate=False)
@@ -114,9 +144,21 @@ def _label(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Label each new file of a folder, once."""
-    store, predictor = Store(spark, args.store), resolve_predictor(spark, args.predictor)
-    stream = watch_folder(args.input, store, args.archive, args.every, predictor=predictor)
-    stream.awaitTermination()
+    store, options = Store(spark, args.store), _queue_options(spark, args)
+    watch_folder(args.input, store, args.archive, args.every, **options).awaitTermination()
+
+
+def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Label, in one queue, the uploads and inbox files that are added to a folder of tables."""
+    streams = (stream_table(spark, each.path(args.input), each) for each in (UPLOADS, INBOX_FILES))
+    read_lines = partial(read_spread, spark, args.input, UPLOAD_LINES)
+    store, options = Store(spark, args.store), _queue_options(spark, args)
+    run_service(*streams, read_lines, store, args.every, **options).awaitTermination()
+
+
+def _queue_options(spark: SparkSession, args: argparse.Namespace) -> dict:
+    predictor = resolve_predictor(spark, args.predictor)
+    return {"predictor": predictor, "jobs_per_run": args.jobs_per_run}
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -150,6 +192,31 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     report.groupBy("status").count().show()
 
 
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct the template memory from a CSV of hand-labelled lines, and repair the master."""
+    store, predictor = Store(spark, args.store), resolve_predictor(spark, args.predictor)
+    corrections = upkeep.memory_from_examples(spark, args.input, predictor)
+    changed = correction.correct_label_history(corrections, store, predictor=predictor)
+    changed.groupBy("old_label", "final_label", "direct").count().show()
+
+
+def _draft_rules(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Draft a rule file from the template memory, and try it on the lines of the master."""
+    store, predictor = Store(spark, args.store), resolve_predictor(spark, args.predictor)
+    drafts = rule_drafts.draft_rules(Master(store).result(), store, args.output, predictor)
+    drafts.orderBy(drafts.gained_lines.desc()).show(truncate=False)
+
+
+def _export_bundle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the rules, catalog and memories as JSON files for another installation."""
+    bundle.export_bundle(Store(spark, args.store), args.output)
+
+
+def _load_bundle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set up a new store from an exported bundle."""
+    bundle.load_bundle(args.input, Store(spark, args.store))
+
+
 def _export_master(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the whole master in order, as CSV that another store can be restored from."""
     takeover.export_master(Master(Store(spark, args.store)).result(), args.output)
@@ -169,6 +236,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "preprocess": (_preprocess, ["input", "output", "--training", "--year"]),
+    "refresh": (_refresh, ["input", "store", "--year"]),
     "report": (_report, ["input", "output"]),
     "train": (_train, ["input", "work_dir", "--predictor", "--year"]),
     "export-pairs": (_export_pairs, ["work_dir"]),
@@ -180,9 +248,14 @@ COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "import-memory": (_import_memory, ["kind", "input", "store"]),
     "bootstrap": (_bootstrap, ["input", "store", "--predictor"]),
     "label": (_label, ["input", "store", "--mode", "--predictor"]),
-    "watch": (_watch, ["input", "store", "--every", "--archive", "--predictor"]),
+    "watch": (_watch, ["input", "store", "--every", "--archive", "--predictor", "--jobs-per-run"]),
+    "serve": (_serve, ["input", "store", "--every", "--predictor", "--jobs-per-run"]),
     "retry": (_retry, ["input", "store", "--predictor"]),
     "migrate": (_migrate, ["store", "new_predictor", "--predictor"]),
+    "correct": (_correct, ["input", "store", "--predictor"]),
+    "draft-rules": (_draft_rules, ["store", "output", "--predictor"]),
+    "export-bundle": (_export_bundle, ["store", "output"]),
+    "load-bundle": (_load_bundle, ["input", "store"]),
     "export-master": (_export_master, ["store", "output"]),
     "restore": (_restore, ["input", "store", "--predictor"]),
     "status": (_status, ["store", "--job"]),

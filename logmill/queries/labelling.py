@@ -11,7 +11,7 @@ from logmill.operators.labelling import BOTH, ML, RULES
 from logmill.operators.mining.clusters import mine_clusters
 from logmill.operators.parsing import drop_empty, with_template
 from logmill.operators.templates import SIGNATURES, WEAK_TEMPLATES, generate_templates
-from logmill.plans import migration, upkeep
+from logmill.plans import bundle, migration, rule_drafts, upkeep
 from logmill.plans.labelling import label_batch, load_knowledge, read_labelled
 from logmill.plans.model_training import learn_template_masker
 from logmill.queries.inputs import (
@@ -158,6 +158,21 @@ def relabel_after_rule_change(spark: SparkSession, tables_dir: str) -> DataFrame
     return changed.select(*UPLOAD_KEY, "old_label", *_LABELS)
 
 
+def draft_rules_from_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A rule drafted from each needle of the template memory, and the lines that it would label."""
+    lines, store = upload_lines(spark, tables_dir), scratch_store(spark, tables_dir)
+    return rule_drafts.draft_rules(lines, store, scratch_path(spark, "drafts"))
+
+
+def export_model_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What an empty store loads from the bundle of one that has labelled all uploads."""
+    source, target = scratch_store(spark, tables_dir), scratch_store(spark)
+    label_batch(upload_lines(spark, tables_dir), UPLOAD_KEY, source)
+    bundle.export_bundle(source, folder := scratch_path(spark, "bundle"))
+    bundle.load_bundle(folder, target)
+    return bundle.describe_state(target)
+
+
 def _label_and_export(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
     lines, store = upload_lines(spark, tables_dir), scratch_store(spark, tables_dir)
     output_dir = scratch_path(spark, "labelled")

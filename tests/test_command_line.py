@@ -166,3 +166,13 @@ def test_set_up_a_store_and_label_files(tmp_path, capsys):
     assert csv_rows(tmp_path / "early", "final_label") == [("disk",), ("node",)]
     with pytest.raises(ValueError, match="already has a cluster catalog"):
         run("load-catalog", tmp_path / "catalog.json", store)
+
+    (tmp_path / "better.csv").write_text("raw,final_label\ntook 100,late\n")
+    run("correct", tmp_path / "better.csv", store)
+    run("export-bundle", store, tmp_path / "bundle")
+    run("load-bundle", tmp_path / "bundle", tmp_path / "other")
+    run("draft-rules", tmp_path / "other", tmp_path / "drafts")
+    in_force, draft = json.loads((tmp_path / "drafts" / "label_rules.json").read_text())[::2]
+    assert in_force["set"] == {"final_label": "disk"}
+    assert draft["match_any"] == [{"field": "raw", "contains": "node 7 up"}]
+    assert "|took  " in capsys.readouterr().out
