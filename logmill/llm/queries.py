@@ -16,6 +16,7 @@ from logmill.llm.manifest import DOCUMENT_FIELDS, build_manifest, fold_proof, re
 from logmill.llm.packing.sequences import cut_into_pieces, pack
 from logmill.llm.pages.extraction import extract_main_text
 from logmill.llm.quality.classifier import score_quality, train_quality_model, with_statistics
+from logmill.llm.repeats.passages import shared_passages
 from logmill.llm.repeats.removal import remove_repeats
 from logmill.llm.secrets.patterns import PATTERN_KINDS
 from logmill.llm.secrets.scan import find_secrets, train_tagger
@@ -62,15 +63,27 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeats_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of each document without the passages of 400 bytes that occur twice."""
-    size = F.aggregate("removed", F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    return remove_repeats(_texts(spark, sf_dir), 400).select(
+    """What is left of each document without the passages of 400 bytes that occur twice.
+
+    Fifty short words take fewer bytes than that. So the last two columns count the passages of over
+    fifty words that a document shares with another, and the words in them.
+    """
+
+    def size(spans: str) -> Column:
+        return F.aggregate(spans, F.expr("0L"), lambda total, span: total + span.end - span.start)
+
+    docs = _texts(spark, sf_dir)
+    counts = {"n_shared_passages": F.size("passages"), "n_shared_words": size("passages")}
+    per_document = shared_passages(docs, 51).groupBy("doc_id")
+    shared = per_document.agg(*(F.sum(count).alias(name) for name, count in counts.items()))
+    removed = remove_repeats(docs, 400).select(
         "doc_id",
         "n_bytes",
-        size.cast("long").alias("n_removed"),
+        size("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return removed.join(shared, "doc_id", "left").fillna(0, list(counts))
 
 
 def secrets_found(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,11 +15,15 @@ DIVERSE = -1
 
 
 class Segment(NamedTuple):
-    """A distinct piece of text, the place of its anchor, and how often the piece occurs."""
+    """A distinct piece of text, the place of its anchor, and how often the piece occurs.
+
+    If all occurrences have one ``owner``, that is given too.
+    """
 
     text: bytes
     anchor: int
     copies: int
+    owner: int | None = None
 
 
 class Repeats(NamedTuple):

@@ -28,18 +28,12 @@ def remove_repeats(
 
     Repeats are judged on the input. They may overlap themselves and lie in one document, but never
     run from one document into the next. Repeated rows are copies, so both lose their text. A null,
-    empty or short text loses nothing. No task sorts more than ``per_bucket`` segments at once.
+    empty or short text loses nothing, a long one is searched whole, and an empty table gives no
+    rows. Other columns are not read. No task sorts more than ``per_bucket`` segments at once.
     """
     texts = as_bytes(docs, id_col, text_col)
     spans = find_spans(texts, min_length, covered_spans, per_bucket)
-    # Spans that start this close together overlap. Joining them first keeps a periodic text, which
-    # has a span at every byte, from gathering them all.
-    per_text = (
-        spans.groupBy("key", F.expr(f"start div {min_length}"))
-        .agg(F.array(F.min("start"), F.max("end")).alias("span"))
-        .groupBy("key")
-        .agg(F.collect_list("span").alias("spans"))
-    )
+    per_text = spans_per_text(spans, min_length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, strings in chunks(batches, "text"):
@@ -61,6 +55,20 @@ def remove_repeats(
     return result.select(F.col("key.id").alias(id_col), "n_bytes", "removed", "kept")
 
 
+def spans_per_text(spans: DataFrame, min_length: int) -> DataFrame:
+    """For each ``key``, a list of ``spans`` that cover the same as its rows do.
+
+    Spans that start within ``min_length`` overlap. Joining them first keeps a periodic text, which
+    has a span at every byte, from gathering them all.
+    """
+    return (
+        spans.groupBy("key", F.expr(f"start div {min_length}"))
+        .agg(F.array(F.min("start"), F.max("end")).alias("span"))
+        .groupBy("key")
+        .agg(F.collect_list("span").alias("spans"))
+    )
+
+
 def kept_text(kept: Column | str) -> Column:
     """The kept bytes as text, with U+FFFD for what is left of a character that was cut."""
     return F.make_valid_utf8((F.col(kept) if isinstance(kept, str) else kept).cast("string"))

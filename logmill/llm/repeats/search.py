@@ -11,7 +11,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmill.llm.batches import chunks, document_key, map_batches, type_of
@@ -36,12 +36,19 @@ def as_bytes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def find_spans(
-    texts: DataFrame, min_length: int, report: Report, per_bucket: int = SEGMENTS_PER_BUCKET
+    texts: DataFrame,
+    min_length: int,
+    report: Report,
+    per_bucket: int = SEGMENTS_PER_BUCKET,
+    owner: Column | None = None,
 ) -> DataFrame:
-    """The spans that ``report`` draws from the repeats, as ``key``, ``start`` and ``end``."""
+    """The spans that ``report`` draws from the repeats, as ``key``, ``start`` and ``end``.
+
+    ``owner`` is a number for each text, by which ``report`` can tell whose a segment is.
+    """
     if min_length < 1:
         raise ValueError("min_length must be positive")
-    counted = texts.withColumn("copies", F.lit(1).cast("long"))
+    counted = texts.withColumns({"copies": F.expr("1L"), "owner": F.lit(owner).cast("long")})
     return _search(counted, min_length, max(1, min_length // 4), report, per_bucket)
 
 
@@ -49,9 +56,12 @@ def _search(texts: DataFrame, window: int, gram: int, report: Report, per_bucket
     places = materialize(_place_segments(texts, window, gram))
     recurring = places.groupBy("bucket").agg(F.sum("copies").alias("total")).where("total > 1")
     places = materialize(look_up(places, recurring.select("bucket"), "bucket", "left_semi"))
+    # Structs compare equal even where both hold null, which stands for several owners.
+    sole_owner = F.when(F.min(F.struct("owner")) == F.max(F.struct("owner")), F.min("owner"))
     distinct = materialize(
         places.groupBy(*_SEGMENT).agg(
             F.sum("copies").alias("copies"),
+            sole_owner.alias("owner"),
             F.min(F.struct("key", "start", "anchor", "size")).alias("source"),
         )
     )
@@ -80,8 +90,7 @@ def _place_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
             owners, starts, anchors, ends = cut_segments(strings, window, gram)
             yield pa.record_batch(
                 {
-                    "key": rows["key"].take(owners),
-                    "copies": rows["copies"].take(owners),
+                    **{name: rows[name].take(owners) for name in ("key", "copies", "owner")},
                     "start": (starts - strings.offsets[owners]).astype(np.int32),
                     "anchor": (anchors - starts).astype(np.int32),
                     "size": (ends - starts).astype(np.int32),
@@ -91,9 +100,9 @@ def _place_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
             )
 
     return map_batches(
-        texts.select("key", "copies", "text"),
+        texts.select("key", "copies", "owner", "text"),
         place,
-        f"key {type_of(texts, 'key')}, copies long, start int, anchor int, size int, "
+        f"key {type_of(texts, 'key')}, copies long, owner long, start int, anchor int, size int, "
         "bucket long, content long",
     )
 
@@ -108,13 +117,14 @@ def _fetch(distinct: DataFrame, texts: DataFrame) -> DataFrame:
             starts = (origins + wanted["start"].to_numpy()).tolist()
             data, sizes = strings.data.tobytes(), wanted["size"].to_pylist()
             pieces = [data[start : start + size] for start, size in zip(starts, sizes, strict=True)]
-            segments = wanted.select([*_SEGMENT, "anchor", "copies"])
+            segments = wanted.select([*_SEGMENT, "anchor", "copies", "owner"])
             yield segments.append_column("text", pa.array(pieces, pa.binary()))
 
-    request = F.struct(*_SEGMENT, "copies", "source.start", "source.anchor", "source.size")
+    place = ("source.start", "source.anchor", "source.size")
+    request = F.struct(*_SEGMENT, "copies", "owner", *place)
     requests = distinct.groupBy("source.key").agg(F.collect_list(request).alias("wanted"))
     sources = texts.select("key", "text").join(requests, "key").select("text", "wanted")
-    schema = "bucket long, content long, anchor int, copies long, text binary"
+    schema = "bucket long, content long, anchor int, copies long, owner long, text binary"
     return map_batches(sources, cut, schema)
 
 

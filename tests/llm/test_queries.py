@@ -14,11 +14,10 @@ import pytest
 import tokenizers
 
 from logmill.llm import queries, queries_sql, tables
-from logmill.llm.secrets.patterns import pattern_spans
 from logmill.llm.vocabulary import BPE_FILE, tokenizer_file
 from tests.llm.test_manifest import folded, leaf_of, plain_manifest
 from tests.llm.test_packing import assert_gapless, plain_bins, plain_pieces
-from tests.llm.test_repeats import covered
+from tests.llm.test_repeats import covered, shared_words
 from tests.llm.texts import tuples
 from tests.odd_tables import write_tables
 
@@ -104,6 +103,26 @@ def test_languages_are_right_on_held_out_documents(spark, folder):
     assert np.mean([r.lang_pred == docs[r.doc_id]["lang"] for r in rows if r.held_out]) > 0.98
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "column", "fold", "wrong"),
+    [
+        (queries.quality_scores, tables.LABELS, "quality", (4, 2), 0),
+        (queries.languages, tables.DOCUMENTS, "lang", (3, 1), "xx"),
+    ],
+    ids=["quality", "language"],
+)
+def test_held_out_labels_change_no_score(
+    spark, data_dir, tmp_path, query, table, column, fold, wrong
+):
+    folder = str(data_dir / "sf0.001")
+    contents = {each: read(each, folder).values() for each in (tables.DOCUMENTS, tables.LABELS)}
+    for row in contents[table]:
+        row[column] = wrong if in_fold(row["doc_id"], *fold) else row[column]
+    changed = {each: [tuple(row.values()) for row in rows] for each, rows in contents.items()}
+    before, after = (tuples(query(spark, f)) for f in (folder, write_tables(tmp_path, changed)))
+    assert after == [pytest.approx(row) for row in before]
+
+
 def test_leaks_are_the_documents_that_hold_an_item(spark, folder, texts):
     def letters(text):
         return re.sub(r"\W", "", text.upper())
@@ -122,15 +141,35 @@ def test_removed_repeats(spark, data_dir):
         (number, len(docs[number]), len(docs[number]) - len(kept), len(runs), digest(kept))
         for number, (runs, kept) in zip(docs, covered(list(docs.values()), 400), strict=True)
     ]
+    passages = shared_words([(number, text.decode()) for number, text in docs.items()], 51)
+    shared = [(len(runs), sum(end - start for start, end in runs)) for runs in passages.values()]
+    expected = list(map(tuple.__add__, expected, shared))
     assert tuples(queries.repeats_removed(spark, folder)) == tuples(expected)
 
 
+def plain_secrets(text):
+    """The kind, start and end of every match that is long enough."""
+    name = r"(?ai:password|passwd|secret|token|api_?key)"
+    patterns = {
+        "assign": (name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+        "access": ("(AKIA[A-Z0-9]+)", 16),
+        "hex": ("([0-9a-f]+)", 32),
+    }
+    found = [
+        (kind, *match.span(1))
+        for kind, (pattern, shortest) in patterns.items()
+        for match in re.finditer(pattern, text)
+        if len(match[1]) >= shortest
+    ]
+    return sorted(found, key=lambda span: span[1])
+
+
 def test_secret_digests(spark, folder, texts):
     rows = queries.secrets_found(spark, folder).collect()
     for row in rows:
-        spans = pattern_spans(texts[row.doc_id])
+        spans = plain_secrets(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in spans]
-        kinds = Counter(span.kind for span in spans)
+        kinds = Counter(kind for kind, _, _ in spans)
         assert row[1:5] == (*map(kinds.__getitem__, ("assign", "access", "hex")), row.base_sha256)
         assert row.base_sha256 == digest(",".join(listed).encode())
         assert set(listed) <= set(row.spans.split(","))

@@ -1,6 +1,7 @@
 """Removal and listing of repeats against a look at every substring."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import groupby
 
@@ -18,6 +19,7 @@ from logmill.llm.repeats.intervals import (
     scan_runs,
     scan_slice,
 )
+from logmill.llm.repeats.passages import shared_passages
 from logmill.llm.repeats.removal import covered_spans, kept_text, merged, remove_repeats
 from logmill.llm.repeats.segments import cut_segments
 from logmill.llm.strings import Strings
@@ -38,6 +40,19 @@ def covered(texts, length):
         yield [(run[0], run[-1] + 1) for run in runs], kept
 
 
+def shared_words(rows, length):
+    """For each distinct row, the longest runs of words in a window that another row has too."""
+    words = {row: tuple((row[1] or "").encode().lower().split()) for row in rows}
+    holders, marks = defaultdict(list), {row: bytearray(len(own)) for row, own in words.items()}
+    for row, own in words.items():
+        for at in range(len(own) - length + 1):
+            holders[own[at : at + length]].append((row, at))
+    for places in (places for places in holders.values() if places[0][0] != places[-1][0]):
+        for row, at in places:
+            marks[row][at : at + length] = b"\1" * length
+    return {row: [run.span() for run in re.finditer(b"\1+", marks[row])] for row in words}
+
+
 def assert_removed(result, rows, length):
     texts = [(text or "").encode() for _, text in rows]
     outcomes = zip(rows, texts, covered(texts, length), strict=True)
@@ -144,6 +159,20 @@ def test_slices_and_their_runs_give_the_intervals_of_one_scan(traits, per_slice,
     assert sorted([*found, *scan_runs(runs, length)]) == sorted(maximal_intervals(suffixes, length))
 
 
+@pytest.mark.parametrize("per_bucket", [10, 1000])
+def test_passages_are_shared_only_across_documents(spark, per_bucket):
+    draw = random.Random(3)
+    passage, own = prose(draw, 60), prose(draw, 9)
+    texts = [edited(draw, passage, edits) for edits in (0, 1, 3, 8, 30)]
+    texts += [f"{own} {own} {own}", "a b c d e f x", "y A\nb  c d e f", "b c d e f", "q " * 900]
+    texts += [f"{prose(draw, 2)} we all say this thing {draw.choice('ab')}" for _ in range(30)]
+    rows = [*ODD_ROWS, *enumerate(texts)]
+    result = shared_passages(documents(spark, rows), 6, per_bucket=per_bucket).collect()
+    found = [(row.doc_id, list(map(tuple, row.passages))) for row in result]
+    expected = [(row[0], runs) for row, runs in shared_words(rows, 6).items() if runs]
+    assert tuples(found) == tuples(expected)
+
+
 def test_a_cut_character_reads_as_a_replacement(spark):
     result = remove_repeats(documents(spark, [(1, "abcé"), (2, "abcè")]), 3)
     assert tuples(result.select(kept_text("kept"))) == [("�",)] * 2
@@ -151,4 +180,5 @@ def test_a_cut_character_reads_as_a_replacement(spark):
 
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+    assert shared_passages(documents(spark, [])).collect() == []
     assert repeat_groups(documents(spark, [])).collect() == []
