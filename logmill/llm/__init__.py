@@ -7,4 +7,7 @@ Nothing else in the library imports this package. Unless an operator says otherw
 - An empty table gives an empty result with the usual columns.
 - An operator that adds columns keeps all others, and replaces those of the same name. An operator
   that returns a table of its own reads only the id and the text, so other columns cannot clash.
+
+Where the session's owner has not chosen, the operators lower Spark's Arrow batch size to 8 MB and
+have it split hot join keys. Results are computed lazily, so both settings stay in force.
 """

@@ -159,7 +159,9 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "tex
     """Add ``token_ids``, as the ``tokenizers`` library gives them without adding special tokens.
 
     The string of a special token within a text becomes that token. A null or empty text has no
-    tokens, and bytes that are not UTF-8 are read as U+FFFD. Each row is encoded on its own.
+    tokens, and bytes that are not UTF-8 are read as U+FFFD. Each row is encoded on its own and
+    whole, also a long or repeated one. Of two merges of equal rank the left goes first. An empty
+    table stays empty, and a column called ``token_ids`` is replaced.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:
@@ -174,7 +176,7 @@ def decode_documents(
     """Add ``text_col``, the text of the ids, with special tokens spelled out.
 
     A null list is the empty text, null and unknown ids are skipped, and bytes that do not form a
-    character become U+FFFD.
+    character become U+FFFD. A column called ``text_col`` is replaced.
     """
     return with_computed(rows, ids_col, f"`{text_col}` string", lambda ids: [tokenizer.decode(ids)])
 

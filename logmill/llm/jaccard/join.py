@@ -40,6 +40,9 @@ def near_duplicate_groups(
     A component is all that links lead to, and its id is the smallest in it that is not null.
     Repeated rows are copies of each other. A large group of near copies is connected without
     comparing all its pairs, yet no link between two groups is missed.
+
+    A null or empty text has no shingles and stands alone, and a long one is compared whole. An
+    empty table gives no rows. Other columns are not read.
     """
     return _grouped(docs, id_col, text_col, width, percent).select(
         F.col("doc.id").alias(id_col),
@@ -59,7 +62,7 @@ def drop_near_duplicates(
     """Keep one row of each component, with all its columns: the one with the smallest id.
 
     Null ids come last. Of rows that are equal in id and text, one stays. Rows without words are
-    in no component and all stay.
+    in no component and all stay. A long text is compared whole, and an empty table stays empty.
     """
     verdicts = materialize(
         _grouped(docs, id_col, text_col, width, percent)

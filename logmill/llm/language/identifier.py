@@ -99,6 +99,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     All languages are equally likely beforehand, and so is one that the model does not know, so a
     text in a foreign script scores near 0. Ties go to the first language by name. A text that is
     null or has no letter is ``und`` with score 0, as is every text if no language was learned.
+
+    A long text is judged whole, each copy of a repeated row alike, and an empty table stays empty.
+    Columns named like the two added ones are replaced.
     """
 
     def identify(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +118,8 @@ def drop_unidentified(
 ) -> DataFrame:
     """The rows, with all their columns, whose language is known with at least ``min_score``.
 
-    A model without languages can judge none, so it rejects only the texts without a letter.
+    A model without languages can judge none, so it rejects only the texts without a letter, such
+    as null and empty ones. A long text is judged whole, and the copies of a row stay or go alike.
     """
     if model.is_empty:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))

@@ -62,7 +62,11 @@ class QualityModel:
 
 
 def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``statistics``, the only input of a score."""
+    """Add ``statistics``, the only input of a score. A column of that name is replaced.
+
+    They are all 0 for a null or empty text, and a long one is measured whole. Each row is measured
+    on its own, also a repeated one, and an empty table stays empty.
+    """
 
     def measure(texts: pa.Array) -> list[pa.Array]:
         values = text_statistics(Strings.of(texts)).astype(np.float32)
@@ -104,10 +108,11 @@ def train_quality_model(
     return QualityModel(features, _solve(overall, penalty), *curve)
 
 
-def score_quality(rows: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score`` to rows from ``with_statistics``: the probability of the label 1.
+def score_quality(rows: DataFrame, model: QualityModel, score_col: str = "score") -> DataFrame:
+    """Add ``score_col`` to rows from ``with_statistics``: the probability of the label 1.
 
-    Equal texts score alike, and a text without a word, such as a null one, scores 0.
+    Equal texts score alike, and a text without a word, such as a null one, scores 0. An empty table
+    stays empty. A column of that name is replaced, so choose another to keep an earlier score.
     """
 
     def score(column: pa.Array) -> list[np.ndarray]:
@@ -115,7 +120,7 @@ def score_quality(rows: DataFrame, model: QualityModel) -> DataFrame:
         scores = np.interp(model.features(statistics) @ model.weights, model.raw, model.calibrated)
         return [np.where(statistics[:, NAMES.index("words")] > 0, scores.round(9), 0.0)]
 
-    return with_computed(rows, "statistics", "score double", score)
+    return with_computed(rows, "statistics", f"`{score_col}` double", score)
 
 
 def pool_adjacent_violators(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

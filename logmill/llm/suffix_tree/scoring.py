@@ -45,7 +45,9 @@ def score_texts(
 
     ``score`` is the log10 probability of the tokens, each given its longest suffix state, and
     ``base_score`` is that under the root alone. Known tokens are those seen in training. A null or
-    empty text is one end token. ``most_sent`` changes how the work is done, not the result.
+    empty text is one end token, and a long one is scored whole. Each copy of a repeated row gets
+    its own result, and an empty table gives no rows. Other columns are not read. ``most_sent``
+    changes how the work is done, not the result.
     """
     crown = _crown(tree, most_sent)
     depth = tree.depth

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -27,12 +28,12 @@ LABELLED = "doc_id long, text string, lang string"
 SYLLABLES = {"aa": ["th", "er", "in"], "bb": ["ht", "re", "ni"], "cc": ["é", "ou", "ç", "in"]}
 
 
-def segmentations(word):
+def segmentations(word, pieces=PIECES):
     if not word:
         yield []
-    for number, piece in enumerate(PIECES):
+    for number, piece in enumerate(pieces):
         if word.startswith(piece):
-            yield from ([number, *rest] for rest in segmentations(word[len(piece) :]))
+            yield from ([number, *rest] for rest in segmentations(word[len(piece) :], pieces))
 
 
 @settings(deadline=None)
@@ -102,6 +103,40 @@ def test_held_out_texts_get_their_language(spark, model):
     assert all(row.lang_pred == row.lang and 0.9 < row.score <= 1 for row in result)
 
 
+def plain_identification(training, texts, pieces):
+    """Two steps of expectation maximisation and then Bayes' rule, over lists of segmentations."""
+    pieces = list(dict.fromkeys([*pieces, *(bytes([byte]) for byte in range(256))]))
+
+    def ways_of(text):
+        words = re.findall(r"[^\W\d]+", text.lower())
+        return [list(segmentations(f" {word}".encode(), pieces)) for word in words]
+
+    even = np.full(len(pieces), 1 / len(pieces))
+    models = dict.fromkeys(sorted({lang for _, _, lang in training}), even)
+    for language in [*models] * 2:
+        used = np.zeros(len(pieces))
+        for ways in ways_of(" ".join(text for _, text, lang in training if lang == language)):
+            weights = [models[language][way].prod() for way in ways]
+            for way, weight in zip(ways, weights, strict=True):
+                np.add.at(used, way, weight / sum(weights))
+        models[language] = 0.999 * used / used.sum() + 0.001 * even
+    for words in map(ways_of, texts):
+        *known, unknown = (
+            math.prod(sum(shares[way].prod() for way in ways) for ways in words)
+            for shares in (*models.values(), even)
+        )
+        yield [*models][np.argmax(known)], pytest.approx(max(known) / (sum(known) + unknown))
+
+
+def test_training_and_scoring_equal_a_plain_version(spark):
+    draw, letters = random.Random(3), {"x": "aab", "y": "abb", "z": ["ab", "a", "B"]}
+    rows = [(n, prose(draw, 2, letters[lang]), lang) for n, lang in enumerate("xyz" * 20)]
+    trained = train_language_model(documents(spark, rows[:30], LABELLED), PIECES)
+    found = identify_languages(documents(spark, rows, LABELLED), trained).orderBy("doc_id")
+    expected = plain_identification(rows[:30], [text for _, text, _ in rows], PIECES)
+    assert [(row.lang_pred, row.score) for row in found.collect()] == list(expected)
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     result = identify_languages(documents(spark, [*ODD_ROWS, (1, "12 – ½ €")]), model)
     assert result.count() == len(ODD_ROWS) + 1

@@ -84,6 +84,35 @@ def test_held_out_texts_are_told_apart_by_the_ridge_solution(spark):
     assert all(0 <= score <= (number not in (-1, -2, -3)) for number, score in scores)
 
 
+def test_calibrated_scores_equal_a_plain_version_on_noisy_labels(spark):
+    noisy = [(n, text, label ^ (n % 7 == 0)) for n, text, label in samples(2, 200)]
+    rows = with_statistics(documents(spark, noisy, LABELLED).repartition(3))
+    model = train_quality_model(rows, size=32)
+    scored = score_quality(rows, model).selectExpr("*", "pmod(xxhash64(statistics), 4) AS fold")
+    table = scored.select("statistics", "quality", "fold", "score").toPandas()
+    features, labels = model.features(np.stack(table.statistics)), table.quality.to_numpy()
+    folds = table.fold.to_numpy()
+
+    def ridge(chosen):
+        penalties = np.diag([0.1] * 32 + [1e-6]) ** 0.5
+        targets = np.append(labels[chosen], np.zeros(33))
+        return features @ np.linalg.lstsq(np.vstack([features[chosen], penalties]), targets)[0]
+
+    raw = np.choose(folds, [ridge(folds != fold) for fold in range(4)]).clip(0, 1)
+    steps = np.round(raw * 200)
+    level = {
+        step: max(
+            min(labels[(low <= steps) & (steps <= high)].mean() for high in {*steps[steps >= step]})
+            for low in {*steps[steps <= step]}
+        )
+        for step in {*steps}
+    }
+    fitted = np.array([level[step] for step in steps])
+    curve = [(raw[fitted == value].mean(), value) for value in sorted({*fitted})]
+    expected = np.interp(ridge(slice(None)), *zip(*curve, strict=True))
+    assert len(curve) > 2 and table.score.to_numpy() == pytest.approx(expected, abs=1e-6)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([None, 7], 0.5), ([1], 1), ([0, 0], 0)])
 def test_too_few_kinds_of_label_give_one_score(spark, labels, score):
     rows = [(1, "some text", label) for label in labels]

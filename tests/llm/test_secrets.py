@@ -1,6 +1,8 @@
 """Secret scanning. Every credential here is made up for the tests."""
 
+import json
 import random
+import time
 from itertools import accumulate, pairwise, product
 
 import numpy as np
@@ -128,6 +130,18 @@ def test_documents_are_scanned_whole_and_redacted(spark, tagger):
     assert tuples(redacted.select("doc_id", "text")) == tuples(expected)
 
 
+def test_a_long_text_without_white_space_costs_about_as_much_as_with_it(tagger):
+    records = [{"id": number, "name": f"item{number}"} for number in range(20_000)]
+    records.insert(9999, {"pwd": "t9Kx2mQ7vLp4Zr3Lk0Pw7Xn2"})
+    seconds = []
+    for separators in ((", ", ": "), (",", ":")):
+        text, started = json.dumps(records, separators=separators), time.process_time()
+        (spans,) = secret_spans([text], tagger)
+        seconds.append(time.process_time() - started)
+        assert [text[start:end] for _, start, end in spans] == [records[9999]["pwd"]]
+    assert seconds[1] < 4 * seconds[0] + 1
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert find_secrets(docs, train_tagger(docs, max_examples=50)).collect() == []
