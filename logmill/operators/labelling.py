@@ -15,8 +15,8 @@ depend on labels, so it runs once over all of them. Lines that agree in batch, t
 and matching rule cannot be told apart after that, so learning works on one row per such group.
 Each lesson carries the batch that taught it and is hidden from earlier ones. What the clusters
 learn depends only on what the templates learned, and the other way about, so the two are worked
-out in turns until neither changes. A turn follows each chain of lessons by one link. If a few turns
-are not enough, ``chains`` leaps to the ends of the chains, and the next turns only confirm that.
+out in turns until neither changes. A turn follows each chain of lessons by one link. If the changes
+do not die down, ``chains`` leaps to the ends of the chains, and the next turns only confirm that.
 """
 
 import logging
@@ -69,7 +69,7 @@ LABELLED_COLUMNS = [column.split()[0] for column in LABELLED_SCHEMA.split(",")]
 
 _GROUP_KEY = ["batch", "job_mode", "model_template", "cluster_id", "rule_priority"]
 _GROUP_ORDER = ["batch", "first"]
-# Most runs settle within so many turns, which together cost less than one leap.
+# A leap costs about ten turns, so it is made only if the changes have not halved over so many.
 _TURNS_PER_LEAP = 6
 
 
@@ -280,19 +280,20 @@ def _learn_in_turns(groups: DataFrame, knowledge: Knowledge) -> dict[str, Lesson
     turn changed anything, the next turn's lessons stand, and it reads only the groups after it.
     """
     lessons: dict[str, Lessons] = {}
-    settled, guessed = None, False
+    settled, guessed, changes = None, False, []
     for turn, kind in enumerate(cycle((CLUSTER, TEMPLATE)), 1):
         before = lessons.pop(kind, None)
         still_open = groups.where(F.col("batch") > settled) if before else groups
         ruled = _recall_and_rule(memory.with_entries(still_open, _entries(lessons)), knowledge)
-        lessons[kind], first_change = _learn_again(kind, ruled, before, settled)
+        lessons[kind], first_change, changed = _learn_again(kind, ruled, before, settled)
         # What follows from a guess settles nothing until the next turn has confirmed the guess.
         settled = settled if guessed else first_change
         if turn > 1 and settled is None:
             logger.info("learning settled after %d turns", turn)
             break
-        if guessed := turn % _TURNS_PER_LEAP == 0:
-            lessons[kind] = _leap(kind, groups, lessons, settled, knowledge)
+        changes = [*changes, changed][-_TURNS_PER_LEAP:]
+        if guessed := len(changes) == _TURNS_PER_LEAP and 2 * sum(changes[-2:]) > sum(changes[:2]):
+            lessons[kind], changes = _leap(kind, groups, lessons, settled, knowledge), []
     ruled = _recall_and_rule(memory.with_entries(groups, _entries(lessons)), knowledge)
     return lessons | {METADATA: _learn(METADATA, ruled, knowledge)}
 
@@ -321,8 +322,8 @@ def _leap(
 
 def _learn_again(
     kind: str, ruled: DataFrame, before: Lessons | None, settled: int | None
-) -> tuple[Lessons, int | None]:
-    """The ``settled`` lessons and those of ``ruled``, and the first batch where they are new."""
+) -> tuple[Lessons, int | None, int]:
+    """The ``settled`` lessons and those of ``ruled``, where they first change, and how many."""
     key, offers = memory.offered_labels(ruled, kind)
     entry = F.struct(*_GROUP_ORDER, "label")
     rivals = offers.select(key, F.when(F.isnotnull("label"), entry), F.when(F.lit(False), entry))
@@ -334,11 +335,12 @@ def _learn_again(
         rivals.toDF(key, "new", "old").groupBy(key).agg(*firsts),
         {
             "count": F.count("new"),
+            "changed": F.expr("count_if(NOT new <=> old)"),
             "differs": F.expr("min(if(new <=> old, NULL, least(new.batch, old.batch)))"),
         },
     )
     entries = stored.where("new IS NOT NULL").select(key, "new.*")
-    return Lessons(entries, found["count"]), found["differs"]
+    return Lessons(entries, found["count"]), found["differs"], found["changed"]
 
 
 def _learn(kind: str, ruled: DataFrame, knowledge: Knowledge) -> Lessons:
