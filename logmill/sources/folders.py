@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logmill.runtime import files
 from logmill.runtime.scratch import materialize_counted
-from logmill.runtime.task_files import Entry, Folder, locate
+from logmill.runtime.task_files import Entry, Folder, locate, name_as_text
 
 LISTING_SCHEMA = "file_path string, arrived_at timestamp_ntz, length long"
 _LISTING_TYPES = pa.schema(
@@ -68,8 +68,9 @@ def list_data_files(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
     if status.isDirectory():
         listing = list_files(spark, path, recursive=True).select("file_path", "length")
         return listing.where(~F.col("file_path").rlike("(^|/)[_.]")), path
-    name, length = F.lit(location.getName()), F.lit(status.getLen()).cast("long")
-    alone = spark.range(1, numPartitions=1).select(name.alias("file_path"), length.alias("length"))
+    name = F.lit(name_as_text(location.getName().encode())).alias("file_path")
+    length = F.lit(status.getLen()).cast("long").alias("length")
+    alone = spark.range(1, numPartitions=1).select(name, length)
     return alone, status.getPath().getParent().toString()
 
 

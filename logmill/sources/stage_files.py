@@ -129,12 +129,12 @@ def _cells(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
     position = _position(file, F.monotonically_increasing_id())
     total = files.total_length(spark, path)
     limit = max(SPLIT_BYTES, total // max(spark.sparkContext.defaultParallelism, 2))
-    if total > limit:
-        listing, root = list_data_files(spark, path)
-        if not (large := listing.where(F.col("length") > limit)).isEmpty():
-            small = whole.where(F.col("_metadata.file_size") <= limit).select("*", position)
-            return small.union(_cells_in_blocks(large, root, header))
-    return whole.select("*", position)
+    is_large = F.col("_metadata.file_size") > limit
+    if total <= limit or whole.where(is_large).isEmpty():
+        return whole.select("*", position)
+    listing, root = list_data_files(spark, path)
+    in_blocks = _cells_in_blocks(listing.where(F.col("length") > limit), root, header)
+    return whole.where(~is_large).select("*", position).union(in_blocks)
 
 
 def _cells_in_blocks(listing: DataFrame, root: str, header: list[str]) -> DataFrame:
