@@ -64,8 +64,7 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     marks = _line_marks(lines, marked)
     ratios, weights = np.array(list(map(text_ratio, lines, marks))), _WEIGHTS[marks]
     scores = weights * np.minimum(smooth(ratios, sigma, weights), _MOST_LIFT * ratios)
-    # A page on which no line rises above its menus has no dense cluster.
-    is_dense = (scores >= cluster_threshold(scores)) & (scores.max() > 2 * _WEIGHTS[MARKED])
+    is_dense = scores >= cluster_threshold(scores)
     if not (dense := np.flatnonzero(is_dense).tolist()):
         return ""
     headline = next((number for number in dense if lines[number].element.tag == "h1"), None)
@@ -100,10 +99,12 @@ def smooth(values: np.ndarray, sigma: float, weights: np.ndarray | float = 1.0)
 def cluster_threshold(values: np.ndarray) -> float:
     """The lowest value of the high cluster, by exact two-means with the low centre held at zero.
 
-    Holding it there lets a page that is all article be one cluster.
+    Holding it there lets a page that is all article be one cluster. A page of nothing but menus
+    and comments has no high cluster at all.
     """
     falling = np.sort(values)[::-1]
-    return falling[np.argmax(np.cumsum(falling) ** 2 / np.arange(1, len(values) + 1))]
+    gains = np.cumsum(falling) ** 2 / np.arange(1, len(values) + 1)
+    return max(falling[gains.argmax()], 2 * _WEIGHTS[MARKED])
 
 
 def _line_marks(lines: Sequence[Line], marked: Sequence[Element]) -> np.ndarray:

@@ -73,7 +73,7 @@ class Element:
 class Line:
     """A block's text, how much of it is ``linked``, its ``links``, and its other ``tags``.
 
-    Those are the start tags within the block, and the divisions that wrap nothing else.
+    Those are the start tags within the block, unless it is code, and the divisions that wrap nothing else.
     """
 
     text: str
@@ -115,7 +115,7 @@ class _LineParser(HTMLParser):
             self._links += 1
         elif tag == "br":
             self.handle_data(" ")
-        else:
+        elif not self._open_tags["pre"]:
             self._tags += 1
         if tag in _VOID:
             return

@@ -64,6 +64,10 @@ LAYOUTS = {
         <ul><li><a href="/n">Next</a></ul><p>{SECOND}</p>
         <table><tr><td><a href="/s">Short.</a></table></article>""",
     "lesser headline in a form": f"<form>{MENU}<article><h2>Title</h2>{BODY}</article></form>",
+    "highlighted code at the end": f"""<article><h1>Title</h1><p>{FIRST}</p><h2>Next</h2>
+        <p>{SECOND}</p><pre>{"".join(map("<i>{}</i>".format, "Short."))}</pre></article>""",
+    "thousands of comments": f"""<article><h1>Title</h1>{BODY}</article>
+        <div id="comments">{f"<p>{NOTICE}</p>" * 20_000}</div>""",
     "unnamed adverts at the end": f"<article><h1>Title</h1>{BODY}{BUY}{LIKE}</article>",
     "one unnamed advert at the end": f"<article><h1>Title</h1>{BODY}{BUY}</article>",
     "unnamed adverts in between": f"""<article><h1>Title</h1><p>{FIRST}</p>{BUY}{LIKE}
