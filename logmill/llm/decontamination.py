@@ -40,13 +40,16 @@ _LETTER = r"[\p{L}\p{M}]"
 _NUMERAL = r"\p{N}++(?:[.,]\p{N}++)*+"
 _SIGN = r"[%°\p{Sc}]"
 _TOKEN = rf"{_LETTER}++|{_NUMERAL}|{_SIGN}"
-_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+# A look at the first letters spares most words the long list of alternatives.
+_OPENING = "".join(f"[{''.join(sorted({*letters}))}]" for letters in zip(*NUMBER_WORDS))
+_NUMBER_WORD = rf"(?i:(?={_OPENING})(?:{'|'.join(NUMBER_WORDS)}))(?!{_LETTER})"
 _UNIT = rf"(?:(?i:{'|'.join(filter(str.isalpha, UNITS))})(?!{_LETTER})|{_SIGN}(?!\p{{N}}))"
 # One slot takes a number of several words with its unit, or a name of several words. A capitalised
 # word is taken for a name wherever it stands, since many questions open with one.
 _AMOUNT = rf"(?:\p{{Sc}} ?)?(?:{_NUMERAL}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD})*+(?: ?{_UNIT})?"
 _CAPITALISED = rf"(?=\p{{Lu}}\p{{M}}*+\p{{Ll}})(?!{_NUMBER_WORD}){_LETTER}++"
-_PIECE = rf"{_AMOUNT}|{_CAPITALISED}(?:[ -]{_CAPITALISED})*+|{_TOKEN}"
+_PLAIN_WORD = rf"(?=[a-z])(?!{_NUMBER_WORD}){_LETTER}++"
+_PIECE = rf"{_PLAIN_WORD}|{_AMOUNT}|{_CAPITALISED}(?:[ -]{_CAPITALISED})*+|{_TOKEN}"
 
 # The ways to read an item. A document without a capitalised word is compared in the last way.
 _WORDS, _TEMPLATE, _CASELESS_TEMPLATE = range(3)
@@ -144,20 +147,9 @@ def _words(text: Column | str) -> Column:
 def _readings(texts: DataFrame, *readings: int) -> DataFrame:
     """In place of ``text``, a row per ``reading`` with its ``tokens`` and their ``values``."""
 
-    def template(pieces: Column) -> Column:
-        lines = F.concat(F.lit("\n"), F.array_join(pieces, "\n"))
-        named = F.regexp_replace(lines, rf"\n{_CAPITALISED}.*+", f"\n{NAME}")
-        counted = F.regexp_replace(named, r"\n[^\n \p{N}-]*+[ \p{N}-].*+", f"\n{NUMBER}")
-        return F.transform(
-            F.slice(F.split(F.upper(counted), "\n"), 2, F.size(pieces)),
-            lambda word: F.when(word.isin(NUMBER_WORDS), NUMBER)
-            .when(word.isin(UNITS), UNIT)
-            .otherwise(word),
-        )
-
     def read(reading: int) -> Column:
         own = F.col(f"pieces{reading}")
-        tokens, values = (own, F.array()) if reading == _WORDS else (template(own), own)
+        tokens, values = (own, F.array()) if reading == _WORDS else (_template(own), own)
         parts = {"reading": F.lit(reading), "tokens": tokens, "values": values}
         return F.struct(*(part.alias(name) for name, part in parts.items()))
 
@@ -170,6 +162,25 @@ def _readings(texts: DataFrame, *readings: int) -> DataFrame:
     return cut.select(*texts.drop("text").columns, F.inline(F.array(*map(read, readings))))
 
 
+def _template(pieces: Column) -> Column:
+    """Each piece as its slot, or else upper-cased. Most are plain words, which meet no pattern."""
+
+    def by_form(piece: Column) -> Column:
+        is_plain = (piece >= "a") & (piece < "{") & ~piece.contains(" ") & ~piece.contains("-")
+        return (
+            F.when(is_plain, F.upper(piece))
+            .when(piece.rlike(f"^{_CAPITALISED}"), NAME)
+            .when(piece.rlike(r"[ \p{N}-]"), NUMBER)
+            .otherwise(F.upper(piece))
+        )
+
+    def by_word(word: Column) -> Column:
+        slot = F.when(word.isin(UNITS), UNIT).otherwise(NUMBER)
+        return F.when(word.isin(*NUMBER_WORDS, *UNITS), slot).otherwise(word)
+
+    return F.transform(F.transform(pieces, by_form), by_word)
+
+
 def _is_slot(token: Column) -> Column:
     return token.isin(NUMBER, NAME, UNIT)
 
@@ -223,17 +234,33 @@ def _index(benchmark: DataFrame, window: int) -> DataFrame:
 def _document_windows(
     readings: DataFrame, window: int, index: DataFrame, size: int, widths: list[int]
 ) -> DataFrame:
-    """The documents' windows that pass a Bloom filter of the index, so that few are shuffled."""
-    narrow = [width for width in widths if width <= window] or [window]
-    windows = _at_every_place(readings.withColumn("width", F.explode(F.lit(narrow))))
+    """The documents' windows that pass a Bloom filter of the index, so that few are shuffled.
+
+    Neighbouring windows have most of their tokens in common, so one probe of those rules them all
+    out. An item that is indexed whole starts with an ordinary window, and needs no other probe.
+    """
+    stride = F.expr("int(width div 3) + 1")
+
+    def probes(rows: DataFrame, first: Column, step: Column) -> DataFrame:
+        length = F.col("width") - stride + 1
+        last = F.size("tokens") - length + 1
+        places = F.when(last >= first, F.sequence(first, last, step))
+        placed = rows.withColumn("probe", F.explode(places))
+        return placed.withColumn("hash", F.xxhash64("reading", F.slice("tokens", "probe", length)))
+
+    narrow = F.lit([width for width in widths if width <= window] or [window])
+    wide = F.lit([window, *(width for width in widths if width > window)])
+    ordinary = index.where(F.col("width") <= window).withColumnRenamed("pattern", "tokens")
+    probed = probes(readings.withColumn("width", F.explode(narrow)), stride, stride)
+    opens_item = (F.col("reading") == _WORDS) & (F.col("width") == window)
+    windows = (
+        maybe_among(probed, probes(ordinary, F.lit(1), F.lit(1)), "hash", size)
+        .withColumn("place", F.explode(F.sequence(F.col("probe") - stride + 1, "probe")))
+        .withColumn("width", F.explode(F.when(opens_item, wide).otherwise(F.array("width"))))
+        .where(F.col("place") + F.col("width") - 1 <= F.size("tokens"))
+        .withColumn("hash", _window_hash())
+    )
     passed = maybe_among(windows, index, "hash", size)
-    if wide := [width for width in widths if width > window]:
-        # An item that is indexed whole can start only where an ordinary window has passed.
-        opens = (F.col("reading") == _WORDS) & (F.col("width") == window)
-        tried = F.explode(F.when(opens, F.lit([window, *wide])).otherwise(F.array("width")))
-        widened = passed.withColumn("width", tried).withColumn("hash", _window_hash())
-        fitting = widened.where(F.col("place") + F.col("width") - 1 <= F.size("tokens"))
-        passed = maybe_among(fitting, index, "hash", size)
     return _cut_to_window(passed).select("doc", "place", "hash", "pattern", "values")
 
 
