@@ -100,10 +100,10 @@ def queue_of(spark, *texts):
 def test_finished_runs_survive_a_crash_with_their_own_times(spark, store, monkeypatch):
     label_run = upload_queue.label_run
 
-    def crash_in_the_third(run, rows):
+    def crash_in_the_third(run, rows, **options):
         if values(run.batches, "batch_seq") == [2]:
             raise KeyboardInterrupt
-        label_run(run, rows)
+        label_run(run, rows, **options)
 
     monkeypatch.setattr(upload_queue, "label_run", crash_in_the_third)
     with pytest.raises(KeyboardInterrupt):
