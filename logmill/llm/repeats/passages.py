@@ -16,7 +16,7 @@ from logmill.llm.hashing import word_hashes
 from logmill.llm.repeats.intervals import Repeats, Segment
 from logmill.llm.repeats.removal import covered_spans, spans_per_text
 from logmill.llm.repeats.search import SEGMENTS_PER_BUCKET, as_bytes, find_spans
-from logmill.runtime.scratch import short_lived_tables, table_path
+from logmill.runtime.scratch import materialize, short_lived_tables, table_path
 
 _CODE = np.dtype("<u4")
 
@@ -39,10 +39,10 @@ def shared_passages(
     """
 
     def encode(batches: Batches) -> Batches:
-        names = ["key", "text"]
         for rows, strings in chunks(batches, "text"):
             hashes, by_text = word_hashes(strings)
-            yield pa.record_batch([rows["key"], packed(hashes.astype(_CODE), by_text)], names)
+            coded = {"key": rows["key"], "text": packed(hashes.astype(_CODE), by_text)}
+            yield pa.record_batch(coded).filter(np.diff(by_text) >= min_words)
 
     def extend(runs: Column, span: Column) -> Column:
         start, end = F.ceil(span[0] / _CODE.itemsize), F.floor(span[1] / _CODE.itemsize)
@@ -53,9 +53,9 @@ def shared_passages(
 
     spark, length = docs.sparkSession, min_words * _CODE.itemsize
     texts, path = as_bytes(docs, id_col, text_col), table_path(spark)
-    codes = map_batches(texts, encode, texts.schema.toNullable())
     no_runs = F.array().cast("array<struct<start: long, end: long>>")
     with short_lived_tables(spark):
+        codes = materialize(map_batches(texts, encode, texts.schema.toNullable()))
         spans = find_spans(codes, length, _shared_spans, per_bucket, owner=F.xxhash64("key"))
         passages = F.aggregate(F.sort_array("spans"), no_runs, extend).alias("passages")
         found = spans_per_text(spans, length).select(F.col("key.id").alias(id_col), passages)
