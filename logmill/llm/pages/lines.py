@@ -73,7 +73,7 @@ class Element:
 class Line:
     """A block's text, how much of it is ``linked``, its ``links``, and its other ``tags``.
 
-    Those are the start tags within the block, unless it is code, and the divisions that wrap nothing else.
+    Those are the start tags in the block, unless it is code, and the divisions that wrap it alone.
     """
 
     text: str
