@@ -98,27 +98,14 @@ def opened(
             yield file, part
 
 
-def read_blocks(listing: DataFrame, root: str, range_bytes: int) -> DataFrame:
-    """The listed files as blocks of whole lines: ``file_path``, ``start`` and ``file_bytes``."""
-    folder = locate(listing.sparkSession, root)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, part in opened(folder, batches):
-            content = whole_lines(file, part["start"], part.pop("stop"), LINE_FEED)
-            yield pa.RecordBatch.from_pylist([part | {"file_bytes": content}])
-
-    ranges = byte_ranges(listing, range_bytes).select("file_path", "start", "stop")
-    spread = ranges.repartition(reading_tasks(listing)[0])
-    return spread.mapInArrow(fetch, "file_path string, start long, file_bytes binary")
-
-
 def whole_lines(file: pa.NativeFile, start: int, stop: int, line_end: re.Pattern) -> bytes:
     """The lines that begin within a range of a file. Each line begins in exactly one range."""
-    first, last = (_next_line_start(file, at, line_end) for at in (start, stop))
+    first, last = (next_line_start(file, at, line_end) for at in (start, stop))
     return file.read_at(last - first, first)
 
 
-def _next_line_start(file: pa.NativeFile, at: int, line_end: re.Pattern) -> int:
+def next_line_start(file: pa.NativeFile, at: int, line_end: re.Pattern) -> int:
+    """Where the first line begins that does not begin before ``at``; else the end of the file."""
     if not at:
         return 0
     for searched in range(at - 1, file.size(), _SEARCH_BYTES):

@@ -5,6 +5,8 @@ Text survives a write and a read unchanged: white space, quotes, line breaks, wo
 """
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,8 @@ from logmill.functions import csv_text
 from logmill.functions.paths import folder_name
 from logmill.runtime import files
 from logmill.runtime.scratch import materialize_counted
-from logmill.sources.blocks import csv_records
-from logmill.sources.folders import RANGE_BYTES, list_data_files, read_blocks
+from logmill.sources.csv_ranges import record_blocks
+from logmill.sources.folders import RANGE_BYTES, list_data_files
 from logmill.sources.tables import no_rows
 
 # Spark cannot split a CSV file whose cells may hold line breaks, so none is let grow large. One
@@ -138,21 +140,17 @@ def _cells(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
 
 
 def _cells_in_blocks(listing: DataFrame, root: str, header: list[str]) -> DataFrame:
-    ends, records = csv_records(read_blocks(listing, root, min(RANGE_BYTES, SPLIT_BYTES)))
-    values = F.transform("cells", lambda cell: F.when(cell != "", csv_text.unquote(cell)))
-    records = records.withColumn("cells", values)
-    heads = records.groupBy("file_path").agg(F.min(F.struct("record", "cells")).alias("head"))
+    blocks = record_blocks(listing, root, min(RANGE_BYTES, SPLIT_BYTES))
+    each = F.posexplode(csv_text.records("text")).alias("place", "record")
+    records = blocks.select("file_path", "start", each).withColumn("at", F.expr("start + place"))
+    schema = ", ".join(f"cell{place} string" for place in range(len(header)))
+    cells = F.from_csv("record", schema, {**_READ_OPTIONS, "header": False})
     # Spark's reader makes up a name for a column that has none.
-    named = F.zip_with("head.cells", F.lit(header), F.nvl)
-    faulty = F.col("unclosed") | (named != F.lit(header))
-    heads, faults = materialize_counted(ends.join(heads, "file_path", "left"), faulty)
-    if faults:
-        name = heads.where(faulty).first().file_path
-        raise ValueError(f"{name} has a quote that is never closed, or another header")
+    agreeing = (F.nvl(cells[f"cell{at}"] == name, F.lit(True)) for at, name in enumerate(header))
+    refusal = F.raise_error(F.concat("file_path", F.lit(" has another header")))
+    in_body = F.when(F.col("at") > 0, True).when(reduce(and_, agreeing), False).otherwise(refusal)
     file = F.concat(F.lit(files.join(files.qualified(listing.sparkSession, root), "")), "file_path")
-    body = records.join(heads, "file_path").where("record > head.record")
-    cells = (F.get("cells", place) for place in range(len(header)))
-    return body.select(*cells, _position(file, F.col("record")))
+    return records.where(in_body).select(F.inline(F.array(cells)), _position(file, F.col("at")))
 
 
 def _position(file: Column, record: Column) -> Column:
