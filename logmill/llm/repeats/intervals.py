@@ -116,6 +116,11 @@ def bucket_repeats(segments: Sequence[Segment], min_length: int) -> Iterator[Rep
     anchors part ways. Those places are the intervals of the reversed texts, and only suffixes that
     start there are put into a suffix array. They agree up to the anchor, so one sort orders all.
     """
+    if len(segments) == 1:
+        text, anchor, copies, _ = segments[0]
+        if copies > 1 and len(text) >= min_length:
+            yield Repeats(anchor, [0], [(len(text), 0, 1)])
+        return
     ahead = [segment.text[segment.anchor :] for segment in segments]
     behind = [segment.text[: segment.anchor][::-1] for segment in segments]
     common_ahead, common_behind = _common_prefixes(ahead), _common_prefixes(behind)

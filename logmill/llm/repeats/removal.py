@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logmill.llm.batches import chunks, map_batches, type_of
 from logmill.llm.repeats.intervals import Repeats, Segment
-from logmill.llm.repeats.search import SEGMENTS_PER_BUCKET, as_bytes, find_spans
+from logmill.llm.repeats.search import SEGMENTS_PER_BUCKET, as_bytes, find_spans, with_lists
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
@@ -51,7 +51,7 @@ def remove_repeats(
         f"key {type_of(texts, 'key')}, n_bytes long, "
         "removed array<struct<start: int, end: int>>, kept binary"
     )
-    result = texts.join(per_text, "key", "left").transform(map_batches, cut, schema)
+    result = with_lists(texts, per_text, ["key"], "left").transform(map_batches, cut, schema)
     return result.select(F.col("key.id").alias(id_col), "n_bytes", "removed", "kept")
 
 

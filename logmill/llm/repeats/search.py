@@ -1,7 +1,7 @@
 """The distributed search for repeats: from texts to buckets of segments, and back to the texts.
 
 Only hashes and positions are shuffled for the whole corpus. Bytes are fetched just for segments
-whose anchor occurs again, and once for all equal segments. A bucket that still has too many is cut
+that may share a window, and once for all equal segments. A bucket that still has too many is cut
 again with longer grams; at the length of a window, a bucket is a single segment.
 """
 
@@ -14,16 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmill.llm.batches import chunks, document_key, map_batches, type_of
-from logmill.llm.hashing import hash_spans
+from logmill.llm.batches import chunks, document_key, map_batches
 from logmill.llm.repeats.intervals import Repeats, Segment, bucket_repeats
-from logmill.llm.repeats.segments import cut_segments
+from logmill.llm.repeats.places import recurring_places
 from logmill.runtime.scratch import materialize, materialize_counted
-from logmill.runtime.sizes import look_up
 
 SEGMENTS_PER_BUCKET = 20_000
 _ROWS_PER_BATCH = 10_000
 _SEGMENT = ["bucket", "content"]
+_PLACE = ["start", "anchor", "size"]
 
 # From a bucket's segments and repeats to spans: a segment's number, and a start and end within it.
 Report = Callable[[Sequence[Segment], Iterable[Repeats]], Iterable[tuple[int, int, int]]]
@@ -53,16 +52,17 @@ def find_spans(
 
 
 def _search(texts: DataFrame, window: int, gram: int, report: Report, per_bucket: int) -> DataFrame:
-    places = materialize(_place_segments(texts, window, gram))
-    recurring = places.groupBy("bucket").agg(F.sum("copies").alias("total")).where("total > 1")
-    places = materialize(look_up(places, recurring.select("bucket"), "bucket", "left_semi"))
-    # Structs compare equal even where both hold null, which stands for several owners.
-    sole_owner = F.when(F.min(F.struct("owner")) == F.max(F.struct("owner")), F.min("owner"))
+    places = materialize(recurring_places(texts, window, gram))
+    # Only numbers are aggregated, so Spark need not sort the places. A null owner means several.
+    one_owner = (F.min("owner") == F.max("owner")) & (F.count("owner") == F.count("*"))
+    sole_owner, source = F.when(one_owner, F.min("owner")), _key_hashes()
     distinct = materialize(
-        places.groupBy(*_SEGMENT).agg(
+        places.withColumns(source)
+        .groupBy(*_SEGMENT)
+        .agg(
             F.sum("copies").alias("copies"),
             sole_owner.alias("owner"),
-            F.min(F.struct("key", "start", "anchor", "size")).alias("source"),
+            *(F.min_by(name, "high").alias(name) for name in (*source, *_PLACE)),
         )
     )
     crowded, crowded_count = materialize_counted(
@@ -82,29 +82,14 @@ def _search(texts: DataFrame, window: int, gram: int, report: Report, per_bucket
     )
 
 
-def _place_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    """Where each segment lies, with the hashes of its anchor's gram and of all its bytes."""
+def _key_hashes() -> dict[str, Column]:
+    """A text's ``key``, of whatever type, as 128 bits."""
+    return {"high": F.xxhash64("key"), "low": F.xxhash64(F.lit(1), "key")}
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, strings in chunks(batches, "text"):
-            owners, starts, anchors, ends = cut_segments(strings, window, gram)
-            yield pa.record_batch(
-                {
-                    **{name: rows[name].take(owners) for name in ("key", "copies", "owner")},
-                    "start": (starts - strings.offsets[owners]).astype(np.int32),
-                    "anchor": (anchors - starts).astype(np.int32),
-                    "size": (ends - starts).astype(np.int32),
-                    "bucket": hash_spans(strings.data, anchors, anchors + gram).view(np.int64),
-                    "content": hash_spans(strings.data, starts, ends).view(np.int64),
-                }
-            )
-
-    return map_batches(
-        texts.select("key", "copies", "owner", "text"),
-        place,
-        f"key {type_of(texts, 'key')}, copies long, owner long, start int, anchor int, size int, "
-        "bucket long, content long",
-    )
+
+def with_lists(texts: DataFrame, lists: DataFrame, key: list[str], how: str) -> DataFrame:
+    """Join texts to a short list for each ``key``, without sorting the texts."""
+    return texts.join(lists.hint("shuffle_hash"), key, how)
 
 
 def _fetch(distinct: DataFrame, texts: DataFrame) -> DataFrame:
@@ -120,10 +105,10 @@ def _fetch(distinct: DataFrame, texts: DataFrame) -> DataFrame:
             segments = wanted.select([*_SEGMENT, "anchor", "copies", "owner"])
             yield segments.append_column("text", pa.array(pieces, pa.binary()))
 
-    place = ("source.start", "source.anchor", "source.size")
-    request = F.struct(*_SEGMENT, "copies", "owner", *place)
-    requests = distinct.groupBy("source.key").agg(F.collect_list(request).alias("wanted"))
-    sources = texts.select("key", "text").join(requests, "key").select("text", "wanted")
+    source, request = _key_hashes(), F.struct(*_SEGMENT, "copies", "owner", *_PLACE)
+    requests = distinct.groupBy(*source).agg(F.collect_list(request).alias("wanted"))
+    hashed = texts.withColumns(source).select(*source, "text")
+    sources = with_lists(hashed, requests, list(source), "inner").select("text", "wanted")
     schema = "bucket long, content long, anchor int, copies long, owner long, text binary"
     return map_batches(sources, cut, schema)
 

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from logmill.llm.repeats import places as segment_places
 from logmill.llm.repeats import search
 from logmill.llm.repeats.groups import repeat_groups
 from logmill.llm.repeats.intervals import (
@@ -124,6 +125,29 @@ def test_a_crowded_bucket_is_cut_until_it_is_small(spark, monkeypatch):
     assert max(sizes) <= 20
 
 
+def test_a_frequent_short_line_brings_no_segments_into_a_bucket(spark, monkeypatch):
+    draw, counts, scan = random.Random(4), [], search._scan
+
+    def counting(segments, *arguments):
+        counts.append(segments.count())
+        return scan(segments, *arguments)
+
+    monkeypatch.setattr(search, "_scan", counting)
+    line = prose(draw, 100)[:250]
+    rows = [(n, f"{prose(draw, 100)} {line} {prose(draw, 100)}") for n in range(200)]
+    assert_removed(remove_repeats(documents(spark, rows), per_bucket=20), rows, 400)
+    assert counts == [0]
+
+
+def test_places_recur_across_the_portions_in_which_a_task_reads_them(spark, monkeypatch):
+    draw = random.Random(5)
+    passage = prose(draw, 30, "abc")
+    rows = [*((n, edited(draw, passage, n % 9)) for n in range(60)), (60, "z" * 300)]
+    monkeypatch.setattr(segment_places, "PLACES_PER_TASK", 5)
+    monkeypatch.setattr(segment_places, "part_count", lambda *_: 2)
+    assert_removed(remove_repeats(documents(spark, rows).repartition(7), 24), rows, 24)
+
+
 @pytest.mark.parametrize("length", [5, 16])
 def test_groups_are_the_maximal_repeats_with_all_occurrences(spark, length):
     draw = random.Random(length)
