@@ -26,10 +26,13 @@ class Span(NamedTuple):
     end: int
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """The leftmost matches of each kind that do not overlap, by start and then by kind."""
+def pattern_spans(text: str, whole_matches: bool = False) -> list[Span]:
+    """The leftmost matches of each kind that do not overlap, by start and then by kind.
+
+    An assignment's span is its value, or with ``whole_matches`` starts at its keyword.
+    """
     spans = [
-        Span(kind, *match.span(pattern.groups))
+        Span(kind, *match.span(0 if whole_matches else pattern.groups))
         for kind, (pattern, shortest) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= shortest

@@ -59,19 +59,22 @@ def fit_on_examples(examples: Sequence[tuple[str, Sequence[tuple[int, int]]]]) -
     return fit_tagger(tokens.features, tokens.by_chain, tags)
 
 
-def find_secrets(docs: DataFrame, tagger: Tagger, text_col: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, tagger: Tagger, text_col: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each, in code points.
 
     It holds every match of the patterns (``assign``, ``access``, ``hex``), and as ``tagged`` each
     span of the tagger that no match contains. Spans are ordered by start, and then by kind as named
-    here. Of two taggings that score alike, the one that tags less wins.
+    here. Of two taggings that score alike, the one that tags less wins. An ``assign`` span is the
+    assigned value, or with ``whole_matches`` runs from the keyword to the end of that value.
 
     A null or empty text has none, and a long one is scanned whole. Each row is scanned on its own,
     repeated or not, and an empty table stays empty. A column called ``secrets`` is replaced.
     """
 
     def find(column: pa.Array) -> list[list[list[Span]]]:
-        return [secret_spans(Strings.of(column).texts(), tagger)]
+        return [secret_spans(Strings.of(column).texts(), tagger, whole_matches)]
 
     added = "secrets array<struct<kind: string, start: int, end: int>>"
     return with_computed(docs, text_col, added, find, _CHUNK_BYTES)
@@ -106,9 +109,11 @@ def _covered(text: str, spans: Sequence[Span], placeholder: str) -> str:
     return placeholder.join([*clear, text[reached:]])
 
 
-def secret_spans(texts: Sequence[str], tagger: Tagger) -> list[list[Span]]:
+def secret_spans(
+    texts: Sequence[str], tagger: Tagger, whole_matches: bool = False
+) -> list[list[Span]]:
     """The spans of each text, as ``find_secrets`` describes them."""
-    found = [pattern_spans(text) for text in texts]
+    found = [pattern_spans(text, whole_matches) for text in texts]
     for number, tagged in tagged_spans(texts, tagger).items():
         starts = [span.start for span in found[number]]
         reach = [0, *accumulate((span.end for span in found[number]), max)]

@@ -156,7 +156,7 @@ def plain_secrets(text):
         "hex": ("([0-9a-f]+)", 32),
     }
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, shortest) in patterns.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= shortest

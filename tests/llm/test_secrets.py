@@ -130,6 +130,13 @@ def test_documents_are_scanned_whole_and_redacted(spark, tagger):
     assert tuples(redacted.select("doc_id", "text")) == tuples(expected)
 
 
+def test_a_whole_match_starts_at_its_keyword_and_is_judged_by_its_value(spark, tagger):
+    docs = documents(spark, [(1, f'é Token = "{HEX}" password=1234567')])
+    (row,) = find_secrets(docs, tagger, whole_matches=True).collect()
+    matches = [tuple(span) for span in row.secrets if span.kind != "tagged"]
+    assert matches == [("assign", 2, 43), ("hex", 11, 43)]
+
+
 def test_a_long_text_without_white_space_costs_about_as_much_as_with_it(tagger):
     records = [{"id": number, "name": f"item{number}"} for number in range(20_000)]
     records.insert(9999, {"pwd": "t9Kx2mQ7vLp4Zr3Lk0Pw7Xn2"})
