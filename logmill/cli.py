@@ -57,6 +57,7 @@ ARGUMENTS = {
     "--pretrained": {"metavar": "FOLDER", "help": "go on from the tagger of an earlier run"},
     "--year": {"type": int, "help": "the year of times that name none (default: this year)"},
     "--training": {"action": "store_true", "help": "also read .log.gz; one dataset per folder"},
+    "--gzip": {"action": "store_true", "help": "compress the CSV and JSON Lines files"},
     "new_predictor": {"help": "the template model to change to, named as for --predictor"},
     "--predictor": {"help": f"a model folder, MODULE:FACTORY, or one of {', '.join(BUILT_IN)}"},
     "--mode": {"choices": MODES, "default": BOTH},
@@ -71,7 +72,7 @@ ARGUMENTS = {
 def _preprocess(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse a tree of log files into CSV tables."""
     job = preprocess.preprocess_training_corpus if args.training else preprocess.preprocess_log_tree
-    job(spark, args.input, args.output, args.year)
+    job(spark, args.input, args.output, args.year, args.gzip)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,12 +88,13 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse, template and cluster a corpus of logs."""
-    corpus.train(spark, args.input, args.work_dir, args.predictor, year=args.year)
+    corpus.train(spark, args.input, args.work_dir, args.predictor, year=args.year, compress=args.gzip)
 
 
 def _export_pairs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write train and val pairs for a template model."""
-    corpus.export_training_data(spark, args.work_dir).groupBy("split").count().show()
+    pairs = corpus.export_training_data(spark, args.work_dir, args.gzip)
+    pairs.groupBy("split").count().show()
 
 
 def _finetune(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -235,11 +237,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 COMMANDS: dict[str, tuple[Command, list[str]]] = {
-    "preprocess": (_preprocess, ["input", "output", "--training", "--year"]),
+    "preprocess": (_preprocess, ["input", "output", "--training", "--year", "--gzip"]),
     "refresh": (_refresh, ["input", "store", "--year"]),
     "report": (_report, ["input", "output"]),
-    "train": (_train, ["input", "work_dir", "--predictor", "--year"]),
-    "export-pairs": (_export_pairs, ["work_dir"]),
+    "train": (_train, ["input", "work_dir", "--predictor", "--year", "--gzip"]),
+    "export-pairs": (_export_pairs, ["work_dir", "--gzip"]),
     "finetune": (_finetune, ["work_dir", "vocabulary", "--pretrained"]),
     "evaluate": (_evaluate, ["work_dir"]),
     "score": (_score, ["input", "work_dir", "output"]),
