@@ -2,9 +2,11 @@
 
 import gzip
 
+import pyarrow.parquet as pq
 import pytest
 
 from logmill.plans import corpus, preprocess
+from logmill.runtime.scratch import materialize
 from logmill.sources import stage_files
 from tests.support import frame, values
 
@@ -44,3 +46,8 @@ def test_both_parsed_tables_are_gzipped(spark, tmp_path, job):
     job(spark, str(tmp_path), out := str(tmp_path / "out"))
     assert assert_gzipped(tmp_path / "out", ".csv").count("took 1234") == 2
     assert values(preprocess.read_per_file(spark, out), "template") == ["took <NUM>"]
+
+
+def test_scratch_tables_are_compressed_with_zstandard(spark):
+    (part,) = materialize(spark.range(5, numPartitions=1)).inputFiles()
+    assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
