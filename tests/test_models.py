@@ -12,7 +12,7 @@ from logmill.models.alignment import align_words
 from logmill.models.classifier import LabelClassifier
 from logmill.models.masker import load_masker, train_masker
 from logmill.models.serving import load_model
-from logmill.models.tagger import ACTIONS, EditTagger
+from logmill.models.tagger import ACTIONS, WEIGHTS_SHAPE, EditTagger, gradient_rows
 from logmill.operators import tokenizing
 from logmill.operators.templates import generate_templates
 from logmill.operators.tokenizing import LongestPieceTokenizer, tokenize_pairs
@@ -108,6 +108,16 @@ def test_a_tag_for_several_words_is_aligned_with_the_first(folder):
     assert written.replace("\u2581", "") == template.replace(" ", "")
 
 
+def test_the_gradient_sums_each_error_into_every_row_that_its_token_uses():
+    draw = np.random.default_rng(0)
+    features, errors = 999 * draw.integers(0, 60, (11, 40)), draw.normal(size=(40, len(ACTIONS)))
+    expected = np.zeros(WEIGHTS_SHAPE)
+    np.add.at(expected, features, errors)
+    used, gradient = gradient_rows(features, errors)
+    assert list(used) == sorted(set(features.flat))
+    assert gradient == pytest.approx(expected[used])
+
+
 def test_training_does_not_depend_on_the_parallelism(spark, odd_dir, tmp_path, monkeypatch):
     vocabulary, key, outcomes = read_table(spark, odd_dir, SUBWORD_VOCAB), CORPUS_LINES.key, []
     pairs = split_train_val(training.tokenize_training_pairs(spark, odd_dir), key)
