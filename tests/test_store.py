@@ -75,3 +75,10 @@ def test_opening_a_store_of_many_versions_reads_no_manifest_singly(store, monkey
     reopened = Store(store.spark, store.root)
     assert reopened.note("latest") == "31" and not opened
     assert reopened.versions() == store.versions()
+
+
+def test_a_partition_gets_one_file_however_many_tasks_hold_its_rows(spark, store, tmp_path):
+    table = Table("numbers", "id long", ("id",), partition_width=100)
+    store.commit(append={table: spark.range(500).repartition(8)})
+    assert len(list(tmp_path.glob("store/data/numbers/*/key_range=*/*.parquet"))) == 5
+    assert values(store.read(table), "id") == list(range(500))
