@@ -25,7 +25,6 @@ from logmill.plans import (
     upkeep,
 )
 from logmill.plans.master import MASTER, Master
-from logmill.plans.upload_queue import JOBS_PER_RUN
 from logmill.runtime.session import build_session
 from logmill.sources.catalog_files import read_catalog, read_catalog_document
 from logmill.sources.config import read_config_files
@@ -62,7 +61,7 @@ ARGUMENTS = {
     "--predictor": {"help": f"a model folder, MODULE:FACTORY, or one of {', '.join(BUILT_IN)}"},
     "--mode": {"choices": MODES, "default": BOTH},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '10 seconds'"},
-    "--jobs-per-run": {"type": int, "default": JOBS_PER_RUN, "help": "jobs published together"},
+    "--jobs-per-run": {"type": int, "help": "jobs published together (default: ever larger runs)"},
     "--archive": {"metavar": "FOLDER", "help": "move handled files here"},
     "--job": {"metavar": "BATCH_ID", "help": "only this job"},
     "--as-of": {"type": int, "metavar": "BATCH_SEQ", "help": "only up to this batch"},

@@ -114,6 +114,14 @@ def test_finished_runs_survive_a_crash_with_their_own_times(spark, store, monkey
     assert values(Master(store).result(), "raw") == ["a", "b"]
 
 
+def test_the_runs_of_a_backlog_grow(spark, store, monkeypatch):
+    monkeypatch.setattr(upload_queue, "FIRST_RUN_JOBS", 1)
+    upload_queue.process_upload_queue(*queue_of(spark, *"abcdefghijklmnopqrst"), store)
+    runs = Master(store).ledger().where("status = 'done'").groupBy("run").count()
+    assert [jobs for _, jobs in values(runs, "run", "count")] == [1, 16, 3]
+    assert values(Master(store).result(), "raw") == list("abcdefghijklmnopqrst")
+
+
 def test_an_error_in_one_job_stops_no_other_and_the_job_can_be_retried(spark, store):
     uploads, lines = queue_of(spark, "poison", "sound")
     failing = TemplateModel.native(
