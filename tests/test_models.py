@@ -72,6 +72,15 @@ def test_the_masker_learns_whatever_the_pairs_show(spark, tmp_path, most_sent):
     assert found == ["user=<HOST> took 99999", "10.0.0.1", "<NUM> #<NUM>", ""]
 
 
+def test_a_masker_that_is_sent_to_the_tasks_shuffles_no_line(spark, tmp_path, capsys):
+    train_masker(frame(spark, [("took 123", "took <NUM>")], PAIR_SCHEMA), str(tmp_path))
+    lines = spark.range(100, 103).selectExpr("'took ' || id AS raw")
+    templated = generate_templates(lines, load_masker(spark, str(tmp_path)))
+    templated.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert values(templated, "model_template") == ["took <NUM>"] * 3
+
+
 def test_the_highest_checkpoint_is_served_or_else_the_folder_itself(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no saved model"):
         load_model(spark, str(tmp_path / "absent"))
