@@ -85,6 +85,12 @@ def test_clustering_a_corpus_reads_its_csv_once(spark, odd_dir, written_plans):
     assert sum(plan.count("FileScan csv") for plan in written_plans) == 1
 
 
+def test_clustering_a_corpus_reads_a_compressed_csv(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus, "scratch_path", lambda *_: str(tmp_path))
+    corpus.cluster_corpus_templates(spark, odd_dir)
+    assert {part.suffix for part in tmp_path.glob("templated/csv/part-*")} == {".gz"}
+
+
 def test_signatures_are_computed_once_and_agree_without_a_join(spark, odd_dir, written_plans):
     mining.mine_clusters_by_signature(spark, odd_dir).write.format("noop").mode("append").save()
     assert sum(text.TOKEN_WITH_DIGIT in plan for plan in written_plans) == 1
