@@ -5,17 +5,20 @@ Bayes over its words, which is what covers templates that no example has. The mo
 that are only ever joined, so it may have any number of labels and words.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.runtime import files
-from logmill.runtime.scratch import materialize
-from logmill.runtime.sizes import look_up
+from logmill.runtime.scratch import materialize, materialize_counted
+from logmill.runtime.sizes import broadcast_if_few, look_up
 
 SMOOTHING = 0.1
 VOTES_FOR_MAJORITY = 2
+# A task sums the scores of about so many pairs of template and label at most.
+SCORES_PER_TASK = 500_000
 
 _VOTE_SCHEMA = "model_template string, label string, votes long"
 _EVIDENCE_SCHEMA = "word string, label string, gain long, prior long, cost long"
@@ -55,7 +58,8 @@ class LabelClassifier:
 
         Only the commonest label and those that share a word with the template are considered.
         """
-        templates = rows.select("model_template").distinct().withColumn("words", _words())
+        entries, labels = self.evidence.agg(F.count("*"), F.count_distinct("label")).first()
+        templates = _spread_templates(rows, labels).withColumn("words", _words())
         score = F.sum("gain") + F.max(F.col("prior") - F.col("cost") * F.col("length"))
         ranked = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("loss"), "label")))
         best = F.col("ranked")[0]
@@ -68,7 +72,7 @@ class LabelClassifier:
                 F.size("words").alias("length"),
                 F.explode(F.array_append("words", "")).alias("word"),
             )
-            .join(self.evidence, "word")
+            .join(broadcast_if_few(self.evidence, entries), "word")
             .groupBy("model_template", "label")
             .agg(score.alias("score"))
             .groupBy("model_template")
@@ -89,6 +93,14 @@ class LabelClassifier:
         return self.votes.groupBy("model_template").agg(enough.alias("majority"))
 
 
+def _spread_templates(rows: DataFrame, labels: int) -> DataFrame:
+    """The distinct templates, shared among tasks by the scores they take, not by their bytes."""
+    templates, count = materialize_counted(rows.select("model_template").distinct())
+    needed = min(count, math.ceil(count * labels / SCORES_PER_TASK))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, needed)
+    return templates.repartition(tasks, "model_template")
+
+
 def _read_votes(spark: SparkSession, path: str) -> DataFrame:
     files.require(spark, path)
     return spark.read.schema(_VOTE_SCHEMA).parquet(files.join(path, "votes"))

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from logmill.models import finetuning
+from logmill.models import classifier, finetuning
 from logmill.models.alignment import align_words
 from logmill.models.classifier import LabelClassifier
 from logmill.models.masker import load_masker, train_masker
@@ -189,6 +189,14 @@ def test_the_classifier_takes_any_number_of_labels(spark, tmp_path):
     assert values(predicted, "predicted_label") == ["a", "cjjj"]
 
 
+def test_more_scores_are_shared_among_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "SCORES_PER_TASK", 1000)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    rows = spark.range(40 * tasks).selectExpr("string(id div 2) AS model_template")
+    spread = classifier._spread_templates(rows, labels=50)
+    assert (spread.count(), spread.rdd.getNumPartitions()) == (20 * tasks, tasks)
+
+
 @pytest.mark.parametrize("tables_dir", ["folder", "odd_dir"])
 def test_suggestions_follow_unanimous_examples(spark, request, tables_dir):
     folder = request.getfixturevalue(tables_dir)
