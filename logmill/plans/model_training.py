@@ -2,9 +2,9 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions.labels import is_resolved
@@ -28,7 +28,8 @@ def learn_template_masker(pairs: DataFrame, key: Sequence[str], model_dir: str)
     """Train a masker on the train split of ``pairs``, save it, and apply it to all of them.
 
     Adds ``split``, ``predicted_template`` and whether that is ``correct``. The new checkpoint of
-    ``model_dir`` also holds the validation report.
+    ``model_dir`` also holds the validation report. The answers are not stored, since they would be
+    another copy of the corpus: they are computed when the result is read.
     """
     split = materialize(split_train_val(pairs, key))
     train_masker(split.where(F.col("split") == TRAIN), model_dir)
@@ -36,7 +37,10 @@ def learn_template_masker(pairs: DataFrame, key: Sequence[str], model_dir: str)
     masker = load_masker(pairs.sparkSession, checkpoint)
     predicted = with_prediction(split, "predicted_template", F.col("message"), masker)
     correct = F.col("predicted_template") == F.col("template")
-    return _validated(predicted, correct, checkpoint).withColumn("correct", correct)
+    held_out = predicted.where(F.col("split") == VAL)
+    counts = held_out.agg(F.count("*").alias("rows"), F.count_if(correct).alias("correct"))
+    _report_accuracy(pairs.sparkSession, counts.first().asDict(), checkpoint)
+    return predicted.withColumn("correct", correct)
 
 
 def learn_label_classifier(examples: DataFrame, output_dir: str) -> DataFrame:
@@ -65,8 +69,11 @@ def _validated(predicted: DataFrame, correct: Column, output_dir: str) -> DataFr
     held_out = F.col("split") == VAL
     weights = {"rows": held_out, "correct": held_out & correct}
     stored, counts = materialize_summed(predicted, weights)
+    _report_accuracy(predicted.sparkSession, counts, output_dir)
+    return stored
+
+
+def _report_accuracy(spark: SparkSession, counts: Mapping[str, int], output_dir: str) -> None:
     report = {**counts, "accuracy": counts["correct"] / counts["rows"] if counts["rows"] else None}
     logger.info("validation: %s", report)
-    path = files.join(output_dir, VALIDATION_REPORT)
-    files.create_text(predicted.sparkSession, path, json.dumps(report))
-    return stored
+    files.create_text(spark, files.join(output_dir, VALIDATION_REPORT), json.dumps(report))
