@@ -50,9 +50,10 @@ from logmill.runtime.scratch import (
     materialize,
     materialize_counted,
     materialize_measured,
+    materialize_summed,
     run_together,
 )
-from logmill.runtime.sizes import look_up
+from logmill.runtime.sizes import shuffle_if_many
 from logmill.sources.inbox import EXTRA_FIELDS
 
 logger = logging.getLogger(__name__)
@@ -71,6 +72,8 @@ _GROUP_KEY = ["batch", "job_mode", "model_template", "cluster_id", "rule_priorit
 _GROUP_ORDER = ["batch", "first"]
 # A leap costs about ten turns, so it is made only if the changes have not halved over so many.
 _TURNS_PER_LEAP = 6
+# Broadcasting the labels of many groups pays only if a group has about so many lines.
+_LINES_PER_SENT_GROUP = 8
 
 
 @dataclass(frozen=True)
@@ -122,8 +125,14 @@ class Labelling:
         # Within a struct, null equals null.
         rule = F.struct("rule_priority").alias("_rule")
         key = [name for name in _GROUP_KEY if name != "rule_priority"]
-        labels = self.groups.select(*key, rule, "final_label", "auto_label", *METADATA_DEFAULTS)
-        labelled = look_up(self._lines.select("*", rule), labels, [*key, "_rule"])
+        outcome = ["final_label", "auto_label", *METADATA_DEFAULTS]
+        labels, counts = materialize_summed(
+            self.groups.select(*key, rule, *outcome, "lines"),
+            {"groups": F.lit(1), "lines": F.col("lines")},
+        )
+        if counts["lines"] < _LINES_PER_SENT_GROUP * counts["groups"]:
+            labels = shuffle_if_many(labels, counts["groups"])
+        labelled = self._lines.select("*", rule).join(labels.drop("lines"), [*key, "_rule"], "left")
         own = (name for name in self._lines.columns if name not in {*LABELLED_COLUMNS, "batch"})
         stamped = labelled.withColumn("timestamp", bracket_stamp("raw"))
         return stamped.select(*own, *LABELLED_COLUMNS)
@@ -134,7 +143,7 @@ class Labelling:
 
         A group has its number of ``lines``, its ``label_after_rules`` and its ``label_source``.
         """
-        decided = _decide(self._groups, _entries(self.lessons), self.knowledge)
+        decided = _decide(self._groups, _to_join(self.lessons), self.knowledge)
         return memory.enrich_labels(decided, self.memory.metadata)
 
 
@@ -215,7 +224,7 @@ def compare_modes(lines: DataFrame, order: Sequence[str], knowledge: Knowledge)
     compared = groups.select(*_GROUP_KEY, saved, "lines", "rules_label")
     for mode, lessons in zip(modes, learned, strict=True):
         afresh = _as_one_batch(compared.select("*", "saved.*"), mode)
-        labelled = _decide(afresh, _entries(lessons), knowledge)
+        labelled = _decide(afresh, _to_join(lessons), knowledge)
         compared = labelled.selectExpr(*compared.columns, f"final_label AS {mode}_label")
     return compared.drop(*_GROUP_KEY, "saved")
 
@@ -261,7 +270,9 @@ def _group_alike(
     groups = described.groupBy(*_GROUP_KEY, *also_by).agg(
         F.min(F.struct(*order)).alias("first"), F.count("*").alias("lines")
     )
-    return materialize(memory.with_entries(groups, knowledge.memory.by_kind()))
+    saved = knowledge.memory.by_kind()
+    saved[TEMPLATE] = shuffle_if_many(saved[TEMPLATE], saved[TEMPLATE].count())
+    return materialize(memory.with_entries(groups, saved))
 
 
 def _learn_at_once(
@@ -284,7 +295,7 @@ def _learn_in_turns(groups: DataFrame, knowledge: Knowledge) -> dict[str, Lesson
     for turn, kind in enumerate(cycle((CLUSTER, TEMPLATE)), 1):
         before = lessons.pop(kind, None)
         still_open = groups.where(F.col("batch") > settled) if before else groups
-        ruled = _recall_and_rule(memory.with_entries(still_open, _entries(lessons)), knowledge)
+        ruled = _recall_and_rule(memory.with_entries(still_open, _to_join(lessons)), knowledge)
         lessons[kind], first_change, changed = _learn_again(kind, ruled, before, settled)
         # What follows from a guess settles nothing until the next turn has confirmed the guess.
         settled = settled if guessed else first_change
@@ -294,7 +305,7 @@ def _learn_in_turns(groups: DataFrame, knowledge: Knowledge) -> dict[str, Lesson
         changes = [*changes, changed][-_TURNS_PER_LEAP:]
         if guessed := len(changes) == _TURNS_PER_LEAP and 2 * sum(changes[-2:]) > sum(changes[:2]):
             lessons[kind], changes = _leap(kind, groups, lessons, settled, knowledge), []
-    ruled = _recall_and_rule(memory.with_entries(groups, _entries(lessons)), knowledge)
+    ruled = _recall_and_rule(memory.with_entries(groups, _to_join(lessons)), knowledge)
     return lessons | {METADATA: _learn(METADATA, ruled, knowledge)}
 
 
@@ -357,6 +368,11 @@ def _entries(lessons: Mapping[str, Lessons]) -> dict[str, DataFrame]:
     return {kind: taught.entries for kind, taught in lessons.items()}
 
 
+def _to_join(lessons: Mapping[str, Lessons]) -> dict[str, DataFrame]:
+    """The entries for a lookup. Every turn makes one, so many must not go through the driver."""
+    return {kind: shuffle_if_many(taught.entries, taught.count) for kind, taught in lessons.items()}
+
+
 def _recall(rows: DataFrame, knowledge: Knowledge, from_own_batch: bool) -> DataFrame:
     """Fill ``auto_label`` from a row's entries, but not from those that are taught too late."""
     too_late = ">" if from_own_batch else ">="
