@@ -172,7 +172,7 @@ def label_logs(
         mined, described = None, _describe_plainly(batch, knowledge.rules)
     else:
         mined, described = _describe_fully(batch, order, knowledge)
-    groups = _group_alike(described, order, knowledge)
+    groups = _group_alike(described, F.min(F.struct(*order)), knowledge)
     lessons = _learn_at_once([METADATA] if mode == RULES else KINDS, groups, knowledge)
     return Labelling(knowledge, order, mined, lessons, described, groups)
 
@@ -186,7 +186,7 @@ def label_batches(lines: DataFrame, order: Sequence[str], knowledge: Knowledge)
     plain = F.col("job_mode") == RULES
     mined, described = _describe_fully(batches.where(~plain), order, knowledge)
     described = described.unionByName(_describe_plainly(batches.where(plain), knowledge.rules))
-    groups = _group_alike(described, order, knowledge)
+    groups = _group_alike(described, _first_in_batch(order), knowledge)
     lessons = _learn_in_turns(groups, knowledge)
     return Labelling(knowledge, order, mined, lessons, described, groups)
 
@@ -200,7 +200,7 @@ def relabel_batches(stored: DataFrame, order: Sequence[str], knowledge: Knowledg
     modelled = F.col("job_mode") != RULES
     derived = {name: F.when(modelled, F.col(name)) for name in MODEL_FIELDS if name != "auto_label"}
     described = rules.match_first(batches, Fields({**Fields.of_line(batches).named, **derived}))
-    groups = _group_alike(described, order, knowledge)
+    groups = _group_alike(described, _first_in_batch(order), knowledge)
     return Labelling(knowledge, order, None, _learn_in_turns(groups, knowledge), described, groups)
 
 
@@ -213,7 +213,7 @@ def compare_modes(lines: DataFrame, order: Sequence[str], knowledge: Knowledge)
     ruled = apply_rules(lines, knowledge.rules)
     batch = _as_one_batch(ruled.selectExpr(*lines.columns, "final_label AS rules_label"), BOTH)
     _, described = _describe_fully(batch, order, knowledge)
-    groups = _group_alike(described, order, knowledge, "rules_label")
+    groups = _group_alike(described, F.min(F.struct(*order)), knowledge, "rules_label")
 
     def learn(mode: str) -> dict[str, Lessons]:
         return _learn_at_once([TEMPLATE, CLUSTER], _as_one_batch(groups, mode), knowledge)
@@ -263,12 +263,24 @@ def _describe_fully(
     return mined, rules.match_first(mined.drop("similarity", "change"), derived)
 
 
+def _first_in_batch(order: Sequence[str]) -> Column:
+    """The lowest ``order`` among lines of one batch.
+
+    Spark sorts all lines to find the lowest struct, but keeps the lowest number in a hash table.
+    """
+    if len(order) != 2:
+        return F.min(F.struct(*order))
+    batch, line = order
+    nulls_first = F.when(F.count(line) == F.count("*"), F.min(line))
+    return F.struct(F.col("batch").alias(batch), nulls_first.alias(line))
+
+
 def _group_alike(
-    described: DataFrame, order: Sequence[str], knowledge: Knowledge, *also_by: str
+    described: DataFrame, first: Column, knowledge: Knowledge, *also_by: str
 ) -> DataFrame:
     """The groups of alike lines with their saved entries, which are thus looked up only once."""
     groups = described.groupBy(*_GROUP_KEY, *also_by).agg(
-        F.min(F.struct(*order)).alias("first"), F.count("*").alias("lines")
+        first.alias("first"), F.count("*").alias("lines")
     )
     saved = knowledge.memory.by_kind()
     saved[TEMPLATE] = shuffle_if_many(saved[TEMPLATE], saved[TEMPLATE].count())

@@ -1,17 +1,19 @@
 """The properties of the plans that decide whether they hold up on large input."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from logmill.functions import text
-from logmill.operators.labelling import label_logs
+from logmill.operators.labelling import label_batches, label_logs
 from logmill.plans import preprocess
 from logmill.plans.labelling import load_knowledge
 from logmill.queries import corpus, labelling, mining, parsing, template_reports, training
 from logmill.queries.inputs import UPLOAD_KEY, scratch_store, upload_lines
 from logmill.runtime.sizes import look_up, without_keys
-from tests.support import settings
+from tests.support import frame, settings, values
 
 
 @pytest.fixture
@@ -126,3 +128,12 @@ def test_known_keys_are_taken_out_after_the_aggregation(spark, plan_of):
     counts = spark.range(10).groupBy("id").count()
     plan = plan_of(without_keys(counts, spark.range(5), ["id"]))
     assert plan.index("Join") < plan.index("HashAggregate")
+
+
+def test_the_lines_of_many_batches_are_grouped_without_a_sort(spark, written_plans):
+    rows = [(job, n, "both", "all well") for job, n in [(1, 7), (1, 3), (1, 3), (2, 5), (2, None)]]
+    lines = frame(spark, rows, "job long, n long, job_mode string, raw string")
+    labelled = label_batches(lines, ["job", "n"], load_knowledge(scratch_store(spark)))
+    (grouping,) = (plan for plan in written_plans if re.search(r"keys?=\[.*job_mode", plan))
+    assert "SortAggregate" not in grouping
+    assert values(labelled.groups, "first", "lines") == [((1, 3), 3), ((2, None), 2)]
