@@ -53,7 +53,7 @@ from logmill.runtime.scratch import (
     materialize_summed,
     run_together,
 )
-from logmill.runtime.sizes import shuffle_if_many
+from logmill.runtime.sizes import possibly_among, shuffle_if_many
 from logmill.sources.inbox import EXTRA_FIELDS
 
 logger = logging.getLogger(__name__)
@@ -122,17 +122,31 @@ class Labelling:
     @cached_property
     def lines(self) -> DataFrame:
         """The input lines with their ``job_mode``, ``rule_priority`` and ``LABELLED_COLUMNS``."""
+        return self._lines_of(self.groups)
+
+    def changed_lines(self, before: str) -> DataFrame:
+        """The ``lines`` whose labels differ from their struct ``before``, which groups also have.
+
+        The other lines, usually nearly all, are dropped where they are read.
+        """
+        labels = F.struct(*self._groups.schema[before].dataType.names)
+        return self._lines_of(self.groups.where(labels != F.col(before)), before, whole=False)
+
+    def _lines_of(self, groups: DataFrame, *also_by: str, whole: bool = True) -> DataFrame:
         # Within a struct, null equals null.
-        rule = F.struct("rule_priority").alias("_rule")
+        rule = F.struct("rule_priority", *also_by).alias("_rule")
         key = [name for name in _GROUP_KEY if name != "rule_priority"]
         outcome = ["final_label", "auto_label", *METADATA_DEFAULTS]
         labels, counts = materialize_summed(
-            self.groups.select(*key, rule, *outcome, "lines"),
+            groups.select(*key, rule, *outcome, "lines"),
             {"groups": F.lit(1), "lines": F.col("lines")},
         )
+        lines = self._lines.select("*", rule)
+        if not whole:
+            lines = possibly_among(lines, labels, key)
         if counts["lines"] < _LINES_PER_SENT_GROUP * counts["groups"]:
             labels = shuffle_if_many(labels, counts["groups"])
-        labelled = self._lines.select("*", rule).join(labels.drop("lines"), [*key, "_rule"], "left")
+        labelled = lines.join(labels.drop("lines"), [*key, "_rule"], "left" if whole else "inner")
         own = (name for name in self._lines.columns if name not in {*LABELLED_COLUMNS, "batch"})
         stamped = labelled.withColumn("timestamp", bracket_stamp("raw"))
         return stamped.select(*own, *LABELLED_COLUMNS)
@@ -191,16 +205,19 @@ def label_batches(lines: DataFrame, order: Sequence[str], knowledge: Knowledge)
     return Labelling(knowledge, order, mined, lessons, described, groups)
 
 
-def relabel_batches(stored: DataFrame, order: Sequence[str], knowledge: Knowledge) -> Labelling:
+def relabel_batches(
+    stored: DataFrame, order: Sequence[str], knowledge: Knowledge, *also_by: str
+) -> Labelling:
     """``label_batches`` for lines that have their templates and clusters already, and keep them.
 
     A line's ``rule_priority``, unless null, is a rule known to match, maybe on a field now gone.
+    Lines that differ in a column of ``also_by`` are in different groups, which keep that column.
     """
     rules, batches = knowledge.rules, stored.withColumn("batch", F.col(order[0]))
     modelled = F.col("job_mode") != RULES
     derived = {name: F.when(modelled, F.col(name)) for name in MODEL_FIELDS if name != "auto_label"}
     described = rules.match_first(batches, Fields({**Fields.of_line(batches).named, **derived}))
-    groups = _group_alike(described, _first_in_batch(order), knowledge)
+    groups = _group_alike(described, _first_in_batch(order), knowledge, *also_by)
     return Labelling(knowledge, order, None, _learn_in_turns(groups, knowledge), described, groups)
 
 

@@ -45,7 +45,7 @@ def correct_label_history(corrections: DataFrame, store: Store, **options) -> Da
     changed = stored.limit(0)
     if pending:
         labelling = _relabel(stored, store, knowledge, _with_corrections(given, usable))
-        changed = materialize(labelling.lines.where(F.struct(*LABEL_COLUMNS) != F.col("old")))
+        changed = materialize(labelling.changed_lines("old"))
         _publish(store, labelling, changed)
     direct = usable.select("model_template", F.lit(True).alias("direct"))
     return changed.join(direct, "model_template", "left").select(
@@ -67,7 +67,7 @@ def _relabel(stored: DataFrame, store: Store, knowledge: Knowledge, start: Memor
     loaded = [version.number for version in store.versions() if LABEL_RULES.name in version.tables]
     matched = F.when(F.col("_version") > max(loaded, default=0), F.col("rule_priority"))
     lines = stored.drop(*LABEL_COLUMNS).withColumn("rule_priority", matched)
-    return relabel_batches(lines, MASTER.key, replace(knowledge, memory=start))
+    return relabel_batches(lines, MASTER.key, replace(knowledge, memory=start), "old")
 
 
 def _publish(store: Store, labelling: Labelling, changed: DataFrame) -> None:
