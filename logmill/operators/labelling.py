@@ -53,7 +53,7 @@ from logmill.runtime.scratch import (
     materialize_summed,
     run_together,
 )
-from logmill.runtime.sizes import possibly_among, shuffle_if_many
+from logmill.runtime.sizes import possibly_among, shuffle_if_many, too_many_to_send
 from logmill.sources.inbox import EXTRA_FIELDS
 
 logger = logging.getLogger(__name__)
@@ -157,7 +157,7 @@ class Labelling:
 
         A group has its number of ``lines``, its ``label_after_rules`` and its ``label_source``.
         """
-        decided = _decide(self._groups, _to_join(self.lessons), self.knowledge)
+        decided = _decide(self._groups, self.lessons, self.knowledge)
         return memory.enrich_labels(decided, self.memory.metadata)
 
 
@@ -241,7 +241,7 @@ def compare_modes(lines: DataFrame, order: Sequence[str], knowledge: Knowledge)
     compared = groups.select(*_GROUP_KEY, saved, "lines", "rules_label")
     for mode, lessons in zip(modes, learned, strict=True):
         afresh = _as_one_batch(compared.select("*", "saved.*"), mode)
-        labelled = _decide(afresh, _to_join(lessons), knowledge)
+        labelled = _decide(afresh, lessons, knowledge)
         compared = labelled.selectExpr(*compared.columns, f"final_label AS {mode}_label")
     return compared.drop(*_GROUP_KEY, "saved")
 
@@ -334,7 +334,7 @@ def _learn_in_turns(groups: DataFrame, knowledge: Knowledge) -> dict[str, Lesson
         changes = [*changes, changed][-_TURNS_PER_LEAP:]
         if guessed := len(changes) == _TURNS_PER_LEAP and 2 * sum(changes[-2:]) > sum(changes[:2]):
             lessons[kind], changes = _leap(kind, groups, lessons, settled, knowledge), []
-    ruled = _recall_and_rule(memory.with_entries(groups, _to_join(lessons)), knowledge)
+    ruled = _recall_and_rule(_with_lessons(groups, lessons), knowledge)
     return lessons | {METADATA: _learn(METADATA, ruled, knowledge)}
 
 
@@ -402,6 +402,16 @@ def _to_join(lessons: Mapping[str, Lessons]) -> dict[str, DataFrame]:
     return {kind: shuffle_if_many(taught.entries, taught.count) for kind, taught in lessons.items()}
 
 
+def _with_lessons(groups: DataFrame, lessons: Mapping[str, Lessons]) -> DataFrame:
+    """Look groups up in the lessons. Those with a saved template are not shuffled for that."""
+    entries = _to_join(lessons)
+    if TEMPLATE in lessons and too_many_to_send(lessons[TEMPLATE].count):
+        unsaved = F.isnull("by_template")
+        taught = memory.with_entries(groups.where(unsaved), {TEMPLATE: entries.pop(TEMPLATE)})
+        groups = taught.unionByName(groups.where(~unsaved))
+    return memory.with_entries(groups, entries)
+
+
 def _recall(rows: DataFrame, knowledge: Knowledge, from_own_batch: bool) -> DataFrame:
     """Fill ``auto_label`` from a row's entries, but not from those that are taught too late."""
     too_late = ">" if from_own_batch else ">="
@@ -426,8 +436,8 @@ def _recall_and_rule(rows: DataFrame, knowledge: Knowledge) -> DataFrame:
     return ruled.withColumns(rule_columns("outcome", start))
 
 
-def _decide(rows: DataFrame, entries: Mapping[str, DataFrame], knowledge: Knowledge) -> DataFrame:
-    """Steps 1, 2 and 4, given the ``entries`` that the rows lack. Notes each label's source."""
+def _decide(rows: DataFrame, lessons: Mapping[str, Lessons], knowledge: Knowledge) -> DataFrame:
+    """Steps 1, 2 and 4, given the ``lessons`` that the rows lack. Notes each label's source."""
     early_source = (
         F.when(is_resolved("outcome.final_label"), "rule")
         .when(is_resolved("template_label"), "saved_template")
@@ -438,7 +448,7 @@ def _decide(rows: DataFrame, entries: Mapping[str, DataFrame], knowledge: Knowle
         .when(is_resolved("cluster_label"), "learned_cluster")
         .otherwise("none")
     )
-    ruled = _recall_and_rule(memory.with_entries(rows, entries), knowledge).withColumns(
+    ruled = _recall_and_rule(_with_lessons(rows, lessons), knowledge).withColumns(
         {"label_source": early_source, "label_after_rules": F.col("final_label")}
     )
     recalled = _recall(ruled, knowledge, from_own_batch=True)

@@ -24,3 +24,16 @@ def test_many_templates_are_joined_without_a_broadcast(spark, tmp_path, monkeypa
         assert set(re.findall(r"(\w+Join) \[[^\]]*model_template", plan)) == {"SortMergeJoin"}
     labels = values(labelling.lines, "job", "final_label")
     assert labels == [(0, "disk"), (1, "disk"), (2, "unknown")]
+
+
+def test_groups_with_a_saved_template_pass_by_the_join(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizes, "BROADCAST_TEXTS", 0)
+    knowledge = load_knowledge(Store(spark, tmp_path))
+    saved = frame(spark, [("disk sda is full", "disk")], "model_template string, label string")
+    knowledge = replace(knowledge, memory=replace(knowledge.memory, templates=saved))
+    texts = ["disk sda is full", "disk sdb is full", "all well"]
+    rows = [(job, 1, "both", text) for job, text in enumerate(texts)]
+    lines = frame(spark, rows, "job long, n long, job_mode string, raw string")
+    groups = label_batches(lines, ["job", "n"], knowledge).groups
+    assert "Filter isnull(by_template" in groups._jdf.queryExecution().executedPlan().toString()
+    assert values(groups, "batch", "final_label") == [(0, "disk"), (1, "disk"), (2, "unknown")]
