@@ -12,6 +12,7 @@ from logmill.plans import preprocess
 from logmill.plans.labelling import load_knowledge
 from logmill.queries import corpus, labelling, mining, parsing, template_reports, training
 from logmill.queries.inputs import UPLOAD_KEY, scratch_store, upload_lines
+from logmill.runtime.scratch import materialize_by
 from logmill.runtime.sizes import look_up, without_keys
 from tests.support import frame, settings, values
 
@@ -137,3 +138,12 @@ def test_the_lines_of_many_batches_are_grouped_without_a_sort(spark, written_pla
     (grouping,) = (plan for plan in written_plans if re.search(r"keys?=\[.*job_mode", plan))
     assert "SortAggregate" not in grouping
     assert values(labelled.groups, "first", "lines") == [((1, 3), 3), ((2, None), 2)]
+
+
+def test_many_tasks_share_a_partition_that_one_task_wrote(spark):
+    rows = spark.range(200_000, numPartitions=1).selectExpr("md5(string(id)) AS raw", "0 AS turn")
+    stored = materialize_by(rows, "turn")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        shares = values(stored.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(shares) == 200_000
+    assert max(shares) <= 40_000
