@@ -146,7 +146,8 @@ class Labelling:
             lines = possibly_among(lines, labels, key)
         if counts["lines"] < _LINES_PER_SENT_GROUP * counts["groups"]:
             labels = shuffle_if_many(labels, counts["groups"])
-        labelled = lines.join(labels.drop("lines"), [*key, "_rule"], "left" if whole else "inner")
+        lines, labels = (rows.select("*", _hashed(key)) for rows in (lines, labels.drop("lines")))
+        labelled = lines.join(labels, ["_hash", *key, "_rule"], "left" if whole else "inner")
         own = (name for name in self._lines.columns if name not in {*LABELLED_COLUMNS, "batch"})
         stamped = labelled.withColumn("timestamp", bracket_stamp("raw"))
         return stamped.select(*own, *LABELLED_COLUMNS)
@@ -280,6 +281,16 @@ def _describe_fully(
     return mined, rules.match_first(mined.drop("similarity", "change"), derived)
 
 
+def _hashed(key: Sequence[str]) -> Column:
+    """A number to put before ``key`` wherever Spark sorts by it only to bring equal rows together.
+
+    A sort is fast if its first eight bytes tell rows apart, and those of a batch are all the same.
+    The batch still leads, since rows that stay with their batch compress better in later shuffles.
+    """
+    low_bits = F.shiftrightunsigned(F.xxhash64(*key), 32)
+    return F.shiftleft(F.hash("batch").cast("long"), 32).bitwiseOR(low_bits).alias("_hash")
+
+
 def _first_in_batch(order: Sequence[str]) -> Column:
     """The lowest ``order`` among lines of one batch.
 
@@ -296,12 +307,12 @@ def _group_alike(
     described: DataFrame, first: Column, knowledge: Knowledge, *also_by: str
 ) -> DataFrame:
     """The groups of alike lines with their saved entries, which are thus looked up only once."""
-    groups = described.groupBy(*_GROUP_KEY, *also_by).agg(
+    groups = described.groupBy(_hashed(_GROUP_KEY), *_GROUP_KEY, *also_by).agg(
         first.alias("first"), F.count("*").alias("lines")
     )
     saved = knowledge.memory.by_kind()
     saved[TEMPLATE] = shuffle_if_many(saved[TEMPLATE], saved[TEMPLATE].count())
-    return materialize(memory.with_entries(groups, saved))
+    return materialize(memory.with_entries(groups.drop("_hash"), saved))
 
 
 def _learn_at_once(

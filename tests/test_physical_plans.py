@@ -147,3 +147,13 @@ def test_many_tasks_share_a_partition_that_one_task_wrote(spark):
         shares = values(stored.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(shares) == 200_000
     assert max(shares) <= 40_000
+
+
+def test_the_lines_of_one_batch_are_sorted_by_a_hash_first(spark, written_plans, plan_of):
+    lines = frame(spark, [(1, "all well"), (2, "disk full"), (3, "all well")], "n long, raw string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        labelled = label_logs(lines, ["n"], load_knowledge(scratch_store(spark)))
+        assert re.search(r"SortMergeJoin \[_hash#[^\]]*model_template", plan_of(labelled.lines))
+        assert values(labelled.lines, "n", "final_label") == [(n, "unknown") for n in (1, 2, 3)]
+    assert any(re.search(r"Sort \[_groupingexpression.*model_template", p) for p in written_plans)
+    assert values(labelled.groups, "model_template", "lines") == [("all well", 2), ("disk full", 1)]
